@@ -11,6 +11,7 @@ MICROS = 1_000_000
 MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
+HOURS_PER_DAY = 24
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from motefield.operators.skew import find_hot_keys, join_null_safe, planning_sample
-from motefield.session import hot_group_rows
+from motefield.operators.skew import PIECES_PER_TASK, HotKeys, join_null_safe, planning_sample
+from motefield.session import hot_group_rows, shuffle_partitions
+from motefield.workspace import cached, materialize
 
 MAX_SLICES = 8192
 # Hot keys times slices never exceeds this, which is the bound on the summaries that are broadcast.
@@ -43,7 +44,9 @@ class Fold:
     reach: _Reach
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
-    neighbour: Callable[[Column], Column] | None = None
+    includes_own_row: bool = True
+    # A cheaper function for the same result, over the group in ascending order.
+    shortcut: Callable[[Column], Column] | None = None
 
 
 def _add(local: Column, carried: Column) -> Column:
@@ -80,73 +83,70 @@ def group_max(value: Column) -> Fold:
 
 
 def latest(value: Column) -> Fold:
-    """The most recent non-null value, this row's included."""
-    return Fold(value, _Reach.EARLIER, _nearest_present, F.coalesce)
+    """The most recent non-null value in the rows before this one."""
+    return Fold(value, _Reach.EARLIER, _nearest_present, F.coalesce, includes_own_row=False)
 
 
 def previous(*columns: str) -> Fold:
     """A struct of these columns in the row before; null in a group's first row."""
-    return Fold(F.struct(*columns), _Reach.EARLIER, _nearest_present, F.coalesce, F.lag)
+    return Fold(F.struct(*columns), _Reach.EARLIER, _nearest_present, F.coalesce, False, F.lag)
 
 
 def following(*columns: str) -> Fold:
     """A struct of these columns in the row after; null in a group's last row."""
-    return Fold(F.struct(*columns), _Reach.LATER, _nearest_present, F.coalesce, F.lead)
+    return Fold(F.struct(*columns), _Reach.LATER, _nearest_present, F.coalesce, False, F.lead)
 
 
-def _frame(partition: Sequence[str], order: Sequence[str], reach: _Reach, end: int = Window.currentRow) -> WindowSpec:
+def _frame(partition: Sequence[str], order: Sequence[str], reach: _Reach, includes_own_row: bool) -> WindowSpec:
     window = Window.partitionBy(*partition)
     if reach is _Reach.ALL:
         return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     direction = F.asc if reach is _Reach.EARLIER else F.desc
-    return window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, end)
+    return window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, 0 if includes_own_row else -1)
 
 
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order``, whose first column is a number or a timestamp.
 
     The cuts are planned from a sample of ``like``, which needs only the keys and that first column. It can
-    be the frame to annotate or a cheaper one upstream of it: any cuts give the same result.
+    be the frame to annotate or a cheaper one upstream of it: any cuts give the same result. Rows that tie in the
+    first column stay in one slice, so copies should be counted or dropped beforehand.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
         self.order = list(order)
-        self._slice = f"_slice_of_{order[0]}"
-        self._hot = find_hot_keys(like, keys)
-        self._cuts = self._plan_cuts(like) if self._hot else []
+        with cached(planning_sample(like.select(*keys, order[0]))) as sample:
+            self._hot = HotKeys.in_sample(sample, keys)
+            self._cuts = self._plan_cuts(sample) if self._hot else []
 
     def annotate(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add one column per fold.
-
-        A helper column may be added too. It lets a further call reuse this one's shuffle, so select the
-        columns you want at the end.
-        """
+        """Add one column per fold. The rows of hot keys are read a second time, for their summaries."""
         if not self._cuts:
             return rows.withColumns({name: self._local(fold, self.keys) for name, fold in folds.items()})
-        sliced = rows if self._slice in rows.columns else self._with_slice(rows)
-        partition = [*self.keys, self._slice]
-        carries = F.broadcast(self._carries(sliced, folds))
-        merged = {name: fold.merge(self._local(fold, partition), F.col(f"_carry_{name}")) for name, fold in folds.items()}
+        sliced, partition = self._with_slice(rows), [*self.keys, "_slice"]
+        local = sliced.withColumns({name: self._local(fold, partition) for name, fold in folds.items()})
         return (
-            join_null_safe(sliced, carries, partition, "left")
-            .withColumns(merged)
-            .drop(*(f"_carry_{name}" for name in folds))
+            join_null_safe(local, F.broadcast(self._carries(sliced, folds)), partition, "left")
+            .withColumns({name: fold.merge(F.col(name), F.col(f"_carry_{name}")) for name, fold in folds.items()})
+            .drop("_slice", *(f"_carry_{name}" for name in folds))
         )
 
+    def annotate_once(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """:meth:`annotate` for rows that are cheaper to write down than to compute a second time."""
+        return self.annotate(materialize(rows, "ordered") if self._cuts else rows, **folds)
+
     def _position(self, rows: DataFrame) -> Column:
         first = self.order[0]
         is_time = isinstance(rows.schema[first].dataType, TimestampType)
+        # Adding zero turns -0.0 into 0.0, which sort as equal and must not be cut apart.
         return (F.unix_micros(first) if is_time else F.col(first)).cast("double") + 0.0
 
-    def _plan_cuts(self, like: DataFrame) -> list[float]:
-        wanted = 2 * math.ceil(self._hot.rows / hot_group_rows(like.sparkSession))
+    def _plan_cuts(self, sample: DataFrame) -> list[float]:
+        spark = sample.sparkSession
+        wanted = max(self._hot.rows // hot_group_rows(spark), PIECES_PER_TASK * shuffle_partitions(spark))
         slices = min(wanted, MAX_SLICES, MAX_SUMMARY_ROWS // len(self._hot.hashes))
-        positions = (
-            planning_sample(like.select(*self.keys, self.order[0]))
-            .where(self._hot.matches)
-            .select(self._position(like).alias("position"))
-        )
+        positions = sample.where(self._hot.matches).select(self._position(sample).alias("position"))
         cuts = positions.approxQuantile("position", [cut / slices for cut in range(1, slices)], 0.1 / slices)
         return sorted({cut for cut in cuts if math.isfinite(cut)})
 
@@ -157,14 +157,14 @@ class OrderedGroups:
         )
         return (
             slicer.transform(rows.withColumn("_position", position))
-            .withColumn(self._slice, F.coalesce(F.col("_bucket").cast("int"), F.lit(_UNSLICED)))
+            .withColumn("_slice", F.coalesce(F.col("_bucket").cast("int"), F.lit(_UNSLICED)))
             .drop("_position", "_bucket")
         )
 
     def _local(self, fold: Fold, partition: Sequence[str]) -> Column:
-        if fold.neighbour:
-            return fold.neighbour(fold.value).over(Window.partitionBy(*partition).orderBy(*self.order))
-        return fold.aggregate(fold.value).over(_frame(partition, self.order, fold.reach))
+        if fold.shortcut:
+            return fold.shortcut(fold.value).over(Window.partitionBy(*partition).orderBy(*self.order))
+        return fold.aggregate(fold.value).over(_frame(partition, self.order, fold.reach, fold.includes_own_row))
 
     def _summary(self, fold: Fold) -> Column:
         if fold.aggregate is not _nearest_present:
@@ -179,15 +179,12 @@ class OrderedGroups:
             fold = folds[name]
             if reach is _Reach.ALL:
                 return fold.merge(beyond(name, _Reach.EARLIER), beyond(name, _Reach.LATER))
-            return fold.aggregate(F.col(f"_summary_{name}")).over(_frame(self.keys, [self._slice], reach, end=-1))
+            other_slices = _frame(self.keys, ["_slice"], reach, includes_own_row=False)
+            return fold.aggregate(F.col(f"_summary_{name}")).over(other_slices)
 
         return (
             sliced.where(self._hot.matches)
-            .groupBy(*self.keys, self._slice)
+            .groupBy(*self.keys, "_slice")
             .agg(*(self._summary(fold).alias(f"_summary_{name}") for name, fold in folds.items()))
-            .select(
-                *self.keys,
-                self._slice,
-                *(beyond(name, fold.reach).alias(f"_carry_{name}") for name, fold in folds.items()),
-            )
+            .select(*self.keys, "_slice", *(beyond(name, folds[name].reach).alias(f"_carry_{name}") for name in folds))
         )

@@ -29,7 +29,7 @@ def ranked_histogram(
     histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("weight"), *extras)
     counted = F.when(F.col(value).isNotNull(), F.col("weight")).otherwise(0)
     groups = OrderedGroups(rows if like is None else like, keys, [value])
-    return groups.annotate(histogram, rank=running_sum(counted), population=group_sum(counted))
+    return groups.annotate_once(histogram, rank=running_sum(counted), population=group_sum(counted))
 
 
 def value_at(value: str, position: Column) -> Column:

@@ -37,7 +37,7 @@ def runs_of_equal(
     changed = F.col("_before").isNull()
     for name in values:
         changed |= ~F.col(name).eqNullSafe(F.col("_before")[name])
-    runs = groups.annotate(
+    runs = groups.annotate_once(
         starts.where(changed).withColumn("_before", F.col("_before")[time]),
         run_no=row_number(),
         previous_run=previous(*values, time),

@@ -1,6 +1,8 @@
 """Finding the few keys that hold a large share of the rows, and joining without piling them into one task.
 
-Hot keys are found from a sample. The sample decides only how the work is divided, never what comes out.
+Hot keys are found from a sample. The sample decides only how the work is divided, never what comes out. For the
+same reason, operators accept a frame ``like`` to plan from: anything with about the same keys that is cheaper to
+scan than their real input, usually the raw table upstream.
 """
 
 from __future__ import annotations
@@ -11,12 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motefield.session import hot_group_rows, task_group_rows
+from motefield.session import hot_group_rows, shuffle_partitions, task_group_rows
 from motefield.workspace import materialize_counted
 
 # A key that is not among this many largest holds under 0.1% of the rows, which the plain plan copes with.
 MAX_HOT_KEYS = 1000
+# Pieces of a hot key are hashed to tasks, so it takes several per task to load them evenly.
+PIECES_PER_TASK = 16
 
+_MAX_SALTS = 4096
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _SEED = 17
 
@@ -29,6 +34,18 @@ class HotKeys:
     hashes: tuple[int, ...]
     rows: int
 
+    @classmethod
+    def in_sample(cls, sample: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """The keys with more rows than one task should take, judging by a :func:`planning_sample`."""
+        largest = (
+            sample.groupBy(_key_hash(keys).alias("hash"))
+            .agg((F.count("*") / _sample_share(sample)).alias("rows"))
+            .where(F.col("rows") > hot_group_rows(sample.sparkSession))
+            .orderBy(F.desc("rows"))
+            .take(MAX_HOT_KEYS)
+        )
+        return cls(tuple(keys), tuple(key.hash for key in largest), int(sum(key.rows for key in largest)))
+
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
@@ -53,16 +70,7 @@ def planning_sample(rows: DataFrame) -> DataFrame:
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Scan the key columns once for keys with more rows than one task should take."""
-    share = _sample_share(rows)
-    largest = (
-        planning_sample(rows.select(*keys))
-        .groupBy(_key_hash(keys).alias("hash"))
-        .agg((F.count("*") / share).alias("rows"))
-        .where(F.col("rows") > hot_group_rows(rows.sparkSession))
-        .orderBy(F.desc("rows"))
-        .take(MAX_HOT_KEYS)
-    )
-    return HotKeys(tuple(keys), tuple(key.hash for key in largest), int(sum(key.rows for key in largest)))
+    return HotKeys.in_sample(planning_sample(rows.select(*keys)), keys)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -73,22 +81,28 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hot: HotKeys | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    salt_by: str,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key; null is a key like any other.
 
-    Adaptive execution cannot split a skewed join whose other side comes straight from an aggregation, which
-    is how most lookup tables are made. So the rows of hot keys skip the shuffle: they meet their entries, one
-    per hot key and hence at most :data:`MAX_HOT_KEYS`, by broadcast.
-
-    Pass ``hot`` when the hot keys are cheaper to find further upstream.
+    The rows of a hot key are salted and its entry is repeated for every salt. The salt comes from the column
+    ``salt_by`` and from the row's partition, so it also divides identical rows and is the same if a task runs again.
     """
-    hot = find_hot_keys(rows, keys) if hot is None else hot
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"both sides of a lookup must have the same types in {list(keys)}")
+    hot = find_hot_keys(rows if like is None else like, keys)
     if not hot:
         return join_null_safe(rows, table, keys, how)
-    ordinary = join_null_safe(rows.where(~hot.matches), table, keys, how)
-    crowded = join_null_safe(rows.where(hot.matches), F.broadcast(table.where(hot.matches)), keys, how)
-    return ordinary.unionByName(crowded)
+    salts = F.when(hot.matches, min(PIECES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SALTS)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by, F.spark_partition_id()), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def split_by_size(

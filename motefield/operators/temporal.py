@@ -1,4 +1,4 @@
-"""Joins and windows over time that never pair every row of a key with every other.
+"""Looking back in time from each row, without pairing every row of a key with every other.
 
 A range join on a hot key grows with the product of its two sides, and Spark recomputes a sliding frame for
 every row. These operators merge both sides into one ordered pass instead, so their work is a sort.
@@ -6,18 +6,17 @@ every row. These operators merge both sides into one ordered pass instead, so th
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motefield.functions.numbers import floor_div
-from motefield.operators.ordered import OrderedGroups, group_sum, latest, running_max, running_sum
-from motefield.workspace import materialize
+from motefield.operators.ordered import Fold, OrderedGroups, latest, running_max, running_sum
 
-# Running sums that add and later take back a value are kept in fixed point, where that is exact.
-_EXACT = "decimal(28,15)"
-_SCALE_STEP = 8
+# A value that is added and later taken back is summed as two whole numbers, its units and its trillionths. Sums of
+# whole numbers are exact in floating point, so the value leaves no trace in the sums that follow.
+_FRACTION_UNITS = 1e12
 
 
 def _stack(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -25,7 +24,12 @@ def _stack(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def as_of_join(
-    rows: DataFrame, offers: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str] = ()
+    rows: DataFrame,
+    offers: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    ties: Sequence[str] = (),
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``match``: a struct of the key's latest offer at or before each row's time, null if there is none.
 
@@ -35,7 +39,7 @@ def as_of_join(
     tie_columns = {f"_tie_{name}": F.col(name) for name in ties}
     offered = offers.withColumns({"_offer": F.struct(*payload), "_asks": F.lit(False), **tie_columns})
     both = _stack(rows.withColumn("_asks", F.lit(True)), offered.select(*keys, time, "_offer", "_asks", *tie_columns))
-    groups = OrderedGroups(both, keys, [time, "_asks", *tie_columns])
+    groups = OrderedGroups(both if like is None else like, keys, [time, "_asks", *tie_columns])
     return groups.annotate(both, match=latest(F.col("_offer"))).where("_asks").select(*rows.columns, "match")
 
 
@@ -44,11 +48,12 @@ def trailing_window(
     keys: Sequence[str],
     time: str,
     width_micros: int,
-    values: Sequence[str],
+    sums: Sequence[str],
+    maxima: Sequence[str] = (),
     asks: Column | None = None,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``<value>_count``, ``_mean`` and ``_max`` over the key's rows in ``[time - width, time]``.
+    """Replace the columns ``sums`` and ``maxima`` by their sum or maximum over the key's ``[time - width, time]``.
 
     Only the rows where ``asks`` holds are returned, by default all. Rows that ask and also have values must
     be unique in key and time.
@@ -62,9 +67,10 @@ def trailing_window(
         "_block": floor_div(F.unix_micros(time), width_micros),
         "_offset": F.pmod(F.unix_micros(time), F.lit(width_micros)),
     }
+    running = {**dict.fromkeys(sums, running_sum), **dict.fromkeys(maxima, running_max)}
     gives, question, echo = 0, 1, 2
     role = F.lit(question) if asks is None else F.when(asks, question).otherwise(gives)
-    roles = F.when(F.coalesce(*values).isNull(), F.array(role)).otherwise(F.array(role, F.lit(echo)))
+    roles = F.when(F.coalesce(*running).isNull(), F.array(role)).otherwise(F.array(role, F.lit(echo)))
     is_echo = F.col("_role") == echo
     echoed = (
         rows.withColumns(position)
@@ -72,151 +78,58 @@ def trailing_window(
         .withColumn("_block", F.col("_block") + is_echo.cast("long"))
     )
 
-    folds, results = {}, []
-    for name in values:
-        for part, backwards in (("head", False), ("tail", True)):
-            value = F.when(is_echo == backwards, F.col(name))
-            folds[f"_{part}_count_{name}"] = running_sum(value.isNotNull().cast("long"), backwards)
-            folds[f"_{part}_sum_{name}"] = running_sum(F.coalesce(value, F.lit(0.0)), backwards)
-            folds[f"_{part}_max_{name}"] = running_max(value, backwards)
-        count = F.col(f"_head_count_{name}") + F.col(f"_tail_count_{name}")
-        results += [
-            count.alias(f"{name}_count"),
-            F.try_divide(F.col(f"_head_sum_{name}") + F.col(f"_tail_sum_{name}"), count).alias(f"{name}_mean"),
-            F.greatest(f"_head_max_{name}", f"_tail_max_{name}").alias(f"{name}_max"),
-        ]
+    folds, totals = {}, {}
+    for name, fold in running.items():
+        folds[f"_head_{name}"] = head = fold(F.when(~is_echo, F.col(name)))
+        folds[f"_tail_{name}"] = fold(F.when(is_echo, F.col(name)), backwards=True)
+        totals[name] = head.merge(F.col(f"_head_{name}"), F.col(f"_tail_{name}"))
     planned_from = (rows if like is None else like).withColumns(position)
     groups = OrderedGroups(planned_from, [*keys, "_block"], ["_offset", "_role"])
-    return groups.annotate(echoed, **folds).where(F.col("_role") == question).select(*rows.columns, *results)
+    return groups.annotate(echoed, **folds).where(F.col("_role") == question).withColumns(totals).select(*rows.columns)
 
 
 def mean_of_active(
-    rows: DataFrame, spans: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], like: DataFrame
+    rows: DataFrame,
+    spans: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    like: DataFrame | None = None,
+    **folds: Fold,
 ) -> DataFrame:
-    """Add, for each of ``values``, its mean over the key's spans that hold the row's time.
+    """Add, for each of ``values``, its mean over the key's spans that hold the row's time, the first of ``order``.
 
     ``spans`` has the keys, the values and the timestamps ``first`` and ``last``, both included. A span adds its
-    value when it opens and takes it back when it closes. The rare value too large for fixed point is summed
-    apart, and that sum is used only while such a span is open. ``like`` stands in for ``rows`` when the work is
-    divided.
+    value when it opens and takes it back when it closes. Further ``folds`` share the pass; to them the spans look
+    like rows full of nulls.
     """
+    time, *ties = order
+    parts = {}
+    for name in values:
+        parts[f"_count_{name}"] = F.count(name)
+        parts[f"_units_{name}"] = F.sum(F.rint(name))
+        parts[f"_fraction_{name}"] = F.sum(F.rint((F.col(name) - F.rint(name)) * _FRACTION_UNITS))
     opens, asks, closes = -1, 0, 1
     edges = F.array(
         F.struct(F.col("first").alias(time), F.lit(opens).alias("_edge")),
         F.struct(F.col("last").alias(time), F.lit(closes).alias("_edge")),
     )
-    events = spans.where(F.col("first") <= F.col("last")).select(*keys, *values, F.inline(edges))
-
-    sign = -F.col("_edge")
-    steps = {}
-    for name in values:
-        value = F.col(name) * sign
-        outsized = F.when(value.try_cast(_EXACT).isNull(), value)
-        steps[f"_count_{name}"] = F.when(value.isNotNull(), sign)
-        steps[f"_sum_{name}"] = value.try_cast(_EXACT)
-        steps[f"_outsized_count_{name}"] = F.when(outsized.isNotNull(), sign)
-        steps[f"_outsized_sum_{name}"] = outsized
-    changes = events.groupBy(*keys, time, "_edge").agg(*(F.sum(step).alias(name) for name, step in steps.items()))
-
-    groups = OrderedGroups(like.select(*keys, time).unionByName(events.select(*keys, time)), keys, [time, "_edge"])
-    swept = groups.annotate(
-        _stack(rows.withColumn("_edge", F.lit(asks)), changes),
-        **{f"_open{name}": running_sum(F.col(name)) for name in steps},
+    changes = (
+        spans.where(F.col("first") <= F.col("last"))
+        .groupBy(*keys, "first", "last")
+        .agg(*(part.alias(name) for name, part in parts.items()))
+        .select(*keys, *parts, F.inline(edges))
     )
 
     def mean(name: str) -> Column:
-        ordinary = F.coalesce(F.col(f"_open_sum_{name}").cast("double"), F.lit(0.0))
-        outsized = F.when(F.col(f"_open_outsized_count_{name}") > 0, F.col(f"_open_outsized_sum_{name}")).otherwise(0.0)
-        return F.try_divide(ordinary + outsized, F.col(f"_open_count_{name}")).alias(name)
-
-    return swept.where(F.col("_edge") == asks).select(*rows.columns, *map(mean, values))
-
-
-def range_summary(ranges: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Describe the points in each of many, freely overlapping ranges.
+        total = F.col(f"_open_units_{name}") + F.col(f"_open_fraction_{name}") / _FRACTION_UNITS
+        return F.try_divide(total, F.col(f"_open_count_{name}")).alias(name)
 
-    ``ranges`` is distinct in the keys and the longs ``lo`` and ``hi``, both included; ``points`` has the keys, the
-    long ``at`` and a non-null ``value``. Every range that holds a point gets ``points``, ``total``, ``highest``
-    and ``last_at``.
-
-    The range ends cut a key's axis into segments, and each point is aggregated once, into its segment.
-    Segments are rolled up into aligned blocks of 1, 2, 4, ... and a range reads at most two blocks per size.
-    """
-    merged = {
-        "points": F.sum("points"),
-        "total": F.sum("total"),
-        "highest": F.max("highest"),
-        "last_at": F.max("last_at"),
-    }
-    segments = materialize(_segments(ranges, points, keys), "segments")
-    each_size = F.explode(F.sequence(F.lit(0), F.length(F.bin("segments")) - 1))
-    blocks = (
-        segments.where(F.col("points") > 0)
-        .withColumn("size", each_size)
-        .groupBy(*keys, "size", F.expr("shiftright(segment, size)").alias("block"))
-        .agg(*_named(merged))
-    )
-
-    first, end = F.expr("shiftright(first - 1, size) + 1"), F.expr("shiftright(end, size)")
-    unpaired = F.array(F.when(first.bitwiseAND(1) == 1, first), F.when(end.bitwiseAND(1) == 1, end - 1))
-    wanted = (
-        segments.groupBy(*keys, "lo", "hi", "segments")
-        .agg(F.min("segment").alias("first"), F.max("segment").alias("end"))
-        .withColumn("size", each_size)
-        .where(first < end)
-        .select(*keys, "lo", "hi", "size", F.explode(unpaired).alias("block"))
-    )
-    return wanted.join(blocks, [*keys, "size", "block"]).groupBy(*keys, "lo", "hi").agg(*_named(merged))
-
-
-def _segments(ranges: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per range end, numbered along the axis, with the points from there to the next end."""
-    ends = ranges.select(*keys, "lo", "hi", F.explode(F.array("lo", F.col("hi") + 1)).alias("at"))
-    both = _stack(ends, points.select(*keys, "at", "value")).withColumn("_is_point", F.col("value").isNotNull())
-    is_end = (~F.col("_is_point")).cast("long")
-    groups = OrderedGroups(both, keys, ["at", "_is_point", "lo", "hi"])
+    planned_from = (rows if like is None else like).select(*keys, time).union(spans.select(*keys, "last"))
+    open_parts = {f"_open{name}": running_sum(-F.col("_edge") * F.col(name)) for name in parts}
     return (
-        groups.annotate(both, segment=running_sum(is_end), segments=group_sum(is_end))
-        .where(F.col("segment") > 0)
-        .groupBy(*keys, "segment", "segments")
-        .agg(
-            F.max("lo").alias("lo"),
-            F.max("hi").alias("hi"),
-            F.count("value").alias("points"),
-            F.sum("value").alias("total"),
-            F.max("value").alias("highest"),
-            F.max(F.when(F.col("_is_point"), F.col("at"))).alias("last_at"),
-        )
+        OrderedGroups(planned_from, keys, [time, "_edge", *ties])
+        .annotate(_stack(rows.withColumn("_edge", F.lit(asks)), changes), **open_parts, **folds)
+        .where(F.col("_edge") == asks)
+        .select(*rows.columns, *folds, *map(mean, values))
     )
-
-
-def _named(columns: Mapping[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
-
-
-class IntervalIndex:
-    """Intervals ``[start, start + seconds)`` binned by time, so that a row only meets those near it.
-
-    Each interval is binned at a width just above its own length and so touches at most two bins. A row looks
-    into one bin for each width in use, of which there are at most a dozen.
-    """
-
-    def __init__(self, intervals: DataFrame, keys: Sequence[str], start: str, seconds: str):
-        self._keys, self._start, self._seconds = list(keys), start, seconds
-        width = F.pow(F.lit(_SCALE_STEP), F.ceil(F.log(float(_SCALE_STEP), seconds))).cast("long")
-        sized = intervals.where(F.col(seconds) > 0).withColumn("_width", width)
-        self._widths = sized.agg(F.collect_set("_width")).first()[0]
-        first_bin = floor_div(F.unix_seconds(start), F.col("_width"))
-        last_bin = floor_div(F.unix_seconds(start) + F.col(seconds), F.col("_width"))
-        self._bins = sized.withColumn("_bin", F.explode(F.sequence(first_bin, last_bin)))
-
-    def join(self, rows: DataFrame, time: str) -> DataFrame:
-        """Each row once for every interval of its key that holds its time."""
-        elapsed = F.unix_micros(time) - F.unix_micros(self._start)
-        return (
-            rows.withColumn("_width", F.explode(F.lit(self._widths).cast("array<long>")))
-            .withColumn("_bin", floor_div(F.unix_seconds(time), F.col("_width")))
-            .join(self._bins, [*self._keys, "_width", "_bin"])
-            .where((elapsed >= 0) & (elapsed < F.col(self._seconds).cast("long") * 1_000_000))
-            .drop("_width", "_bin")
-        )

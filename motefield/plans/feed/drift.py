@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,25 +22,34 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def _count_paths(body: str) -> Counter:
-    """How often each (path, type) occurs in the readings of one body."""
-    counts: Counter = Counter()
+def _readings_in(body: str) -> list[tuple]:
     try:
         document = json.loads(body, object_pairs_hook=tuple, parse_int=float, parse_constant=_refuse_constant)
     except (ValueError, RecursionError):
-        return counts
-    if not isinstance(document, list):
-        return counts
-    pending = [field for reading in document if isinstance(reading, tuple) for field in reading]
+        return []
+    return [reading for reading in document if type(reading) is tuple] if type(document) is list else []
+
+
+def _by_key(objects: list[tuple], prefix: str) -> list[tuple[str, list]]:
+    values = defaultdict(list)
+    for key, value in chain.from_iterable(objects):
+        values[key].append(value)
+    return [(prefix + key, found) for key, found in values.items()]
+
+
+def _count_paths(readings: list[tuple]) -> list[tuple[str, str, int]]:
+    """How often each path and type occurs. All values under one path are handled together."""
+    counts: Counter = Counter()
+    pending = _by_key(readings, "")
     while pending:
-        path, value = pending.pop()
-        kind = type(value)
-        counts[path, _JSON_TYPES[kind]] += 1
-        if kind is tuple:
-            pending += [(f"{path}.{key}", inner) for key, inner in value]
-        elif kind is list:
-            pending += [(f"{path}[]", inner) for inner in value]
-    return counts
+        path, values = pending.pop()
+        for kind, count in Counter(map(type, values)).items():
+            counts[path, _JSON_TYPES[kind]] += count
+            if kind is tuple:
+                pending += _by_key([value for value in values if type(value) is tuple], f"{path}.")
+            elif kind is list:
+                pending.append((f"{path}[]", [item for value in values if type(value) is list for item in value]))
+    return [(*found, count) for found, count in counts.items()]
 
 
 @runs_on_executors
@@ -48,7 +58,7 @@ def _paths_per_poll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         found = [
             (row, path.encode(errors="replace").decode(), kind, count)
             for row, body in enumerate(batch["body"])
-            for (path, kind), count in _count_paths(body.as_py()).items()
+            for path, kind, count in _count_paths(_readings_in(body.as_py()))
         ]
         if found:
             rows, paths, kinds, counts = zip(*found)

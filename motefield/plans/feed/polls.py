@@ -2,34 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motefield.plans.feed.readings import flat_fields
-from motefield.sources.feed import HTTP_OK, array_elements, parse_reading
+from motefield.sources.feed import HTTP_OK, array_elements, with_readings
 from motefield.sources.files import save_parquet
 
 OK = "ok"
 
 
-def _with_outcome(polls: DataFrame) -> DataFrame:
+def _outcome(parsed_body: str) -> Column:
     status, body = F.col("http_status"), F.col("body")
-    outcome = (
+    return (
         F.when(status.isNull(), "no_response")
         .when(status != HTTP_OK, "http_error")
         .when(body.isNull() | (body == ""), "empty_body")
-        .when(F.col("elements").isNull(), "malformed")
+        .when(F.col(parsed_body).isNull(), "malformed")
         .otherwise(OK)
     )
-    return polls.withColumn("elements", F.when(status == HTTP_OK, array_elements(body))).withColumn("outcome", outcome)
 
 
 def poll_outcomes(polls: DataFrame) -> DataFrame:
     """Each poll with the first reason it gives no data, or ``ok``, and its size in readings and bytes."""
-    return _with_outcome(polls).select(
+    elements = F.when(F.col("http_status") == HTTP_OK, array_elements(F.col("body")))
+    return polls.withColumn("elements", elements).select(
         "poll_id",
         "polled_at",
-        "outcome",
+        _outcome("elements").alias("outcome"),
         F.coalesce(F.array_size("elements"), F.lit(0)).cast("long").alias("readings"),
         F.coalesce(F.octet_length("body"), F.lit(0)).cast("long").alias("body_bytes"),
     )
@@ -40,14 +40,11 @@ def unpack_polls(polls: DataFrame) -> DataFrame:
 
     Both kinds come from one pass, so a caller that keeps the two apart parses no body twice.
     """
-    failed = F.col("outcome") != OK
-    elements = F.when(failed, F.array(F.lit(None).cast("string"))).otherwise(F.col("elements"))
-    poll = ["poll_id", "polled_at", "outcome"]
     return (
-        _with_outcome(polls)
-        .select(*poll, F.when(failed, F.col("body")).alias("body"), F.posexplode(elements).alias("place", "element"))
-        .select(*poll, "body", (F.col("place") + 1).alias("element_no"), parse_reading(F.col("element")).alias("reading"))
-        .select(*poll, "body", "element_no", "reading.*")
+        with_readings(polls)
+        .withColumns({"outcome": _outcome("readings"), "body": F.when(F.col("readings").isNull(), F.col("body"))})
+        .select("*", F.posexplode(F.coalesce("readings", F.array(F.lit(None)))).alias("place", "reading"))
+        .select("poll_id", "polled_at", "outcome", "body", (F.col("place") + 1).alias("element_no"), "reading.*")
     )
 
 

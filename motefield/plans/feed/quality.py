@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motefield.functions.times import seconds_between
 from motefield.operators.quantiles import quantile, ranked_histogram, weight_where
-from motefield.operators.skew import find_hot_keys, lookup
+from motefield.operators.skew import lookup
 from motefield.plans.feed.readings import (
     as_text,
     lacks_name,
@@ -15,7 +15,7 @@ from motefield.plans.feed.readings import (
     latest_per_cycle,
     measure_fault,
     reading_fault,
-    reading_time,
+    timed_readings,
 )
 from motefield.sources.files import save_parquet
 
@@ -52,15 +52,14 @@ def count_dead_letters(quarantine: DataFrame) -> DataFrame:
 
 def freshness(readings: DataFrame) -> DataFrame:
     """Per polling cycle: how many readings are new, and how many of those are early, late or out of order."""
-    timed = readings.select("id", "polled_at", F.col("sensor.id").alias("sensor_id"), reading_time().alias("event_time"))
+    timed = timed_readings(readings, "id")
     age = seconds_between("event_time", "polled_at")
     sightings = (
         timed.groupBy(*timed.columns)
         .agg(F.count("*").alias("copies"))
         .withColumn("is_new", F.col("polled_at") == F.min("polled_at").over(Window.partitionBy("id")))
     )
-    sensor_cycle = ["sensor_id", "polled_at"]
-    compared = lookup(sightings, latest_per_cycle(timed), sensor_cycle, hot=find_hot_keys(timed, sensor_cycle))
+    compared = lookup(sightings, latest_per_cycle(timed), ["sensor_id", "polled_at"], salt_by="id", like=timed)
     ages = ranked_histogram(
         compared.withColumn("age", F.when(F.col("is_new"), age)),
         ["polled_at"],
@@ -89,7 +88,7 @@ def heavy_senders(readings: DataFrame, share: float = 0.01) -> DataFrame:
     candidates = int(1 / bar) + 1
     tracked = max(_SENDERS_TRACKED, 50 * candidates)
 
-    def leaders(kind: str):
+    def leaders(kind: str) -> Column:
         top = F.call_function("approx_top_k", as_text(F.col(f"{kind}.id")), F.lit(candidates), F.lit(tracked))
         return F.struct(F.lit(kind).alias("kind"), top.alias("top"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from motefield.plans.feed import drift, indexing, polls, quality, records
-from motefield.sources.dataset import read_scale, read_table
+from motefield.sources.dataset import read_scale, read_spread, read_table
 from motefield.sources.feed import land_polls, read_polls
 from motefield.workspace import scratch_folder
 
@@ -13,23 +13,23 @@ from motefield.workspace import scratch_folder
 def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat row per reading in the landed responses; unreadable responses are quarantined."""
     folder = scratch_folder(spark, "feed-scan")
-    land_polls(read_table(spark, data_dir, "feed_polls"), f"{folder}/landing")
+    land_polls(read_spread(spark, data_dir, "feed_polls"), f"{folder}/landing")
     return polls.scan_polls(read_polls(spark, f"{folder}/landing"), f"{folder}/scanned")
 
 
 def feed_poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each poll yields data and, if not, why."""
-    return polls.poll_outcomes(read_table(spark, data_dir, "feed_polls"))
+    return polls.poll_outcomes(read_spread(spark, data_dir, "feed_polls"))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths and JSON types that occur in the feed."""
-    return drift.schema_drift(read_table(spark, data_dir, "feed_polls"))
+    return drift.schema_drift(read_spread(spark, data_dir, "feed_polls"))
 
 
 def feed_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that cannot be stored, as found in the quarantine table."""
-    readings = read_table(spark, data_dir, "feed_readings")
+    readings = read_spread(spark, data_dir, "feed_readings")
     _clean, quarantine = quality.split_dead_letters(readings, scratch_folder(spark, "dead-letters"))
     return quality.count_dead_letters(quarantine)
 
@@ -76,4 +76,4 @@ def records_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed loaded into a table with a column per measure and a folder per day."""
-    return records.load_wide(read_table(spark, data_dir, "feed_readings"), scratch_folder(spark, "wide"))
+    return records.load_wide(read_spread(spark, data_dir, "feed_readings"), scratch_folder(spark, "wide"))

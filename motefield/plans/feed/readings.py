@@ -49,7 +49,7 @@ def has_measures() -> Column:
 
 def has_p2(measures: Column) -> Column:
     """Whether the list has the measure that an index is stored beside."""
-    return F.exists(measures, lambda measure: measure["value_type"].eqNullSafe("P2"))
+    return F.array_contains(measures["value_type"], "P2").eqNullSafe(True)
 
 
 def lacks_name(measure: Column) -> Column:
@@ -72,10 +72,19 @@ def measure_fault(measures: Column) -> Column:
     return F.when(F.exists(measures, lacks_name), "bad_name").when(F.exists(measures, lacks_number), "bad_value")
 
 
+def timed_readings(readings: DataFrame, *columns: str) -> DataFrame:
+    """``polled_at``, the numeric ``sensor_id``, ``event_time`` and these further columns."""
+    sensor_id = F.col("sensor.id").alias("sensor_id")
+    return readings.select("polled_at", sensor_id, reading_time().alias("event_time"), *columns)
+
+
 def first_sightings(readings: DataFrame) -> DataFrame:
-    """Each reading ``id`` once, as the earliest cycle showed it. Select the columns you need beforehand."""
-    others = [name for name in readings.columns if name not in ("id", "polled_at")]
-    return readings.groupBy("id").agg(*(F.min_by(name, "polled_at").alias(name) for name in others))
+    """Each reading ``id`` once, as the earliest cycle showed it.
+
+    Spark applies the rank limit within each task before the shuffle, so a flood of copies never meets in one task.
+    """
+    sighting = F.row_number().over(Window.partitionBy("id").orderBy("polled_at"))
+    return readings.withColumn("sighting", sighting).where(F.col("sighting") == 1).drop("sighting")
 
 
 def latest_per_cycle(timed: DataFrame) -> DataFrame:

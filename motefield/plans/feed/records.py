@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from motefield.functions.aqi import STANDARD_SCALE, AqiScale
 from motefield.functions.numbers import finite_number, is_finite_number
 from motefield.functions.times import MINUTE, period_start, utc_day
-from motefield.plans.feed.readings import as_text, first_sightings, flat_fields, has_measures, has_p2, reading_time
+from motefield.plans.feed.readings import (
+    as_text,
+    first_sightings,
+    flat_fields,
+    has_measures,
+    has_p2,
+    reading_time,
+    timed_readings,
+)
 from motefield.sources.schemas import DIMENSIONS, FEED_NAMES, MEASURE_COLUMNS, MEASURE_GROUP
 from motefield.sources.store import RECORD_KEY, DailyTable
 from motefield.workspace import materialize
@@ -45,10 +53,19 @@ def typed_measures(measures: Column, aqi: Column, index_without_p2: bool = False
     return listed
 
 
+def first_text(measures: Column, name: str) -> Column:
+    """The first value that the list holds under a name, or null."""
+    return F.get(measures, (F.array_position(measures["value_type"], name) - 1).cast("int"))["value"]
+
+
 def first_number(measures: Column, name: str) -> Column:
-    """The first finite number that the list holds under a name, or null."""
+    """The first finite number that the list holds under a name, or null.
+
+    That is nearly always the first value of the name. The list is searched, which is slower, only if it is not.
+    """
     usable = F.filter(measures, lambda measure: (measure["value_type"] == name) & is_finite_number(measure["value"]))
-    return F.get(usable, 0)["value"].cast("double")
+    found = F.coalesce(finite_number(first_text(measures, name)), F.get(usable, 0)["value"].cast("double"))
+    return F.when(F.array_contains(measures["value_type"], name), found)
 
 
 def long_records(readings: DataFrame, scale: AqiScale = STANDARD_SCALE, index_without_p2: bool = False) -> DataFrame:
@@ -111,7 +128,8 @@ def windowed_values(timed: DataFrame, window_seconds: int) -> DataFrame:
     """The named, finite values of readings with ``sensor_id`` and ``event_time``, each with its ``window_start``."""
     return (
         timed.where(F.col("event_time").isNotNull())
-        .select("sensor_id", period_start("event_time", window_seconds).alias("window_start"), F.inline("sensordatavalues"))
+        .withColumn("window_start", period_start("event_time", window_seconds))
+        .select("sensor_id", "window_start", F.inline("sensordatavalues"))
         .select("sensor_id", "value_type", "window_start", finite_number(F.col("value")).alias("value"))
         .where((F.col("value_type") != "") & F.col("value").isNotNull())
     )
@@ -119,11 +137,8 @@ def windowed_values(timed: DataFrame, window_seconds: int) -> DataFrame:
 
 def window_means(readings: DataFrame, window_seconds: int = MEAN_WINDOW_SECONDS) -> DataFrame:
     """The mean of every sensor and measure in fixed windows, each reading counted once."""
-    timed = readings.select(
-        "id", "polled_at", F.col("sensor.id").alias("sensor_id"), reading_time().alias("event_time"), "sensordatavalues"
-    )
     return (
-        windowed_values(first_sightings(timed), window_seconds)
+        windowed_values(first_sightings(timed_readings(readings, "id", "sensordatavalues")), window_seconds)
         .groupBy("sensor_id", "value_type", "window_start")
         .agg(F.count("*").alias("value_count"), F.avg("value").alias("mean_value"))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motefield.functions.aqi import STANDARD_SCALE, AqiScale
@@ -11,9 +11,12 @@ from motefield.operators.skew import lookup
 from motefield.sources.files import save_parquet
 from motefield.sources.schemas import DIMENSIONS, MEASURE_GROUP, MEASURES
 from motefield.sources.store import RECORD_KEY, RecordStore
+from motefield.workspace import materialize_counted
 
 INSERTED = "inserted"
 
+_DESCRIPTIVE = tuple(name for name in DIMENSIONS if name not in RECORD_KEY)
+
 
 def _timed(archive: DataFrame) -> DataFrame:
     timed = archive.withColumn("event_time", parse_precise_time(F.col("time_text")))
@@ -53,7 +56,7 @@ def merge_first_writer_wins(archive: DataFrame, store: RecordStore, report_dir:
         .when(_values() == F.col("existing"), "duplicate")
         .otherwise("conflict")
     )
-    judged = lookup(rows, holders, key).withColumns(
+    judged = lookup(rows, holders, key, salt_by="row_id").withColumns(
         {
             "outcome": outcome,
             "holder_row_id": F.when(~is_holder, F.col("holder_row_id")),
@@ -66,48 +69,47 @@ def merge_first_writer_wins(archive: DataFrame, store: RecordStore, report_dir:
     return report
 
 
-def apply_corrections(
-    archive: DataFrame, store: RecordStore, report_dir: str, scale: AqiScale = STANDARD_SCALE
-) -> DataFrame:
+def apply_corrections(archive: DataFrame, store: RecordStore, scale: AqiScale = STANDARD_SCALE) -> int:
     """Upsert the newest archive version of each sensor and time: its measures win, stored dimensions stay.
 
-    Only days with a real change are rewritten, in one commit. A corrected record that held an index gets it
-    recomputed. The changed records go to ``report_dir`` with their ``outcome`` and are returned.
+    Only days with a real change are rewritten, in one commit. A changed record says in ``correction`` whether it
+    was ``inserted`` or ``updated``, and an index that it held is recomputed. Returns the number of changes.
     """
-    described = [name for name in DIMENSIONS if name not in RECORD_KEY]
+    changes, count = materialize_counted(_real_changes(archive, store), "corrections")
+    if not count:
+        return 0
+    is_new, newest = F.col("measure_name").isNull(), F.col("newest")
+    differs = newest.isNotNull() & (is_new | (newest["values"] != _values()))
+
+    def corrected(name: str, value: Column) -> Column:
+        return F.when(differs, value).otherwise(F.col(name))
+
+    index = scale.of_record(newest["values"]["p1"], newest["values"]["p2"])
+    columns = {
+        **{name: F.coalesce(name, newest[name]) for name in _DESCRIPTIVE},
+        **{name: corrected(name, newest["values"][name]) for name in MEASURES},
+        "measure_name": F.coalesce("measure_name", F.lit(MEASURE_GROUP)),
+        "aqi": corrected("aqi", F.when(F.col("aqi").isNotNull(), index)),
+        "correction": corrected("correction", F.when(is_new, INSERTED).otherwise("updated")),
+    }
+    matched = store.read_days_of(changes).join(changes, [*RECORD_KEY, "event_date"], "full")
+    store.replace(matched.withColumns(columns).drop("newest"))
+    return count
+
+
+def _real_changes(archive: DataFrame, store: RecordStore) -> DataFrame:
+    """The ``newest`` archive version of each record that the store lacks or holds with other values."""
     rows = _timed(archive).where(F.col("event_time").isNotNull())
+    version = F.row_number().over(Window.partitionBy(*RECORD_KEY).orderBy(F.desc("row_id")))
     corrections = (
-        rows.groupBy(*RECORD_KEY, "event_date")
-        .agg(F.max_by(F.struct(*described, *MEASURES), "row_id").alias("newest"))
-        .select(*RECORD_KEY, "event_date", "newest.*")
-    )
-    kept = [*described, "measure_name", "aqi", "measures", "polled_at"]
-    stored = (
-        store.read_days_of(rows)
-        .join(corrections, list(RECORD_KEY), "left_semi")
-        .select(*RECORD_KEY, F.struct(*kept, _values().alias("values")).alias("stored"))
+        rows.withColumn("version", version)
+        .where(F.col("version") == 1)
+        .select(*RECORD_KEY, "event_date", F.struct(*_DESCRIPTIVE, _values().alias("values")).alias("newest"))
     )
-    changes = (
+    stored = store.read_days_of(rows).select(*RECORD_KEY, _values().alias("held"))
+    return (
         corrections.join(stored, list(RECORD_KEY), "left")
-        .where(~_values().eqNullSafe(F.col("stored.values")))
-        .select(
-            *RECORD_KEY,
-            "event_date",
-            *(F.coalesce(F.col("stored")[name], F.col(name)).alias(name) for name in described),
-            F.coalesce("stored.measure_name", F.lit(MEASURE_GROUP)).alias("measure_name"),
-            *MEASURES,
-            F.when(F.col("stored.aqi").isNotNull(), scale.of_record(F.col("p1"), F.col("p2"))).alias("aqi"),
-            "stored.measures",
-            "stored.polled_at",
-            F.when(F.col("stored").isNull(), INSERTED).otherwise("updated").alias("outcome"),
-        )
+        .where(~F.col("newest.values").eqNullSafe(F.col("held")))
+        .drop("held")
+        .distinct()
     )
-    report = save_parquet(changes, report_dir)
-    store.upsert(report.drop("outcome"), [*DIMENSIONS, "event_time"])
-    return report
-
-
-def with_correction_outcome(records: DataFrame, report: DataFrame) -> DataFrame:
-    """Mark each record as ``inserted``, ``updated`` or ``unchanged`` by the corrections in ``report``."""
-    key = [*DIMENSIONS, "event_time"]
-    return records.join(report.select(*key, "outcome"), key, "left").fillna({"outcome": "unchanged"})

@@ -20,7 +20,7 @@ def newer_than_stored(readings: DataFrame, last_seen: DataFrame) -> DataFrame:
 
     Adds ``sensor_id``, ``event_time`` and ``last_ts``. Readings without a valid time are left to :func:`untimed`.
     """
-    compared = lookup(_with_record_key(readings), last_seen, ["sensor_id"])
+    compared = lookup(_with_record_key(readings), last_seen, ["sensor_id"], salt_by="id")
     return compared.where(F.coalesce(F.col("event_time") > F.col("last_ts"), F.col("event_time").isNotNull()))
 
 

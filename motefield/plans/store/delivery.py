@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import time
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +16,13 @@ from motefield.shipping import runs_on_executors
 from motefield.sources.batch_sink import BatchSink
 from motefield.sources.files import save_parquet
 
-_PAYLOAD_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_ORDER = ("event_time", "sensor_id")
+# A task holds at most this many batches of a location at a time, so a large location is sent by many tasks.
+_BATCHES_PER_LOT = 100
+_OUTCOMES = """
+    location_id STRING, batch_no BIGINT, records INT, first_time TIMESTAMP, first_sensor_id STRING,
+    last_time TIMESTAMP, name STRING, attempts INT, error STRING
+"""
 
 
 @dataclass(frozen=True)
@@ -30,60 +35,68 @@ class DeliveryPolicy:
     longest_wait_s: float = 5.0
 
 
-def cut_batches(records: DataFrame, batch_size: int) -> DataFrame:
-    """Each location's records, in order of time and sensor, as numbered batches with a JSON-lines ``payload``."""
-    order = ["event_time", "sensor_id"]
-    numbered = OrderedGroups(records, ["location_id"], order).annotate(records, place=row_number())
-    entry = F.struct(*order, F.to_json(F.struct(*records.columns), _PAYLOAD_OPTIONS).alias("line"))
-    return (
-        numbered.groupBy("location_id", (floor_div(F.col("place") - 1, batch_size) + 1).alias("batch_no"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select(
-            "location_id",
-            "batch_no",
-            F.size("entries").alias("records"),
-            F.col("entries")[0]["event_time"].alias("first_time"),
-            F.col("entries")[0]["sensor_id"].alias("first_sensor_id"),
-            F.element_at("entries", -1)["event_time"].alias("last_time"),
-            F.array_join("entries.line", "\n").cast("binary").alias("payload"),
-        )
-    )
+STANDARD_DELIVERY = DeliveryPolicy()
 
 
 def deliver(
-    records: DataFrame, sink: BatchSink, outcome_dir: str, policy: DeliveryPolicy = DeliveryPolicy()
+    records: DataFrame, sink: BatchSink, outcome_dir: str, policy: DeliveryPolicy = STANDARD_DELIVERY
 ) -> DataFrame:
-    """Hand every batch to the sink from the executors; write and return each one's outcome.
+    """Hand each location's records to the sink in numbered batches; write and return every batch's outcome.
 
-    A batch is named after its location, number and content, so a retry or a task that runs again puts it under
-    the same name. A batch that still fails is reported with its ``error`` and does not stop the others.
+    Records go in order of time and sensor. A batch is named after ``outcome_dir``, its location and its number, so
+    a retry or a task that runs again puts it under the same name, and another delivery does not. A batch that still
+    fails is reported with its ``error`` and does not stop the others.
     """
-    name = F.concat_ws("-", F.md5("location_id"), F.format_string("%09d", "batch_no"), F.hex(F.xxhash64("payload")))
-    batches = cut_batches(records, policy.batch_size).withColumn("name", name)
-    schema = batches.drop("payload").schema.add("attempts", "integer").add("error", "string")
-    outcomes = batches.mapInArrow(partial(_send_batches, sink, policy), schema)
+    lot_size = policy.batch_size * _BATCHES_PER_LOT
+
+    def send(key: tuple[pa.Scalar, pa.Scalar], lot: pa.Table) -> pa.Table:
+        location_id, lot_no = (part.as_py() for part in key)
+        in_order = lot.sort_by("place").drop_columns(["place", "lot"])
+        return _send_lot(in_order, outcome_dir, location_id, lot_no * _BATCHES_PER_LOT + 1, sink, policy)
+
+    outcomes = (
+        OrderedGroups(records, ["location_id"], _ORDER)
+        .annotate(records, place=row_number())
+        .withColumn("lot", floor_div(F.col("place") - 1, lot_size))
+        .groupBy("location_id", "lot")
+        .applyInArrow(send, _OUTCOMES)
+    )
     return save_parquet(outcomes.withColumn("delivered", F.col("error").isNull()), outcome_dir)
 
 
 @runs_on_executors
-def _send_batches(sink: BatchSink, policy: DeliveryPolicy, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks:
-        results = [
-            _send(sink, policy, name.as_py(), payload.as_py()) for name, payload in zip(chunk["name"], chunk["payload"])
-        ]
-        yield (
-            chunk.drop_columns("payload")
-            .append_column("attempts", pa.array([attempts for attempts, _ in results], pa.int32()))
-            .append_column("error", pa.array([error for _, error in results], pa.string()))
-        )
-
-
-def _send(sink: BatchSink, policy: DeliveryPolicy, name: str, payload: bytes) -> tuple[int, str | None]:
+def _send_lot(
+    lot: pa.Table, delivery: str, location_id: str, first_batch_no: int, sink: BatchSink, policy: DeliveryPolicy
+) -> pa.Table:
+    """Send consecutive batches of one location and describe what became of each."""
+    firsts = list(range(0, len(lot), policy.batch_size))
+    batches = [lot.slice(first, policy.batch_size) for first in firsts]
+    numbers = range(first_batch_no, first_batch_no + len(batches))
+    series = hashlib.blake2b(repr((delivery, location_id)).encode(), digest_size=16).hexdigest()
+    names = [f"{series}-{number:012d}" for number in numbers]
+    attempts, errors = zip(*(_send(sink, policy, name, batch) for name, batch in zip(names, batches)))
+    return pa.table(
+        {
+            "location_id": lot["location_id"].take(firsts),
+            "batch_no": pa.array(numbers, pa.int64()),
+            "records": pa.array(map(len, batches), pa.int32()),
+            "first_time": lot["event_time"].take(firsts),
+            "first_sensor_id": lot["sensor_id"].take(firsts),
+            "last_time": lot["event_time"].take([first + len(batch) - 1 for first, batch in zip(firsts, batches)]),
+            "name": names,
+            "attempts": pa.array(attempts, pa.int32()),
+            "error": pa.array(errors, pa.string()),
+        }
+    )
+
+
+def _send(sink: BatchSink, policy: DeliveryPolicy, name: str, batch: pa.Table) -> tuple[int, str | None]:
+    """Put one batch, waiting twice as long after each failure. Returns the attempts and the last error, if any."""
     attempts = 0
     while True:
         attempts += 1
         try:
-            sink.put(name, payload)
+            sink.put(name, batch)
         except OSError as error:
             if attempts > policy.retries:
                 return attempts, repr(error)

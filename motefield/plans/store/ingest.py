@@ -14,8 +14,15 @@ from pyspark.sql import functions as F
 from motefield.functions.aqi import STANDARD_SCALE, AqiScale
 from motefield.operators.ordered import OrderedGroups, running_max
 from motefield.plans.feed.polls import OK, unpack_polls
-from motefield.plans.feed.readings import flat_fields, has_p2, measure_fault, merge_readings, reading_fault, reading_time
-from motefield.plans.feed.records import dimensions, first_number, typed_measures
+from motefield.plans.feed.readings import (
+    flat_fields,
+    has_p2,
+    measure_fault,
+    merge_readings,
+    reading_fault,
+    reading_time,
+)
+from motefield.plans.feed.records import dimensions, first_text, typed_measures
 from motefield.sources.feed import read_polls
 from motefield.sources.schemas import DIMENSIONS, FEED_NAMES, MEASURE_GROUP
 from motefield.sources.store import RecordStore
@@ -81,7 +88,7 @@ class Ingest:
             with cached(judge(usable, self.store.last_seen(before=label), self.scale)) as judged:
                 fates = _input_fates(unusable).unionByName(_record_fates(judged))
                 self.set_aside.append(fates.where(~F.col("reason").isin(STORED, NOT_NEWER)).hint("rebalance"), label)
-                self.store.append(shape(judged.where(F.col("verdict") == STORED)).hint("rebalance"), label)
+                self.store.append(shape(judged.where(F.col("verdict") == STORED)), label)
                 self.on_stored(label)
                 self.outcomes.append(_count_fates(fates, label), label)
         return label
@@ -121,18 +128,18 @@ def judge(readings: DataFrame, last_seen: DataFrame, scale: AqiScale) -> DataFra
 
 
 def shape(merged: DataFrame) -> DataFrame:
-    """Merged readings as store records."""
+    """Sound merged readings as store records: dimensions, time, a column per known measure and all typed measures."""
 
     def counted(entry: Column) -> Column:
         typed = typed_measures(entry["measures"], F.col("aqi"))
         return F.transform(typed, lambda measure: measure.withField("copies", entry["copies"]))
 
-    everything = F.flatten("lists.measures")
-    return merged.select(
+    everything = F.col("everything")
+    return merged.withColumn("everything", F.flatten("lists.measures")).select(
         *DIMENSIONS,
         F.lit(MEASURE_GROUP).alias("measure_name"),
         "event_time",
-        *(first_number(everything, name).alias(column) for column, name in FEED_NAMES.items()),
+        *(first_text(everything, name).cast("double").alias(column) for column, name in FEED_NAMES.items()),
         F.flatten(F.transform("lists", counted)).alias("measures"),
         F.when(has_p2(everything), F.col("aqi")).alias("aqi"),
         "polled_at",

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date
-from posixpath import basename
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motefield.functions.aqi import STANDARD_SCALE, AqiScale, aqi_label
-from motefield.functions.times import HOUR, period_number, utc_day
-from motefield.session import temporary_settings
-from motefield.sources.store import RECORD_KEY, DailyTable, RecordStore
+from motefield.functions.times import HOUR, HOURS_PER_DAY, period_number, utc_day
+from motefield.session import shuffle_partitions
+from motefield.sources.store import RECORD_KEY, DailyTable, RecordStore, day_of
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# The size assumed for records that a copy of a store has not written itself yet.
+_USUAL_RECORD_BYTES = 20
+
 
 class CompactionMismatch(RuntimeError):
     """The compacted files do not hold as many records as the files they were to replace."""
@@ -38,46 +41,43 @@ def backfill_index(records: DataFrame, path: str, scale: AqiScale = STANDARD_SCA
     The job has no shuffle.
     """
     indexed = with_index(records, scale).withColumn("event_date", utc_day("event_time"))
-    schema = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in indexed.schema)
-    table = DailyTable(records.sparkSession, path, schema)
+    table = DailyTable(records.sparkSession, path, indexed.schema.toDDL())
     table.replace(indexed)
     return table.read()
 
 
-def load_hourly(records: DataFrame, path: str) -> RecordStore:
-    """A copy of the records with files of their own for each hour, as hourly appends leave a store."""
-    hour_of_day = F.pmod(period_number("event_time", HOUR), F.lit(24)).cast("int")
-    return RecordStore.copy_of(records.repartitionById(24, hour_of_day), path)
+def load_hourly(records: DataFrame, store: RecordStore) -> None:
+    """Append records with files of their own for each hour, as hourly appends leave a store."""
+    files_per_hour = max(1, shuffle_partitions(records.sparkSession) // HOURS_PER_DAY)
+    hour_of_day = F.pmod(period_number("event_time", HOUR), F.lit(HOURS_PER_DAY))
+    task = hour_of_day * files_per_hour + F.pmod(F.xxhash64(*RECORD_KEY), F.lit(files_per_hour))
+    store.append(records.repartitionById(HOURS_PER_DAY * files_per_hour, task.cast("int")))
 
 
 def compact(store: RecordStore, target_bytes: int = TARGET_FILE_BYTES) -> list[date]:
-    """Rewrite the days that have over twice the files their size calls for, and return those days.
+    """Rewrite the days that have at least twice the files their size calls for, and return those days.
 
     Each is sorted by sensor and time into files of about ``target_bytes``, so a large day is shared among many
     tasks. The new files replace the old ones in one commit, after their records have been counted.
     """
     files, sizes = _files_per_day(store)
-    needed = {day: -(-size // target_bytes) for day, size in sizes.items()}
-    days = sorted(day for day in files if files[day] >= 2 * needed[day])
+    days = sorted(day for day in files if files[day] >= 2 * -(-sizes[day] // target_bytes))
     if not days:
         return []
-    records = store.read().where(F.col("event_date").isin(days))
-    expected = _records_per_day(records)
+    on_those_days = F.col("event_date").isin(days)
+    records = store.read().where(on_those_days)
+    expected, inherited = _records_per_day(records), _records_per_day(store.inherited().where(on_those_days))
 
     def check(written: DataFrame) -> None:
         found = _records_per_day(written)
         if found != expected:
-            raise CompactionMismatch(f"expected {expected} records but wrote {found}")
-
-    shares, file_count = [], 0
-    for day in days:
-        shares.append((day, file_count, needed[day]))
-        file_count += needed[day]
-    share = F.create_map(*(part for day, *span in shares for part in (F.lit(day), F.lit(span))))[F.col("event_date")]
-    file_number = (share[0] + F.pmod(F.xxhash64(*RECORD_KEY), share[1])).cast("int")
-    laid_out = records.repartitionById(file_count, file_number).sortWithinPartitions("event_date", *RECORD_KEY)
-    with temporary_settings(store.spark, {"spark.sql.files.maxRecordsPerFile": "0"}):
-        store.replace(laid_out, check=check)
+            raise CompactionMismatch(f"expected {dict(expected)} records but wrote {dict(found)}")
+
+    def files_needed(day: date) -> int:
+        size = sizes[day] + inherited[day] * _USUAL_RECORD_BYTES
+        return -(-size // target_bytes)
+
+    store.replace(_one_task_per_file(records, {day: files_needed(day) for day in days}), check=check)
     return days
 
 
@@ -105,17 +105,25 @@ def describe_days(store: RecordStore) -> DataFrame:
     )
 
 
+def _one_task_per_file(records: DataFrame, files: dict[date, int]) -> DataFrame:
+    """Give each day as many tasks as it is to have files, and spread its records over them."""
+    first_tasks = accumulate(files.values(), initial=0)
+    shares = F.map_from_arrays(F.lit(list(files)), F.lit([list(share) for share in zip(first_tasks, files.values())]))
+    share = shares[F.col("event_date")]
+    task = (share[0] + F.pmod(F.xxhash64(*RECORD_KEY), share[1])).cast("int")
+    return records.repartitionById(sum(files.values()), task).sortWithinPartitions("event_date", *RECORD_KEY)
+
+
 def _files_per_day(store: RecordStore) -> tuple[Counter, Counter]:
     files: Counter = Counter()
     sizes: Counter = Counter()
     for live in store.live_folders():
         for folder in store.partition_folders(live):
-            day = date.fromisoformat(basename(folder).partition("=")[2])
             count, size = store.files.usage(folder)
-            files[day] += count
-            sizes[day] += size
+            files[day_of(folder)] += count
+            sizes[day_of(folder)] += size
     return files, sizes
 
 
-def _records_per_day(records: DataFrame) -> dict[date, int]:
-    return dict(records.groupBy("event_date").count().collect())
+def _records_per_day(records: DataFrame) -> Counter:
+    return Counter(dict(records.groupBy("event_date").count().collect()))

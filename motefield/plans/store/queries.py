@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from motefield.plans.store import archive, changes, delivery, ingest, maintenance
 from motefield.sources.batch_sink import FolderSink
-from motefield.sources.dataset import read_scale, read_table
+from motefield.sources.dataset import read_scale, read_spread, read_table, table_path
 from motefield.sources.feed import land_polls
 from motefield.sources.files import FileSystem
 from motefield.sources.schemas import MEASURES
@@ -19,8 +19,8 @@ def ingest_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the raw responses as one snapshot; the result is what was appended to the store."""
     folder = scratch_folder(spark, "ingest-cycle")
     feed_dir, store_dir = f"{folder}/landing", f"{folder}/store"
-    land_polls(read_table(spark, data_dir, "feed_polls"), feed_dir)
-    RecordStore.copy_of(read_table(spark, data_dir, "stored_records"), store_dir)
+    land_polls(read_spread(spark, data_dir, "feed_polls"), feed_dir)
+    RecordStore.writable_copy(spark, table_path(data_dir, "stored_records"), store_dir)
     return ingest.run_cycle(spark, feed_dir, store_dir, read_scale(spark, data_dir)).select(
         "sensor_id",
         F.unix_millis("event_time").alias("time_ms"),
@@ -49,7 +49,7 @@ def last_seen_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the whole store to a folder in batches; the result lists the batches that arrived."""
     folder = scratch_folder(spark, "delivery")
-    sink = FolderSink(FileSystem(spark, folder).full_uri(f"{folder}/sink"))
+    sink = FolderSink(FileSystem(spark, folder).uri(f"{folder}/sink"))
     outcomes = delivery.deliver(read_table(spark, data_dir, "stored_records"), sink, f"{folder}/outcomes")
     return outcomes.where("delivered").select(
         "location_id", "batch_no", "records", "first_time", "first_sensor_id", "last_time"
@@ -59,7 +59,7 @@ def write_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the archive without changing any stored record; the result is the fate of each archive row."""
     folder = scratch_folder(spark, "archive-merge")
-    store = RecordStore.copy_of(read_table(spark, data_dir, "stored_records"), f"{folder}/store")
+    store = RecordStore.writable_copy(spark, table_path(data_dir, "stored_records"), f"{folder}/store")
     report = archive.merge_first_writer_wins(read_table(spark, data_dir, "archive_records"), store, f"{folder}/report")
     return report.select("row_id", *RECORD_KEY, "outcome", "holder_row_id")
 
@@ -67,9 +67,10 @@ def archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the archive as corrections; the result is the whole store, each record with what happened to it."""
     folder = scratch_folder(spark, "archive-corrections")
-    store = RecordStore.copy_of(read_table(spark, data_dir, "stored_records"), f"{folder}/store")
-    report = archive.apply_corrections(read_table(spark, data_dir, "archive_records"), store, f"{folder}/report")
-    return archive.with_correction_outcome(store.read(), report).select(*RECORD_KEY, "location_id", *MEASURES, "outcome")
+    store = RecordStore.writable_copy(spark, table_path(data_dir, "stored_records"), folder)
+    archive.apply_corrections(read_table(spark, data_dir, "archive_records"), store)
+    outcome = F.coalesce("correction", F.lit("unchanged")).alias("outcome")
+    return store.read().select(*RECORD_KEY, "location_id", *MEASURES, outcome)
 
 
 def aqi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets small cached results be coalesced, so that a small batch is not written as many tiny files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The legacy INT96 encoding carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
@@ -28,6 +30,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_group_rows(spark: SparkSession) -> int:
     """Size above which a group is spread over several tasks in windows and joins."""
     return int(spark.conf.get(HOT_GROUP_ROWS, "100000"))

@@ -8,7 +8,9 @@ from functools import cached_property
 from typing import Protocol
 
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import csv, fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from motefield.shipping import runs_on_executors
 
@@ -16,27 +18,36 @@ from motefield.shipping import runs_on_executors
 class BatchSink(Protocol):
     """Called on the executors. A batch put twice under one name must end up stored once."""
 
-    def put(self, name: str, payload: bytes) -> None:
-        """Store a batch of JSON lines whole, or raise :class:`OSError`."""
+    def put(self, name: str, records: pa.Table) -> None:
+        """Store a batch whole, or raise :class:`OSError`."""
 
 
 @runs_on_executors
 @dataclass
 class FolderSink:
-    """Keeps each batch as one compressed file in a folder that all executors can reach."""
+    """Keeps each batch as one compressed CSV file, below a folder URI that all executors can reach."""
 
     folder: str
 
-    def put(self, name: str, payload: bytes) -> None:
+    def put(self, name: str, records: pa.Table) -> None:
         """Write under a hidden name and then rename, so that no reader sees half a batch."""
         system, root = self._location
-        pending = f"{root}/.{name}.{uuid.uuid4().hex}"
+        text = pa.BufferOutputStream()
+        csv.write_csv(records, text, csv.WriteOptions(include_header=False))
+        # Sub-folders keep the tasks from queueing up for one directory.
+        shard = f"{root}/{name[:2]}"
+        system.create_dir(shard)
+        pending = f"{shard}/.{name}.{uuid.uuid4().hex}"
         with system.open_output_stream(pending, compression=None) as stream:
-            stream.write(pa.Codec("gzip", compression_level=1).compress(payload))
-        system.move(pending, f"{root}/{name}.json.gz")
+            stream.write(pa.Codec("gzip", compression_level=1).compress(text.getvalue()))
+        system.move(pending, f"{shard}/{name}.csv.gz")
+
+    def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
+        """All records that have arrived."""
+        return spark.read.schema(schema).csv(
+            self.folder, escape='"', multiLine=True, nullValue="\0", recursiveFileLookup=True
+        )
 
     @cached_property
     def _location(self) -> tuple[fs.FileSystem, str]:
-        system, root = fs.FileSystem.from_uri(self.folder)
-        system.create_dir(root)
-        return system, root
+        return fs.FileSystem.from_uri(self.folder)

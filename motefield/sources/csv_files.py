@@ -42,11 +42,14 @@ def append_log(rows: DataFrame, folder: str) -> None:
     rows.write.mode("append").options(**_LOG_OPTIONS).csv(folder)
 
 
-def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Log files as ``file_name``, ``line_no`` and ``line``. Files are read in parallel, each in one piece."""
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-    return (
-        spark.read.text(path, wholetext=True)
-        .select(F.col("_metadata.file_name").alias("file_name"), F.posexplode(lines).alias("place", "line"))
-        .select("file_name", (F.col("place") + 1).cast("long").alias("line_no"), "line")
+def read_log_text(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` of some log files with its ``file_name``. Within a file, ``block`` and ``place`` give the order.
+
+    A large file is read by many tasks, one per block.
+    """
+    return spark.read.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
     )

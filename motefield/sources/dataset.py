@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motefield.functions.aqi import AqiScale
 from motefield.sources import schemas
+from motefield.sources.files import FileSystem
 
 TABLES = {
     "feed_polls": schemas.FEED_POLLS,
@@ -21,10 +22,31 @@ TABLES = {
     "load_requests": schemas.LOAD_REQUESTS,
 }
 
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`read_table` for jobs that do much work per row before their first shuffle.
+
+    A Parquet row group is read by one task, so a small table in few files would leave most cores idle. Its rows
+    are dealt out first. A table with enough files or bytes to keep all cores busy is read as it is.
+    """
+    rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    files, size = FileSystem(spark, path).usage(path)
+    if files >= cores or size >= cores * _ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(cores, rows.metadataColumn("_metadata")["row_index"]).select(*rows.columns)
 
 
 def read_scale(spark: SparkSession, data_dir: str) -> AqiScale:

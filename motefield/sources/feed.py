@@ -48,6 +48,22 @@ def array_elements(body: Column) -> Column:
     return F.get(F.get(sealed, 0), 0)
 
 
-def parse_reading(element: Column) -> Column:
-    """One array element as a reading. Unknown keys are ignored and a field of the wrong type is null."""
-    return F.from_json(element, schemas.READING, _STRICT_JSON)
+def with_readings(polls: DataFrame) -> DataFrame:
+    """Add ``readings`` to the successful polls whose body is exactly one well-formed array; null for the others.
+
+    Unknown keys are ignored and a field of the wrong type is null. Nearly all bodies take one pass of the parser,
+    between two seals as in :func:`array_elements`. A body that draws any complaint is parsed again element by
+    element, which tells a broken body from one odd reading among good ones.
+    """
+    body, seal = F.when(F.col("http_status") == HTTP_OK, F.col("body")), F.xxhash64("body")
+    sealed = F.concat(F.lit('[{"id":'), seal.cast("string"), F.lit("}]"))
+    wrapped = F.concat(F.lit('{"lists":['), sealed, F.lit(","), body, F.lit(","), sealed, F.lit("]}"))
+    schema = f"lists ARRAY<ARRAY<STRUCT<{schemas.READING}>>>, complaint STRING"
+    parsed = F.from_json(wrapped, schema, {**_STRICT_JSON, "columnNameOfCorruptRecord": "complaint"})
+
+    before, readings, after = (F.get("parsed.lists", place) for place in range(3))
+    flawless = F.col("parsed.complaint").isNull() & (F.get(before, 0)["id"] == seal) & (F.get(after, 0)["id"] == seal)
+    one_by_one = F.transform(array_elements(body), lambda text: F.from_json(text, schemas.READING, _STRICT_JSON))
+    return polls.withColumn("parsed", parsed).select(
+        *polls.columns, F.when(flawless, readings).otherwise(one_by_one).alias("readings")
+    )

@@ -15,20 +15,49 @@ class FileSystem:
     """The Hadoop file system that holds ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path, self._filter = hadoop.Path, hadoop.GlobFilter
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def full_uri(self, path: str) -> str:
-        """The path with its scheme, for code that does not share Spark's idea of a default file system."""
+    def qualified(self, path: str) -> str:
+        """The absolute path with its scheme, which means the same to any process."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def uri(self, path: str) -> str:
+        """:meth:`qualified`, escaped as a URI."""
         return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
 
-    def glob(self, pattern: str) -> list[str]:
-        """The matching paths, sorted."""
-        return sorted(status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or [])
+    def exists(self, path: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._path(path))
+
+    def names(self, folder: str, pattern: str = "*") -> list[str]:
+        """The sorted names in a folder that match a glob pattern; none if the folder is missing."""
+        if not self.exists(folder):
+            return []
+        entries = self._system.listStatus(self._path(folder), self._filter(pattern))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def usage(self, path: str) -> tuple[int, int]:
+        """The number of files at or below a path and their total size in bytes."""
+        summary = self._system.getContentSummary(self._path(path))
+        return summary.getFileCount(), summary.getLength()
 
-    def touch(self, path: str) -> None:
-        """Create an empty file; fails if it exists."""
-        self._system.create(self._path(path), False).close()
+    def create(self, path: str, text: str = "") -> None:
+        """Create a small file; fails if it exists."""
+        stream = self._system.create(self._path(path), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        stream = self._system.open(self._path(path))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
@@ -38,8 +67,3 @@ class FileSystem:
         """Rename a file or folder."""
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
-
-    def usage(self, folder: str) -> tuple[int, int]:
-        """The number of files below a folder and their total size in bytes."""
-        summary = self._system.getContentSummary(self._path(folder))
-        return summary.getFileCount(), summary.getLength()

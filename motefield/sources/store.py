@@ -3,26 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motefield.functions.times import utc_day
 from motefield.sources import schemas
+from motefield.sources.files import FileSystem
 from motefield.sources.tables import Table
 
 RECORD_KEY = ("sensor_id", "event_time")
 
-# Records loaded from elsewhere leave the columns that ingest adds null.
+# Ingest fills aqi, measures and polled_at. A correction notes whether it inserted or updated the record.
 SCHEMA = f"""
     {schemas.STORED_RECORDS},
     aqi INT,
     measures ARRAY<STRUCT<name: STRING, value: STRING, type: STRING, copies: BIGINT>>,
     polled_at TIMESTAMP,
+    correction STRING,
     event_date DATE
 """
 
 
+def day_of(folder: str) -> date:
+    """The day that a partition folder holds."""
+    return date.fromisoformat(folder.rpartition("=")[2])
+
+
 class DailyTable(Table):
     """A table with a folder for each ``event_date``."""
 
@@ -46,19 +54,41 @@ class RecordStore(DailyTable):
 
     def __init__(self, spark: SparkSession, path: str, summarise_after: int = 16):
         super().__init__(spark, f"{path}/records", SCHEMA)
+        self._origin = f"{path}/origin.txt"
         self._summary = Table(spark, f"{path}/last_seen", "sensor_id STRING, last_ts TIMESTAMP")
         self._summarise_after = summarise_after
 
     @classmethod
-    def copy_of(cls, records: DataFrame, path: str) -> RecordStore:
-        """A store that starts with these records. A second call finds them there and adds nothing."""
-        store = cls(records.sparkSession, path)
-        store.append(records, "initial-load")
+    def writable_copy(cls, spark: SparkSession, source: str, path: str) -> RecordStore:
+        """A store at ``path`` that starts with all records of the Parquet table at ``source``.
+
+        The copy is made on write, so it is ready at once however long the history is: a day is read from the
+        source until the store rewrites it. The source is never written to, and must stay as it is.
+        """
+        store, origin = cls(spark, path), FileSystem(spark, source).qualified(source)
+        if not store.files.exists(store._origin) and not store.writes():
+            store.files.create(store._origin, origin)
+        if store._source() != origin:
+            raise ValueError(f"{path} holds a store that is not a copy of {source}")
         return store
 
+    def read(self, before: str | None = None) -> DataFrame:
+        """All records; with ``before``, as they were when that write was first attempted."""
+        return super().read(before).unionByName(self.inherited(before))
+
+    def inherited(self, before: str | None = None) -> DataFrame:
+        """The records that a copy still reads from its source."""
+        none, source = self.read_folders([]), self._source()
+        if source is None:
+            return none
+        rewrites = [write.folder for write in self.writes(before) if write.replaces]
+        rewritten = [day_of(folder) for rewrite in rewrites for folder in self.partition_folders(rewrite)]
+        records = _with_day(self.spark.read.schema(schemas.STORED_RECORDS).parquet(source))
+        return none.unionByName(records.where(~F.col("event_date").isin(rewritten)), allowMissingColumns=True)
+
     def append(self, rows: DataFrame, label: str | None = None) -> str:
         """Add records to the folders of their days."""
-        return super().append(rows.withColumn("event_date", utc_day("event_time")), label)
+        return super().append(_with_day(rows), label)
 
     def last_seen(self, before: str | None = None) -> DataFrame:
         """Each sensor's latest stored time, ``last_ts``; with ``before``, as it was ahead of that write.
@@ -66,20 +96,29 @@ class RecordStore(DailyTable):
         Only the newest summary and the writes since are read, so the cost does not grow with the history.
         """
         writes = self.writes(before)
-        newest = writes[-1].number if writes else -1
-        summaries = [summary for summary in self._summary.writes() if int(summary.label) <= newest][-1:]
-        covered = int(summaries[0].label) if summaries else -1
-        recent = self.read_folders([write.folder for write in writes if write.number > covered])
-        known = self._summary.read_folders([summary.folder for summary in summaries])
-        return latest_times(recent.select(*RECORD_KEY).union(known))
+        summaries = [summary for summary in self._summary.writes() if int(summary.label) <= len(writes)]
+        if not summaries:
+            return latest_times(self.read(before))
+        known = self._summary.read_folders([summaries[-1].folder])
+        since = [write.folder for write in writes[int(summaries[-1].label) :]]
+        return latest_times(self.read_folders(since).select(*RECORD_KEY).union(known)) if since else known
 
     def summarise(self) -> None:
-        """Save :meth:`last_seen`, labelled with the last write it covers, if there is no recent summary."""
+        """Save :meth:`last_seen`, labelled with the number of writes it covers, if it has become costly."""
         writes, summaries = self.writes(), self._summary.writes()
-        if writes and (not summaries or writes[-1].number - int(summaries[-1].label) >= self._summarise_after):
-            self._summary.replace(self.last_seen(), label=str(writes[-1].number))
+        since = writes[int(summaries[-1].label) :] if summaries else writes
+        reads_history = any(write.replaces for write in since) or (not summaries and self._source() is not None)
+        if reads_history or len(since) >= self._summarise_after:
+            self._summary.replace(self.last_seen(), label=str(len(writes)))
+
+    def _source(self) -> str | None:
+        return self.files.read_text(self._origin) if self.files.exists(self._origin) else None
 
 
 def latest_times(records: DataFrame) -> DataFrame:
     """The greatest ``event_time`` of each sensor, as ``last_ts``."""
     return records.groupBy("sensor_id").agg(F.max("event_time").alias("last_ts"))
+
+
+def _with_day(records: DataFrame) -> DataFrame:
+    return records.withColumn("event_date", utc_day("event_time"))

@@ -1,7 +1,7 @@
 """Parquet output tables whose writes are all-or-nothing and safe to repeat.
 
-Every write goes to a folder of its own, ``write=<number>_<label>_<attempt>``, and counts only once an empty
-marker file has been put beside its data. A job that dies half-way therefore leaves nothing a reader can
+Every write goes to a folder of its own, ``write=<number>_<label>_<kind>_<attempt>``, and counts only once an empty
+file of that name has been put into ``_commits``. A job that dies half-way therefore leaves nothing a reader can
 see, and a job that repeats a labelled write skips it. Nothing is overwritten or deleted: folders that no
 longer count are reported by :meth:`Table.retired_folders` and left to the owner's retention policy.
 
@@ -13,7 +13,8 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from posixpath import basename, dirname
+from itertools import takewhile
+from posixpath import basename
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +22,16 @@ from pyspark.sql import functions as F
 
 from motefield.sources.files import FileSystem
 
-_APPENDS = "_COMMIT_APPEND"
-_REPLACES = "_COMMIT_REPLACE"
+_APPEND = "append"
+_REPLACE = "replace"
 _LABEL = re.compile(r"[A-Za-z0-9-]+")
 
+Check = Callable[[DataFrame], None]
+
+
+class ConcurrentWrite(RuntimeError):
+    """Another job committed to the table while this one was writing."""
+
 
 class Write(NamedTuple):
     """One committed write."""
@@ -44,17 +51,20 @@ class Table:
         self.schema = schema
         self.partition = partition
         self.files = FileSystem(spark, path)
+        self._commits = f"{self.path}/_commits"
+        self._known: list[Write] = []
 
     def writes(self, before: str | None = None) -> list[Write]:
         """The committed writes in order, stopping short of the one labelled ``before`` if there is one."""
-        found = []
-        for marker in self.files.glob(f"{self.path}/write=*/_COMMIT_*"):
-            folder = dirname(marker)
-            number, label, _attempt = basename(folder).removeprefix("write=").split("_")
-            if label == before:
-                break
-            found.append(Write(int(number), label, folder, basename(marker) == _REPLACES))
-        return found
+        while names := self.files.names(self._commits, f"{len(self._known):010d}_*" if self._known else "[0-9]*"):
+            for name in names:
+                number, label, kind, _attempt = name.split("_")
+                self._known.append(Write(int(number), label, f"{self.path}/write={name}", kind == _REPLACE))
+        return list(takewhile(lambda write: write.label != before, self._known))
+
+    def has_write(self, label: str) -> bool:
+        """Whether a write with this label is committed."""
+        return any(write.label == label for write in self.writes())
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table's rows; with ``before``, as they were when that write was first attempted."""
@@ -70,16 +80,14 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> str:
         """Add rows, unless a write with this label is committed already. Returns the label."""
-        return self._commit(rows, label, _APPENDS)
+        return self._commit(rows, label or new_label(), _APPEND)
 
-    def replace(
-        self, rows: DataFrame, label: str | None = None, check: Callable[[DataFrame], None] | None = None
-    ) -> str:
+    def replace(self, rows: DataFrame, label: str | None = None, check: Check | None = None) -> str:
         """Replace the partitions that ``rows`` fall into, or the whole table if it has none.
 
         ``check`` sees the written files before they count and vetoes them by raising.
         """
-        return self._commit(rows, label, _REPLACES, check)
+        return self._commit(rows, label or new_label(), _REPLACE, check)
 
     def live_folders(self, before: str | None = None) -> list[str]:
         """The folders that hold the table's current rows."""
@@ -91,8 +99,9 @@ class Table:
 
     def partition_folders(self, folder: str) -> list[str]:
         """The partition folders in a write's folder; a partition folder stands for itself."""
-        is_partition = basename(folder).startswith(f"{self.partition}=")
-        return [folder] if is_partition else self.files.glob(f"{folder}/{self.partition}=*")
+        if basename(folder).startswith(f"{self.partition}="):
+            return [folder]
+        return [f"{folder}/{name}" for name in self.files.names(folder, f"{self.partition}=*")]
 
     def _sort_out(self, writes: list[Write]) -> tuple[list[str], list[str]]:
         if self.partition is None:
@@ -117,21 +126,20 @@ class Table:
             return self.spark.createDataFrame([], schema).where(F.lit(False))
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def _commit(
-        self, rows: DataFrame, label: str | None, marker: str, check: Callable[[DataFrame], None] | None = None
-    ) -> str:
-        label = label or new_label()
+    def _commit(self, rows: DataFrame, label: str, kind: str, check: Check | None = None) -> str:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label consists of letters, digits and hyphens: {label!r}")
-        writes = self.writes()
-        if any(write.label == label for write in writes):
+        if self.has_write(label):
             return label
-        number = writes[-1].number + 1 if writes else 0
-        folder = f"{self.path}/write={number:010d}_{label}_{uuid.uuid4().hex[:8]}"
+        number = len(self._known)
+        name = f"{number:010d}_{label}_{kind}_{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/write={name}"
         rows.write.parquet(folder, partitionBy=self.partition)
         if check:
             check(self.read_folders([folder]))
-        self.files.touch(f"{folder}/{marker}")
+        if len(self.writes()) != number:
+            raise ConcurrentWrite(f"{self.path} changed during write {label}, which was not committed")
+        self.files.create(f"{self._commits}/{name}")
         return label
 
 
