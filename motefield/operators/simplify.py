@@ -57,7 +57,7 @@ def _worst_points(points: DataFrame, stretch: Sequence[str]) -> DataFrame:
     line = first["v"] + (last["v"] - first["v"]) * ((F.col("t") - first["t"]) / (last["t"] - first["t"]))
     error = F.floor(F.abs(F.col("v") - line) * _ERROR_UNITS + 0.5)
     return (
-        lookup(points, ends, stretch, "inner")
+        lookup(points, ends, stretch, "inner", salt_by="t")
         .groupBy(*stretch, "first", "last")
         .agg(F.count("*").alias("size"), F.min(F.struct((-error).alias("rank"), "t")).alias("worst"))
         .select(*stretch, "first", "last", "size", (-F.col("worst.rank")).alias("error"), F.col("worst.t").alias("cut"))
@@ -69,7 +69,7 @@ def _split(points: DataFrame, verdicts: DataFrame, stretch: Sequence[str]) -> Da
     t, cut, right = F.col("t"), F.col("cut"), F.col("right")
     sides = F.when(t == cut, F.array(F.lit(False), F.lit(True))).otherwise(F.array(t > cut))
     return (
-        lookup(points, verdicts.select(*stretch, "cut"), stretch, "inner")
+        lookup(points, verdicts.select(*stretch, "cut"), stretch, "inner", salt_by="t")
         .withColumn("right", F.explode(sides))
         .withColumns(
             {"stretch": F.when(right, cut).otherwise(F.col("stretch")), "borrowed": F.col("borrowed") | (~right & (t == cut))}

@@ -118,7 +118,7 @@ def neighbour_summary(sites: DataFrame, value: str, radius_km: float) -> DataFra
     lower, upper = (
         F.when(F.col(f"{name}_0") < F.col(value), F.col(f"{name}_0")).otherwise(F.col(f"{name}_1")) for name in middle
     )
-    return lookup(sites, around_middle, AXES).select(
+    return lookup(sites, around_middle, AXES, salt_by=value).select(
         *sites.columns,
         "neighbours",
         ((lower + upper) / 2).alias("neighbour_median"),
@@ -154,7 +154,7 @@ def connected_areas(sites: DataFrame, keys: Sequence[str], radius_km: float) ->
         .join(others, [*same_graph, F.col("b") == F.col("other"), _chord(AXES, _OTHER) <= reach], "left_semi")
     )
     links = tried.where("close").select(*pair).union(searched.select(*pair).distinct())
-    labelled = lookup(placed, connected_components(links, keys), [*keys, "node"])
+    labelled = lookup(placed, connected_components(links, keys), [*keys, "node"], salt_by="x")
     return labelled.select(*sites.columns, F.coalesce("component", "node").alias("area"))
 
 

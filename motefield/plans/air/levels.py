@@ -12,6 +12,7 @@ from motefield.operators.clipping import sigma_clip
 from motefield.operators.runs import with_streak_start
 from motefield.operators.temporal import as_of_join, trailing_window
 from motefield.plans.history import ABOVE_LOW_P1, has_dust_level, hour_start, hourly_p1, is_known
+from motefield.sources.store import RECORD_KEY
 
 POLLUTANTS = ("p1", "p2")
 
@@ -62,19 +63,16 @@ def daily_index(records: DataFrame, scale: AqiScale = STANDARD_SCALE) -> DataFra
 
 def rolling_index(records: DataFrame, scale: AqiScale = STANDARD_SCALE, window_seconds: int = DAY) -> DataFrame:
     """For every dust record, its sensor's trailing means and their index under the given scale's own rule."""
-    dust = records.where(F.col("p1").isNotNull() | F.col("p2").isNotNull()).select("sensor_id", "event_time", *POLLUTANTS)
+    counts = {f"{name}_count": F.col(name).isNotNull().cast("long") for name in POLLUTANTS}
+    means = {f"mean_{name}": F.try_divide(name, f"{name}_count") for name in POLLUTANTS}
+    dust = records.where(F.col("p1").isNotNull() | F.col("p2").isNotNull()).select(*RECORD_KEY, *POLLUTANTS)
+    totals = trailing_window(
+        dust.withColumns(counts), ["sensor_id"], "event_time", window_seconds * MICROS, [*POLLUTANTS, *counts]
+    )
     return (
-        trailing_window(dust, ["sensor_id"], "event_time", window_seconds * MICROS, POLLUTANTS)
-        .withColumns({name: settled(f"{name}_mean") for name in POLLUTANTS})
-        .select(
-            "sensor_id",
-            "event_time",
-            "p1_count",
-            "p2_count",
-            F.col("p1_mean").alias("mean_p1"),
-            F.col("p2_mean").alias("mean_p2"),
-            F.greatest(scale.p1(F.col("p1")), scale.p2(F.col("p2"))).alias("aqi"),
-        )
+        totals.withColumns(means)
+        .withColumns({name: settled(f"mean_{name}") for name in POLLUTANTS})
+        .select(*RECORD_KEY, *counts, *means, F.greatest(scale.p1(F.col("p1")), scale.p2(F.col("p2"))).alias("aqi"))
     )
 
 

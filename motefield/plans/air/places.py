@@ -73,4 +73,4 @@ def hotspots(records: DataFrame, threshold: float = 24, radius_km: float = NEIGH
     members = connected_areas(polluted, ["event_date"], radius_km).select(*area, "location_id", "mean_p1")
     members = materialize(members, "hotspots")
     areas = members.groupBy(*area).agg(F.min("location_id").alias("hotspot_id"), F.count("*").alias("hotspot_size"))
-    return lookup(members, areas, area).drop("area")
+    return lookup(members, areas, area, salt_by="location_id").drop("area")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from motefield.functions.aqi import STANDARD_SCALE, AqiScale
 from motefield.functions.times import HOUR, period_start
+from motefield.operators.intervals import range_summary
 from motefield.operators.skew import lookup
-from motefield.operators.temporal import range_summary
 from motefield.plans.dashboard.panels import INDEX, SELECTABLE_MEASURES, has_measure, in_time_range, measure_value
 
 USUAL_RANGE_HOURS = (6, 24, 168)
@@ -113,14 +113,14 @@ def answer_requests(requests: DataFrame, records: DataFrame, scale: AqiScale = S
     )
     value = F.coalesce(*(F.when(F.col("measure") == name, measure_value(name, scale)) for name in SELECTABLE_MEASURES))
     points = (
-        lookup(records.withColumn("at", F.unix_micros("event_time")), wanted, ["location_id"], "inner")
+        lookup(records.withColumn("at", F.unix_micros("event_time")), wanted, ["location_id"], "inner", salt_by="at")
         .where(F.col("at").between(F.col("lo"), F.col("hi")))
         .withColumn("measure", F.explode("wanted"))
         .select(*series, "at", value.alias("value"))
         .where(F.col("value").isNotNull())
     )
     answers = range_summary(answerable.distinct(), points, series)
-    return lookup(bounded, answers, [*series, "lo", "hi"]).select(
+    return lookup(bounded, answers, [*series, "lo", "hi"], salt_by="request_id").select(
         "request_id",
         F.coalesce("points", F.lit(0)).alias("points"),
         F.col("highest").alias("max_value"),

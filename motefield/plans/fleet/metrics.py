@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motefield.functions.times import MICROS, MINUTE, add_seconds, period_number, period_start
-from motefield.operators.ordered import OrderedGroups, previous
+from motefield.operators.ordered import latest
 from motefield.operators.temporal import mean_of_active
 from motefield.plans.fleet.inventory import PENDING, POLL_ORDER, RUNNING, samples
 from motefield.sources.csv_files import append_log
@@ -68,17 +68,13 @@ def sample_fleet(polls: DataFrame, metrics: DataFrame, trailing_seconds: int = M
     pending instances, changes of state, and running instances for which both means exist.
     """
     sampled = samples(polls).drop("group_name")
-    compared = (
-        OrderedGroups(sampled, ["instance_id"], POLL_ORDER)
-        .annotate(sampled, before=previous("state"))
-        .select(*sampled.columns, F.coalesce(F.col("before.state") != F.col("state"), F.lit(False)).alias("changed"))
-    )
     counting = load_points(metrics).withColumns(
         {"first": F.greatest("ts", "received_at"), "last": add_seconds("ts", trailing_seconds)}
     )
     state, measured = F.col("state"), F.col("ram").isNotNull() & F.col("cpu").isNotNull()
     return (
-        mean_of_active(compared, counting, ["instance_id"], "polled_at", ["ram", "cpu"], like=sampled)
+        mean_of_active(sampled, counting, ["instance_id"], POLL_ORDER, ["ram", "cpu"], state_before=latest(state))
+        .withColumn("changed", F.coalesce(F.col("state_before") != state, F.lit(False)))
         .where((state == PENDING) | F.col("changed") | ((state == RUNNING) & measured))
         .select("poll_id", "instance_id", "polled_at", "state", "changed", "ram", "cpu")
     )

@@ -83,19 +83,25 @@ def effect_of_new_instances(
     cpu = group_cpu_points(metrics).select("group_name", "ts", F.col("value").alias("cpu"))
     responses = distinct_requests(requests.where(F.col(LATENCY).isNotNull()), "group_name", "ts", LATENCY)
     latency = responses.select("group_name", "ts", F.col(LATENCY).alias("latency"))
+    values = ("cpu", "latency")
+    instants = (
+        cpu.unionByName(latency, allowMissingColumns=True)
+        .groupBy("group_name", "ts")
+        .agg(*(F.sum(name).alias(name) for name in values), *(F.count(name).alias(f"{name}_count") for name in values))
+    )
     answers = trailing_window(
-        questions.unionByName(cpu, allowMissingColumns=True).unionByName(latency, allowMissingColumns=True),
+        questions.unionByName(instants, allowMissingColumns=True),
         ["group_name"],
         "ts",
         span - 1,
-        ["cpu", "latency"],
+        [*values, *(f"{name}_count" for name in values)],
         asks=F.col("side").isNotNull(),
         like=cpu.select("group_name", "ts").union(requests.select("group_name", "ts")),
     )
     return answers.groupBy(*joined).agg(
         *(
-            F.max(F.when(F.col("side") == side, F.col(f"{value}_mean"))).alias(f"{value}_{side}")
-            for value in ("cpu", "latency")
+            F.max(F.when(F.col("side") == side, F.try_divide(name, f"{name}_count"))).alias(f"{name}_{side}")
+            for name in values
             for side in ("before", "after")
         )
     )

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from motefield.functions.numbers import settled
 from motefield.functions.times import utc_day
+from motefield.operators.intervals import IntervalIndex
 from motefield.operators.ordered import OrderedGroups, group_sum, previous, running_sum
 from motefield.operators.quantiles import quantile, ranked_histogram, weight_where, weighted_mean
 from motefield.operators.skew import lookup
-from motefield.operators.temporal import IntervalIndex
 from motefield.workspace import materialize
 
 LATENCY = "latency_ms"
@@ -121,7 +121,7 @@ def by_phase(phases: DataFrame, requests: DataFrame) -> DataFrame:
     )
     arrivals = requests.groupBy("run_id", "user_id").agg(F.min("ts").alias("ts"))
     newcomers = spans.join(arrivals, "ts").groupBy(*span).agg(F.count("*").alias("new_users"))
-    return lookup(phases, traffic.join(newcomers, span, "left"), span).select(
+    return lookup(phases, traffic.join(newcomers, span, "left"), span, salt_by="phase_id").select(
         "phase_id",
         "run_id",
         "phase_name",
@@ -168,7 +168,7 @@ def _distances(histogram: DataFrame, runs: DataFrame) -> DataFrame:
         "group_name", F.col("previous_run_id").alias("run_id"), F.col("run_id").alias("next_run_id")
     )
     sides = (
-        lookup(histogram, successors, run)
+        lookup(histogram, successors, run, salt_by=LATENCY)
         .select("group_name", LATENCY, "weight", F.posexplode(F.array("run_id", "next_run_id")).alias("lent", "run_id"))
         .where(F.col("run_id").isNotNull())
         .groupBy(*run, LATENCY)

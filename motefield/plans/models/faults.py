@@ -175,7 +175,8 @@ def _with_peer_mean(rows: DataFrame, hours: DataFrame, area: str) -> DataFrame:
         .where(F.col("peers") >= _FEWEST_NEIGHBOURS)
     )
     peer_mean = (F.col("total") - F.col("level")) / F.col("peers")
-    return lookup(rows, totals, keys, hot=find_hot_keys(hours, keys)).select(*rows.columns, peer_mean.alias(f"{area}_mean"))
+    compared = lookup(rows, totals, keys, salt_by="sensor_id", like=hours)
+    return compared.select(*rows.columns, peer_mean.alias(f"{area}_mean"))
 
 
 def _one_row_per_symptom(observed: DataFrame) -> DataFrame:

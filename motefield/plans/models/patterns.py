@@ -76,7 +76,7 @@ def humidity_lines(records: DataFrame, fewest_observations: int = 30) -> DataFra
     can_fit = (F.count("*") >= fewest_observations) & (settled(F.min("x")) < settled(F.max("x")))
     unexplained = F.var_pop("y") - F.regr_slope("y", "x") * F.covar_pop("y", "x")
     return (
-        lookup(dust, humidity, place_hour, "inner")
+        lookup(dust, humidity, place_hour, "inner", salt_by="y")
         .groupBy("sensor_type_name")
         .agg(
             F.count("*").alias("observations"),

@@ -82,6 +82,7 @@ def aqi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a copy of the store that lies in hourly files; the result describes its days afterwards."""
-    store = maintenance.load_hourly(read_table(spark, data_dir, "stored_records"), scratch_folder(spark, "compaction"))
+    store = RecordStore(spark, scratch_folder(spark, "compaction"))
+    maintenance.load_hourly(read_table(spark, data_dir, "stored_records"), store)
     maintenance.compact(store)
     return maintenance.describe_days(store)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from motefield.functions.times import MICROS, MINUTE, seconds_between
 from motefield.operators.ordered import OrderedGroups, running_max
-from motefield.operators.skew import find_hot_keys, join_null_safe, lookup
+from motefield.operators.skew import join_null_safe, lookup
 from motefield.plans.feed.readings import latest_per_cycle, reading_time
 from motefield.plans.feed.records import MEAN_WINDOW_SECONDS, windowed_values
 from motefield.sources.tables import KeyedTable, Table
@@ -45,7 +45,7 @@ class ReadingVerdicts(StreamJob):
         sensor_cycle = ["sensor_id", "polled_at"]
         known = self.sensors.read(before=label)
         cycles = latest_per_cycle(batch.unionByName(known, allowMissingColumns=True)).where(F.col("polled_at").isNotNull())
-        compared = lookup(batch.distinct(), cycles, sensor_cycle, hot=find_hot_keys(batch, sensor_cycle))
+        compared = lookup(batch.distinct(), cycles, sensor_cycle, salt_by="id", like=batch)
         self.verdicts.append(compared.withColumn("verdict", verdict).drop("cycle_ts"), label)
         advanced = cycles.where(F.coalesce(F.col("cycle_ts") > last, F.col("cycle_ts").isNotNull()))
         self.sensors.upsert(advanced.groupBy("sensor_id").agg(F.max("cycle_ts").alias("event_time")), label)

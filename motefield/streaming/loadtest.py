@@ -84,9 +84,13 @@ class SlowRequestContext(StreamJob):
         slow = seen.where(is_request & ~(F.col(LATENCY) <= self.slow_ms).eqNullSafe(True)).distinct()
         points = seen.where(~is_request)
         lookback = self.lookback_seconds * MICROS
-        answers = trailing_window(slow.union(points), ["group_name"], "ts", lookback, ["cpu"], is_request, like=seen)
-        named = {"cpu_count": "points", "cpu_mean": "mean_cpu", "cpu_max": "max_cpu"}
-        self.matches.upsert(answers.withColumnsRenamed(named).drop("cpu", "received_at"), label)
+        instants = points.groupBy("group_name", "ts").agg(
+            F.count("*").alias("points"), F.sum("cpu").alias("total"), F.max("cpu").alias("max_cpu")
+        )
+        both = slow.drop("cpu", "received_at").unionByName(instants, allowMissingColumns=True)
+        answers = trailing_window(both, ["group_name"], "ts", lookback, ["points", "total"], ["max_cpu"], is_request, seen)
+        figures = {"points": F.coalesce("points", F.lit(0)), "mean_cpu": F.col("total") / F.col("points")}
+        self.matches.upsert(answers.withColumns(figures).drop("total"), label)
 
         at = F.unix_micros("ts")
         requests_until, received_until = seen.agg(F.max(F.when(is_request, at)), F.max(F.unix_micros("received_at"))).first()

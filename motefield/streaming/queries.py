@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motefield.plans.store.ingest import Ingest, measure_count
-from motefield.sources.dataset import read_scale, read_table
+from motefield.sources.dataset import read_scale, read_table, table_path
 from motefield.sources.store import RECORD_KEY, RecordStore
 from motefield.streaming.air import LiveDailyIndex, LiveMap
 from motefield.streaming.feed import LiveWindowMeans, ReadingVerdicts, SilenceNotices
@@ -21,7 +21,7 @@ from motefield.workspace import scratch_folder
 def ingest_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that continuous ingest adds to a copy of the store."""
     folder = scratch_folder(spark, "ingest-service")
-    RecordStore.copy_of(read_table(spark, data_dir, "stored_records"), f"{folder}/store")
+    RecordStore.writable_copy(spark, table_path(data_dir, "stored_records"), f"{folder}/store")
     service = IngestService(Ingest(spark, f"{folder}/store", read_scale(spark, data_dir)), folder)
     appended = replay(service, recorded(spark, data_dir, "feed_readings"))
     return appended.select(*RECORD_KEY, "polled_at", "aqi", measure_count().alias("measure_count"))

@@ -64,7 +64,7 @@ def deliver(recordings: list[Recording], folder: str, deliveries: int = DELIVERI
         streams.append(stream_inbox(spark, f"{folder}/inbox-{source}", rows.schema))
     for number in range(deliveries):
         for source in range(len(recordings)):
-            for waiting in files.glob(f"{folder}/waiting-{source}/delivery={number}"):
+            if files.exists(waiting := f"{folder}/waiting-{source}/delivery={number}"):
                 files.move(waiting, f"{folder}/inbox-{source}/{number}")
         yield streams
 
