@@ -1,4 +1,4 @@
-"""Every ready-made query by name. Each takes a session and a data folder and returns a DataFrame."""
+"""The ready-made queries and the live jobs, by name."""
 
 from __future__ import annotations
 
@@ -16,10 +16,31 @@ from motefield.plans.models import queries as models
 from motefield.plans.sensors import queries as sensors
 from motefield.plans.store import queries as store
 from motefield.streaming import queries as streaming
+from motefield.streaming.air import LiveDailyIndex, LiveMap
+from motefield.streaming.feed import LiveWindowMeans, ReadingVerdicts, SilenceNotices
+from motefield.streaming.fleet import LiveFleetMeans, LiveInstanceStates
+from motefield.streaming.job import StreamJob
+from motefield.streaming.loadtest import LiveApdex, SlowRequestContext
+from motefield.streaming.scaling import LiveScalingDecisions
 
+# Each takes a session and a data folder and returns a DataFrame.
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: member
     for module in (feed, store, dashboard, air, sensors, models, fleet, loadtest, streaming)
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__
 }
+
+# Each is made from a session and a folder for its progress and tables.
+LIVE_JOBS: dict[str, type[StreamJob]] = {
+    "reading_verdicts": ReadingVerdicts,
+    "silent_sensors": SilenceNotices,
+    "window_means": LiveWindowMeans,
+    "map": LiveMap,
+    "daily_index": LiveDailyIndex,
+    "instance_states": LiveInstanceStates,
+    "fleet_means": LiveFleetMeans,
+    "scaling_decisions": LiveScalingDecisions,
+    "apdex": LiveApdex,
+    "slow_requests": SlowRequestContext,
+}

@@ -77,11 +77,12 @@ def _clip_in_passes(histogram: DataFrame, keys: Sequence[str], sigmas: float, sl
             .agg(F.sum(weight).alias("kept"), (F.sum(value * weight) / F.sum(weight)).alias("mean"))
         )
         deviation = F.abs(value - F.col("mean"))
+        spread = F.sqrt(F.sum(deviation**2 * weight) / F.sum(weight))
         described = materialize(
             join_null_safe(histogram, materialize(means, "clipping"), keys)
             .where(value.between(F.col("lo"), F.col("hi")))
             .groupBy(*state, "kept", "mean")
-            .agg(F.sqrt(F.sum(deviation**2 * weight) / F.sum(weight)).alias("spread"), F.max(deviation).alias("furthest")),
+            .agg(spread.alias("spread"), F.max(deviation).alias("furthest")),
             "clipping",
         )
         reach = sigmas * F.col("spread") + slack

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motefield.operators.skew import split_by_size
@@ -40,11 +40,12 @@ def _components(edges: DataFrame, keys: list[str], step: int) -> DataFrame:
     if large is None:
         return labelled
 
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.struct(F.xxhash64(node, F.lit(step)).alias("hash"), F.col(node).alias("node"))
 
     leaders = materialize(
-        large.select(*keys, F.explode(F.array("a", "b")).alias("node"), F.least(priority("a"), priority("b")).alias("best"))
+        large.withColumn("best", F.least(priority("a"), priority("b")))
+        .select(*keys, "best", F.explode(F.array("a", "b")).alias("node"))
         .groupBy(*keys, "node")
         .agg(F.min("best")["node"].alias("leader")),
         "components",

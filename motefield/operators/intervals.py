@@ -89,12 +89,11 @@ def _combined() -> list[Column]:
 def _segments(ranges: DataFrame, points: DataFrame, keys: Sequence[str], like: DataFrame) -> DataFrame:
     """One row per range end, numbered along the axis, with the points from there to the next end."""
     ends = ranges.select(*keys, "lo", "hi", F.explode(F.array("lo", F.col("hi") + 1)).alias("at"))
-    both = ends.unionByName(points.select(*keys, "at", "value"), allowMissingColumns=True)
-    is_end = F.col("value").isNull().cast("long")
+    both = ends.withColumn("ends", F.lit(1)).unionByName(points.select(*keys, "at", "value"), allowMissingColumns=True)
     planned_from = like.select(*keys, "at").union(ends.select(*keys, "at"))
     return (
         OrderedGroups(planned_from, keys, ["at", "value", "lo", "hi"])
-        .annotate(both, segment=running_sum(is_end), segments=group_sum(is_end))
+        .annotate(both, segment=running_sum(F.col("ends")), segments=group_sum(F.col("ends")))
         .where(F.col("segment") > 0)
         .groupBy(*keys, "segment", "segments")
         .agg(

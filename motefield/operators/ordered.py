@@ -8,9 +8,11 @@ Without hot keys the plan is the plain window and nothing more.
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
+from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -45,8 +47,8 @@ class Fold:
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
     includes_own_row: bool = True
-    # A cheaper function for the same result, over the group in ascending order.
-    shortcut: Callable[[Column], Column] | None = None
+    # A cheaper way to the same result, given the window over the group in ascending order.
+    shortcut: Callable[[WindowSpec], Column] | None = None
 
 
 def _add(local: Column, carried: Column) -> Column:
@@ -87,14 +89,28 @@ def latest(value: Column) -> Fold:
     return Fold(value, _Reach.EARLIER, _nearest_present, F.coalesce, includes_own_row=False)
 
 
+def soonest(value: Column) -> Fold:
+    """The first non-null value in the rows after this one."""
+    return Fold(value, _Reach.LATER, _nearest_present, F.coalesce, includes_own_row=False)
+
+
 def previous(*columns: str) -> Fold:
     """A struct of these columns in the row before; null in a group's first row."""
-    return Fold(F.struct(*columns), _Reach.EARLIER, _nearest_present, F.coalesce, False, F.lag)
+    return _adjacent_row(columns, _Reach.EARLIER, F.lag)
 
 
 def following(*columns: str) -> Fold:
     """A struct of these columns in the row after; null in a group's last row."""
-    return Fold(F.struct(*columns), _Reach.LATER, _nearest_present, F.coalesce, False, F.lead)
+    return _adjacent_row(columns, _Reach.LATER, F.lead)
+
+
+def _adjacent_row(columns: Sequence[str], reach: _Reach, shift: Callable[[Column], Column]) -> Fold:
+    def shortcut(group: WindowSpec) -> Column:
+        # Shifting column by column keeps a second copy of the columns out of the shuffle.
+        shifted = F.struct(*(shift(F.col(name)).over(group).alias(name) for name in columns))
+        return F.when(shift(F.lit(True)).over(group), shifted)
+
+    return Fold(F.struct(*columns), reach, _nearest_present, F.coalesce, includes_own_row=False, shortcut=shortcut)
 
 
 def _frame(partition: Sequence[str], order: Sequence[str], reach: _Reach, includes_own_row: bool) -> WindowSpec:
@@ -117,8 +133,8 @@ class OrderedGroups:
         self.keys = list(keys)
         self.order = list(order)
         with cached(planning_sample(like.select(*keys, order[0]))) as sample:
-            self._hot = HotKeys.in_sample(sample, keys)
-            self._cuts = self._plan_cuts(sample) if self._hot else []
+            self.hot = HotKeys.in_sample(sample, keys)
+            self._cuts = self._plan_cuts(sample) if self.hot else []
 
     def annotate(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold. The rows of hot keys are read a second time, for their summaries."""
@@ -144,14 +160,14 @@ class OrderedGroups:
 
     def _plan_cuts(self, sample: DataFrame) -> list[float]:
         spark = sample.sparkSession
-        wanted = max(self._hot.rows // hot_group_rows(spark), PIECES_PER_TASK * shuffle_partitions(spark))
-        slices = min(wanted, MAX_SLICES, MAX_SUMMARY_ROWS // len(self._hot.hashes))
-        positions = sample.where(self._hot.matches).select(self._position(sample).alias("position"))
+        wanted = max(self.hot.rows // hot_group_rows(spark), PIECES_PER_TASK * shuffle_partitions(spark))
+        slices = min(wanted, MAX_SLICES, MAX_SUMMARY_ROWS // len(self.hot.hashes))
+        positions = sample.where(self.hot.matches).select(self._position(sample).alias("position"))
         cuts = positions.approxQuantile("position", [cut / slices for cut in range(1, slices)], 0.1 / slices)
         return sorted({cut for cut in cuts if math.isfinite(cut)})
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        position = F.when(self._hot.matches, F.coalesce(self._position(rows), F.lit(-math.inf)))
+        position = F.when(self.hot.matches, F.coalesce(self._position(rows), F.lit(-math.inf)))
         slicer = Bucketizer(
             splits=[-math.inf, *self._cuts, math.inf], inputCol="_position", outputCol="_bucket", handleInvalid="keep"
         )
@@ -163,7 +179,7 @@ class OrderedGroups:
 
     def _local(self, fold: Fold, partition: Sequence[str]) -> Column:
         if fold.shortcut:
-            return fold.shortcut(fold.value).over(Window.partitionBy(*partition).orderBy(*self.order))
+            return fold.shortcut(Window.partitionBy(*partition).orderBy(*self.order))
         return fold.aggregate(fold.value).over(_frame(partition, self.order, fold.reach, fold.includes_own_row))
 
     def _summary(self, fold: Fold) -> Column:
@@ -182,9 +198,26 @@ class OrderedGroups:
             other_slices = _frame(self.keys, ["_slice"], reach, includes_own_row=False)
             return fold.aggregate(F.col(f"_summary_{name}")).over(other_slices)
 
+        carries = [beyond(name, fold.reach).alias(f"_carry_{name}") for name, fold in folds.items()]
+        return self._summaries(sliced, folds).select(*self.keys, "_slice", *carries)
+
+    def _summaries(self, sliced: DataFrame, folds: dict[str, Fold]) -> DataFrame:
+        """A row for every slice of a hot key, null where the slice has nothing to add to a fold.
+
+        Only rows with a value are read, so Spark drops the sides of a union that have none.
+        """
+        summaries = {f"_summary_{name}": self._summary(fold) for name, fold in folds.items()}
+        has_value = reduce(operator.or_, (fold.value.isNotNull() for fold in folds.values()))
+        filled, in_order = F.col("_filled"), Window.partitionBy(*self.keys).orderBy("_filled")
+        slices_up_to_here = F.sequence(
+            F.coalesce(F.lag(filled).over(in_order) + 1, F.lit(0)),
+            F.when(F.lead(filled).over(in_order).isNull(), len(self._cuts) + 1).otherwise(filled),
+        )
         return (
-            sliced.where(self._hot.matches)
-            .groupBy(*self.keys, "_slice")
-            .agg(*(self._summary(fold).alias(f"_summary_{name}") for name, fold in folds.items()))
-            .select(*self.keys, "_slice", *(beyond(name, folds[name].reach).alias(f"_carry_{name}") for name in folds))
+            sliced.where(self.hot.matches & has_value)
+            .groupBy(*self.keys, F.col("_slice").alias("_filled"))
+            .agg(*(summary.alias(name) for name, summary in summaries.items()))
+            .withColumn("_slice", slices_up_to_here)
+            .withColumn("_slice", F.explode("_slice"))
+            .withColumns({name: F.when(F.col("_slice") == filled, F.col(name)) for name in summaries})
         )

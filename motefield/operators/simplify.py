@@ -71,9 +71,8 @@ def _split(points: DataFrame, verdicts: DataFrame, stretch: Sequence[str]) -> Da
     return (
         lookup(points, verdicts.select(*stretch, "cut"), stretch, "inner", salt_by="t")
         .withColumn("right", F.explode(sides))
-        .withColumns(
-            {"stretch": F.when(right, cut).otherwise(F.col("stretch")), "borrowed": F.col("borrowed") | (~right & (t == cut))}
-        )
+        .withColumn("stretch", F.when(right, cut).otherwise(F.col("stretch")))
+        .withColumn("borrowed", F.col("borrowed") | (~right & (t == cut)))
         .select(*points.columns)
     )
 

@@ -1,4 +1,4 @@
-"""Neighbourhoods on the globe, without ever listing the pairs in a crowded place.
+"""Neighbourhoods on the globe, without storing or shuffling the pairs in a crowded place.
 
 Sites are points ``x``, ``y``, ``z`` in km (see :func:`motefield.functions.geo.cartesian`) on a grid of cubes, so
 only sites in nearby cubes are compared.
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from motefield.functions.geo import AXES, EARTH_RADIUS_KM, arc_of, chord_of
 from motefield.operators.components import connected_components
 from motefield.operators.skew import lookup
+from motefield.session import shuffle_partitions, task_group_rows
 from motefield.workspace import materialize
 
 _VALUE_BANDS = 256
@@ -52,57 +53,53 @@ def _as_other() -> list[Column]:
     return [F.col(axis).alias(other) for axis, other in zip(AXES, _OTHER)]
 
 
-def neighbour_summary(sites: DataFrame, value: str, radius_km: float) -> DataFrame:
+def neighbour_summary(sites: DataFrame, key: str, value: str, radius_km: float) -> DataFrame:
     """Add ``neighbours``, ``neighbour_median`` and ``nearest_km``, about the other sites within the radius.
 
-    ``sites`` is read several times. Sites on the same spot are answered together. The exact median takes two
-    passes: the first only counts each spot's neighbours per band of values, which also spreads a crowded cube
-    over as many tasks as there are bands; the second fetches the values of the band in the middle.
+    ``sites`` is unique in ``key`` and is read several times. If no cube is crowded, each site has a bounded number
+    of neighbours and simply gathers them. Otherwise they are only counted, by :func:`_summary_by_bands`.
     """
-    reach, side = chord_of(radius_km), 2 * radius_km
-    cuts = sites.approxQuantile(value, [band / _VALUE_BANDS for band in range(1, _VALUE_BANDS)], 0.25 / _VALUE_BANDS)
-    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
-    members = (
-        Bucketizer(splits=splits, inputCol=value, outputCol="band")
-        .transform(sites)
-        .groupBy(_cube(AXES, side).alias("cube"), "band", *_as_other(), F.col(value).alias("other_value"))
-        .agg(F.count("*").alias("weight"))
+    side = 2 * radius_km
+    fullest = sites.groupBy(_cube(AXES, side)).count().agg(F.max("count")).first()[0] or 0
+    if fullest**2 > task_group_rows(sites.sparkSession):
+        return _summary_by_bands(sites, key, value, radius_km)
+    others = sites.select(
+        _cube(AXES, side).alias("cube"), F.col(key).alias("other_key"), F.col(value).alias("other_value"), *_as_other()
     )
-    distance = _chord(AXES, _OTHER)
-
-    def nearby(probes: DataFrame) -> DataFrame:
-        tasks = int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return probes.repartition(tasks, "cube", "band").join(members, ["cube", "band"]).where(distance <= reach)
-
-    spots = sites.select(*AXES).distinct().withColumn("cube", _cubes_around(side))
-    spot = Window.partitionBy(*AXES)
-    same_spot = F.struct(*AXES) == F.struct(*(F.col(other).alias(axis) for axis, other in zip(AXES, _OTHER)))
-    counted = (
-        nearby(spots.join(members.select("cube", "band").distinct(), "cube"))
-        .groupBy(*AXES, "band")
+    distance, is_other = _chord(AXES, _OTHER), F.col(key) != F.col("other_key")
+    return (
+        sites.withColumn("cube", _cubes_around(side))
+        .join(others, "cube")
+        .where(distance <= chord_of(radius_km))
+        .groupBy(*sites.columns)
         .agg(
-            F.sum("weight").alias("in_band"),
-            F.sum(F.when(same_spot, F.col("weight"))).alias("on_spot"),
-            F.min(F.when(~same_spot, distance)).alias("nearest"),
-        )
-        .select(
-            *AXES,
-            "band",
-            "in_band",
-            (F.sum("in_band").over(spot.orderBy("band")) - F.col("in_band")).alias("below"),
-            (F.sum("in_band").over(spot) - 1).alias("neighbours"),
-            F.when(F.sum("on_spot").over(spot) > 1, 0.0).otherwise(F.min("nearest").over(spot)).alias("nearest"),
+            F.count_if(is_other).alias("neighbours"),
+            F.median(F.when(is_other, F.col("other_value"))).alias("neighbour_median"),
+            arc_of(F.min(F.when(is_other, distance))).alias("nearest_km"),
         )
     )
 
+
+def _summary_by_bands(sites: DataFrame, key: str, value: str, radius_km: float) -> DataFrame:
+    """The exact summary in two passes, in which the sites on one spot are answered together.
+
+    The first pass only counts each spot's neighbours per band of values, which also spreads a crowded cube over as
+    many tasks as there are bands. The second fetches the values of the band in the middle.
+    """
+    cuts = sites.approxQuantile(value, [band / _VALUE_BANDS for band in range(1, _VALUE_BANDS)], 0.25 / _VALUE_BANDS)
+    bander = Bucketizer(splits=sorted({-math.inf, 0.0, *cuts, math.inf}), inputCol=value, outputCol="band")
+    members = bander.transform(sites).select(
+        _cube(AXES, 2 * radius_km).alias("cube"), "band", *_as_other(), F.col(value).alias("other_value")
+    )
+
     # Places, from 0, of the middle two neighbours. Counting the site itself in shifts each by at most one.
     middle = {"lower": F.floor((F.col("neighbours") - 1) / 2), "upper": F.floor(F.col("neighbours") / 2)}
-    middle_bands = counted.where(
+    middle_bands = _band_counts(sites.select(*AXES).distinct(), members.drop("other_value"), radius_km).where(
         (F.col("below") <= middle["upper"] + 1) & (F.col("below") + F.col("in_band") > middle["lower"])
     )
     rank = F.col("below") + F.sum("weight").over(Window.partitionBy(*AXES, "band").orderBy("other_value"))
     around_middle = (
-        nearby(middle_bands.withColumn("cube", _cubes_around(side)))
+        _in_reach(middle_bands.withColumn("cube", _cubes_around(2 * radius_km)), members, radius_km)
         .groupBy(*AXES, "neighbours", "nearest", "band", "below", "other_value")
         .agg(F.sum("weight").alias("weight"))
         .withColumn("rank", rank)
@@ -118,7 +115,7 @@ def neighbour_summary(sites: DataFrame, value: str, radius_km: float) -> DataFra
     lower, upper = (
         F.when(F.col(f"{name}_0") < F.col(value), F.col(f"{name}_0")).otherwise(F.col(f"{name}_1")) for name in middle
     )
-    return lookup(sites, around_middle, AXES, salt_by=value).select(
+    return lookup(sites, around_middle, AXES, salt_by=key).select(
         *sites.columns,
         "neighbours",
         ((lower + upper) / 2).alias("neighbour_median"),
@@ -126,6 +123,40 @@ def neighbour_summary(sites: DataFrame, value: str, radius_km: float) -> DataFra
     )
 
 
+def _band_counts(spots: DataFrame, members: DataFrame, radius_km: float) -> DataFrame:
+    """Per spot and band: the sites in reach that are ``in_band`` and ``below`` it, and the spot's own figures."""
+    probes = spots.withColumn("cube", _cubes_around(2 * radius_km))
+    spot = Window.partitionBy(*AXES)
+    same_spot = F.struct(*AXES) == F.struct(*(F.col(other).alias(axis) for axis, other in zip(AXES, _OTHER)))
+    return (
+        _in_reach(probes.join(members.select("cube", "band").distinct(), "cube"), members, radius_km)
+        .groupBy(*AXES, "band")
+        .agg(
+            F.sum("weight").alias("in_band"),
+            F.sum(F.when(same_spot, F.col("weight"))).alias("on_spot"),
+            F.min(F.when(~same_spot, _chord(AXES, _OTHER))).alias("nearest"),
+        )
+        .select(
+            *AXES,
+            "band",
+            "in_band",
+            (F.sum("in_band").over(spot.orderBy("band")) - F.col("in_band")).alias("below"),
+            (F.sum("in_band").over(spot) - 1).alias("neighbours"),
+            F.when(F.sum("on_spot").over(spot) > 1, 0.0).otherwise(F.min("nearest").over(spot)).alias("nearest"),
+        )
+    )
+
+
+def _in_reach(probes: DataFrame, members: DataFrame, radius_km: float) -> DataFrame:
+    """Each probe with the members of its cube and band within the radius; equal members come once, with a ``weight``.
+
+    The number of tasks is fixed because the join's work is far greater than the size of its input suggests.
+    """
+    distinct = members.groupBy(*members.columns).agg(F.count("*").alias("weight"))
+    spread = probes.repartition(shuffle_partitions(probes.sparkSession), "cube", "band")
+    return spread.join(distinct, ["cube", "band"]).where(_chord(AXES, _OTHER) <= chord_of(radius_km))
+
+
 def connected_areas(sites: DataFrame, keys: Sequence[str], radius_km: float) -> DataFrame:
     """Add ``area``: a number shared, within a key, by sites that steps of at most the radius connect.
 
@@ -142,16 +173,14 @@ def connected_areas(sites: DataFrame, keys: Sequence[str], radius_km: float) ->
 
     pair = [*keys, "a", "b"]
     trial = _chord([f"from_a.{axis}" for axis in AXES], [f"from_b.{axis}" for axis in AXES])
-    tried = materialize(
-        approaches.groupBy(*pair).agg(nearest_from("a"), nearest_from("b")).select(*pair, (trial <= reach).alias("close")),
-        "areas",
-    )
-    others = placed.select(*(F.col(key).alias(f"other_{key}") for key in keys), F.col("node").alias("other"), *_as_other())
+    likeliest = approaches.groupBy(*pair).agg(nearest_from("a"), nearest_from("b"))
+    tried = materialize(likeliest.select(*pair, (trial <= reach).alias("close")), "areas")
+    others = placed.select(*(F.col(name).alias(f"other_{name}") for name in (*keys, "node", *AXES)))
     same_graph = [F.col(key) == F.col(f"other_{key}") for key in keys]
     searched = (
         approaches.where(F.col("node") == F.col("a"))
         .join(tried.where(~F.col("close")), pair, "left_semi")
-        .join(others, [*same_graph, F.col("b") == F.col("other"), _chord(AXES, _OTHER) <= reach], "left_semi")
+        .join(others, [*same_graph, F.col("b") == F.col("other_node"), _chord(AXES, _OTHER) <= reach], "left_semi")
     )
     links = tried.where("close").select(*pair).union(searched.select(*pair).distinct())
     labelled = lookup(placed, connected_components(links, keys), [*keys, "node"], salt_by="x")
@@ -160,17 +189,16 @@ def connected_areas(sites: DataFrame, keys: Sequence[str], radius_km: float) ->
 
 def _approaches(placed: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
     """Each site with every other cube whose bounding box is in reach; ``a`` and ``b`` are the two cubes in order."""
-    low, high = [f"low_{axis}" for axis in AXES], [f"high_{axis}" for axis in AXES]
     # A box is narrower than the reach, so one that is in reach has its corner within twice that on every axis.
     side = 4 * reach
     boxes = (
         placed.groupBy(*keys, F.col("node").alias("box"))
-        .agg(*(F.min(axis).alias(name) for axis, name in zip(AXES, low)), *(F.max(axis).alias(name) for axis, name in zip(AXES, high)))
-        .withColumn("cube", _cube(low, side))
-    )
-    gap = _length(
-        [F.greatest(F.col(lo) - F.col(axis), F.col(axis) - F.col(hi), F.lit(0.0)) for axis, lo, hi in zip(AXES, low, high)]
+        .agg(
+            *(F.min(axis).alias(f"low_{axis}") for axis in AXES), *(F.max(axis).alias(f"high_{axis}") for axis in AXES)
+        )
+        .withColumn("cube", _cube([f"low_{axis}" for axis in AXES], side))
     )
+    gap = _length([F.col(axis) - F.least(F.greatest(axis, f"low_{axis}"), f"high_{axis}") for axis in AXES])
     return (
         placed.select(*keys, "node", *AXES)
         .distinct()

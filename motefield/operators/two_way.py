@@ -103,7 +103,8 @@ def _centred_sums(series: DataFrame, size: int, trial: np.ndarray | None = None)
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(size)
         for batch in batches:
-            units, unknowns = batch["unknowns"].value_parent_indices().to_numpy(), batch["unknowns"].flatten().to_numpy()
+            units = batch["unknowns"].value_parent_indices().to_numpy()
+            unknowns = batch["unknowns"].flatten().to_numpy()
             values = batch["values"].flatten().to_numpy() if shared.value is None else shared.value[unknowns]
             sums += np.bincount(unknowns, _centred(units, values), minlength=size)
         yield pa.record_batch({"unknown": np.flatnonzero(sums), "part": sums[sums != 0]})

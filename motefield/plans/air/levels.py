@@ -11,11 +11,9 @@ from motefield.functions.times import DAY, HOUR, MICROS, seconds_between, utc_da
 from motefield.operators.clipping import sigma_clip
 from motefield.operators.runs import with_streak_start
 from motefield.operators.temporal import as_of_join, trailing_window
-from motefield.plans.history import ABOVE_LOW_P1, has_dust_level, hour_start, hourly_p1, is_known
+from motefield.plans.history import ABOVE_LOW_P1, POLLUTANTS, has_dust_level, hour_start, hourly_p1, is_known
 from motefield.sources.store import RECORD_KEY
 
-POLLUTANTS = ("p1", "p2")
-
 
 def possible_dust(records: DataFrame) -> DataFrame:
     """The records with a dust value of at least 0; a negative value beside it becomes null."""
@@ -48,7 +46,8 @@ def daily_index(records: DataFrame, scale: AqiScale = STANDARD_SCALE) -> DataFra
             F.bit_count(F.bit_or(hour_bit)).cast("long").alias("hours_covered"),
         )
     )
-    decisive = F.when(F.col("p1_aqi") == F.col("p2_aqi"), "both").when(F.col("p1_aqi") == F.col("aqi"), "P1").otherwise("P2")
+    p1_aqi = F.col("p1_aqi")
+    decisive = F.when(p1_aqi == F.col("p2_aqi"), "both").when(p1_aqi == F.col("aqi"), "P1").otherwise("P2")
     return with_index_of_means(means, scale).select(
         "location_id",
         "event_date",

@@ -52,15 +52,16 @@ def most_polluted(records: DataFrame, places: int = 10, fewest_records: int = 12
         .groupBy("country", utc_day("event_time").alias("event_date"), "location_id")
         .agg(F.avg("p1").alias("mean_p1"), F.count("*").alias("records"))
         .where(F.col("records") >= fewest_records)
-        .select("country", "event_date", F.row_number().over(ranking).alias("place"), "location_id", "mean_p1", "records")
+        .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
+        .select("country", "event_date", "place", "location_id", "mean_p1", "records")
     )
 
 
 def compare_with_neighbours(records: DataFrame, radius_km: float = NEIGHBOURHOOD_KM) -> DataFrame:
     """Each location's mean ``p1`` beside the median of those around it: a gap points to a local cause."""
     sites = materialize(dust_sites(records), "sites")
-    return neighbour_summary(sites, "mean_p1", radius_km).select(
+    return neighbour_summary(sites, "location_id", "mean_p1", radius_km).select(
         "location_id", "mean_p1", "neighbours", "neighbour_median", "nearest_km"
     )
 

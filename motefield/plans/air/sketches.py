@@ -10,8 +10,8 @@ from motefield.sources.schemas import MEASURES
 
 # 2**14 HyperLogLog registers: about 8 KiB per sketch and a standard error of 0.8%.
 _HLL_BITS = 14
-# Quantiles are right to within 1 / _QUANTILE_ACCURACY in rank.
-_QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size holds about 50 KiB and is right to within 0.15% in rank.
+_KLL_SIZE = 2048
 _QUANTILES = {"q02": 0.02, "q50": 0.5, "q98": 0.98}
 
 
@@ -42,22 +42,33 @@ def active_sensors(summaries: DataFrame, span_days: int = 3) -> DataFrame:
 
 
 def measure_quantiles(records: DataFrame) -> DataFrame:
-    """The exact extremes and estimated quantiles of every measure, per country and over all (null) countries."""
-    values = records.unpivot(["country"], list(MEASURES), "measure", "value").where(F.col("value").isNotNull())
+    """The exact extremes and estimated quantiles of every measure, per country and over all (null) countries.
+
+    Each value goes into one sketch, its country's. The overall figures come from merging those.
+    """
+    summaries = [
+        F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(measure).alias("points"),
+            F.min(measure).alias("min_value"),
+            F.max(measure).alias("max_value"),
+            F.kll_sketch_agg_double(measure, _KLL_SIZE).alias("sketch"),
+        )
+        for measure in MEASURES
+    ]
+    estimates = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(level)) for name, level in _QUANTILES.items()}
     return (
-        values.groupingSets([["country", "measure"], ["measure"]], "country", "measure")
+        records.groupBy("country")
+        .agg(F.array(*summaries).alias("summaries"))
+        .select("country", F.inline("summaries"))
+        .where(F.col("points") > 0)
+        .groupingSets([["country", "measure"], ["measure"]], "country", "measure")
         .agg(
-            F.count("*").alias("points"),
-            F.min("value").alias("min_value"),
-            F.percentile_approx("value", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("estimates"),
-            F.max("value").alias("max_value"),
-        )
-        .select(
-            "country",
-            "measure",
-            "points",
-            "min_value",
-            *(F.col("estimates")[place].alias(name) for place, name in enumerate(_QUANTILES)),
-            "max_value",
+            F.sum("points").alias("points"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"),
         )
+        .withColumns(estimates)
+        .select("country", "measure", "points", "min_value", *estimates, "max_value")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motefield.functions.aqi import STANDARD_SCALE, AqiScale
@@ -46,11 +46,14 @@ def binned_series(records: DataFrame, scale: AqiScale = STANDARD_SCALE, bin_seco
 
 
 def index_by_range(
-    records: DataFrame, until: datetime, scale: AqiScale = STANDARD_SCALE, range_hours: Sequence[int] = USUAL_RANGE_HOURS
+    records: DataFrame,
+    until: datetime,
+    scale: AqiScale = STANDARD_SCALE,
+    range_hours: Sequence[int] = USUAL_RANGE_HOURS,
 ) -> DataFrame:
     """Each location's highest and mean index over several ranges that end at ``until``, from one scan."""
 
-    def summary(hours: int):
+    def summary(hours: int) -> Column:
         index = F.when(F.col("event_time") >= until - timedelta(hours=hours), F.col(INDEX))
         return F.struct(
             F.lit(hours).alias("range_hours"),
@@ -73,7 +76,7 @@ def index_by_range(
 def selector_choices(records: DataFrame) -> DataFrame:
     """The measures and locations worth offering, each with its number of records and the latest one's time."""
 
-    def choice(variable: str, name, backs):
+    def choice(variable: str, name: Column, backs: Column) -> Column:
         return F.struct(
             F.lit(variable).alias("variable"),
             name.alias("choice"),
@@ -111,15 +114,18 @@ def answer_requests(requests: DataFrame, records: DataFrame, scale: AqiScale = S
     wanted = answerable.groupBy("location_id").agg(
         F.collect_set("measure").alias("wanted"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
     )
-    value = F.coalesce(*(F.when(F.col("measure") == name, measure_value(name, scale)) for name in SELECTABLE_MEASURES))
+    values = F.array(*(measure_value(name, scale) for name in SELECTABLE_MEASURES))
+    timed = records.select("location_id", F.unix_micros("event_time").alias("at"), values.alias("values"))
+    place = F.array_position(F.lit(list(SELECTABLE_MEASURES)), F.col("measure")).cast("int")
     points = (
-        lookup(records.withColumn("at", F.unix_micros("event_time")), wanted, ["location_id"], "inner", salt_by="at")
+        lookup(timed, wanted, ["location_id"], "inner", salt_by="at")
         .where(F.col("at").between(F.col("lo"), F.col("hi")))
         .withColumn("measure", F.explode("wanted"))
-        .select(*series, "at", value.alias("value"))
+        .select(*series, "at", F.element_at("values", place).alias("value"))
         .where(F.col("value").isNotNull())
     )
-    answers = range_summary(answerable.distinct(), points, series)
+    all_points = timed.withColumn("measure", F.explode(F.lit(list(SELECTABLE_MEASURES))))
+    answers = range_summary(answerable.distinct(), points, series, like=all_points)
     return lookup(bounded, answers, [*series, "lo", "hi"], salt_by="request_id").select(
         "request_id",
         F.coalesce("points", F.lit(0)).alias("points"),

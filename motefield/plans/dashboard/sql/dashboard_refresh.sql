@@ -10,7 +10,10 @@ SELECT 'evolution' AS panel, * FROM here
 UNION ALL
 SELECT 'data', * FROM shown
 UNION ALL
-(SELECT 'map', * FROM shown QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY event_time DESC, sensor_id DESC) = 1)
+(
+    SELECT 'map', * FROM shown
+    QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY event_time DESC, sensor_id DESC) = 1
+)
 UNION ALL
 SELECT 'max_aqi', (FROM selected), NULL, NULL, max(value) FROM here
 UNION ALL

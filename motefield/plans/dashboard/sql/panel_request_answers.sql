@@ -1,6 +1,7 @@
 WITH $records, $indexed_records, $record_values,
 answers AS (
-    SELECT request_id, count(*) AS points, max(value) AS max_value, avg(value) AS mean_value, max(event_time) AS last_time
+    SELECT request_id, count(*) AS points, max(value) AS max_value, avg(value) AS mean_value,
+        max(event_time) AS last_time
     FROM panel_requests
     JOIN record_values USING (location_id, measure)
     WHERE coalesce(epoch_us(event_time) >= epoch_us(time_from), true)

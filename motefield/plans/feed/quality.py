@@ -15,6 +15,7 @@ from motefield.plans.feed.readings import (
     latest_per_cycle,
     measure_fault,
     reading_fault,
+    reading_time,
     timed_readings,
 )
 from motefield.sources.files import save_parquet
@@ -34,7 +35,8 @@ def split_dead_letters(readings: DataFrame, folder: str) -> tuple[DataFrame, Dat
     offends = F.when(reason == "bad_name", F.transform(measures, lacks_name)).when(
         reason == "bad_value", F.transform(measures, lacks_number)
     )
-    judged = readings.withColumn("reason", F.coalesce(reading_fault(), measure_fault(measures))).withColumns(
+    fault = F.coalesce(reading_fault(reading_time()), measure_fault(measures))
+    judged = readings.withColumn("reason", fault).withColumns(
         {
             "measure_no": F.array_position(offends, True).cast("int"),
             "table": F.when(reason.isNull(), "clean").otherwise("quarantine"),

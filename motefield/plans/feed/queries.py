@@ -46,7 +46,7 @@ def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aqi_per_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measure of the feed, dust with its index."""
-    return indexing.index_measures(read_table(spark, data_dir, "feed_readings"), read_scale(spark, data_dir))
+    return indexing.index_measures(read_spread(spark, data_dir, "feed_readings"), read_scale(spark, data_dir))
 
 
 def aqi_sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def aqi_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aqi_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the feed's indexes would change under the other band rules."""
-    return indexing.compare_rules(read_table(spark, data_dir, "feed_readings"), read_scale(spark, data_dir))
+    return indexing.compare_rules(read_spread(spark, data_dir, "feed_readings"), read_scale(spark, data_dir))
 
 
 def mean_5min(spark: SparkSession, data_dir: str) -> DataFrame:

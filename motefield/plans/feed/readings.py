@@ -62,9 +62,9 @@ def lacks_number(measure: Column) -> Column:
     return ~is_finite_number(measure["value"])
 
 
-def reading_fault() -> Column:
-    """Why a reading cannot become a record at all, or null."""
-    return F.when(~has_measures(), "no_measures").when(reading_time().isNull(), "bad_timestamp")
+def reading_fault(time: Column) -> Column:
+    """Why a reading with this parsed time cannot become a record at all, or null."""
+    return F.when(~has_measures(), "no_measures").when(time.isNull(), "bad_timestamp")
 
 
 def measure_fault(measures: Column) -> Column:
@@ -104,10 +104,10 @@ def latest_per_cycle(timed: DataFrame) -> DataFrame:
 def merge_readings(flat: DataFrame, keys: Sequence[str], precedence: Sequence[str], scale: AqiScale) -> DataFrame:
     """Merge flat readings that share ``keys``.
 
-    ``aqi`` is the worst index of the group. The columns that are neither keys nor ``sensordatavalues`` come from
-    the reading that sorts first by ``precedence``, nulls last. ``lists`` holds the group's distinct measure
-    lists in that order, each with its number of ``copies``: repeats are counted before anything is gathered,
-    so a reading that is sent a million times takes the room of one.
+    ``aqi`` is the worst index of the group and ``readings`` its size. The columns that are neither keys nor
+    ``sensordatavalues`` come from the reading that sorts first by ``precedence``, nulls last. ``lists`` holds the
+    group's distinct measure lists in that order, each with its number of ``copies``: repeats are counted before
+    anything is gathered, so a reading that is sent a million times takes the room of one.
     """
     others = [name for name in flat.columns if name not in (*keys, "sensordatavalues")]
     rank = F.struct(*(part for name in precedence for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))))
@@ -120,7 +120,8 @@ def merge_readings(flat: DataFrame, keys: Sequence[str], precedence: Sequence[st
         .agg(
             F.min("first").alias("first"),
             F.max(scale.of_reading(F.col("sensordatavalues"))).alias("aqi"),
+            F.sum("copies").alias("readings"),
             F.sort_array(F.collect_list(entry)).alias("lists"),
         )
-        .select(*keys, *(F.col("first")[name].alias(name) for name in others), "aqi", "lists")
+        .select(*keys, *(F.col("first")[name].alias(name) for name in others), "aqi", "readings", "lists")
     )

@@ -18,7 +18,8 @@ from motefield.plans.feed.readings import (
     timed_readings,
 )
 from motefield.sources.schemas import DIMENSIONS, FEED_NAMES, MEASURE_COLUMNS, MEASURE_GROUP
-from motefield.sources.store import RECORD_KEY, DailyTable
+from motefield.sources.store import RECORD_KEY
+from motefield.sources.tables import DailyTable
 from motefield.workspace import materialize
 
 WIDE_SCHEMA = f"sensor_id STRING, event_time TIMESTAMP, {MEASURE_COLUMNS}, readings BIGINT, event_date DATE"

@@ -1,7 +1,8 @@
 WITH $feed_rows, $readings,
 compared AS (
     SELECT *, EXISTS (
-        FROM readings e WHERE e.sensor_text = r.sensor_text AND e.polled_at < r.polled_at AND e.event_time > r.event_time
+        FROM readings e
+        WHERE e.sensor_text = r.sensor_text AND e.polled_at < r.polled_at AND e.event_time > r.event_time
     ) AS overtaken
     FROM readings r
 )

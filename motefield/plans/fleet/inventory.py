@@ -6,55 +6,72 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motefield.functions.times import seconds_between
+from motefield.operators.ordered import OrderedGroups, latest
 from motefield.operators.runs import runs_of_equal
 
 PENDING = "pending"
 RUNNING = "running"
+SHUTTING_DOWN = "shutting-down"
 TERMINATED = "terminated"
 
 POLL_ORDER = ("polled_at", "poll_id")
 
 
-def _entries() -> Column:
-    """A poll's entries as one list. ``effective`` marks the last complete entry of each instance.
+def _is_complete(entry: Column) -> Column:
+    return entry["instance_id"].isNotNull() & entry["state"]["name"].isNotNull()
 
-    Sorting puts that entry just before the next instance's, so the question is settled within the poll's row
-    and needs no shuffle.
-    """
 
-    def of_reservation(reservation: Column, outer: Column) -> Column:
-        def entry(instance: Column, inner: Column) -> Column:
-            return F.struct(
-                instance["instance_id"].alias("instance_id"),
-                (instance["instance_id"].isNotNull() & instance["state"]["name"].isNotNull()).alias("effective"),
-                (outer + 1).alias("reservation_no"),
-                (inner + 1).alias("instance_no"),
-                instance["state"]["name"].alias("state"),
-            )
+def _overruled_places() -> Column:
+    """The places in a poll's listing whose instance has another complete entry further on.
+
+    That is settled within the poll's row, so it needs no shuffle. Only the few polls that repeat an id are sorted.
+    """
 
-        return F.transform(reservation["instances"], entry)
+    def complete_entries(reservation: Column, outer: Column) -> Column:
+        def placed(entry: Column, inner: Column) -> Column:
+            found = F.struct(entry["instance_id"].alias("id"), F.array(outer, inner).alias("place"))
+            return F.when(_is_complete(entry), found)
 
-    def keep_last(ordered: Column) -> Column:
-        def decided(entry: Column, place: Column) -> Column:
-            overruled = entry["instance_id"].eqNullSafe(F.get(ordered, place + 1)["instance_id"])
-            return entry.withField("effective", entry["effective"] & ~overruled)
+        return F.transform(reservation["instances"], placed)
 
-        return F.transform(ordered, decided)
+    def place_if_repeated(entry: Column, following: Column) -> Column:
+        return F.when(entry["id"] == following["id"], entry["place"])
 
-    ordered = F.sort_array(F.flatten(F.array_compact(F.transform("reservations", of_reservation))))
-    return F.flatten(F.transform(F.array(ordered), keep_last))
+    ids = F.flatten(F.array_compact("reservations.instances"))["instance_id"]
+    ordered = F.sort_array(F.flatten(F.array_compact(F.transform("reservations", complete_entries))))
+    overruled = F.array_compact(F.zip_with(ordered, F.slice(ordered, 2, F.size(ids)), place_if_repeated))
+    return F.when(F.size(F.array_distinct(ids)) < F.size(ids), overruled)
 
 
 def listed_instances(polls: DataFrame) -> DataFrame:
-    """One row per entry of every poll, with its place in the listing and whether it is the one that counts."""
-    return polls.select("poll_id", "polled_at", "group_name", F.inline(_entries())).select(
-        "poll_id", "reservation_no", "instance_no", "polled_at", "group_name", "instance_id", "state", "effective"
+    """One row per entry of every poll. ``effective`` marks the last complete entry of each instance."""
+    poll, entry = ["poll_id", "polled_at", "group_name", "overruled"], F.col("entry")
+    is_overruled = F.array_contains("overruled", F.array("outer", "inner")).eqNullSafe(True)
+    return (
+        polls.withColumn("overruled", _overruled_places())
+        .select(*poll, F.posexplode("reservations.instances").alias("outer", "instances"))
+        .select(*poll, "outer", F.posexplode("instances").alias("inner", "entry"))
+        .select(
+            "poll_id",
+            (F.col("outer") + 1).alias("reservation_no"),
+            (F.col("inner") + 1).alias("instance_no"),
+            "polled_at",
+            "group_name",
+            "entry.instance_id",
+            entry["state"]["name"].alias("state"),
+            (_is_complete(entry) & ~is_overruled).alias("effective"),
+        )
     )
 
 
 def samples(polls: DataFrame) -> DataFrame:
     """The state of each instance in each poll that lists it."""
-    return listed_instances(polls).where("effective").select("instance_id", "poll_id", "group_name", "polled_at", "state")
+    return listed_instances(polls).where("effective").select("instance_id", "group_name", *POLL_ORDER, "state")
+
+
+def with_state_before(sampled: DataFrame) -> DataFrame:
+    """Add ``state_before``: the state in the instance's previous sample, null in its first."""
+    return OrderedGroups(sampled, ["instance_id"], POLL_ORDER).annotate(sampled, state_before=latest(F.col("state")))
 
 
 def state_changes(polls: DataFrame) -> DataFrame:
@@ -74,16 +91,15 @@ def state_changes(polls: DataFrame) -> DataFrame:
     )
 
 
-def size_periods(polls: DataFrame) -> DataFrame:
-    """The periods in which a group had a constant number of running instances. Empty polls say nothing."""
+def group_sizes(polls: DataFrame) -> DataFrame:
+    """The number of ``running`` instances in each poll. A poll without samples says nothing and is left out."""
+    running = F.count_if(F.col("state") == RUNNING)
+    return samples(polls).groupBy("group_name", *POLL_ORDER).agg(running.alias("running"))
 
-    def count_running(so_far: Column, entry: Column) -> Column:
-        counted = F.coalesce(so_far, F.lit(0)) + (entry["state"] == RUNNING).cast("long")
-        return F.when(entry["effective"], counted).otherwise(so_far)
 
-    running = F.aggregate(_entries(), F.lit(None).cast("long"), count_running)
-    sizes = polls.select("group_name", *POLL_ORDER, F.explode(F.array_compact(F.array(running))).alias("running"))
-    return runs_of_equal(sizes, ["group_name"], POLL_ORDER, ["running"], like=polls).select(
+def size_periods(polls: DataFrame) -> DataFrame:
+    """The periods in which a group had a constant number of running instances."""
+    return runs_of_equal(group_sizes(polls), ["group_name"], POLL_ORDER, ["running"], like=polls).select(
         "group_name",
         F.col("run_no").alias("period_no"),
         "running",

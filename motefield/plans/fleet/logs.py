@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motefield.functions.numbers import is_finite_number
@@ -10,12 +12,31 @@ from motefield.functions.times import parse_time
 from motefield.operators.ordered import OrderedGroups, row_number
 from motefield.plans.fleet.inventory import PENDING, TERMINATED
 from motefield.plans.fleet.scaling import STANDARD_POLICY, ScalingPolicy
+from motefield.sources.csv_files import read_log_text
 from motefield.sources.files import save_parquet
 
 # Start markers that would cover each other are drawn this many percent apart.
 _MARKER_STEP = 2.0
 
 
+def read_logs(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered lines of the files at or below a path, each file a log of its own."""
+    return _numbered(read_log_text(spark, path), ["block", "place"])
+
+
+def read_log_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of one log that the sampler has written as many files. They are merged by time."""
+    written_at = parse_time(F.substring_index("line", ",", 1))
+    parts = read_log_text(spark, folder).withColumnRenamed("file_name", "part")
+    one_log = parts.withColumns({"file_name": F.lit(folder), "written_at": written_at})
+    return _numbered(one_log, ["written_at", "part", "block", "place"])
+
+
+def _numbered(text: DataFrame, order: Sequence[str]) -> DataFrame:
+    numbered = OrderedGroups(text, ["file_name"], order).annotate(text, line_no=row_number())
+    return numbered.select("file_name", "line_no", "line")
+
+
 def parse_lines(lines: DataFrame, policy: ScalingPolicy = STANDARD_POLICY) -> DataFrame:
     """Give each line a ``status`` and, if that is ``ok``, its typed fields and a flag for each scaling threshold.
 
@@ -28,7 +49,10 @@ def parse_lines(lines: DataFrame, policy: ScalingPolicy = STANDARD_POLICY) -> Da
     for number in (ram, cpu):
         is_valid &= (number == "") | is_finite_number(number)
     status = (
-        F.when(is_valid, "ok").when(line.startswith("timestamp,"), "header").when(line == "", "blank").otherwise("malformed")
+        F.when(is_valid, "ok")
+        .when(line.startswith("timestamp,"), "header")
+        .when(line == "", "blank")
+        .otherwise("malformed")
     )
     typed = {
         "ts": F.col("ts"),

@@ -10,6 +10,7 @@ from motefield.operators.ordered import latest
 from motefield.operators.temporal import mean_of_active
 from motefield.plans.fleet.inventory import PENDING, POLL_ORDER, RUNNING, samples
 from motefield.sources.csv_files import append_log
+from motefield.workspace import materialize
 
 # The metric names that the monitoring agent reports.
 CPU = "cpu_usage_user"
@@ -80,6 +81,9 @@ def sample_fleet(polls: DataFrame, metrics: DataFrame, trailing_seconds: int = M
     )
 
 
-def write_fleet_log(logged: DataFrame, log_dir: str) -> None:
-    """Append samples to the CSV log, ordered by time within and across the new files."""
-    append_log(logged.orderBy(*POLL_ORDER, "instance_id").select("polled_at", "instance_id", "state", "ram", "cpu"), log_dir)
+def write_fleet_log(polls: DataFrame, metrics: DataFrame, log_dir: str) -> DataFrame:
+    """Append the samples worth logging to the CSV log, by time within and across the new files, and return them."""
+    logged = materialize(sample_fleet(polls, metrics), "fleet-samples")
+    in_order = logged.orderBy(*POLL_ORDER, "instance_id")
+    append_log(in_order.select("polled_at", "instance_id", "state", "ram", "cpu"), log_dir)
+    return logged

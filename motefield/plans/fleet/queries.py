@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motefield.plans.fleet import inventory, logs, metrics, scaling
-from motefield.sources.dataset import read_table
-from motefield.workspace import materialize, scratch_folder
+from motefield.plans.fleet import elasticity, inventory, logs, metrics, scaling
+from motefield.sources.dataset import read_spread, read_table
+from motefield.workspace import scratch_folder
 
 
 def fleet_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,19 +32,26 @@ def fleet_means_3min(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_sampler(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples that make up the fleet log, which is written as CSV on the way."""
     polls, points = read_table(spark, data_dir, "fleet_polls"), read_table(spark, data_dir, "fleet_metrics")
-    logged = materialize(metrics.sample_fleet(polls, points), "fleet-samples")
-    metrics.write_fleet_log(logged, scratch_folder(spark, "fleet-log"))
-    return logged
+    return metrics.write_fleet_log(polls, points, scratch_folder(spark, "fleet-log"))
 
 
 def fleet_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log line with its status and fields; malformed lines are quarantined."""
-    return logs.scan_lines(read_table(spark, data_dir, "metrics_lines"), scratch_folder(spark, "log-scan")).drop("line")
+    lines = read_spread(spark, data_dir, "metrics_lines")
+    return logs.scan_lines(lines, scratch_folder(spark, "log-scan")).drop("line")
 
 
 def fleet_log_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start and stop markers of each instance in each log, written beside its CPU series."""
-    return logs.write_plot_data(read_table(spark, data_dir, "metrics_lines"), scratch_folder(spark, "log-plot"))
+    return logs.write_plot_data(read_spread(spark, data_dir, "metrics_lines"), scratch_folder(spark, "log-plot"))
+
+
+def sampled_fleet_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The start and stop markers of the watched fleet: its log is written as CSV files, read back and analysed."""
+    polls, points = read_table(spark, data_dir, "fleet_polls"), read_table(spark, data_dir, "fleet_metrics")
+    folder = scratch_folder(spark, "sampled-fleet")
+    metrics.write_fleet_log(polls, points, f"{folder}/log")
+    return logs.write_plot_data(logs.read_log_parts(spark, f"{folder}/log"), f"{folder}/plot").drop("file_name")
 
 
 def sustained_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +67,14 @@ def scaling_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instance's high-CPU alerts after the cooldown has thinned them."""
     return scaling.instance_alerts(read_table(spark, data_dir, "fleet_metrics"))
+
+
+def scaling_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether, and how soon, an instance started or stopped after each scaling decision."""
+    decisions = scaling.decisions(read_table(spark, data_dir, "fleet_metrics"))
+    return elasticity.reactions(decisions, read_table(spark, data_dir, "fleet_polls"))
+
+
+def fleet_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each group's instance hours, and what scaling saved against a fleet of fixed size."""
+    return elasticity.usage(read_table(spark, data_dir, "fleet_polls"))

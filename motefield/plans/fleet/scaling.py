@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -70,25 +71,30 @@ def breaches(metrics: DataFrame, policy: ScalingPolicy = STANDARD_POLICY) -> Dat
 
 
 def decisions(metrics: DataFrame, policy: ScalingPolicy = STANDARD_POLICY) -> DataFrame:
-    """What the policy decides and when, and whether the group's size allowed it.
-
-    A group signals at most once a minute, so its signals fit into a task however many points it sent.
-    """
+    """What the policy decides and when, and whether the group's size allowed it."""
     is_high, instances = F.col("kind") == "high", F.col("instances")
-    signals = (
-        _breaching_minutes(metrics, policy)
-        .where(F.col("minute") - F.col("streak_start") + 1 >= F.col("alarm_minutes"))
-        .select(
-            "group_name",
-            F.timestamp_seconds((F.col("minute") + 1) * MINUTE).alias("decided_at"),
-            F.when(is_high, SCALE_OUT).otherwise(SCALE_IN).alias("action"),
-            "mean_cpu",
-            "instances",
-            F.when(is_high, instances < policy.max_instances)
-            .otherwise(instances > policy.min_instances)
-            .alias("within_limits"),
-        )
+    allowed = F.when(is_high, instances < policy.max_instances).otherwise(instances > policy.min_instances)
+    signals = _breaching_minutes(metrics, policy).select(
+        "group_name",
+        F.timestamp_seconds((F.col("minute") + 1) * MINUTE).alias("decided_at"),
+        F.when(is_high, SCALE_OUT).otherwise(SCALE_IN).alias("action"),
+        "mean_cpu",
+        "instances",
+        allowed.alias("within_limits"),
+        (F.col("minute") - F.col("streak_start") + 1 - F.col("alarm_minutes")).alias("since_alarm"),
     )
+    return _after_cooldown(signals.where(F.col("since_alarm") >= 0), policy).drop("since_alarm")
+
+
+def _after_cooldown(signals: DataFrame, policy: ScalingPolicy) -> DataFrame:
+    """The signals that the cooldown lets through.
+
+    If it is over before a new streak can raise its alarm, every streak simply repeats its signal at a fixed pace.
+    Otherwise each group's signals are walked in a task: there is at most one a minute, however many points it sent.
+    """
+    pace = max(1, math.ceil(policy.cooldown_s / MINUTE))
+    if pace <= min(policy.high_minutes, policy.low_minutes):
+        return signals.where(F.pmod("since_alarm", F.lit(pace)) == 0)
     return walk_cooldown(signals, ["group_name"], "decided_at", policy.cooldown_s).drop("suppressed")
 
 

@@ -1,6 +1,9 @@
 WITH RECURSIVE $fleet_points,
 alerts AS MATERIALIZED (
-    SELECT instance_id, ts, max(value) AS cpu FROM points WHERE metric_name = 'cpu_usage_user' AND value > 60 GROUP BY ALL
+    SELECT instance_id, ts, max(value) AS cpu
+    FROM points
+    WHERE metric_name = 'cpu_usage_user' AND value > 60
+    GROUP BY ALL
 ),
 kept AS (
     SELECT instance_id, min(ts) AS ts FROM alerts GROUP BY instance_id

@@ -1,9 +1,14 @@
 WITH $fleet_samples,
-sizes AS (SELECT group_name, polled_at, poll_id, count(*) FILTER (state = 'running') AS running FROM samples GROUP BY ALL),
+sizes AS (
+    SELECT group_name, polled_at, poll_id, count(*) FILTER (state = 'running') AS running
+    FROM samples
+    GROUP BY ALL
+),
 numbered AS (
     SELECT *, count(*) FILTER (differs) OVER (PARTITION BY group_name ORDER BY polled_at, poll_id) AS period_no
     FROM (
-        SELECT *, running IS DISTINCT FROM lag(running) OVER (PARTITION BY group_name ORDER BY polled_at, poll_id) AS differs
+        SELECT *,
+            running IS DISTINCT FROM lag(running) OVER (PARTITION BY group_name ORDER BY polled_at, poll_id) AS differs
         FROM sizes
     )
 )

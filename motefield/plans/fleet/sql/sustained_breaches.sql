@@ -5,7 +5,8 @@ kinds AS (
     FROM minutes
 ),
 islands AS (
-    SELECT *, minute_start - to_minutes(row_number() OVER (PARTITION BY group_name, kind ORDER BY minute_start)) AS island
+    SELECT *,
+        minute_start - to_minutes(row_number() OVER (PARTITION BY group_name, kind ORDER BY minute_start)) AS island
     FROM kinds
 )
 SELECT group_name, min(minute_start) AS start_time, kind, min(minute_start) + to_minutes(needed) AS alarm_at,

@@ -17,6 +17,7 @@ ABOVE_LOW_P1 = 36
 HIGH_P1 = 54
 HIGHEST_PLAUSIBLE_P1 = 500
 
+POLLUTANTS = ("p1", "p2")
 NEIGHBOURHOOD_KM = 5.0
 
 
@@ -30,8 +31,18 @@ def has_dust_level() -> Column:
     return F.col("p1") >= 0
 
 
+def plausible_dust(records: DataFrame) -> DataFrame:
+    """The records of known locations whose ``p1`` a sensor can really have measured."""
+    return records.where(F.col("p1").between(0, HIGHEST_PLAUSIBLE_P1) & is_known("location_id"))
+
+
+def positive_dust(records: DataFrame) -> DataFrame:
+    """The records whose ``p1`` is plausible and has a logarithm."""
+    return records.where((F.col("p1") > 0) & (F.col("p1") <= HIGHEST_PLAUSIBLE_P1))
+
+
 def latest_time(records: DataFrame) -> datetime:
-    """The greatest ``event_time``, or the epoch if there are no records. As a constant, it lets filters reach the files."""
+    """The greatest ``event_time``, or the epoch without records. As a constant, it lets filters reach the files."""
     return instant(records.agg(F.unix_micros(F.max("event_time"))).first()[0] or 0)
 
 

@@ -9,7 +9,7 @@ from motefield.functions.times import MICROS, MINUTE, period_number, seconds_bet
 from motefield.operators.ordered import OrderedGroups, running_sum
 from motefield.operators.quantiles import quantile, ranked_histogram
 from motefield.operators.temporal import trailing_window
-from motefield.plans.fleet.inventory import PENDING, RUNNING, state_changes
+from motefield.plans.fleet.inventory import PENDING, RUNNING, samples, with_state_before
 from motefield.plans.fleet.metrics import MEAN_SECONDS, group_cpu_points, group_minutes
 from motefield.plans.fleet.scaling import STANDARD_POLICY
 from motefield.plans.loadtest.latency import LATENCY, distinct_requests
@@ -73,11 +73,12 @@ def effect_of_new_instances(
     joined = ["instance_id", "poll_id", "group_name", "joined_at"]
     span = span_seconds * MICROS
     # A span includes its start but not its end, so it is the trailing window of its last microsecond.
+    last_micros = F.create_map(F.lit("before"), F.lit(-1), F.lit("after"), F.lit(span - 1))
     questions = (
-        state_changes(polls)
-        .where((F.col("from_state") == PENDING) & (F.col("to_state") == RUNNING))
+        with_state_before(samples(polls))
+        .where((F.col("state_before") == PENDING) & (F.col("state") == RUNNING))
         .withColumnRenamed("polled_at", "joined_at")
-        .select(*joined, F.explode(F.create_map(*map(F.lit, ("before", -1, "after", span - 1)))).alias("side", "shift"))
+        .select(*joined, F.explode(last_micros).alias("side", "shift"))
         .withColumn("ts", F.timestamp_micros(F.unix_micros("joined_at") + F.col("shift")))
     )
     cpu = group_cpu_points(metrics).select("group_name", "ts", F.col("value").alias("cpu"))
@@ -107,7 +108,9 @@ def effect_of_new_instances(
     )
 
 
-def requests_per_instance(metrics: DataFrame, requests: DataFrame, cpu_limit: float = STANDARD_POLICY.high_cpu) -> DataFrame:
+def requests_per_instance(
+    metrics: DataFrame, requests: DataFrame, cpu_limit: float = STANDARD_POLICY.high_cpu
+) -> DataFrame:
     """Fit each group's CPU load to its requests per instance and minute, and read off where it meets the limit."""
     traffic = _by_minute(requests).groupBy(*_GROUP_MINUTE).agg(F.count_distinct("request_id").alias("requests"))
     varies, slope = F.min("load") < F.max("load"), F.col("cpu_per_request")

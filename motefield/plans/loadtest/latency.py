@@ -142,10 +142,10 @@ def repeatability(requests: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("weight"), F.min("ts").alias("ts")),
         "latencies",
     )
-    totals = histogram.groupBy(*run).agg(
-        F.min("ts").alias("ts"),
-        F.sum("weight").alias("responses"),
-        (F.sum(F.col(LATENCY) * F.col("weight")) / F.sum("weight")).alias("mean_ms"),
+    mean = F.sum(F.col(LATENCY) * F.col("weight")) / F.sum("weight")
+    totals = materialize(
+        histogram.groupBy(*run).agg(F.min("ts").alias("ts"), F.sum("weight").alias("responses"), mean.alias("mean_ms")),
+        "runs",
     )
     runs = (
         OrderedGroups(totals, ["group_name"], ["ts", "run_id"])
@@ -167,14 +167,15 @@ def _distances(histogram: DataFrame, runs: DataFrame) -> DataFrame:
     successors = runs.where(F.col("previous_run_id").isNotNull()).select(
         "group_name", F.col("previous_run_id").alias("run_id"), F.col("run_id").alias("next_run_id")
     )
-    sides = (
+    comparisons = (
         lookup(histogram, successors, run, salt_by=LATENCY)
         .select("group_name", LATENCY, "weight", F.posexplode(F.array("run_id", "next_run_id")).alias("lent", "run_id"))
         .where(F.col("run_id").isNotNull())
-        .groupBy(*run, LATENCY)
-        .agg(weight_where(F.col("lent") == 0).alias("own"), weight_where(F.col("lent") == 1).alias("other"))
     )
-    shares = OrderedGroups(sides, run, [LATENCY]).annotate(
+    sides = comparisons.groupBy(*run, LATENCY).agg(
+        weight_where(F.col("lent") == 0).alias("own"), weight_where(F.col("lent") == 1).alias("other")
+    )
+    shares = OrderedGroups(comparisons, run, [LATENCY]).annotate_once(
         sides,
         own_so_far=running_sum(F.col("own")),
         own_total=group_sum(F.col("own")),
@@ -189,8 +190,9 @@ def estimated_percentiles(requests: DataFrame) -> DataFrame:
     """Latency percentiles per endpoint from bounded sketches, for each day and, with a null day, overall."""
     responses = distinct_requests(requests.where(F.col(LATENCY).isNotNull()), "endpoint", "ts", LATENCY)
     estimates = F.percentile_approx(LATENCY, list(_PERCENTILES.values()), _PERCENTILE_ACCURACY)
+    percentiles = [estimates[place].alias(name) for place, name in enumerate(_PERCENTILES)]
     return (
         responses.withColumn("event_date", utc_day("ts"))
         .groupingSets([["endpoint", "event_date"], ["endpoint"]], "endpoint", "event_date")
-        .agg(F.count("*").alias("responses"), *(estimates[place].alias(name) for place, name in enumerate(_PERCENTILES)))
+        .agg(F.count("*").alias("responses"), *percentiles)
     )

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from motefield.functions.geo import parse_latitude, parse_longitude
 from motefield.functions.times import HOUR, period_number
 from motefield.operators.ordered import OrderedGroups, row_number
-from motefield.operators.skew import find_hot_keys, lookup
-from motefield.plans.history import HIGHEST_PLAUSIBLE_P1, is_known
+from motefield.operators.skew import lookup
+from motefield.plans.history import HIGHEST_PLAUSIBLE_P1, POLLUTANTS, is_known
 from motefield.workspace import materialize
 
 
@@ -133,35 +133,37 @@ def rank_sensors(records: DataFrame) -> DataFrame:
         .fillna({"fault_score": 1.0, "symptom": "no_values", "hours": 0}),
         "fault-scores",
     )
-    ranking = scored.withColumns({"all": F.lit(0), "by_score": -F.col("fault_score"), "by_evidence": -F.col("sigmas")})
-    ranked = OrderedGroups(ranking, ["all"], ["by_score", "by_evidence", "sensor_id"]).annotate(ranking, place=row_number())
-    return ranked.select("place", *scored.columns)
+    # Most sensors score zero. They are ordered by how far their strongest symptom is from counting.
+    score = F.col("fault_score")
+    health = F.when(score > 0, -score).otherwise(_HEALTHY_SIGMAS - F.col("sigmas"))
+    ranking = scored.withColumns({"all": F.lit(0), "health": health})
+    in_order = OrderedGroups(ranking, ["all"], ["health", "sensor_id"])
+    return in_order.annotate(ranking, place=row_number()).select("place", *scored.columns)
 
 
 def _sensor_hours(records: DataFrame) -> DataFrame:
     """Each sensor's mean plausible ``level`` per measure and hour. Dust is on a log scale, where its errors add."""
-    value, measure = F.col("value"), F.col("measure")
-    is_plausible = F.coalesce(*(F.when(measure == name, value.between(*limits)) for name, limits in PLAUSIBLE.items()))
-    row, col = (F.floor(part / _CELL_DEGREES) for part in (parse_latitude(F.col("latitude")), parse_longitude(F.col("longitude"))))
-    return (
-        records.where(is_known("sensor_id"))
-        .withColumns(
-            {
-                "hour": period_number("event_time", HOUR),
-                "cell": row * round(720 / _CELL_DEGREES) + col,
-                "country": F.xxhash64(F.upper(F.trim("country"))),
-            }
-        )
-        .unpivot(["sensor_id", "hour", "cell", "country"], list(PLAUSIBLE), "measure", "value")
-        .where(value.isNotNull())
-        .groupBy("sensor_id", "measure", "hour")
-        .agg(
-            F.max("cell").alias("cell"),
-            F.max("country").alias("country"),
-            F.count("*").alias("values"),
+
+    def summary(measure: str) -> Column:
+        value = F.col(measure)
+        is_plausible = value.between(*PLAUSIBLE[measure])
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(value).alias("values"),
             F.count_if(~is_plausible).alias("implausible"),
-            F.avg(F.when(is_plausible, F.when(measure.isin("p1", "p2"), F.log1p(value)).otherwise(value))).alias("level"),
+            F.avg(F.when(is_plausible, F.log1p(value) if measure in POLLUTANTS else value)).alias("level"),
         )
+
+    row = F.floor(parse_latitude(F.col("latitude")) / _CELL_DEGREES)
+    col = F.floor(parse_longitude(F.col("longitude")) / _CELL_DEGREES)
+    areas = {"cell": row * round(720 / _CELL_DEGREES) + col, "country": F.xxhash64(F.upper(F.trim("country")))}
+    return (
+        records.where(is_known("sensor_id"))
+        .withColumns(areas)
+        .groupBy("sensor_id", period_number("event_time", HOUR).alias("hour"))
+        .agg(*(F.max(area).alias(area) for area in areas), F.array(*map(summary, PLAUSIBLE)).alias("summaries"))
+        .select("sensor_id", "hour", *areas, F.inline("summaries"))
+        .where(F.col("values") > 0)
     )
 
 

@@ -13,24 +13,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motefield.functions.numbers import settled
-from motefield.plans.history import ABOVE_LOW_P1, HIGHEST_PLAUSIBLE_P1, hour_start, hourly_p1, is_known
+from motefield.functions.times import HOURS_PER_DAY
+from motefield.plans.history import ABOVE_LOW_P1, HIGHEST_PLAUSIBLE_P1, hour_start, hourly_p1, plausible_dust
 from motefield.workspace import materialize
 
 FORECAST_HOURS = 1
 WARNING_HOURS = 6
 
-_HOURS_PER_DAY = 24
 _PROFILE_DAYS = 7
 _FEATURE_COUNT = 6
 _RIDGE = 1e-4
 _PRIOR_WEIGHT = 0.01
 
 
-def plausible_dust(records: DataFrame) -> DataFrame:
-    """The records of known locations whose ``p1`` a sensor can really have measured."""
-    return records.where(F.col("p1").between(0, HIGHEST_PLAUSIBLE_P1) & is_known("location_id"))
-
-
 def examples(records: DataFrame, horizon: int) -> DataFrame:
     """One row per location and hour with its mean ``p1`` and the ``features`` for predicting ``target_hour``.
 
@@ -43,7 +38,7 @@ def examples(records: DataFrame, horizon: int) -> DataFrame:
         return F.avg(level).over(timeline.rangeBetween(1 - hours, 0))
 
     def usual_departure(ahead: int) -> Column:
-        offsets = [ahead % _HOURS_PER_DAY - day * _HOURS_PER_DAY for day in range(1, _PROFILE_DAYS + 1)]
+        offsets = [ahead % HOURS_PER_DAY - day * HOURS_PER_DAY for day in range(1, _PROFILE_DAYS + 1)]
         seen = [F.max("departure").over(timeline.rangeBetween(offset, offset)) for offset in offsets]
         # The extra day in the divisor pulls a profile that rests on few days towards none at all.
         return sum(F.coalesce(one, F.lit(0.0)) for one in seen) / (1 + sum(one.isNotNull().cast("int") for one in seen))
@@ -59,7 +54,7 @@ def examples(records: DataFrame, horizon: int) -> DataFrame:
     return (
         hourly_p1(plausible_dust(records), ["location_id"])
         .withColumn("level", F.log1p("p1"))
-        .withColumn("departure", level - mean_of_last(_HOURS_PER_DAY))
+        .withColumn("departure", level - mean_of_last(HOURS_PER_DAY))
         .select(
             "location_id",
             "p1",
@@ -80,7 +75,7 @@ def forecast(rows: DataFrame, model_dir: str) -> DataFrame:
     """Add ``forecast_p1`` to examples, using a saved model."""
     predicted = LinearRegressionModel.load(model_dir).transform(_vectorised(rows))
     level = F.expm1(F.log1p("p1") + F.col("prediction"))
-    return predicted.withColumn("forecast_p1", F.least(F.greatest(level, F.lit(0.0)), F.lit(float(HIGHEST_PLAUSIBLE_P1))))
+    return predicted.withColumn("forecast_p1", F.least(F.greatest(level, F.lit(0)), F.lit(HIGHEST_PLAUSIBLE_P1)))
 
 
 def train_warning(known: DataFrame, model_dir: str) -> None:
@@ -124,7 +119,7 @@ def backtest_warning(records: DataFrame, model_dir: str) -> DataFrame:
 def _hold_out_last_day(records: DataFrame, horizon: int) -> tuple[DataFrame, DataFrame]:
     rows = materialize(examples(records, horizon), "examples")
     last_hour = rows.agg(F.max("target_hour") - horizon).first()[0] or 0
-    day_start = last_hour - last_hour % _HOURS_PER_DAY
+    day_start = last_hour - last_hour % HOURS_PER_DAY
     complete, target = rows.where(F.col("target_p1").isNotNull()), F.col("target_hour")
     return complete.where(target <= day_start - horizon), complete.where(target >= day_start)
 

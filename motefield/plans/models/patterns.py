@@ -1,4 +1,4 @@
-"""What shapes the measured dust level: the hour of the day, the site, the weather and the humidity."""
+"""What shapes the measured dust level: the hour of the day, the site and the weather."""
 
 from __future__ import annotations
 
@@ -7,32 +7,24 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motefield.functions.numbers import settled
-from motefield.functions.times import HOUR, period_number
-from motefield.operators.skew import lookup
+from motefield.functions.times import HOUR, HOURS_PER_DAY, period_number
 from motefield.operators.two_way import fit_two_way
-from motefield.plans.history import HIGHEST_PLAUSIBLE_P1, hour_start, hourly_p1, is_known
-from motefield.plans.models.forecast import plausible_dust
+from motefield.plans.history import hour_start, hourly_p1, plausible_dust, positive_dust
 from motefield.workspace import materialize_counted
 
-_HOURS_PER_DAY = 24
 _SEED = 11
 
 
-def _positive_dust(records: DataFrame) -> DataFrame:
-    return records.where((F.col("p1") > 0) & (F.col("p1") <= HIGHEST_PLAUSIBLE_P1))
-
-
 def daily_profiles(records: DataFrame) -> DataFrame:
     """For locations seen at every hour of the day: the mean ``level`` and the 24 hourly means divided by it."""
-    hour_of_day = F.pmod(period_number("event_time", HOUR), F.lit(_HOURS_PER_DAY))
+    hour_of_day = F.pmod(period_number("event_time", HOUR), F.lit(HOURS_PER_DAY))
     return (
         plausible_dust(records)
         .groupBy("location_id", hour_of_day.alias("hour"))
         .agg(F.avg("p1").alias("p1"))
         .groupBy("location_id")
         .agg(F.avg("p1").alias("level"), F.sort_array(F.collect_list(F.struct("hour", "p1")))["p1"].alias("means"))
-        .where((F.size("means") == _HOURS_PER_DAY) & (F.col("level") > 0))
+        .where((F.size("means") == HOURS_PER_DAY) & (F.col("level") > 0))
         .select("location_id", "level", F.transform("means", lambda mean: mean / F.col("level")).alias("profile"))
     )
 
@@ -46,7 +38,7 @@ def cluster_profiles(records: DataFrame, clusters: int = 4) -> DataFrame:
     else:
         assigned = profiles.withColumn("cluster_no", F.lit(0))
     centres = assigned.groupBy("cluster_no").agg(
-        F.array(*(F.avg(F.col("profile")[hour]) for hour in range(_HOURS_PER_DAY))).alias("centre")
+        F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS_PER_DAY))).alias("centre")
     )
     squares = F.zip_with("profile", "centre", lambda own, centre: (own - centre) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
@@ -57,7 +49,7 @@ def cluster_profiles(records: DataFrame, clusters: int = 4) -> DataFrame:
 
 def site_and_weather(records: DataFrame) -> DataFrame:
     """The hourly level to expect at each location: a factor for the site times one for its country's hour."""
-    hours = hourly_p1(_positive_dust(records), ["country", "location_id"]).withColumn("log_p1", F.log("p1"))
+    hours = hourly_p1(positive_dust(records), ["country", "location_id"]).withColumn("log_p1", F.log("p1"))
     return fit_two_way(hours, ["country"], "location_id", "hour", "log_p1", at_most=records).select(
         "country",
         "location_id",
@@ -65,23 +57,3 @@ def site_and_weather(records: DataFrame) -> DataFrame:
         F.col("p1").alias("observed_p1"),
         F.exp("fitted").alias("expected_p1"),
     )
-
-
-def humidity_lines(records: DataFrame, fewest_observations: int = 30) -> DataFrame:
-    """Per sensor model, the least-squares line of log ``p1`` on the humidity at its location in the same hour."""
-    place_hour = ["location_id", "hour"]
-    located = records.where(is_known("location_id")).withColumn("hour", period_number("event_time", HOUR))
-    humidity = located.where(F.col("humidity").between(0, 100)).groupBy(*place_hour).agg(F.avg("humidity").alias("x"))
-    dust = _positive_dust(located).select(*place_hour, "sensor_type_name", F.log("p1").alias("y"))
-    can_fit = (F.count("*") >= fewest_observations) & (settled(F.min("x")) < settled(F.max("x")))
-    unexplained = F.var_pop("y") - F.regr_slope("y", "x") * F.covar_pop("y", "x")
-    return (
-        lookup(dust, humidity, place_hour, "inner", salt_by="y")
-        .groupBy("sensor_type_name")
-        .agg(
-            F.count("*").alias("observations"),
-            F.when(can_fit, F.regr_intercept("y", "x")).alias("intercept"),
-            F.when(can_fit, F.regr_slope("y", "x")).alias("slope"),
-            F.when(can_fit, F.sqrt(F.greatest(unexplained, F.lit(0.0)))).alias("rmse"),
-        )
-    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motefield.plans.models import faults, forecast, patterns
+from motefield.plans.models import faults, forecast, humidity, patterns
 from motefield.sources.dataset import read_table
 from motefield.workspace import scratch_folder
 
@@ -33,7 +33,12 @@ def expected_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def humidity_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each sensor model's dust values rise with humidity."""
-    return patterns.humidity_lines(read_table(spark, data_dir, "stored_records"))
+    return humidity.fit_response(humidity.observations(read_table(spark, data_dir, "stored_records")))
+
+
+def humidity_corrected_dust(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dust values as they would have been at 50% humidity, wherever the humidity is known."""
+    return humidity.correct(read_table(spark, data_dir, "stored_records"))
 
 
 def sensor_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:

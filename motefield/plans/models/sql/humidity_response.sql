@@ -1,19 +1,4 @@
-WITH $records,
-damp AS (
-    SELECT location_id, hour_start, avg(humidity) AS x
-    FROM records
-    WHERE humidity BETWEEN 0 AND 100 AND location_id <> 'None'
-    GROUP BY ALL
-),
-observed AS (
-    SELECT sensor_type_name, x, ln(p1) AS y FROM records JOIN damp USING (location_id, hour_start) WHERE p1 > 0 AND p1 <= 500
-),
-lines AS (
-    SELECT sensor_type_name, regr_intercept(y, x) AS intercept, regr_slope(y, x) AS slope
-    FROM observed
-    GROUP BY sensor_type_name
-    HAVING count(*) >= 30 AND count(DISTINCT round(x, 6)) > 1
-)
+WITH $records, $humidity_lines
 SELECT sensor_type_name, count(*) AS observations, intercept, slope, sqrt(avg((y - intercept - slope * x) ^ 2)) AS rmse
 FROM observed
 LEFT JOIN lines USING (sensor_type_name)

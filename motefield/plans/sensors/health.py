@@ -58,9 +58,8 @@ def stuck_runs(records: DataFrame, fewest_records: int = 6, shortest_seconds: in
     return (
         runs_of_equal(dust, ["sensor_id"], ["event_time"], ["p1", "p2"])
         .where((F.col("run_rows") >= fewest_records) & (seconds_between("event_time", "last_time") >= shortest_seconds))
-        .select(
-            "sensor_id", F.col("event_time").alias("first_time"), "last_time", F.col("run_rows").alias("records"), "p1", "p2"
-        )
+        .select("sensor_id", "event_time", "last_time", "run_rows", "p1", "p2")
+        .withColumnsRenamed({"event_time": "first_time", "run_rows": "records"})
     )
 
 

@@ -1,5 +1,10 @@
 WITH $records,
-measured AS (SELECT sensor_id, hour_start, avg(p1) AS p1 FROM records WHERE p1 >= 0 AND sensor_id <> 'None' GROUP BY ALL),
+measured AS (
+    SELECT sensor_id, hour_start, avg(p1) AS p1
+    FROM records
+    WHERE p1 >= 0 AND sensor_id <> 'None'
+    GROUP BY ALL
+),
 grid AS (
     SELECT sensor_id, unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
     FROM measured

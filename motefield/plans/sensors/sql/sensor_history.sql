@@ -10,11 +10,16 @@ described AS (
 numbered AS (
     SELECT *, count(*) FILTER (differs) OVER (PARTITION BY sensor_id ORDER BY event_time) AS version_no
     FROM (
-        SELECT *, description IS DISTINCT FROM lag(description) OVER (PARTITION BY sensor_id ORDER BY event_time) AS differs
+        SELECT *,
+            description IS DISTINCT FROM lag(description) OVER (PARTITION BY sensor_id ORDER BY event_time) AS differs
         FROM described
     )
 ),
-versions AS (SELECT sensor_id, version_no, description, min(event_time) AS valid_from, count(*) AS size FROM numbered GROUP BY ALL)
+versions AS (
+    SELECT sensor_id, version_no, description, min(event_time) AS valid_from, count(*) AS size
+    FROM numbered
+    GROUP BY ALL
+)
 SELECT sensor_id, version_no, description.*, valid_from,
     lead(valid_from) OVER (PARTITION BY sensor_id ORDER BY version_no) AS valid_to, size AS records
 FROM versions

@@ -1,3 +1,4 @@
 2 * 6371 * asin(least(1, sqrt(
-    sin(radians(b.lat - a.lat) / 2) ^ 2 + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ^ 2
+    sin(radians(b.lat - a.lat) / 2) ^ 2
+    + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ^ 2
 )))

@@ -6,7 +6,8 @@ measure_texts AS (
 measure_values AS (
     SELECT *,
         regexp_full_match(value_text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') AS is_decimal,
-        CASE WHEN is_decimal AND isfinite(try_cast(value_text AS DOUBLE)) THEN try_cast(value_text AS DOUBLE) END AS number,
+        CASE WHEN is_decimal AND isfinite(try_cast(value_text AS DOUBLE))
+            THEN try_cast(value_text AS DOUBLE) END AS number,
         CASE WHEN is_decimal OR regexp_full_match(value_text, '(?i)nan|[+-]?inf(inity)?')
             THEN try_cast(value_text AS FLOAT) END AS float32
     FROM measure_texts

@@ -11,11 +11,10 @@ from motefield.operators.skew import lookup
 from motefield.sources.files import save_parquet
 from motefield.sources.schemas import DIMENSIONS, MEASURE_GROUP, MEASURES
 from motefield.sources.store import RECORD_KEY, RecordStore
-from motefield.workspace import materialize_counted
+from motefield.workspace import materialize, materialize_counted
 
 INSERTED = "inserted"
-
-_DESCRIPTIVE = tuple(name for name in DIMENSIONS if name not in RECORD_KEY)
+UPDATED = "updated"
 
 
 def _timed(archive: DataFrame) -> DataFrame:
@@ -75,41 +74,43 @@ def apply_corrections(archive: DataFrame, store: RecordStore, scale: AqiScale =
     Only days with a real change are rewritten, in one commit. A changed record says in ``correction`` whether it
     was ``inserted`` or ``updated``, and an index that it held is recomputed. Returns the number of changes.
     """
-    changes, count = materialize_counted(_real_changes(archive, store), "corrections")
+    changes, count = materialize_counted(_real_changes(archive, store, scale), "changes")
     if not count:
         return 0
-    is_new, newest = F.col("measure_name").isNull(), F.col("newest")
-    differs = newest.isNotNull() & (is_new | (newest["values"] != _values()))
-
-    def corrected(name: str, value: Column) -> Column:
-        return F.when(differs, value).otherwise(F.col(name))
-
-    index = scale.of_record(newest["values"]["p1"], newest["values"]["p2"])
-    columns = {
-        **{name: F.coalesce(name, newest[name]) for name in _DESCRIPTIVE},
-        **{name: corrected(name, newest["values"][name]) for name in MEASURES},
-        "measure_name": F.coalesce("measure_name", F.lit(MEASURE_GROUP)),
-        "aqi": corrected("aqi", F.when(F.col("aqi").isNotNull(), index)),
-        "correction": corrected("correction", F.when(is_new, INSERTED).otherwise("updated")),
+    newest = F.col("newest")
+    corrected = {
+        **{name: newest["values"][name] for name in MEASURES},
+        "aqi": F.when(F.col("aqi").isNotNull(), newest["aqi"]),
+        "correction": F.lit(UPDATED),
     }
-    matched = store.read_days_of(changes).join(changes, [*RECORD_KEY, "event_date"], "full")
-    store.replace(matched.withColumns(columns).drop("newest"))
+    updated = (
+        store.read_days_of(changes)
+        .join(changes.where("is_stored").select(*RECORD_KEY, newest), list(RECORD_KEY), "left")
+        .withColumns({name: F.when(newest.isNull(), F.col(name)).otherwise(value) for name, value in corrected.items()})
+        .drop("newest")
+    )
+    inserted = changes.where(~F.col("is_stored")).select(
+        *DIMENSIONS,
+        F.lit(MEASURE_GROUP).alias("measure_name"),
+        "event_time",
+        "newest.values.*",
+        F.lit(INSERTED).alias("correction"),
+        "event_date",
+    )
+    store.replace(updated.unionByName(inserted, allowMissingColumns=True))
     return count
 
 
-def _real_changes(archive: DataFrame, store: RecordStore) -> DataFrame:
+def _real_changes(archive: DataFrame, store: RecordStore, scale: AqiScale) -> DataFrame:
     """The ``newest`` archive version of each record that the store lacks or holds with other values."""
     rows = _timed(archive).where(F.col("event_time").isNotNull())
     version = F.row_number().over(Window.partitionBy(*RECORD_KEY).orderBy(F.desc("row_id")))
-    corrections = (
-        rows.withColumn("version", version)
-        .where(F.col("version") == 1)
-        .select(*RECORD_KEY, "event_date", F.struct(*_DESCRIPTIVE, _values().alias("values")).alias("newest"))
-    )
-    stored = store.read_days_of(rows).select(*RECORD_KEY, _values().alias("held"))
+    corrections = materialize(rows.withColumn("version", version).where(F.col("version") == 1), "corrections")
+    stored = store.read_days_of(corrections).join(corrections, list(RECORD_KEY), "left_semi")
+    newest = F.struct(_values().alias("values"), scale.of_record(F.col("p1"), F.col("p2")).alias("aqi"))
     return (
-        corrections.join(stored, list(RECORD_KEY), "left")
-        .where(~F.col("newest.values").eqNullSafe(F.col("held")))
-        .drop("held")
-        .distinct()
+        corrections.join(stored.select(*RECORD_KEY, _values().alias("held")), list(RECORD_KEY), "left")
+        .where(~_values().eqNullSafe(F.col("held")))
+        .withColumns({"newest": newest, "is_stored": F.col("held").isNotNull()})
+        .select(*DIMENSIONS, "event_time", "event_date", "newest", "is_stored")
     )

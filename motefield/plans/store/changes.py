@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motefield.operators.skew import lookup
@@ -15,13 +15,17 @@ def _with_record_key(readings: DataFrame) -> DataFrame:
     return readings.withColumns({"sensor_id": as_text(F.col("sensor.id")), "event_time": reading_time()})
 
 
+def is_newer() -> Column:
+    """Whether ``event_time`` is strictly after ``last_ts``. Any valid time is, for a sensor without one."""
+    return F.coalesce(F.col("event_time") > F.col("last_ts"), F.col("event_time").isNotNull())
+
+
 def newer_than_stored(readings: DataFrame, last_seen: DataFrame) -> DataFrame:
     """The readings of unknown sensors and those strictly later than their sensor's ``last_ts``.
 
     Adds ``sensor_id``, ``event_time`` and ``last_ts``. Readings without a valid time are left to :func:`untimed`.
     """
-    compared = lookup(_with_record_key(readings), last_seen, ["sensor_id"], salt_by="id")
-    return compared.where(F.coalesce(F.col("event_time") > F.col("last_ts"), F.col("event_time").isNotNull()))
+    return lookup(_with_record_key(readings), last_seen, ["sensor_id"], salt_by="id").where(is_newer())
 
 
 def untimed(readings: DataFrame) -> DataFrame:

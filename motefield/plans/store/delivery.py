@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import time
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +19,6 @@ from motefield.sources.batch_sink import BatchSink
 from motefield.sources.files import save_parquet
 
 _ORDER = ("event_time", "sensor_id")
-# A task holds at most this many batches of a location at a time, so a large location is sent by many tasks.
-_BATCHES_PER_LOT = 100
 _OUTCOMES = """
     location_id STRING, batch_no BIGINT, records INT, first_time TIMESTAMP, first_sensor_id STRING,
     last_time TIMESTAMP, name STRING, attempts INT, error STRING
@@ -47,42 +47,63 @@ def deliver(
     a retry or a task that runs again puts it under the same name, and another delivery does not. A batch that still
     fails is reported with its ``error`` and does not stop the others.
     """
-    lot_size = policy.batch_size * _BATCHES_PER_LOT
-
-    def send(key: tuple[pa.Scalar, pa.Scalar], lot: pa.Table) -> pa.Table:
-        location_id, lot_no = (part.as_py() for part in key)
-        in_order = lot.sort_by("place").drop_columns(["place", "lot"])
-        return _send_lot(in_order, outcome_dir, location_id, lot_no * _BATCHES_PER_LOT + 1, sink, policy)
-
-    outcomes = (
-        OrderedGroups(records, ["location_id"], _ORDER)
-        .annotate(records, place=row_number())
-        .withColumn("lot", floor_div(F.col("place") - 1, lot_size))
-        .groupBy("location_id", "lot")
-        .applyInArrow(send, _OUTCOMES)
-    )
+
+    def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_send_batches(rows, outcome_dir, sink, policy) for rows in _whole_batches(chunks))
+
+    outcomes = _in_batches(records, policy.batch_size).mapInArrow(send, _OUTCOMES)
     return save_parquet(outcomes.withColumn("delivered", F.col("error").isNull()), outcome_dir)
 
 
+def _in_batches(records: DataFrame, size: int) -> DataFrame:
+    """Add ``batch_no`` and the ``place`` in it, from 0, and lay the rows of each batch side by side in one task.
+
+    An ordinary location stays in the task that numbered it. A crowded one is numbered in slices, whose cuts may
+    divide a batch, so its rows alone are shuffled a second time.
+    """
+    groups = OrderedGroups(records, ["location_id"], _ORDER)
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        earlier = F.col("place") - 1
+        cut = {"batch_no": floor_div(earlier, size) + 1, "place": F.pmod(earlier, F.lit(size))}
+        return groups.annotate(rows, place=row_number()).withColumns(cut)
+
+    ordinary = records.where(~groups.hot.matches).repartition("location_id")
+    batches = numbered(ordinary)
+    if groups.hot:
+        batches = batches.union(numbered(records.where(groups.hot.matches)).repartition("location_id", "batch_no"))
+    return batches.sortWithinPartitions("location_id", *_ORDER)
+
+
 @runs_on_executors
-def _send_lot(
-    lot: pa.Table, delivery: str, location_id: str, first_batch_no: int, sink: BatchSink, policy: DeliveryPolicy
-) -> pa.Table:
-    """Send consecutive batches of one location and describe what became of each."""
-    firsts = list(range(0, len(lot), policy.batch_size))
-    batches = [lot.slice(first, policy.batch_size) for first in firsts]
-    numbers = range(first_batch_no, first_batch_no + len(batches))
-    series = hashlib.blake2b(repr((delivery, location_id)).encode(), digest_size=16).hexdigest()
-    names = [f"{series}-{number:012d}" for number in numbers]
+def _whole_batches(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spark cuts a task's rows into chunks anywhere. Move each cut back to the start of a batch."""
+    unfinished = []
+    for chunk in chunks:
+        rows = pa.concat_batches([*unfinished, chunk])
+        cut = len(rows) - 1 - rows["place"][-1].as_py()
+        unfinished = [rows.slice(cut)]
+        if cut:
+            yield rows.slice(0, cut)
+    yield from unfinished
+
+
+def _send_batches(rows: pa.RecordBatch, delivery: str, sink: BatchSink, policy: DeliveryPolicy) -> pa.RecordBatch:
+    """Send consecutive batches and describe what became of each."""
+    starts = np.flatnonzero(rows["place"].to_numpy() == 0)
+    sizes = np.diff(starts, append=len(rows))
+    heads, records = rows.take(starts), rows.drop_columns(["batch_no", "place"])
+    names = [_batch_name(delivery, **head) for head in heads.select(["location_id", "batch_no"]).to_pylist()]
+    batches = map(records.slice, starts, sizes)
     attempts, errors = zip(*(_send(sink, policy, name, batch) for name, batch in zip(names, batches)))
-    return pa.table(
+    return pa.record_batch(
         {
-            "location_id": lot["location_id"].take(firsts),
-            "batch_no": pa.array(numbers, pa.int64()),
-            "records": pa.array(map(len, batches), pa.int32()),
-            "first_time": lot["event_time"].take(firsts),
-            "first_sensor_id": lot["sensor_id"].take(firsts),
-            "last_time": lot["event_time"].take([first + len(batch) - 1 for first, batch in zip(firsts, batches)]),
+            "location_id": heads["location_id"],
+            "batch_no": heads["batch_no"],
+            "records": pa.array(sizes, pa.int32()),
+            "first_time": heads["event_time"],
+            "first_sensor_id": heads["sensor_id"],
+            "last_time": rows["event_time"].take(starts + sizes - 1),
             "name": names,
             "attempts": pa.array(attempts, pa.int32()),
             "error": pa.array(errors, pa.string()),
@@ -90,7 +111,12 @@ def _send_lot(
     )
 
 
-def _send(sink: BatchSink, policy: DeliveryPolicy, name: str, batch: pa.Table) -> tuple[int, str | None]:
+def _batch_name(delivery: str, location_id: str, batch_no: int) -> str:
+    series = hashlib.blake2b(repr((delivery, location_id)).encode(), digest_size=16).hexdigest()
+    return f"{series}-{batch_no:012d}"
+
+
+def _send(sink: BatchSink, policy: DeliveryPolicy, name: str, batch: pa.RecordBatch) -> tuple[int, str | None]:
     """Put one batch, waiting twice as long after each failure. Returns the attempts and the last error, if any."""
     attempts = 0
     while True:

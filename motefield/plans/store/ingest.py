@@ -12,29 +12,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motefield.functions.aqi import STANDARD_SCALE, AqiScale
-from motefield.operators.ordered import OrderedGroups, running_max
+from motefield.operators.skew import lookup
 from motefield.plans.feed.polls import OK, unpack_polls
 from motefield.plans.feed.readings import (
     flat_fields,
     has_p2,
+    latest_per_cycle,
     measure_fault,
     merge_readings,
     reading_fault,
     reading_time,
 )
 from motefield.plans.feed.records import dimensions, first_text, typed_measures
+from motefield.plans.store.changes import is_newer
 from motefield.sources.feed import read_polls
 from motefield.sources.schemas import DIMENSIONS, FEED_NAMES, MEASURE_GROUP
-from motefield.sources.store import RecordStore
+from motefield.sources.store import RECORD_KEY, RecordStore
 from motefield.sources.tables import Table, new_label
 from motefield.workspace import cached
 
 STORED = "stored"
 NOT_NEWER = "not_newer"
 
-SET_ASIDE_SCHEMA = "polled_at TIMESTAMP, stage STRING, reason STRING, source_id BIGINT, content STRING"
+SET_ASIDE_SCHEMA = "polled_at TIMESTAMP, stage STRING, reason STRING, source_id BIGINT, content STRING, copies BIGINT"
 OUTCOME_SCHEMA = "label STRING, polled_at TIMESTAMP, stage STRING, outcome STRING, row_count BIGINT"
 
+_RECORD_STAGE = "record"
+
 
 def _log_write(label: str) -> None:
     logging.getLogger(__name__).info("the records of write %s are stored", label)
@@ -66,31 +70,27 @@ class Ingest:
 
         Returns the label of the write. Calling again with that label completes whatever is missing.
         """
-        cycle = F.lit(0).cast("long") if one_snapshot else F.unix_micros("polled_at")
-        return self._add(unpack_polls(polls).withColumn("cycle", cycle), label or new_label())
+        return self._add(unpack_polls(polls), label or new_label(), cycle=[] if one_snapshot else ["polled_at"])
 
     def add_readings(self, readings: DataFrame, label: str | None = None) -> str:
         """Ingest readings that are parsed already; otherwise like :meth:`add_polls`."""
         no_poll = {
-            "cycle": F.unix_micros("polled_at"),
             "outcome": F.lit(OK),
             "poll_id": F.lit(None).cast("long"),
             "element_no": F.lit(None).cast("int"),
             "body": F.lit(None).cast("string"),
         }
-        return self._add(readings.withColumns(no_poll), label or new_label())
+        return self._add(readings.withColumns(no_poll), label or new_label(), cycle=["polled_at"])
 
-    def _add(self, unpacked: DataFrame, label: str) -> str:
+    def _add(self, unpacked: DataFrame, label: str, cycle: list[str]) -> str:
         self.store.summarise()
-        fault = F.when(F.col("outcome") != OK, F.col("outcome")).otherwise(reading_fault())
-        with cached(unpacked.withColumn("fault", fault)) as checked:
-            usable, unusable = checked.where(F.col("fault").isNull()), checked.where(F.col("fault").isNotNull())
-            with cached(judge(usable, self.store.last_seen(before=label), self.scale)) as judged:
-                fates = _input_fates(unusable).unionByName(_record_fates(judged))
-                self.set_aside.append(fates.where(~F.col("reason").isin(STORED, NOT_NEWER)).hint("rebalance"), label)
-                self.store.append(shape(judged.where(F.col("verdict") == STORED)), label)
-                self.on_stored(label)
-                self.outcomes.append(_count_fates(fates, label), label)
+        with cached(_merge(unpacked, cycle, self.scale)) as merged:
+            refused, sound = merged.where(F.col("refusal").isNotNull()), merged.where(F.col("refusal").isNull())
+            self.set_aside.append(refused.select("polled_at", "refusal.*"), label)
+            self.store.append(shape(_newer(sound, self.store.last_seen(before=label), cycle)), label)
+            self.on_stored(label)
+            outcomes = _count_outcomes(merged, self.store.read_write(label))
+            self.outcomes.append(outcomes.withColumn("label", F.lit(label)), label)
         return label
 
 
@@ -100,33 +100,61 @@ def run_cycle(spark: SparkSession, feed_dir: str, store_dir: str, scale: AqiScal
     return ingest.store.read_write(ingest.add_polls(read_polls(spark, feed_dir), one_snapshot=True))
 
 
-def judge(readings: DataFrame, last_seen: DataFrame, scale: AqiScale) -> DataFrame:
-    """Merge each cycle's readings by sensor and time and give every merged reading a ``verdict``.
+def _merge(unpacked: DataFrame, cycle: list[str], scale: AqiScale) -> DataFrame:
+    """Merge each cycle's readings by sensor and time. Whatever cannot be stored has a ``refusal``.
 
-    A sound reading is stored if it is later than all that its sensor had stored before its cycle. With the
-    readings in order of cycle and time, behind the sensor's ``last_seen`` entry, those are exactly the ones that
-    set a new record. One ordered pass therefore decides any number of cycles at once.
+    Failed polls and unusable readings pass through as groups of their own, so the input is parsed only once.
     """
-    precedence = ["id", "poll_id", "element_no"]
-    carried = ["cycle", "polled_at", *precedence, "sensordatavalues"]
-    flat = readings.select(*flat_fields(), reading_time().alias("event_time"), *carried).select(
-        *dimensions(), "event_time", *carried
+    fault = reading_fault(F.col("event_time"))
+    reading = F.to_json(F.struct("id", "timestamp", "location", "sensor", "sensordatavalues"))
+    dropped = F.when(F.col("outcome") != OK, _refusal("poll", F.col("outcome"), "poll_id", F.col("body"))).when(
+        fault.isNotNull(), _refusal("reading", fault, "id", reading)
     )
-    merged = merge_readings(flat, ["sensor_id", "cycle", "event_time"], precedence, scale).withColumn(
-        "fault", measure_fault(F.flatten("lists.measures"))
+    precedence = ["id", "poll_id", "element_no"]
+    carried = ["event_time", "polled_at", "dropped", *precedence, "sensordatavalues"]
+    flat = (
+        unpacked.withColumn("event_time", reading_time())
+        .withColumn("dropped", dropped)
+        .select(*flat_fields(), *carried)
+        .select(*dimensions(), *carried)
     )
-    history = merged.unionByName(last_seen.withColumnRenamed("last_ts", "event_time"), allowMissingColumns=True)
 
-    claim = F.struct("event_time", F.isnull("cycle").alias("is_stored"), (-F.col("cycle")).alias("seniority"))
-    groups = OrderedGroups(flat, ["sensor_id"], ["cycle", "event_time"])
-    verdict = F.coalesce("fault", F.when(F.col("best_claim") == claim, STORED).otherwise(NOT_NEWER))
+    lists = F.transform("lists", lambda entry: entry.dropFields("rank"))
+    record = F.to_json(F.struct(*DIMENSIONS, "event_time", lists.alias("lists")), {"timeZone": "UTC"})
+    rejected = F.when(F.col("fault").isNotNull(), _refusal(_RECORD_STAGE, F.col("fault"), "id", record))
     return (
-        groups.annotate(history, best_claim=running_max(F.when(F.col("fault").isNull(), claim)))
-        .where(F.col("cycle").isNotNull())
-        .select(*DIMENSIONS, "event_time", "polled_at", "id", "aqi", "lists", verdict.alias("verdict"))
+        merge_readings(flat, [*RECORD_KEY, *cycle, "dropped"], precedence, scale)
+        .withColumn("fault", measure_fault(F.flatten("lists.measures")))
+        .withColumn("refusal", F.coalesce(F.col("dropped").withField("copies", F.col("readings")), rejected))
+        .select(*DIMENSIONS, "event_time", "polled_at", "aqi", "lists", "refusal")
     )
 
 
+def _refusal(stage: str, reason: Column, source: str, content: Column) -> Column:
+    return F.struct(
+        F.lit(stage).alias("stage"),
+        reason.alias("reason"),
+        F.col(source).alias("source_id"),
+        content.alias("content"),
+        F.lit(1).cast("long").alias("copies"),
+    )
+
+
+def _newer(sound: DataFrame, last_seen: DataFrame, cycle: list[str]) -> DataFrame:
+    """The merged readings that are later than all that their sensor had stored before their cycle.
+
+    A sound reading that is not stored cannot be its sensor's latest. So the limit of a cycle is simply the greatest
+    time among the sound readings before it, and any number of cycles are decided at once.
+    """
+    keys, limits = ["sensor_id", *cycle], last_seen
+    if cycle:
+        stored = last_seen.withColumnRenamed("last_ts", "event_time")
+        limits = latest_per_cycle(sound.select(*keys, "event_time").unionByName(stored, allowMissingColumns=True))
+    # A flooded sensor has few merged readings but large ones, so it is weighed by the lists in them.
+    by_weight = sound.select(*keys, F.explode("lists.copies"))
+    return lookup(sound, limits.select(*keys, "last_ts"), keys, salt_by="event_time", like=by_weight).where(is_newer())
+
+
 def shape(merged: DataFrame) -> DataFrame:
     """Sound merged readings as store records: dimensions, time, a column per known measure and all typed measures."""
 
@@ -151,29 +179,18 @@ def measure_count() -> Column:
     return F.aggregate("measures", F.lit(0).cast("long"), lambda total, measure: total + measure["copies"])
 
 
-def _input_fates(unusable: DataFrame) -> DataFrame:
-    is_poll = F.col("outcome") != OK
-    reading = F.to_json(F.struct("id", "timestamp", "location", "sensor", "sensordatavalues"))
-    return unusable.select(
+def _count_outcomes(merged: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every sound record is first counted as not newer; those found in the store are then moved over."""
+    received = merged.select(
         "polled_at",
-        F.when(is_poll, "poll").otherwise("reading").alias("stage"),
-        F.col("fault").alias("reason"),
-        F.when(is_poll, F.col("poll_id")).otherwise(F.col("id")).alias("source_id"),
-        F.when(is_poll, F.col("body")).otherwise(reading).alias("content"),
+        F.coalesce("refusal.stage", F.lit(_RECORD_STAGE)).alias("stage"),
+        F.coalesce("refusal.reason", F.lit(NOT_NEWER)).alias("outcome"),
+        F.coalesce("refusal.copies", F.lit(1)).alias("row_count"),
     )
-
-
-def _record_fates(judged: DataFrame) -> DataFrame:
-    lists = F.transform("lists", lambda entry: entry.dropFields("rank"))
-    return judged.select(
-        "polled_at",
-        F.lit("record").alias("stage"),
-        F.col("verdict").alias("reason"),
-        F.col("id").alias("source_id"),
-        F.to_json(F.struct(*DIMENSIONS, "event_time", lists.alias("lists")), {"timeZone": "UTC"}).alias("content"),
+    move = F.create_map(F.lit(NOT_NEWER), F.lit(-1), F.lit(STORED), F.lit(1))
+    return (
+        received.union(stored.select("polled_at", F.lit(_RECORD_STAGE), F.explode(move)))
+        .groupBy("polled_at", "stage", "outcome")
+        .agg(F.sum("row_count").alias("row_count"))
+        .where(F.col("row_count") > 0)
     )
-
-
-def _count_fates(fates: DataFrame, label: str) -> DataFrame:
-    counts = fates.groupBy("polled_at", "stage", F.col("reason").alias("outcome")).agg(F.count("*").alias("row_count"))
-    return counts.withColumn("label", F.lit(label))

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motefield.functions.aqi import STANDARD_SCALE, AqiScale, aqi_label
-from motefield.functions.times import HOUR, HOURS_PER_DAY, period_number, utc_day
-from motefield.session import shuffle_partitions
-from motefield.sources.store import RECORD_KEY, DailyTable, RecordStore, day_of
+from motefield.functions.times import utc_day
+from motefield.sources.store import RECORD_KEY, RecordStore
+from motefield.sources.tables import DailyTable, day_of
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -46,14 +46,6 @@ def backfill_index(records: DataFrame, path: str, scale: AqiScale = STANDARD_SCA
     return table.read()
 
 
-def load_hourly(records: DataFrame, store: RecordStore) -> None:
-    """Append records with files of their own for each hour, as hourly appends leave a store."""
-    files_per_hour = max(1, shuffle_partitions(records.sparkSession) // HOURS_PER_DAY)
-    hour_of_day = F.pmod(period_number("event_time", HOUR), F.lit(HOURS_PER_DAY))
-    task = hour_of_day * files_per_hour + F.pmod(F.xxhash64(*RECORD_KEY), F.lit(files_per_hour))
-    store.append(records.repartitionById(HOURS_PER_DAY * files_per_hour, task.cast("int")))
-
-
 def compact(store: RecordStore, target_bytes: int = TARGET_FILE_BYTES) -> list[date]:
     """Rewrite the days that have at least twice the files their size calls for, and return those days.
 

@@ -30,6 +30,14 @@ def ingest_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the raw responses cycle by cycle; the result counts what became of polls, readings and records."""
+    store_dir = scratch_folder(spark, "ingest-outcomes")
+    RecordStore.writable_copy(spark, table_path(data_dir, "stored_records"), store_dir)
+    job = ingest.Ingest(spark, store_dir, read_scale(spark, data_dir))
+    return job.outcomes.read_write(job.add_polls(read_spread(spark, data_dir, "feed_polls"))).drop("label")
+
+
 def changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed rows that are newer than their sensor's last stored record; untimed rows are set aside."""
     readings = read_table(spark, data_dir, "feed_readings")
@@ -78,11 +86,3 @@ def aqi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     records, scale = read_table(spark, data_dir, "stored_records"), read_scale(spark, data_dir)
     indexed = maintenance.backfill_index(records, scratch_folder(spark, "backfill"), scale)
     return indexed.select(*RECORD_KEY, "p1_aqi", "p2_aqi", "aqi", "range_label")
-
-
-def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact a copy of the store that lies in hourly files; the result describes its days afterwards."""
-    store = RecordStore(spark, scratch_folder(spark, "compaction"))
-    maintenance.load_hourly(read_table(spark, data_dir, "stored_records"), store)
-    maintenance.compact(store)
-    return maintenance.describe_days(store)

@@ -18,7 +18,7 @@ from motefield.shipping import runs_on_executors
 class BatchSink(Protocol):
     """Called on the executors. A batch put twice under one name must end up stored once."""
 
-    def put(self, name: str, records: pa.Table) -> None:
+    def put(self, name: str, records: pa.RecordBatch) -> None:
         """Store a batch whole, or raise :class:`OSError`."""
 
 
@@ -29,7 +29,7 @@ class FolderSink:
 
     folder: str
 
-    def put(self, name: str, records: pa.Table) -> None:
+    def put(self, name: str, records: pa.RecordBatch) -> None:
         """Write under a hidden name and then rename, so that no reader sees half a batch."""
         system, root = self._location
         text = pa.BufferOutputStream()

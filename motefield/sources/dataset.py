@@ -30,18 +30,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    """One input table with its declared schema, or the part of it that ``schema`` names."""
+    return spark.read.schema(schema or TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_spread(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
     """:func:`read_table` for jobs that do much work per row before their first shuffle.
 
     A Parquet row group is read by one task, so a small table in few files would leave most cores idle. Its rows
     are dealt out first. A table with enough files or bytes to keep all cores busy is read as it is.
     """
-    rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    rows, path = read_table(spark, data_dir, name, schema), table_path(data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     files, size = FileSystem(spark, path).usage(path)
     if files >= cores or size >= cores * _ROW_GROUP_BYTES:

@@ -25,6 +25,12 @@ def read_polls(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.FEED_POLLS).options(**LANDING_OPTIONS).json(folder, recursiveFileLookup=True)
 
 
+def stream_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """The polls in a landing folder and those that land later."""
+    reader = spark.readStream.schema(schemas.FEED_POLLS).options(**LANDING_OPTIONS)
+    return reader.json(folder, recursiveFileLookup=True)
+
+
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """Downloaded responses, one per file, as successful polls made when each file was last written."""
     return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(

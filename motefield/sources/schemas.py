@@ -25,12 +25,13 @@ MEASURES = tuple(FEED_NAMES)
 DIMENSION_COLUMNS = ", ".join(f"{name} STRING" for name in DIMENSIONS)
 MEASURE_COLUMNS = ", ".join(f"{name} DOUBLE" for name in MEASURES)
 
-READING = """
+MEASURE_LIST = "ARRAY<STRUCT<value_type: STRING, value: STRING>>"
+READING = f"""
     id BIGINT,
     timestamp STRING,
     location STRUCT<id: BIGINT, country: STRING, latitude: STRING, longitude: STRING, altitude: STRING>,
     sensor STRUCT<id: BIGINT, pin: STRING, sensor_type: STRUCT<id: BIGINT, manufacturer: STRING, name: STRING>>,
-    sensordatavalues ARRAY<STRUCT<value_type: STRING, value: STRING>>
+    sensordatavalues {MEASURE_LIST}
 """
 
 FEED_POLLS = "poll_id BIGINT, polled_at TIMESTAMP, http_status INT, body STRING"

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motefield.functions.times import utc_day
 from motefield.sources import schemas
 from motefield.sources.files import FileSystem
-from motefield.sources.tables import Table
+from motefield.sources.tables import DailyTable, Table, day_of
 
 RECORD_KEY = ("sensor_id", "event_time")
 
@@ -26,29 +23,6 @@ SCHEMA = f"""
 """
 
 
-def day_of(folder: str) -> date:
-    """The day that a partition folder holds."""
-    return date.fromisoformat(folder.rpartition("=")[2])
-
-
-class DailyTable(Table):
-    """A table with a folder for each ``event_date``."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, schema, partition="event_date")
-
-    def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """The table's rows on the days that occur in ``rows``. Other days' folders are not opened."""
-        days = rows.agg(F.collect_set("event_date")).first()[0]
-        return self.read().where(F.col("event_date").isin(days))
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or update rows by rewriting only the days they fall on. ``changes`` is read several times."""
-        if not changes.isEmpty():
-            untouched = self.read_days_of(changes).join(changes, list(keys), "left_anti")
-            self.replace(untouched.unionByName(changes, allowMissingColumns=True))
-
-
 class RecordStore(DailyTable):
     """The records, and beside them a summary of each sensor's latest time."""
 
@@ -66,12 +40,16 @@ class RecordStore(DailyTable):
         source until the store rewrites it. The source is never written to, and must stay as it is.
         """
         store, origin = cls(spark, path), FileSystem(spark, source).qualified(source)
-        if not store.files.exists(store._origin) and not store.writes():
+        if not store.exists():
             store.files.create(store._origin, origin)
         if store._source() != origin:
             raise ValueError(f"{path} holds a store that is not a copy of {source}")
         return store
 
+    def exists(self) -> bool:
+        """Whether the store has been written to or set up as a copy."""
+        return bool(self.writes()) or self._source() is not None
+
     def read(self, before: str | None = None) -> DataFrame:
         """All records; with ``before``, as they were when that write was first attempted."""
         return super().read(before).unionByName(self.inherited(before))
@@ -115,6 +93,12 @@ class RecordStore(DailyTable):
         return self.files.read_text(self._origin) if self.files.exists(self._origin) else None
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of the store at ``path``, or of a plain Parquet table with the store's columns."""
+    store = RecordStore(spark, path)
+    return store.read() if store.exists() else spark.read.schema(schemas.STORED_RECORDS).parquet(path)
+
+
 def latest_times(records: DataFrame) -> DataFrame:
     """The greatest ``event_time`` of each sensor, as ``last_ts``."""
     return records.groupBy("sensor_id").agg(F.max("event_time").alias("last_ts"))

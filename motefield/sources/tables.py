@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import date
 from itertools import takewhile
 from posixpath import basename
 from typing import NamedTuple
@@ -20,11 +21,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motefield.functions.times import utc_day
 from motefield.sources.files import FileSystem
 
+DAY_COLUMN = "event_date"
+
 _APPEND = "append"
 _REPLACE = "replace"
 _LABEL = re.compile(r"[A-Za-z0-9-]+")
+# Commit marks are filed this many to a folder, so that looking for the next one stays cheap in a long-lived table.
+_COMMITS_PER_FOLDER = 1000
 
 Check = Callable[[DataFrame], None]
 
@@ -51,12 +57,12 @@ class Table:
         self.schema = schema
         self.partition = partition
         self.files = FileSystem(spark, path)
-        self._commits = f"{self.path}/_commits"
         self._known: list[Write] = []
+        self._partitions: dict[str, list[str]] = {}
 
     def writes(self, before: str | None = None) -> list[Write]:
         """The committed writes in order, stopping short of the one labelled ``before`` if there is one."""
-        while names := self.files.names(self._commits, f"{len(self._known):010d}_*" if self._known else "[0-9]*"):
+        while names := self._commits_from(len(self._known)):
             for name in names:
                 number, label, kind, _attempt = name.split("_")
                 self._known.append(Write(int(number), label, f"{self.path}/write={name}", kind == _REPLACE))
@@ -101,7 +107,16 @@ class Table:
         """The partition folders in a write's folder; a partition folder stands for itself."""
         if basename(folder).startswith(f"{self.partition}="):
             return [folder]
-        return [f"{folder}/{name}" for name in self.files.names(folder, f"{self.partition}=*")]
+        if folder not in self._partitions:
+            self._partitions[folder] = [f"{folder}/{name}" for name in self.files.names(folder, f"{self.partition}=*")]
+        return self._partitions[folder]
+
+    def _commit_folder(self, number: int) -> str:
+        return f"{self.path}/_commits/{number // _COMMITS_PER_FOLDER:07d}"
+
+    def _commits_from(self, number: int) -> list[str]:
+        pattern = f"{number:010d}_*" if number % _COMMITS_PER_FOLDER else "[0-9]*"
+        return self.files.names(self._commit_folder(number), pattern)
 
     def _sort_out(self, writes: list[Write]) -> tuple[list[str], list[str]]:
         if self.partition is None:
@@ -139,40 +154,87 @@ class Table:
             check(self.read_folders([folder]))
         if len(self.writes()) != number:
             raise ConcurrentWrite(f"{self.path} changed during write {label}, which was not committed")
-        self.files.create(f"{self._commits}/{name}")
+        self.files.create(f"{self._commit_folder(number)}/{name}")
         return label
 
 
+class DailyTable(Table):
+    """A table with a folder for each ``event_date``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema, DAY_COLUMN)
+
+    def read_days_of(self, rows: DataFrame) -> DataFrame:
+        """The table's rows on the days that occur in ``rows``. Other days' folders are not opened."""
+        return self.read().where(on_days_of(rows))
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Insert or update rows by rewriting only the days they fall on. ``changes`` is read several times."""
+        if not changes.isEmpty():
+            untouched = self.read_days_of(changes).join(changes, list(keys), "left_anti")
+            self.replace(untouched.unionByName(changes, allowMissingColumns=True))
+
+
 class KeyedTable(Table):
     """A table with one row per key, for frequent small upserts.
 
-    An upsert writes only the changed rows and readers take the newest version of each key. Once
-    ``fold_after`` writes have piled up, the next one folds them into one, which bounds the cost of reading.
+    An upsert writes only the changed rows and readers take the newest version of each key. Every ``fold_after``
+    upserts the versions are folded into one, which bounds the cost of reading. A table that grows with time names
+    the timestamp it is ``dated_by``; it then has a folder per day, and a fold leaves the quiet days alone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold_after: int = 24):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        dated_by: str | None = None,
+        fold_after: int = 24,
+    ):
+        if dated_by:
+            schema, keys = f"{schema}, {DAY_COLUMN} DATE", [*keys, DAY_COLUMN]
+        super().__init__(spark, path, schema, DAY_COLUMN if dated_by else None)
         self.keys = list(keys)
+        self.dated_by = dated_by
         self.fold_after = fold_after
 
     def read(self, before: str | None = None) -> DataFrame:
         """The newest version of every key. Filters on key columns reach the files."""
-        folders = self.live_folders(before)
-        if len(folders) <= 1:
+        writes, folders = self.writes(before), self.live_folders(before)
+        if len(writes) <= 1 or writes[-1].replaces:
             return self.read_folders(folders)
-        return self._newest(self._scan(folders), F.substring_index("write", "_", 1).cast("long"))
+        versions, number = self._scan(folders), F.substring_index("write", "_", 1).cast("long")
+        columns = [name for name in versions.columns if name != "write"]
+        newest = [F.max_by(name, number).alias(name) for name in columns if name not in self.keys]
+        return versions.groupBy(*self.keys).agg(*newest).select(*columns)
 
     def upsert(self, changes: DataFrame, label: str | None = None) -> str:
-        """Insert or update rows; ``changes`` holds each key at most once."""
-        if len(self.live_folders()) < self.fold_after:
-            return self.append(changes, label)
-        both = self.read().withColumn("write", F.lit(0)).unionByName(changes.withColumn("write", F.lit(1)))
-        return self.replace(self._newest(both, F.col("write")), label)
+        """Insert or update rows; ``changes`` holds each key at most once. Returns the label."""
+        if self.dated_by:
+            changes = changes.withColumn(DAY_COLUMN, utc_day(self.dated_by))
+        label = self.append(changes, label)
+        unfolded = list(takewhile(lambda write: not write.replaces, reversed(self.writes())))
+        if len(unfolded) >= self.fold_after:
+            self._fold(unfolded)
+        return label
 
-    def _newest(self, versions: DataFrame, age: Column) -> DataFrame:
-        columns = [name for name in versions.columns if name != "write"]
-        newest = [F.max_by(name, age).alias(name) for name in columns if name not in self.keys]
-        return versions.groupBy(*self.keys).agg(*newest).select(*columns)
+    def _fold(self, upserts: list[Write]) -> None:
+        current = self.read()
+        if self.dated_by:
+            days = {day_of(folder) for upsert in upserts for folder in self.partition_folders(upsert.folder)}
+            current = current.where(F.col(DAY_COLUMN).isin(days))
+        self.replace(current)
+
+
+def day_of(folder: str) -> date:
+    """The day that a partition folder holds."""
+    return date.fromisoformat(folder.rpartition("=")[2])
+
+
+def on_days_of(rows: DataFrame) -> Column:
+    """A filter for the days that occur in ``rows``. They are listed as constants, so that folders can be skipped."""
+    return F.col(DAY_COLUMN).isin(rows.agg(F.collect_set(DAY_COLUMN)).first()[0])
 
 
 def new_label() -> str:

@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motefield.functions.aqi import STANDARD_SCALE, AqiScale, aqi_label
+from motefield.functions.times import HOUR, HOURS_PER_DAY, period_number, utc_day
 from motefield.plans.air.levels import possible_dust, with_index_of_means
 from motefield.plans.feed.readings import has_p2, reading_time
-from motefield.streaming.job import LiveAggregate
+from motefield.plans.history import POLLUTANTS, hour_start
+from motefield.sources.schemas import MEASURE_LIST
+from motefield.sources.tables import DAY_COLUMN, KeyedTable, on_days_of
+from motefield.streaming.job import LiveAggregate, StreamInput, StreamJob
+
+_PLACED_READINGS = f"""
+    id BIGINT, timestamp STRING, location STRUCT<id: BIGINT>, sensor STRUCT<id: BIGINT>,
+    sensordatavalues {MEASURE_LIST}, polled_at TIMESTAMP
+"""
+_DUST_RECORDS = "location_id STRING, event_time TIMESTAMP, p1 DOUBLE, p2 DOUBLE"
 
 
 class LiveMap(LiveAggregate):
     """The latest index of every location. Taking a maximum makes it immune to repeats and to arrival order."""
 
+    inputs = (StreamInput("feed_readings", "polled_at", _PLACED_READINGS),)
     schema = "location_id BIGINT, id BIGINT, sensor_id BIGINT, event_time TIMESTAMP, aqi INT, range_label STRING"
     keys = ("location_id",)
 
@@ -24,37 +35,94 @@ class LiveMap(LiveAggregate):
     def transform(self, readings: DataFrame) -> DataFrame:
         """Readings from the future are left out: one of them would pin its location for as long as it is ahead."""
         measures = F.col("sensordatavalues")
+        counts = (F.col("event_time") <= F.col("polled_at")) & F.col("aqi").isNotNull()
+        candidate = F.when(counts, F.struct("event_time", "id", "polled_at", "sensor_id", "aqi"))
         return (
             readings.where(F.col("location.id").isNotNull() & has_p2(measures))
-            .withColumns({"sensor_id": F.col("sensor.id"), "event_time": reading_time(), "aqi": self.scale.of_reading(measures)})
-            .where((F.col("event_time") <= F.col("polled_at")) & F.col("aqi").isNotNull())
+            .withColumns({"sensor_id": F.col("sensor.id"), "event_time": reading_time()})
+            .withColumn("aqi", self.scale.of_reading(measures))
             .groupBy(F.col("location.id").alias("location_id"))
-            .agg(F.max(F.struct("event_time", "id", "polled_at", "sensor_id", "aqi")).alias("latest"))
+            .agg(F.max(candidate).alias("latest"))
+            .where(F.col("latest").isNotNull())
             .select("location_id", "latest.id", "latest.sensor_id", "latest.event_time", "latest.aqi")
             .withColumn("range_label", aqi_label(F.col("aqi")))
         )
 
 
-class LiveDailyIndex(LiveAggregate):
+class LiveDailyIndex(StreamJob):
     """Each location's means and index over the 24 hours before every full hour.
 
-    There is no watermark: a record corrects the published figures however late it comes.
+    A record corrects the published figures however late it comes, so a sliding streaming window would have to
+    keep its state for ever, and would count each record 24 times. Instead every published row keeps the sums of its
+    ``last_hour``. A batch adds to those sums and recomputes the windows they are in, reading only the days around it.
     """
 
-    schema = "location_id STRING, window_end TIMESTAMP, records BIGINT, mean_p1 DOUBLE, mean_p2 DOUBLE, aqi INT"
-    keys = ("location_id", "window_end")
+    inputs = (StreamInput("stored_records", "event_time", _DUST_RECORDS),)
 
     def __init__(self, spark: SparkSession, folder: str, scale: AqiScale = STANDARD_SCALE):
         super().__init__(spark, folder)
         self.scale = scale
+        schema = """
+            location_id STRING, window_end TIMESTAMP, records BIGINT, mean_p1 DOUBLE, mean_p2 DOUBLE, aqi INT,
+            last_hour STRUCT<records: BIGINT, p1: DOUBLE, p2: DOUBLE, p1_count: BIGINT, p2_count: BIGINT>
+        """
+        self.table = KeyedTable(spark, f"{folder}/table", schema, ["location_id", "window_end"], "window_end")
 
     def transform(self, records: DataFrame) -> DataFrame:
-        """A sliding window; records are combined within each task before the shuffle."""
-        means = (
-            possible_dust(records)
-            .groupBy("location_id", F.window("event_time", "24 hours", "1 hour"))
-            .agg(F.count("*").alias("records"), F.avg("p1").alias("mean_p1"), F.avg("p2").alias("mean_p2"))
+        """What each record adds to the sums of its hour."""
+        return possible_dust(records).select(
+            "location_id",
+            period_number("event_time", HOUR).alias("hour"),
+            F.lit(1).alias("records"),
+            *POLLUTANTS,
+            *(F.col(name).isNotNull().cast("int").alias(f"{name}_count") for name in POLLUTANTS),
+        )
+
+    def write_batch(self, batch: DataFrame, label: str) -> None:
+        """Upsert the windows that hold a record of the batch."""
+        day = utc_day(hour_start("hour"))
+        around = batch.select(F.explode(F.array(day - 1, day, day + 1)).alias(DAY_COLUMN))
+        known = (
+            self.table.read(before=label)
+            .where(on_days_of(around) & F.col("last_hour").isNotNull())
+            .select("location_id", (period_number("window_end", HOUR) - 1).alias("hour"), "last_hour.*")
+        )
+        additions = batch.withColumn("touched", F.lit(True)).unionByName(known, allowMissingColumns=True)
+        means = _touched_windows(additions).withColumns(
+            {f"mean_{name}": F.try_divide(name, f"{name}_count") for name in POLLUTANTS}
+        )
+        published = with_index_of_means(means, self.scale).select(
+            "location_id", "window_end", "records", "mean_p1", "mean_p2", "aqi", "last_hour"
         )
-        return with_index_of_means(means, self.scale).select(
-            "location_id", F.col("window.end").alias("window_end"), "records", "mean_p1", "mean_p2", "aqi"
+        self.table.upsert(published, label)
+
+    def result(self) -> DataFrame:
+        """The figures published so far."""
+        return self.table.read().drop("last_hour", DAY_COLUMN)
+
+
+def _touched_windows(additions: DataFrame) -> DataFrame:
+    """The 24-hour sums of the windows that hold a ``touched`` addition.
+
+    The window sees one row per hour, however many records a location has. Empty hours get a row too, for as long
+    as an earlier hour is still in their window.
+    """
+    sums = [name for name in additions.columns if name not in ("location_id", "hour", "touched")]
+    timeline, hour = Window.partitionBy("location_id").orderBy("hour"), F.col("hour")
+    until_next = F.sequence(hour, F.least(F.lead(hour).over(timeline), hour + HOURS_PER_DAY) - 1)
+    last_day = timeline.rangeBetween(1 - HOURS_PER_DAY, 0)
+    return (
+        additions.groupBy("location_id", "hour")
+        .agg(F.struct(*(F.sum(name).alias(name) for name in sums)).alias("sums"), F.max("touched").alias("touched"))
+        .withColumn("hours", until_next)
+        .select("location_id", "sums", "touched", F.posexplode("hours").alias("later", "hour"))
+        .withColumns({name: F.when(F.col("later") == 0, F.col(name)) for name in ("sums", "touched")})
+        .select(
+            "location_id",
+            hour_start(hour + 1).alias("window_end"),
+            F.col("sums").alias("last_hour"),
+            *(F.sum(F.col("sums")[name]).over(last_day).alias(name) for name in sums),
+            F.max("touched").over(last_day).alias("touched"),
         )
+        .where("touched")
+    )

@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motefield.functions.times import MICROS, MINUTE, seconds_between
-from motefield.operators.ordered import OrderedGroups, running_max
+from motefield.functions.times import MICROS, MINUTE, seconds_between, utc_day
+from motefield.operators.ordered import OrderedGroups, soonest
 from motefield.operators.skew import join_null_safe, lookup
-from motefield.plans.feed.readings import latest_per_cycle, reading_time
+from motefield.plans.feed.readings import latest_per_cycle, timed_readings
 from motefield.plans.feed.records import MEAN_WINDOW_SECONDS, windowed_values
-from motefield.sources.tables import KeyedTable, Table
-from motefield.streaming.job import LiveAggregate, StreamJob
+from motefield.sources.schemas import MEASURE_LIST
+from motefield.sources.tables import DAY_COLUMN, KeyedTable, Table
+from motefield.streaming.job import LiveAggregate, StreamInput, StreamJob
 from motefield.workspace import cached
 
 REPORTING_PERIOD_SECONDS = 145
 
-
-def _timed(readings: DataFrame, *columns: str) -> DataFrame:
-    return readings.select("polled_at", F.col("sensor.id").alias("sensor_id"), reading_time().alias("event_time"), *columns)
+_SIGHTINGS = StreamInput(
+    "feed_readings", "polled_at", "id BIGINT, timestamp STRING, sensor STRUCT<id: BIGINT>, polled_at TIMESTAMP"
+)
 
 
 class ReadingVerdicts(StreamJob):
@@ -28,27 +29,31 @@ class ReadingVerdicts(StreamJob):
     in a table that each batch is joined to, so that no sensor's rows have to meet in one task.
     """
 
+    inputs = (_SIGHTINGS,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "id BIGINT, polled_at TIMESTAMP, sensor_id BIGINT, event_time TIMESTAMP, last_ts TIMESTAMP, verdict STRING"
+        schema = """
+            id BIGINT, polled_at TIMESTAMP, sensor_id BIGINT, event_time TIMESTAMP, last_ts TIMESTAMP, verdict STRING
+        """
         self.verdicts = Table(spark, f"{folder}/verdicts", schema)
         self.sensors = KeyedTable(spark, f"{folder}/sensors", "sensor_id BIGINT, event_time TIMESTAMP", ["sensor_id"])
 
     def transform(self, readings: DataFrame) -> DataFrame:
         """Keep the four columns that matter."""
-        return _timed(readings, "id")
+        return timed_readings(readings, "id")
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         """Append the verdicts, then move the sensors' latest times on."""
         time, last = F.col("event_time"), F.col("last_ts")
-        verdict = F.when(time.isNull(), "bad_time").when(time == last, "repeat").when(time < last, "late").otherwise("new")
-        sensor_cycle = ["sensor_id", "polled_at"]
-        known = self.sensors.read(before=label)
-        cycles = latest_per_cycle(batch.unionByName(known, allowMissingColumns=True)).where(F.col("polled_at").isNotNull())
-        compared = lookup(batch.distinct(), cycles, sensor_cycle, salt_by="id", like=batch)
-        self.verdicts.append(compared.withColumn("verdict", verdict).drop("cycle_ts"), label)
-        advanced = cycles.where(F.coalesce(F.col("cycle_ts") > last, F.col("cycle_ts").isNotNull()))
-        self.sensors.upsert(advanced.groupBy("sensor_id").agg(F.max("cycle_ts").alias("event_time")), label)
+        order = F.when(time == last, "repeat").when(time < last, "late").otherwise("new")
+        verdict = F.when(time.isNull(), "bad_time").otherwise(order)
+        history = batch.unionByName(self.sensors.read(before=label), allowMissingColumns=True)
+        with cached(latest_per_cycle(history).where(F.col("polled_at").isNotNull())) as cycles:
+            compared = lookup(batch.distinct(), cycles, ["sensor_id", "polled_at"], salt_by="id", like=batch)
+            self.verdicts.append(compared.withColumn("verdict", verdict).drop("cycle_ts"), label)
+            advanced = cycles.where(F.coalesce(F.col("cycle_ts") > last, F.col("cycle_ts").isNotNull()))
+            self.sensors.upsert(advanced.groupBy("sensor_id").agg(F.max("cycle_ts").alias("event_time")), label)
 
     def result(self) -> DataFrame:
         """All verdicts so far."""
@@ -61,6 +66,8 @@ class SilenceNotices(StreamJob):
     Sensors are not multiplied by cycles: each report only looks up the one cycle at which it would run out.
     """
 
+    inputs = (_SIGHTINGS,)
+
     def __init__(self, spark: SparkSession, folder: str, silence_seconds: int = 2 * REPORTING_PERIOD_SECONDS):
         super().__init__(spark, folder)
         self.silence_seconds = silence_seconds
@@ -73,7 +80,7 @@ class SilenceNotices(StreamJob):
 
     def transform(self, readings: DataFrame) -> DataFrame:
         """Keep all rows, since even a useless one shows that its cycle took place."""
-        return _timed(readings)
+        return timed_readings(readings)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         """Append the notices of the batch's cycles, then save the sensors that changed."""
@@ -105,12 +112,13 @@ class SilenceNotices(StreamJob):
             .withColumn("last_ts", F.max("last_ts").over(in_order))
         )
         runs_out, cycle = F.col("runs_out"), F.col("polled_at")
-        comes_first = F.coalesce(runs_out < F.lead(cycle).over(in_order), runs_out.isNotNull())
+        next_report = F.lead(cycle).over(in_order)
+        comes_first = F.coalesce(runs_out < next_report, runs_out.isNotNull())
         was_silent = F.lag(F.col("silent") | F.col("falls_silent"), default=False).over(in_order)
         return (
             self._with_expiry(reports, batch, known)
             .withColumn("silent", F.coalesce("silent", runs_out <= cycle, F.lit(False)))
-            .withColumns({"falls_silent": ~F.col("silent") & comes_first, "is_newest": F.lead(cycle).over(in_order).isNull()})
+            .withColumns({"falls_silent": ~F.col("silent") & comes_first, "is_newest": next_report.isNull()})
             .withColumn("turns", cycle.isNotNull() & (F.col("silent") != was_silent))
         )
 
@@ -121,15 +129,15 @@ class SilenceNotices(StreamJob):
             deadline = F.unix_micros(time) + self.silence_seconds * MICROS
             return rows.withColumns({"clock": F.lit(0), "at": deadline, "is_report": F.lit(True)})
 
-        cycles = batch.select(F.lit(0).alias("clock"), F.unix_micros("polled_at").alias("at"), F.lit(False).alias("is_report"))
+        cycles = batch.select(F.unix_micros("polled_at").alias("at")).distinct()
+        ticks = cycles.withColumns({"clock": F.lit(0), "is_report": F.lit(False), "cycle": F.timestamp_micros("at")})
         like = deadlines(batch, "event_time").unionByName(deadlines(known, "last_ts"), allowMissingColumns=True)
-        both = deadlines(reports, "last_ts").unionByName(cycles.distinct(), allowMissingColumns=True)
-        soonest = running_max(F.when(~F.col("is_report"), -F.col("at")), backwards=True)
+        both = deadlines(reports, "last_ts").unionByName(ticks, allowMissingColumns=True)
         return (
             OrderedGroups(like, ["clock"], ["at", "is_report"])
-            .annotate(both, soonest=soonest)
+            .annotate(both, runs_out=soonest(F.col("cycle")))
             .where("is_report")
-            .select(*reports.columns, F.timestamp_micros(-F.col("soonest")).alias("runs_out"))
+            .select(*reports.columns, "runs_out")
         )
 
 
@@ -140,8 +148,10 @@ class LiveWindowMeans(LiveAggregate):
     rule and only serves to forget readings that can no longer be repeated on time.
     """
 
-    schema = "sensor_id BIGINT, value_type STRING, window_start TIMESTAMP, value_count BIGINT, mean_value DOUBLE, total DOUBLE"
+    inputs = (_SIGHTINGS._replace(schema=f"{_SIGHTINGS.schema}, sensordatavalues {MEASURE_LIST}"),)
+    schema = "sensor_id BIGINT, value_type STRING, window_start TIMESTAMP, value_count BIGINT, mean_value DOUBLE"
     keys = ("sensor_id", "value_type", "window_start")
+    dated_by = "window_start"
 
     def __init__(self, spark: SparkSession, folder: str, lateness_seconds: int = 15 * MINUTE):
         super().__init__(spark, folder)
@@ -155,7 +165,7 @@ class LiveWindowMeans(LiveAggregate):
         """
         sighting = F.struct("polled_at", "batch_time", "sensor_id", "sensordatavalues")
         return (
-            _timed(readings, "id", "sensordatavalues")
+            timed_readings(readings, "id", "sensordatavalues")
             .where(seconds_between("event_time", "polled_at").between(0, self.lateness_seconds))
             .withColumn("batch_time", F.current_timestamp())
             .withWatermark("event_time", f"{self.lateness_seconds + 1} seconds")
@@ -169,15 +179,12 @@ class LiveWindowMeans(LiveAggregate):
         """Add the new values to their windows. Windows older than all of them are not read."""
         grouped = windowed_values(batch, MEAN_WINDOW_SECONDS).groupBy(*self.keys)
         with cached(grouped.agg(F.count("*").alias("new_count"), F.sum("value").alias("new_total"))) as additions:
-            oldest = additions.agg(F.unix_micros(F.min("window_start"))).first()[0]
-            still_open = self.table.read().where(F.col("window_start") >= F.timestamp_micros(F.lit(oldest).cast("long")))
+            micros = additions.agg(F.unix_micros(F.min("window_start"))).first()[0]
+            oldest = F.timestamp_micros(F.lit(micros).cast("long"))
+            recent = self.table.read().where((F.col("window_start") >= oldest) & (F.col(DAY_COLUMN) >= utc_day(oldest)))
             count = F.col("new_count") + F.coalesce("value_count", F.lit(0))
-            total = F.col("new_total") + F.coalesce("total", F.lit(0.0))
-            merged = join_null_safe(additions, still_open, self.keys, "left").select(
-                *self.keys, count.alias("value_count"), (total / count).alias("mean_value"), total.alias("total")
+            total = F.col("new_total") + F.coalesce(F.col("mean_value") * F.col("value_count"), F.lit(0.0))
+            merged = join_null_safe(additions, recent, self.keys, "left").select(
+                *self.keys, count.alias("value_count"), (total / count).alias("mean_value")
             )
             self.table.upsert(merged, label)
-
-    def result(self) -> DataFrame:
-        """The means so far, open windows included."""
-        return self.table.read().drop("total")

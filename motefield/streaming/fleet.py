@@ -9,8 +9,11 @@ from motefield.functions.times import MINUTE
 from motefield.operators.ordered import OrderedGroups, previous
 from motefield.plans.fleet.inventory import POLL_ORDER, samples
 from motefield.plans.fleet.metrics import MEAN_SECONDS, arrived_within, load_points, load_summary
+from motefield.sources import schemas
 from motefield.sources.tables import KeyedTable
-from motefield.streaming.job import LiveAggregate, StreamJob
+from motefield.streaming.job import LiveAggregate, StreamInput, StreamJob
+
+METRIC_POINTS = StreamInput("fleet_metrics", "received_at", schemas.FLEET_METRICS)
 
 
 class LiveInstanceStates(StreamJob):
@@ -19,6 +22,8 @@ class LiveInstanceStates(StreamJob):
     The published table is also the job's memory: an instance's row stands in for all its earlier samples.
     """
 
+    inputs = (StreamInput("fleet_polls", "polled_at", schemas.FLEET_POLLS),)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = """
@@ -33,16 +38,17 @@ class LiveInstanceStates(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         """Upsert the instances that the batch lists."""
-        known = self.table.read().withColumnRenamed("last_seen", "polled_at")
+        known = self.table.read(before=label).withColumnRenamed("last_seen", "polled_at")
         history = OrderedGroups(batch, ["instance_id"], POLL_ORDER).annotate(
             batch.unionByName(known, allowMissingColumns=True), before=previous("state")
         )
         changed = F.col("before.state") != F.col("state")
+        last_change = F.max(F.when(changed, F.col("polled_at")))
         last = F.max(F.struct(*POLL_ORDER, "group_name", "state"))
         current = history.groupBy("instance_id").agg(
             last["group_name"].alias("group_name"),
             last["state"].alias("state"),
-            F.coalesce(F.max(F.when(changed, F.col("polled_at"))), F.max("state_since"), F.min("polled_at")).alias("state_since"),
+            F.coalesce(last_change, F.max("state_since"), F.min("polled_at")).alias("state_since"),
             F.coalesce(F.min("first_seen"), F.min("polled_at")).alias("first_seen"),
             F.max("polled_at").alias("last_seen"),
             (F.coalesce(F.max("changes"), F.lit(0)) + F.count_if(changed)).alias("changes"),
@@ -62,8 +68,10 @@ class LiveFleetMeans(LiveAggregate):
     serves to forget points and periods that can no longer change.
     """
 
+    inputs = (METRIC_POINTS,)
     schema = "instance_id STRING, period_start TIMESTAMP, cpu DOUBLE, ram DOUBLE, cpu_points BIGINT, ram_points BIGINT"
     keys = ("instance_id", "period_start")
+    dated_by = "period_start"
 
     def __init__(self, spark: SparkSession, folder: str, lateness_seconds: int = 10 * MINUTE):
         super().__init__(spark, folder)

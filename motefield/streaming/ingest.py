@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motefield.functions.aqi import STANDARD_SCALE, AqiScale
 from motefield.plans.store.ingest import Ingest
+from motefield.sources import schemas
 from motefield.sources.store import RecordStore
-from motefield.streaming.job import StreamJob
-from motefield.streaming.replay import DELIVERIES, Recording, deliver
+from motefield.streaming.job import StreamInput, StreamJob
+from motefield.streaming.replay import DELIVERIES, deliver
 
 
 class IngestService(StreamJob):
-    """Ingests a stream of raw polls, or of parsed readings, in order of ``polled_at``.
+    """Ingests a stream of parsed readings, in order of ``polled_at``.
 
     It keeps no state of its own: what counts as new is decided against the store.
     """
 
+    inputs = (StreamInput("feed_readings", "polled_at", schemas.FEED_READINGS),)
+
     def __init__(self, ingest: Ingest, folder: str):
         super().__init__(ingest.store.spark, folder)
         self.ingest = ingest
@@ -29,18 +32,27 @@ class IngestService(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         """Ingest the cycles in the batch."""
-        add = self.ingest.add_polls if "body" in batch.columns else self.ingest.add_readings
-        add(batch, label)
+        self.ingest.add_readings(batch, label)
 
     def result(self) -> DataFrame:
         """The records that came in through ingest."""
         return self.ingest.store.read().where(F.col("polled_at").isNotNull())
 
 
+class RawIngestService(IngestService):
+    """The same service for a stream of raw polls."""
+
+    inputs = (StreamInput("feed_polls", "polled_at", schemas.FEED_POLLS),)
+
+    def write_batch(self, batch: DataFrame, label: str) -> None:
+        """Parse and ingest the cycles in the batch."""
+        self.ingest.add_polls(batch, label)
+
+
 def recovery_drill(
-    polls: DataFrame, folder: str, scale: AqiScale = STANDARD_SCALE, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, folder: str, scale: AqiScale = STANDARD_SCALE, deliveries: int = DELIVERIES
 ) -> RecordStore:
-    """Replay polls into a new store in ``folder``, stopping the service once at the worst moment.
+    """Replay a data folder's polls into a new store in ``folder``, stopping the service once at the worst moment.
 
     The stop comes when a batch's records are stored but neither its outcome nor the stream's progress is. Run it on
     a new cluster or file system before trusting them with the real store.
@@ -52,8 +64,8 @@ def recovery_drill(
             interrupted.append(label)
             raise InterruptedError("planned stop of the recovery drill")
 
-    service = IngestService(Ingest(polls.sparkSession, f"{folder}/store", scale, on_stored=stop_once), folder)
-    for streams in deliver([Recording(polls, "polled_at")], f"{folder}/replay", deliveries):
+    service = RawIngestService(Ingest(spark, f"{folder}/store", scale, on_stored=stop_once), folder)
+    for streams in deliver(service, data_dir, deliveries):
         stops_before = len(interrupted)
         try:
             service.drain(*streams)

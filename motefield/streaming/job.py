@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from motefield.session import temporary_settings
-from motefield.sources.tables import KeyedTable, Table
+from motefield.sources.tables import DAY_COLUMN, KeyedTable, Table
 
 TRIGGER_SECONDS = 10
 
@@ -22,6 +23,14 @@ _STREAM_DEFAULTS = {
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
+class StreamInput(NamedTuple):
+    """What a job reads: the table whose rows arrive, the timestamp by which they do, and the columns it needs."""
+
+    table: str
+    arrival: str
+    schema: str
+
+
 class StreamJob(ABC):
     """A streaming query whose batches are written under a label made of the query's id and the batch's number.
 
@@ -29,6 +38,7 @@ class StreamJob(ABC):
     skip what they already have and complete what they lack.
     """
 
+    inputs: tuple[StreamInput, ...]
     output_mode = "append"
     # Whether a batch without input is worth running because the watermark moved.
     emits_on_watermark = False
@@ -40,7 +50,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
+        """The streaming part of the job, given one stream for each of ``inputs``."""
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, label: str) -> None:
@@ -86,7 +96,7 @@ class StatefulJob(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         """Store the batch. If the table has it already it is still computed, because that is what saves the state."""
-        if any(write.label == label for write in self.table.writes()):
+        if self.table.has_write(label):
             batch.write.format("noop").mode("append").save()
         else:
             self.store(batch, label)
@@ -97,19 +107,20 @@ class StatefulJob(StreamJob):
 
     def result(self) -> DataFrame:
         """The table as it stands."""
-        return self.table.read()
+        return self.table.read().drop(DAY_COLUMN)
 
 
 class LiveAggregate(StatefulJob):
-    """A streaming aggregation that upserts the groups each batch changes. Subclasses name ``schema`` and ``keys``."""
+    """A streaming aggregation that upserts the groups each batch changes into a :class:`KeyedTable`."""
 
     output_mode = "update"
     schema: str
     keys: tuple[str, ...]
+    dated_by: str | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.keys)
+        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.keys, self.dated_by)
 
     def store(self, batch: DataFrame, label: str) -> None:
         """Upsert the changed groups."""

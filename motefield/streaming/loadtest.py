@@ -9,8 +9,13 @@ from motefield.functions.times import MICROS, MINUTE, period_start
 from motefield.operators.temporal import trailing_window
 from motefield.plans.fleet.metrics import arrived_within, group_cpu_points
 from motefield.plans.loadtest.latency import LATENCY, STANDARD_OBJECTIVES, Objectives, apdex
-from motefield.sources.tables import KeyedTable, Table
-from motefield.streaming.job import LiveAggregate, StreamJob
+from motefield.sources.tables import DAY_COLUMN, KeyedTable, Table
+from motefield.streaming.fleet import METRIC_POINTS
+from motefield.streaming.job import LiveAggregate, StreamInput, StreamJob
+
+_REQUESTS = StreamInput(
+    "load_requests", "ts", "request_id BIGINT, run_id BIGINT, group_name STRING, ts TIMESTAMP, latency_ms DOUBLE"
+)
 
 
 class LiveApdex(LiveAggregate):
@@ -19,11 +24,13 @@ class LiveApdex(LiveAggregate):
     There is no watermark: a request counts however late it is logged, and once however often.
     """
 
+    inputs = (_REQUESTS,)
     schema = """
         run_id BIGINT, minute_start TIMESTAMP, requests BIGINT, timeouts BIGINT,
         satisfied BIGINT, tolerating BIGINT, frustrated BIGINT, apdex DOUBLE
     """
     keys = ("run_id", "minute_start")
+    dated_by = "minute_start"
 
     def __init__(self, spark: SparkSession, folder: str, objectives: Objectives = STANDARD_OBJECTIVES):
         super().__init__(spark, folder)
@@ -54,6 +61,8 @@ class SlowRequestContext(StreamJob):
     once and corrected while it can change.
     """
 
+    inputs = (_REQUESTS, METRIC_POINTS)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -65,9 +74,8 @@ class SlowRequestContext(StreamJob):
         super().__init__(spark, folder)
         self.slow_ms, self.lookback_seconds, self.lateness_seconds = slow_ms, lookback_seconds, lateness_seconds
         request = "request_id BIGINT, group_name STRING, ts TIMESTAMP, latency_ms DOUBLE"
-        self.matches = KeyedTable(
-            spark, f"{folder}/matches", f"{request}, points BIGINT, mean_cpu DOUBLE, max_cpu DOUBLE", ["request_id"]
-        )
+        match = f"{request}, points BIGINT, mean_cpu DOUBLE, max_cpu DOUBLE"
+        self.matches = KeyedTable(spark, f"{folder}/matches", match, ["request_id"], dated_by="ts")
         self.carried = Table(spark, f"{folder}/carried", f"{request}, cpu DOUBLE, received_at TIMESTAMP")
 
     def transform(self, requests: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -83,24 +91,35 @@ class SlowRequestContext(StreamJob):
         seen = batch.unionByName(self.carried.read(before=label))
         slow = seen.where(is_request & ~(F.col(LATENCY) <= self.slow_ms).eqNullSafe(True)).distinct()
         points = seen.where(~is_request)
-        lookback = self.lookback_seconds * MICROS
-        instants = points.groupBy("group_name", "ts").agg(
-            F.count("*").alias("points"), F.sum("cpu").alias("total"), F.max("cpu").alias("max_cpu")
-        )
-        both = slow.drop("cpu", "received_at").unionByName(instants, allowMissingColumns=True)
-        answers = trailing_window(both, ["group_name"], "ts", lookback, ["points", "total"], ["max_cpu"], is_request, seen)
-        figures = {"points": F.coalesce("points", F.lit(0)), "mean_cpu": F.col("total") / F.col("points")}
-        self.matches.upsert(answers.withColumns(figures).drop("total"), label)
+        self.matches.upsert(self._with_context(slow, points, like=seen), label)
 
         at = F.unix_micros("ts")
-        requests_until, received_until = seen.agg(F.max(F.when(is_request, at)), F.max(F.unix_micros("received_at"))).first()
+        progress = seen.agg(F.max(F.when(is_request, at)), F.max(F.unix_micros("received_at")))
+        requests_until, received_until = progress.first()
         if received_until is not None:
             complete_until = received_until - self.lateness_seconds * MICROS
             slow = slow.where(at >= complete_until)
             if requests_until is not None:
-                points = points.where(at >= min(requests_until, complete_until) - lookback)
+                points = points.where(at >= min(requests_until, complete_until) - self.lookback_seconds * MICROS)
         self.carried.replace(slow.union(points).hint("rebalance"), label)
 
     def result(self) -> DataFrame:
         """The answers so far."""
-        return self.matches.read()
+        return self.matches.read().drop(DAY_COLUMN)
+
+    def _with_context(self, slow: DataFrame, points: DataFrame, like: DataFrame) -> DataFrame:
+        instants = points.groupBy("group_name", "ts").agg(
+            F.count("*").alias("points"), F.sum("cpu").alias("total"), F.max("cpu").alias("max_cpu")
+        )
+        answers = trailing_window(
+            slow.drop("cpu", "received_at").unionByName(instants, allowMissingColumns=True),
+            ["group_name"],
+            "ts",
+            self.lookback_seconds * MICROS,
+            sums=["points", "total"],
+            maxima=["max_cpu"],
+            asks=F.col("request_id").isNotNull(),
+            like=like,
+        )
+        figures = {"points": F.coalesce("points", F.lit(0)), "mean_cpu": F.col("total") / F.col("points")}
+        return answers.withColumns(figures).drop("total")

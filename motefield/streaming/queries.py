@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motefield.plans.store.ingest import Ingest, measure_count
-from motefield.sources.dataset import read_scale, read_table, table_path
+from motefield.sources.dataset import read_scale, table_path
 from motefield.sources.store import RECORD_KEY, RecordStore
 from motefield.streaming.air import LiveDailyIndex, LiveMap
 from motefield.streaming.feed import LiveWindowMeans, ReadingVerdicts, SilenceNotices
 from motefield.streaming.fleet import LiveFleetMeans, LiveInstanceStates
 from motefield.streaming.ingest import IngestService, recovery_drill
 from motefield.streaming.loadtest import LiveApdex, SlowRequestContext
-from motefield.streaming.replay import Recording, recorded, replay
+from motefield.streaming.replay import replay
 from motefield.streaming.scaling import LiveScalingDecisions
 from motefield.workspace import scratch_folder
 
@@ -23,14 +23,13 @@ def ingest_service(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "ingest-service")
     RecordStore.writable_copy(spark, table_path(data_dir, "stored_records"), f"{folder}/store")
     service = IngestService(Ingest(spark, f"{folder}/store", read_scale(spark, data_dir)), folder)
-    appended = replay(service, recorded(spark, data_dir, "feed_readings"))
+    appended = replay(service, data_dir)
     return appended.select(*RECORD_KEY, "polled_at", "aqi", measure_count().alias("measure_count"))
 
 
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's records in a store that was filled from nothing, with a stop in mid-write."""
-    polls = read_table(spark, data_dir, "feed_polls")
-    store = recovery_drill(polls, scratch_folder(spark, "recovery-drill"), read_scale(spark, data_dir))
+    store = recovery_drill(spark, data_dir, scratch_folder(spark, "recovery-drill"), read_scale(spark, data_dir))
     return (
         store.read()
         .groupBy("sensor_id")
@@ -45,60 +44,51 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each reading was new, repeated or late when it arrived."""
-    job = ReadingVerdicts(spark, scratch_folder(spark, "reading-verdicts"))
-    return replay(job, recorded(spark, data_dir, "feed_readings"))
+    return replay(ReadingVerdicts(spark, scratch_folder(spark, "reading-verdicts")), data_dir)
 
 
 def stream_mean_5min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute means of the readings that arrived on time."""
-    job = LiveWindowMeans(spark, scratch_folder(spark, "live-means"))
-    return replay(job, recorded(spark, data_dir, "feed_readings"))
+    return replay(LiveWindowMeans(spark, scratch_folder(spark, "live-means")), data_dir)
 
 
 def stream_silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notices of sensors falling silent and coming back."""
-    job = SilenceNotices(spark, scratch_folder(spark, "silence-notices"))
-    return replay(job, recorded(spark, data_dir, "feed_readings"))
+    return replay(SilenceNotices(spark, scratch_folder(spark, "silence-notices")), data_dir)
 
 
 def stream_aqi_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live map: each location's latest index."""
     job = LiveMap(spark, scratch_folder(spark, "live-map"), read_scale(spark, data_dir))
-    return replay(job, recorded(spark, data_dir, "feed_readings"))
+    return replay(job, data_dir)
 
 
 def stream_aqi_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's 24-hour means and index at every full hour."""
     job = LiveDailyIndex(spark, scratch_folder(spark, "live-daily-index"), read_scale(spark, data_dir))
-    records = read_table(spark, data_dir, "stored_records").select("location_id", "event_time", "p1", "p2")
-    return replay(job, Recording(records, "event_time"))
+    return replay(job, data_dir)
 
 
 def stream_instance_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of instance states."""
-    job = LiveInstanceStates(spark, scratch_folder(spark, "instance-states"))
-    return replay(job, recorded(spark, data_dir, "fleet_polls"))
+    return replay(LiveInstanceStates(spark, scratch_folder(spark, "instance-states")), data_dir)
 
 
 def stream_fleet_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-minute means of the points that arrived on time."""
-    job = LiveFleetMeans(spark, scratch_folder(spark, "live-fleet-means"))
-    return replay(job, recorded(spark, data_dir, "fleet_metrics"))
+    return replay(LiveFleetMeans(spark, scratch_folder(spark, "live-fleet-means")), data_dir)
 
 
 def stream_scaling_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decisions that the scaling policy takes live."""
-    job = LiveScalingDecisions(spark, scratch_folder(spark, "live-scaling"))
-    return replay(job, recorded(spark, data_dir, "fleet_metrics"))
+    return replay(LiveScalingDecisions(spark, scratch_folder(spark, "live-scaling")), data_dir)
 
 
 def stream_apdex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, timeouts and Apdex of each load test, minute by minute."""
-    job = LiveApdex(spark, scratch_folder(spark, "live-apdex"))
-    return replay(job, recorded(spark, data_dir, "load_requests"))
+    return replay(LiveApdex(spark, scratch_folder(spark, "live-apdex")), data_dir)
 
 
 def stream_slow_request_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slow request with the CPU load that preceded it."""
-    job = SlowRequestContext(spark, scratch_folder(spark, "slow-requests"))
-    return replay(job, recorded(spark, data_dir, "load_requests"), recorded(spark, data_dir, "fleet_metrics"))
+    return replay(SlowRequestContext(spark, scratch_folder(spark, "slow-requests")), data_dir)

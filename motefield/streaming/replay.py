@@ -3,75 +3,57 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from motefield.sources.dataset import read_table
+from motefield.sources.dataset import read_spread, read_table
 from motefield.sources.files import FileSystem
-from motefield.streaming.job import StreamJob
+from motefield.streaming.job import StreamInput, StreamJob
 
 DELIVERIES = 2
 
-# The column by which each table's rows arrive.
-ARRIVAL = {
-    "feed_polls": "polled_at",
-    "feed_readings": "polled_at",
-    "stored_records": "event_time",
-    "fleet_polls": "polled_at",
-    "fleet_metrics": "received_at",
-    "load_requests": "ts",
-}
 
-
-class Recording(NamedTuple):
-    """A table, and the timestamp column by which its rows arrived."""
-
-    rows: DataFrame
-    arrival: str
-
-
-def recorded(spark: SparkSession, data_dir: str, name: str) -> Recording:
-    """One table of a data folder, ready to be replayed."""
-    return Recording(read_table(spark, data_dir, name), ARRIVAL[name])
-
-
-def stream_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+def stream_inbox(spark: SparkSession, folder: str, source: StreamInput) -> DataFrame:
     """The Parquet files that arrive below a folder.
 
     A producer should write a delivery elsewhere and move its folder in, so that a polling cycle arrives whole.
     """
-    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+    return spark.readStream.schema(source.schema).parquet(folder, recursiveFileLookup=True)
 
 
-def deliver(recordings: list[Recording], folder: str, deliveries: int = DELIVERIES) -> Iterator[list[DataFrame]]:
-    """Put the recordings into inboxes in a few deliveries of similar size; after each, yield the inboxes as streams.
+def deliver(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> Iterator[list[DataFrame]]:
+    """Put a job's input tables into inboxes in deliveries of similar size; after each, yield the inboxes as streams.
 
-    Deliveries follow arrival time, are cut at the same instants for all recordings, and never separate rows that
+    Deliveries follow arrival time, are cut at the same instants for all inputs, and never separate rows that
     arrived together. Each consists of as many files as Spark writes in parallel.
     """
-    spark = recordings[0].rows.sparkSession
-    files = FileSystem(spark, folder)
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = recordings[0].rows.agg(F.percentile_approx(F.unix_micros(recordings[0].arrival), shares, 100)).first()[0]
-    streams = []
-    for source, (rows, arrival) in enumerate(recordings):
-        delivery = sum(((F.unix_micros(arrival) > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
-        rows.withColumn("delivery", delivery).write.parquet(f"{folder}/waiting-{source}", partitionBy="delivery")
-        files.make_folder(f"{folder}/inbox-{source}")
-        streams.append(stream_inbox(spark, f"{folder}/inbox-{source}", rows.schema))
+    spark, files = job.spark, FileSystem(job.spark, job.folder)
+    cuts = _cuts(spark, data_dir, job.inputs[0], deliveries)
+    folders = {source: f"{job.folder}/replay/{source.table}" for source in job.inputs}
+    for source, folder in folders.items():
+        number = sum(((F.unix_micros(source.arrival) > cut).cast("int") for cut in cuts), F.lit(0))
+        rows = read_spread(spark, data_dir, source.table, source.schema)
+        rows.withColumn("delivery", number).write.parquet(f"{folder}/waiting", partitionBy="delivery")
+        files.make_folder(f"{folder}/inbox")
+    streams = [stream_inbox(spark, f"{folder}/inbox", source) for source, folder in folders.items()]
     for number in range(deliveries):
-        for source in range(len(recordings)):
-            if files.exists(waiting := f"{folder}/waiting-{source}/delivery={number}"):
-                files.move(waiting, f"{folder}/inbox-{source}/{number}")
+        for folder in folders.values():
+            if files.exists(waiting := f"{folder}/waiting/delivery={number}"):
+                files.move(waiting, f"{folder}/inbox/{number}")
         yield streams
 
 
-def replay(job: StreamJob, *recordings: Recording, deliveries: int = DELIVERIES) -> DataFrame:
-    """Run a job over recordings and return its final result. It stops after each delivery and resumes for the next."""
-    for streams in deliver(list(recordings), f"{job.folder}/replay", deliveries):
+def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """Run a job over a data folder and return its result. It stops after each delivery and resumes for the next."""
+    for streams in deliver(job, data_dir, deliveries):
         job.drain(*streams)
     job.finish()
     return job.result()
+
+
+def _cuts(spark: SparkSession, data_dir: str, source: StreamInput, deliveries: int) -> list[int]:
+    """The arrival times, in microseconds, at which all but the last delivery end."""
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    ends = F.percentile_approx(F.unix_micros(source.arrival), shares, 100)
+    return (read_table(spark, data_dir, source.table).agg(ends).first()[0] or [])[:-1]

@@ -18,6 +18,7 @@ from motefield.plans.fleet.metrics import arrived_within, group_cpu_points
 from motefield.plans.fleet.scaling import SCALE_IN, SCALE_OUT, STANDARD_POLICY, ScalingPolicy
 from motefield.shipping import runs_on_executors
 from motefield.sources.tables import Table
+from motefield.streaming.fleet import METRIC_POINTS
 from motefield.streaming.job import StatefulJob
 
 _SUBTOTALS = "group_name STRING, minute BIGINT, total DOUBLE, points BIGINT, received_ms BIGINT"
@@ -36,9 +37,12 @@ class LiveScalingDecisions(StatefulJob):
     the group's points. A timer closes the minutes of a group that has gone quiet.
     """
 
+    inputs = (METRIC_POINTS,)
     emits_on_watermark = True
 
-    def __init__(self, spark: SparkSession, folder: str, policy: ScalingPolicy = STANDARD_POLICY, lateness_seconds: int = 120):
+    def __init__(
+        self, spark: SparkSession, folder: str, policy: ScalingPolicy = STANDARD_POLICY, lateness_seconds: int = 120
+    ):
         super().__init__(spark, folder)
         self.rules = SimpleNamespace(**asdict(policy), lateness_s=lateness_seconds)
         self.table = Table(
@@ -47,17 +51,19 @@ class LiveScalingDecisions(StatefulJob):
 
     def transform(self, metrics: DataFrame) -> DataFrame:
         """Subtotals per task, then one state machine per group."""
-        if any(write.label == _FINAL_LABEL for write in self.table.writes()):
+        if self.table.has_write(_FINAL_LABEL):
             raise RuntimeError(f"the job in {self.folder} has been finished; start a new one")
-        points = group_cpu_points(metrics.where(arrived_within(self.rules.lateness_s))).select(
-            "group_name", period_number("ts", MINUTE).alias("minute"), "value", F.unix_millis("received_at").alias("received_ms")
-        )
+        minute, received_ms = period_number("ts", MINUTE), F.unix_millis("received_at")
         return (
-            points.mapInPandas(_subtotals, _SUBTOTALS)
+            group_cpu_points(metrics.where(arrived_within(self.rules.lateness_s)))
+            .select("group_name", minute.alias("minute"), "value", received_ms.alias("received_ms"))
+            .mapInPandas(_subtotals, _SUBTOTALS)
             .withColumn("received_at", F.timestamp_millis("received_ms"))
             .withWatermark("received_at", "1 second")
             .groupBy("group_name")
-            .applyInPandasWithState(partial(_advance, self.rules), _DECISIONS, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+            .applyInPandasWithState(
+                partial(_advance, self.rules), _DECISIONS, _STATE, "append", GroupStateTimeout.EventTimeTimeout
+            )
         )
 
     def store(self, batch: DataFrame, label: str) -> None:
@@ -67,7 +73,8 @@ class LiveScalingDecisions(StatefulJob):
     def finish(self) -> None:
         """Decide the minutes that are still open, from the state in the checkpoint."""
         if self.table.writes():
-            groups = self.spark.read.format("statestore").load(self.checkpoint).select("key.group_name", "value.groupState.*")
+            state = self.spark.read.format("statestore").load(self.checkpoint)
+            groups = state.select("key.group_name", "value.groupState.*")
             self.store(groups.mapInPandas(partial(_close_all, self.rules), _DECISIONS), _FINAL_LABEL)
 
 

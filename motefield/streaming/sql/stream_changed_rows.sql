@@ -1,7 +1,8 @@
 WITH $feed_rows, $readings,
 compared AS (
     SELECT DISTINCT id, polled_at, sensor.id AS sensor_id, event_time,
-        (SELECT max(event_time) FROM readings e WHERE e.sensor_text = r.sensor_text AND e.polled_at < r.polled_at) AS last_ts
+        (SELECT max(event_time) FROM readings e WHERE e.sensor_text = r.sensor_text AND e.polled_at < r.polled_at)
+            AS last_ts
     FROM readings r
 )
 SELECT *,
