@@ -6,6 +6,8 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from motefield.cli import analyses, fleet, store
 from motefield.session import build_session
 
@@ -20,9 +22,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, on a new session unless one is given, and return its exit status."""
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("motefield").setLevel(logging.INFO)
-    return options.run(build_session(options.master), options) or 0
+    return options.run(spark or build_session(options.master), options) or 0

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from motefield.functions.aqi import STANDARD_SCALE, AqiScale
 from motefield.functions.times import parse_precise_time, utc_day
 from motefield.operators.skew import lookup
+from motefield.plans.store.maintenance import with_index
 from motefield.sources.files import save_parquet
 from motefield.sources.schemas import DIMENSIONS, MEASURE_GROUP, MEASURES
 from motefield.sources.store import RECORD_KEY, RecordStore
@@ -16,6 +17,8 @@ from motefield.workspace import materialize, materialize_counted
 INSERTED = "inserted"
 UPDATED = "updated"
 
+_CORRECTED = (*MEASURES, "aqi", "p1_aqi", "p2_aqi", "range_label")
+
 
 def _timed(archive: DataFrame) -> DataFrame:
     timed = archive.withColumn("event_time", parse_precise_time(F.col("time_text")))
@@ -72,17 +75,13 @@ def apply_corrections(archive: DataFrame, store: RecordStore, scale: AqiScale =
     """Upsert the newest archive version of each sensor and time: its measures win, stored dimensions stay.
 
     Only days with a real change are rewritten, in one commit. A changed record says in ``correction`` whether it
-    was ``inserted`` or ``updated``, and an index that it held is recomputed. Returns the number of changes.
+    was ``inserted`` or ``updated``, and its index is computed afresh. Returns the number of changes.
     """
     changes, count = materialize_counted(_real_changes(archive, store, scale), "changes")
     if not count:
         return 0
     newest = F.col("newest")
-    corrected = {
-        **{name: newest["values"][name] for name in MEASURES},
-        "aqi": F.when(F.col("aqi").isNotNull(), newest["aqi"]),
-        "correction": F.lit(UPDATED),
-    }
+    corrected = {**{name: newest[name] for name in _CORRECTED}, "correction": F.lit(UPDATED)}
     updated = (
         store.read_days_of(changes)
         .join(changes.where("is_stored").select(*RECORD_KEY, newest), list(RECORD_KEY), "left")
@@ -93,7 +92,7 @@ def apply_corrections(archive: DataFrame, store: RecordStore, scale: AqiScale =
         *DIMENSIONS,
         F.lit(MEASURE_GROUP).alias("measure_name"),
         "event_time",
-        "newest.values.*",
+        "newest.*",
         F.lit(INSERTED).alias("correction"),
         "event_date",
     )
@@ -107,10 +106,10 @@ def _real_changes(archive: DataFrame, store: RecordStore, scale: AqiScale) -> Da
     version = F.row_number().over(Window.partitionBy(*RECORD_KEY).orderBy(F.desc("row_id")))
     corrections = materialize(rows.withColumn("version", version).where(F.col("version") == 1), "corrections")
     stored = store.read_days_of(corrections).join(corrections, list(RECORD_KEY), "left_semi")
-    newest = F.struct(_values().alias("values"), scale.of_record(F.col("p1"), F.col("p2")).alias("aqi"))
     return (
-        corrections.join(stored.select(*RECORD_KEY, _values().alias("held")), list(RECORD_KEY), "left")
+        with_index(corrections, scale)
+        .join(stored.select(*RECORD_KEY, _values().alias("held")), list(RECORD_KEY), "left")
         .where(~_values().eqNullSafe(F.col("held")))
-        .withColumns({"newest": newest, "is_stored": F.col("held").isNotNull()})
+        .withColumns({"newest": F.struct(*_CORRECTED), "is_stored": F.col("held").isNotNull()})
         .select(*DIMENSIONS, "event_time", "event_date", "newest", "is_stored")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from motefield.functions.aqi import STANDARD_SCALE, AqiScale, aqi_label
 from motefield.functions.times import utc_day
 from motefield.sources.store import RECORD_KEY, RecordStore
-from motefield.sources.tables import DailyTable, day_of
+from motefield.sources.tables import day_of
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -36,14 +36,13 @@ def with_index(records: DataFrame, scale: AqiScale = STANDARD_SCALE) -> DataFram
 
 
 def backfill_index(records: DataFrame, path: str, scale: AqiScale = STANDARD_SCALE) -> DataFrame:
-    """Write the records with their index to the table at ``path``, replacing their days, and return the table.
+    """Write the records with their index to the store at ``path``, replacing their days, and return its records.
 
     The job has no shuffle.
     """
-    indexed = with_index(records, scale).withColumn("event_date", utc_day("event_time"))
-    table = DailyTable(records.sparkSession, path, indexed.schema.toDDL())
-    table.replace(indexed)
-    return table.read()
+    copy = RecordStore(records.sparkSession, path)
+    copy.replace(with_index(records, scale).withColumn("event_date", utc_day("event_time")))
+    return copy.read()
 
 
 def compact(store: RecordStore, target_bytes: int = TARGET_FILE_BYTES) -> list[date]:

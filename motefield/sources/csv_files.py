@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# RFC 4180 quoting with nothing trimmed. Null is written as \N so that it differs from empty text.
+# RFC 4180 quoting with nothing trimmed.
 _EXPORT_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
-    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -33,8 +32,8 @@ def write_export(rows: DataFrame, folder: str) -> None:
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read back what :func:`write_export` wrote."""
-    return spark.read.schema(schema).options(**_EXPORT_OPTIONS).csv(folder, multiLine=True, mode="FAILFAST")
+    """Read back what :func:`write_export` wrote. Stored text is never null, so an empty field is empty text."""
+    return spark.read.schema(schema).options(**_EXPORT_OPTIONS).csv(folder, multiLine=True, mode="FAILFAST").fillna("")
 
 
 def append_log(rows: DataFrame, folder: str) -> None:

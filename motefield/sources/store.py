@@ -12,10 +12,11 @@ from motefield.sources.tables import DailyTable, Table, day_of
 
 RECORD_KEY = ("sensor_id", "event_time")
 
-# Ingest fills aqi, measures and polled_at. A correction notes whether it inserted or updated the record.
+# Ingest fills aqi, measures and polled_at, and a backfill all four index columns. A correction notes whether it
+# inserted or updated the record.
 SCHEMA = f"""
     {schemas.STORED_RECORDS},
-    aqi INT,
+    aqi INT, p1_aqi INT, p2_aqi INT, range_label STRING,
     measures ARRAY<STRUCT<name: STRING, value: STRING, type: STRING, copies: BIGINT>>,
     polled_at TIMESTAMP,
     correction STRING,

@@ -1,4 +1,4 @@
-"""Comparing Spark's results with DuckDB's."""
+"""Getting results out of Spark and comparing them with DuckDB's."""
 
 from __future__ import annotations
 
@@ -7,44 +7,61 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from motefield.sources.dataset import TABLES
 
 
-def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory database with a view for each table that the data folder holds."""
-    connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-    return connection
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns of a result, or all, as tuples sorted with nulls first. Times are zone-aware."""
+    chosen = result.select(*columns) if columns else result
+    rows = zip(*(column.to_pylist() for column in chosen.toArrow().columns))
+    return in_order(rows)
+
+
+def values_of(result: DataFrame, column: str) -> list:
+    """The sorted values of one column."""
+    return [value for (value,) in rows_of(result, column)]
+
+
+def in_order(rows) -> list[tuple]:
+    """Tuples in the order of :func:`rows_of`."""
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def close_to(rows) -> list[tuple]:
+    """Expected rows for :func:`rows_of` whose floats may differ in their last digits."""
+
+    def loose(value):
+        return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
+
+    return [tuple(map(loose, row)) for row in in_order(rows)]
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """The result of a statement over a data folder."""
-    with open_duckdb(data_dir) as connection:
+    """The result of a statement over the tables that a data folder holds."""
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for name in TABLES:
+            if (path := Path(data_dir, f"{name}.parquet")).exists():
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows, in any row order; floats may differ in their last digits."""
-    actual, expected = (_plain(table) for table in (actual, expected))
+    actual, expected = _without_zones(actual), _without_zones(expected)
     assert actual.schema == expected.schema
     assert actual.num_rows == expected.num_rows
     floats = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in floats]
-    actual, expected = (table.sort_by([(name, "ascending") for name in exact + floats]) for table in (actual, expected))
-    pd.testing.assert_frame_equal(actual.select(exact).to_pandas(), expected.select(exact).to_pandas(), check_exact=True)
-    pd.testing.assert_frame_equal(
-        actual.select(floats).to_pandas(), expected.select(floats).to_pandas(), rtol=1e-9, atol=1e-9
-    )
+    tables = [table.sort_by([(name, "ascending") for name in exact + floats]) for table in (actual, expected)]
+    pd.testing.assert_frame_equal(*(table.select(exact).to_pandas() for table in tables), check_exact=True)
+    pd.testing.assert_frame_equal(*(table.select(floats).to_pandas() for table in tables), rtol=1e-9, atol=1e-9)
 
 
-def _plain(table: DataFrame | pa.Table) -> pa.Table:
+def _without_zones(table: DataFrame | pa.Table) -> pa.Table:
     table = table if isinstance(table, pa.Table) else table.toArrow()
-    return table.cast(
-        pa.schema((field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema)
-    )
+    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return table.cast(pa.schema(zip(table.column_names, types)))
