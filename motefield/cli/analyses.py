@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from argparse import Action, ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +16,7 @@ _RECORDS = "the record store, or a Parquet table of records"
 _STATE = "folder for the job's progress and tables"
 
 
-def add_commands(commands: Action) -> None:
+def add_commands(commands: common.Commands) -> None:
     """Add this module's commands to the parser."""
     parser = common.add_command(commands, dashboard, store=_RECORDS)
     parser.add_argument("--location", help="by default the one with the most records")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from argparse import Action, ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, _SubParsersAction
 from collections.abc import Callable
 from dataclasses import fields
 from datetime import datetime, timezone
@@ -16,9 +16,10 @@ from motefield.streaming.job import TRIGGER_SECONDS, StreamJob
 
 Settings = TypeVar("Settings")
 Command = Callable[[SparkSession, Namespace], int | None]
+Commands = _SubParsersAction
 
 
-def add_command(commands: Action, run: Command, **paths: str) -> ArgumentParser:
+def add_command(commands: Commands, run: Command, **paths: str) -> ArgumentParser:
     """Add a command named and described after its function, with a required option for each of ``paths``."""
     parser = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
     parser.set_defaults(run=run)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from argparse import Action, Namespace
+from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +14,7 @@ from motefield.plans.loadtest.latency import Objectives, write_report
 _METRICS = "Parquet table of metric points"
 
 
-def add_commands(commands: Action) -> None:
+def add_commands(commands: common.Commands) -> None:
     """Add this module's commands to the parser."""
     common.add_command(
         commands, sample_fleet, polls="Parquet table of instance listings", metrics=_METRICS, log="folder of the log"

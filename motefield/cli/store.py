@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from argparse import Action, Namespace
+from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
@@ -23,7 +23,7 @@ _ARCHIVE = "Parquet export of an older store"
 _MEBIBYTE = 1024 * 1024
 
 
-def add_commands(commands: Action) -> None:
+def add_commands(commands: common.Commands) -> None:
     """Add this module's commands to the parser."""
     common.add_command(commands, adopt, records="Parquet table of existing records", store=_STORE)
 

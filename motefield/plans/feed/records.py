@@ -125,21 +125,19 @@ def load_wide(readings: DataFrame, path: str) -> DataFrame:
     return table.read().select(*wide.columns)
 
 
-def windowed_values(timed: DataFrame, window_seconds: int) -> DataFrame:
-    """The named, finite values of readings with ``sensor_id`` and ``event_time``, each with its ``window_start``."""
+def means_per_window(timed: DataFrame, window_seconds: int) -> DataFrame:
+    """The count and mean of the named, finite values of readings with ``sensor_id`` and ``event_time``."""
     return (
         timed.where(F.col("event_time").isNotNull())
         .withColumn("window_start", period_start("event_time", window_seconds))
         .select("sensor_id", "window_start", F.inline("sensordatavalues"))
-        .select("sensor_id", "value_type", "window_start", finite_number(F.col("value")).alias("value"))
+        .withColumn("value", finite_number(F.col("value")))
         .where((F.col("value_type") != "") & F.col("value").isNotNull())
+        .groupBy("sensor_id", "value_type", "window_start")
+        .agg(F.count("*").alias("value_count"), F.avg("value").alias("mean_value"))
     )
 
 
 def window_means(readings: DataFrame, window_seconds: int = MEAN_WINDOW_SECONDS) -> DataFrame:
     """The mean of every sensor and measure in fixed windows, each reading counted once."""
-    return (
-        windowed_values(first_sightings(timed_readings(readings, "id", "sensordatavalues")), window_seconds)
-        .groupBy("sensor_id", "value_type", "window_start")
-        .agg(F.count("*").alias("value_count"), F.avg("value").alias("mean_value"))
-    )
+    return means_per_window(first_sightings(timed_readings(readings, "id", "sensordatavalues")), window_seconds)

@@ -37,20 +37,14 @@ def arrived_within(seconds: int) -> Column:
     return (F.unix_micros("received_at") - F.unix_micros("ts")).between(0, seconds * MICROS)
 
 
-def load_summary() -> list[Column]:
-    """Aggregates over :func:`load_points`: both means and the numbers of points behind them."""
-    return [
+def period_means(points: DataFrame, period_seconds: int = MEAN_SECONDS) -> DataFrame:
+    """Each instance's mean CPU and memory use in fixed periods, from :func:`load_points`."""
+    return points.groupBy("instance_id", period_start("ts", period_seconds).alias("period_start")).agg(
         F.avg("cpu").alias("cpu"),
         F.avg("ram").alias("ram"),
         F.count("cpu").alias("cpu_points"),
         F.count("ram").alias("ram_points"),
-    ]
-
-
-def period_means(metrics: DataFrame, period_seconds: int = MEAN_SECONDS) -> DataFrame:
-    """Each instance's mean CPU and memory use in fixed periods."""
-    period = period_start("ts", period_seconds).alias("period_start")
-    return load_points(metrics).groupBy("instance_id", period).agg(*load_summary())
+    )
 
 
 def group_minutes(metrics: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def fleet_size_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_means_3min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-minute CPU and memory means of each instance."""
-    return metrics.period_means(read_table(spark, data_dir, "fleet_metrics"))
+    return metrics.period_means(metrics.load_points(read_table(spark, data_dir, "fleet_metrics")))
 
 
 def fleet_sampler(spark: SparkSession, data_dir: str) -> DataFrame:

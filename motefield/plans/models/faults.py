@@ -177,7 +177,7 @@ def _with_peer_mean(rows: DataFrame, hours: DataFrame, area: str) -> DataFrame:
         .where(F.col("peers") >= _FEWEST_NEIGHBOURS)
     )
     peer_mean = (F.col("total") - F.col("level")) / F.col("peers")
-    compared = lookup(rows, totals, keys, salt_by="sensor_id", like=hours)
+    compared = lookup(rows, materialize(totals, "peer-totals"), keys, salt_by="sensor_id", like=hours)
     return compared.select(*rows.columns, peer_mean.alias(f"{area}_mean"))
 
 

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from motefield.functions.times import HOUR, HOURS_PER_DAY, period_number
 from motefield.operators.two_way import fit_two_way
 from motefield.plans.history import hour_start, hourly_p1, plausible_dust, positive_dust
-from motefield.workspace import materialize_counted
+from motefield.workspace import materialize
 
-_SEED = 11
+# A clustering that leaves no more than this share of the variance within its clusters is taken at once.
+_GOOD_FIT = 1 / 3
+_MOST_STARTS = 4
 
 
 def daily_profiles(records: DataFrame) -> DataFrame:
@@ -31,12 +33,7 @@ def daily_profiles(records: DataFrame) -> DataFrame:
 
 def cluster_profiles(records: DataFrame, clusters: int = 4) -> DataFrame:
     """Group locations by the shape of their day with k-means; ``distance`` is to the cluster's mean profile."""
-    profiles, count = materialize_counted(daily_profiles(records), "profiles")
-    if count:
-        vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        assigned = KMeans(k=clusters, seed=_SEED, predictionCol="cluster_no").fit(vectors).transform(vectors)
-    else:
-        assigned = profiles.withColumn("cluster_no", F.lit(0))
+    assigned = _k_means(materialize(daily_profiles(records), "profiles"), clusters)
     centres = assigned.groupBy("cluster_no").agg(
         F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS_PER_DAY))).alias("centre")
     )
@@ -47,6 +44,20 @@ def cluster_profiles(records: DataFrame, clusters: int = 4) -> DataFrame:
     )
 
 
+def _k_means(profiles: DataFrame, clusters: int) -> DataFrame:
+    """Add ``cluster_no``. An unlucky start leaves much of the variance unexplained; other starts are then tried."""
+    variance = sum(F.var_pop(F.col("profile")[hour]) for hour in range(HOURS_PER_DAY))
+    (total_squares,) = profiles.agg(variance * F.count("*")).first()
+    if not total_squares:
+        return profiles.withColumn("cluster_no", F.lit(0))
+    vectors, models = profiles.withColumn("features", array_to_vector(F.col("profile"))), []
+    for seed in range(_MOST_STARTS):
+        models.append(KMeans(k=clusters, seed=seed, predictionCol="cluster_no").fit(vectors))
+        if models[-1].summary.trainingCost <= _GOOD_FIT * total_squares:
+            break
+    return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
+
+
 def site_and_weather(records: DataFrame) -> DataFrame:
     """The hourly level to expect at each location: a factor for the site times one for its country's hour."""
     hours = hourly_p1(positive_dust(records), ["country", "location_id"]).withColumn("log_p1", F.log("p1"))

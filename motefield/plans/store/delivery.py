@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from motefield.functions.numbers import floor_div
 from motefield.operators.ordered import OrderedGroups, row_number
+from motefield.session import shuffle_partitions
 from motefield.shipping import runs_on_executors
 from motefield.sources.batch_sink import BatchSink
 from motefield.sources.files import save_parquet
@@ -68,10 +69,11 @@ def _in_batches(records: DataFrame, size: int) -> DataFrame:
         cut = {"batch_no": floor_div(earlier, size) + 1, "place": F.pmod(earlier, F.lit(size))}
         return groups.annotate(rows, place=row_number()).withColumns(cut)
 
-    ordinary = records.where(~groups.hot.matches).repartition("location_id")
-    batches = numbered(ordinary)
+    tasks = shuffle_partitions(records.sparkSession)
+    batches = numbered(records.where(~groups.hot.matches).repartition(tasks, "location_id"))
     if groups.hot:
-        batches = batches.union(numbered(records.where(groups.hot.matches)).repartition("location_id", "batch_no"))
+        crowded = numbered(records.where(groups.hot.matches))
+        batches = batches.union(crowded.repartition(tasks, "location_id", "batch_no"))
     return batches.sortWithinPartitions("location_id", *_ORDER)
 
 

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motefield.functions.times import MICROS, MINUTE, seconds_between, utc_day
+from motefield.functions.times import MICROS, MINUTE, seconds_between
 from motefield.operators.ordered import OrderedGroups, soonest
-from motefield.operators.skew import join_null_safe, lookup
+from motefield.operators.skew import lookup
 from motefield.plans.feed.readings import latest_per_cycle, timed_readings
-from motefield.plans.feed.records import MEAN_WINDOW_SECONDS, windowed_values
+from motefield.plans.feed.records import MEAN_WINDOW_SECONDS, means_per_window
 from motefield.sources.schemas import MEASURE_LIST
-from motefield.sources.tables import DAY_COLUMN, KeyedTable, Table
-from motefield.streaming.job import LiveAggregate, StreamInput, StreamJob
+from motefield.sources.tables import KeyedTable, Table
+from motefield.streaming.job import StreamInput, StreamJob
+from motefield.streaming.totals import LiveTotals, first_arrivals
 from motefield.workspace import cached
 
 REPORTING_PERIOD_SECONDS = 145
@@ -141,7 +142,7 @@ class SilenceNotices(StreamJob):
         )
 
 
-class LiveWindowMeans(LiveAggregate):
+class LiveWindowMeans(LiveTotals):
     """Five-minute means per sensor and measure. Readings count once, and not at all if they come too late.
 
     Lateness is judged row by row against ``polled_at``, so it does not depend on batching. The watermark trails that
@@ -152,39 +153,21 @@ class LiveWindowMeans(LiveAggregate):
     schema = "sensor_id BIGINT, value_type STRING, window_start TIMESTAMP, value_count BIGINT, mean_value DOUBLE"
     keys = ("sensor_id", "value_type", "window_start")
     dated_by = "window_start"
+    means = {"mean_value": "value_count"}
 
     def __init__(self, spark: SparkSession, folder: str, lateness_seconds: int = 15 * MINUTE):
         super().__init__(spark, folder)
         self.lateness_seconds = lateness_seconds
 
     def transform(self, readings: DataFrame) -> DataFrame:
-        """Each reading in the batch that first shows it.
-
-        ``dropDuplicates`` would keep an arbitrary one of two differing sightings in a batch. Taking the minimum keeps
-        the earliest, and the batch's own timestamp then tells first sightings from repeats.
-        """
-        sighting = F.struct("polled_at", "batch_time", "sensor_id", "sensordatavalues")
-        return (
+        """Each reading that is on time, as the earliest cycle showed it."""
+        on_time = (
             timed_readings(readings, "id", "sensordatavalues")
             .where(seconds_between("event_time", "polled_at").between(0, self.lateness_seconds))
-            .withColumn("batch_time", F.current_timestamp())
             .withWatermark("event_time", f"{self.lateness_seconds + 1} seconds")
-            .groupBy("id", "event_time")
-            .agg(F.min(sighting).alias("first"))
-            .where(F.col("first.batch_time") == F.current_timestamp())
-            .select("first.sensor_id", "event_time", "first.sensordatavalues")
         )
+        return first_arrivals(on_time, ["id", "event_time"])
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        """Add the new values to their windows. Windows older than all of them are not read."""
-        grouped = windowed_values(batch, MEAN_WINDOW_SECONDS).groupBy(*self.keys)
-        with cached(grouped.agg(F.count("*").alias("new_count"), F.sum("value").alias("new_total"))) as additions:
-            micros = additions.agg(F.unix_micros(F.min("window_start"))).first()[0]
-            oldest = F.timestamp_micros(F.lit(micros).cast("long"))
-            recent = self.table.read().where((F.col("window_start") >= oldest) & (F.col(DAY_COLUMN) >= utc_day(oldest)))
-            count = F.col("new_count") + F.coalesce("value_count", F.lit(0))
-            total = F.col("new_total") + F.coalesce(F.col("mean_value") * F.col("value_count"), F.lit(0.0))
-            merged = join_null_safe(additions, recent, self.keys, "left").select(
-                *self.keys, count.alias("value_count"), (total / count).alias("mean_value")
-            )
-            self.table.upsert(merged, label)
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        """The count and mean of each window."""
+        return means_per_window(rows, MEAN_WINDOW_SECONDS)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from motefield.functions.times import MINUTE
 from motefield.operators.ordered import OrderedGroups, previous
 from motefield.plans.fleet.inventory import POLL_ORDER, samples
-from motefield.plans.fleet.metrics import MEAN_SECONDS, arrived_within, load_points, load_summary
+from motefield.plans.fleet.metrics import arrived_within, load_points, period_means
 from motefield.sources import schemas
 from motefield.sources.tables import KeyedTable
-from motefield.streaming.job import LiveAggregate, StreamInput, StreamJob
+from motefield.streaming.job import StreamInput, StreamJob
+from motefield.streaming.totals import LiveTotals, first_arrivals
 
 METRIC_POINTS = StreamInput("fleet_metrics", "received_at", schemas.FLEET_METRICS)
 
@@ -61,30 +62,29 @@ class LiveInstanceStates(StreamJob):
         return self.table.read()
 
 
-class LiveFleetMeans(LiveAggregate):
+class LiveFleetMeans(LiveTotals):
     """Three-minute CPU and memory means. Resent points count once, and late ones not at all.
 
     Lateness is judged point by point, so it does not depend on batching. The watermark trails that rule and only
-    serves to forget points and periods that can no longer change.
+    serves to forget points that can no longer be resent on time.
     """
 
     inputs = (METRIC_POINTS,)
     schema = "instance_id STRING, period_start TIMESTAMP, cpu DOUBLE, ram DOUBLE, cpu_points BIGINT, ram_points BIGINT"
     keys = ("instance_id", "period_start")
     dated_by = "period_start"
+    means = {"cpu": "cpu_points", "ram": "ram_points"}
 
     def __init__(self, spark: SparkSession, folder: str, lateness_seconds: int = 10 * MINUTE):
         super().__init__(spark, folder)
         self.lateness_seconds = lateness_seconds
 
     def transform(self, metrics: DataFrame) -> DataFrame:
-        """Drop late and resent points, then average per period."""
-        return (
-            load_points(metrics.where(arrived_within(self.lateness_seconds)))
-            .withWatermark("ts", f"{self.lateness_seconds + 1} seconds")
-            .dropDuplicates(["instance_id", "metric_name", "ts", "value"])
-            .groupBy("instance_id", F.window("ts", f"{MEAN_SECONDS} seconds"))
-            .agg(*load_summary())
-            .withColumn("period_start", F.col("window.start"))
-            .drop("window")
-        )
+        """Each point that is on time, once."""
+        identity = ["instance_id", "ts", "cpu", "ram"]
+        on_time = load_points(metrics.where(arrived_within(self.lateness_seconds))).select(*identity)
+        return first_arrivals(on_time.withWatermark("ts", f"{self.lateness_seconds + 1} seconds"), identity)
+
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        """The counts and means of each period."""
+        return period_means(rows)

@@ -11,14 +11,15 @@ from motefield.plans.fleet.metrics import arrived_within, group_cpu_points
 from motefield.plans.loadtest.latency import LATENCY, STANDARD_OBJECTIVES, Objectives, apdex
 from motefield.sources.tables import DAY_COLUMN, KeyedTable, Table
 from motefield.streaming.fleet import METRIC_POINTS
-from motefield.streaming.job import LiveAggregate, StreamInput, StreamJob
+from motefield.streaming.job import StreamInput, StreamJob
+from motefield.streaming.totals import LiveTotals, first_arrivals
 
 _REQUESTS = StreamInput(
     "load_requests", "ts", "request_id BIGINT, run_id BIGINT, group_name STRING, ts TIMESTAMP, latency_ms DOUBLE"
 )
 
 
-class LiveApdex(LiveAggregate):
+class LiveApdex(LiveTotals):
     """Volume, timeouts and Apdex per run and minute.
 
     There is no watermark: a request counts however late it is logged, and once however often.
@@ -37,20 +38,22 @@ class LiveApdex(LiveAggregate):
         self.objectives = objectives
 
     def transform(self, requests: DataFrame) -> DataFrame:
-        """Drop copies, then count the zones."""
-        zones = self.objectives.zones()
-        return (
-            requests.select("request_id", "run_id", period_start("ts", MINUTE).alias("minute_start"), LATENCY)
-            .dropDuplicates(["request_id"])
-            .groupBy(*self.keys)
-            .agg(
-                F.count("*").alias("requests"),
-                F.count_if(F.col(LATENCY).isNull()).alias("timeouts"),
-                *(F.count_if(zone).alias(name) for name, zone in zones.items()),
-            )
-            .withColumn("apdex", apdex(*map(F.col, zones)))
+        """Each request once. Rows with one ``request_id`` are copies, so all columns can serve as the identity."""
+        counted = requests.select("request_id", "run_id", period_start("ts", MINUTE).alias("minute_start"), LATENCY)
+        return first_arrivals(counted, counted.columns)
+
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        """The number of requests in each zone."""
+        return rows.groupBy(*self.keys).agg(
+            F.count("*").alias("requests"),
+            F.count_if(F.col(LATENCY).isNull()).alias("timeouts"),
+            *(F.count_if(zone).alias(name) for name, zone in self.objectives.zones().items()),
         )
 
+    def complete(self, totals: DataFrame) -> DataFrame:
+        """Add the score."""
+        return totals.withColumn("apdex", apdex(*map(F.col, self.objectives.zones())))
+
 
 class SlowRequestContext(StreamJob):
     """Gives each slow or timed-out request the CPU load of its group in the minute before.
