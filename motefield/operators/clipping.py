@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motefield.operators.skew import join_null_safe, split_by_size
+from motefield.operators.skew import find_hot_keys, salted_join, split_by_size
 from motefield.shipping import runs_on_executors
 from motefield.workspace import materialize
 
@@ -69,19 +69,18 @@ def _clip_in_passes(histogram: DataFrame, keys: Sequence[str], sigmas: float, sl
         "clipping",
     )
     state, done = open_keys.columns, []
+    hot = find_hot_keys(histogram, keys)
+
+    def values_left(bounds: DataFrame) -> DataFrame:
+        return salted_join(histogram, bounds, hot, "inner", "value").where(value.between(F.col("lo"), F.col("hi")))
+
+    mean, deviation = F.sum(value * weight) / F.sum(weight), F.abs(value - F.col("mean"))
+    spread = F.sqrt(F.sum(deviation**2 * weight) / F.sum(weight))
     while not open_keys.isEmpty():
-        means = (
-            join_null_safe(histogram, open_keys, keys)
-            .where(value.between(F.col("lo"), F.col("hi")))
-            .groupBy(*state)
-            .agg(F.sum(weight).alias("kept"), (F.sum(value * weight) / F.sum(weight)).alias("mean"))
-        )
-        deviation = F.abs(value - F.col("mean"))
-        spread = F.sqrt(F.sum(deviation**2 * weight) / F.sum(weight))
+        means = values_left(open_keys).groupBy(*state).agg(F.sum(weight).alias("kept"), mean.alias("mean"))
         described = materialize(
-            join_null_safe(histogram, materialize(means, "clipping"), keys)
-            .where(value.between(F.col("lo"), F.col("hi")))
-            .groupBy(*state, "kept", "mean")
+            values_left(materialize(means, "clipping"))
+            .groupBy(*means.columns)
             .agg(spread.alias("spread"), F.max(deviation).alias("furthest")),
             "clipping",
         )

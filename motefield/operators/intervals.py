@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from motefield.functions.numbers import floor_div
 from motefield.functions.times import MICROS
 from motefield.operators.ordered import OrderedGroups, group_sum, running_sum
+from motefield.operators.skew import find_hot_keys, salted_join
 from motefield.workspace import materialize
 
 _WIDTH_STEP = 8
@@ -19,29 +20,33 @@ class IntervalIndex:
     """Intervals ``[start, start + seconds)`` binned by time, so that a row only meets those near it.
 
     Each interval is binned at a width just above its own length and so touches at most two bins. A row looks
-    into one bin for each width in use, of which there are at most a dozen.
+    into one bin for each width in use, of which there are at most a dozen. ``like`` stands in for the rows that will
+    be joined by their column ``time``; it shows which bins are crowded.
     """
 
-    def __init__(self, intervals: DataFrame, keys: Sequence[str], start: str, seconds: str):
-        self._keys, self._start, self._seconds = list(keys), start, seconds
+    def __init__(self, intervals: DataFrame, keys: Sequence[str], start: str, seconds: str, like: DataFrame, time: str):
+        self._start, self._seconds, self._time = start, seconds, time
         width = F.pow(F.lit(_WIDTH_STEP), F.ceil(F.log(float(_WIDTH_STEP), seconds))).cast("long")
         sized = intervals.where(F.col(seconds) > 0).withColumn("_width", width)
         self._widths = sized.agg(F.collect_set("_width")).first()[0]
         first_bin = floor_div(F.unix_seconds(start), F.col("_width"))
         last_bin = floor_div(F.unix_seconds(start) + F.col(seconds), F.col("_width"))
         self._bins = sized.withColumn("_bin", F.explode(F.sequence(first_bin, last_bin)))
+        self._hot = find_hot_keys(self._with_bins(like), [*keys, "_width", "_bin"])
 
-    def join(self, rows: DataFrame, time: str) -> DataFrame:
+    def join(self, rows: DataFrame) -> DataFrame:
         """Each row once for every interval of its key that holds its time."""
-        elapsed = F.unix_micros(time) - F.unix_micros(self._start)
+        elapsed = F.unix_micros(self._time) - F.unix_micros(self._start)
         return (
-            rows.withColumn("_width", F.explode(F.lit(self._widths).cast("array<long>")))
-            .withColumn("_bin", floor_div(F.unix_seconds(time), F.col("_width")))
-            .join(self._bins, [*self._keys, "_width", "_bin"])
+            salted_join(self._with_bins(rows), self._bins, self._hot, "inner", self._time)
             .where((elapsed >= 0) & (elapsed < F.col(self._seconds).cast("long") * MICROS))
             .drop("_width", "_bin")
         )
 
+    def _with_bins(self, rows: DataFrame) -> DataFrame:
+        each_width = rows.withColumn("_width", F.explode(F.lit(self._widths).cast("array<long>")))
+        return each_width.withColumn("_bin", floor_div(F.unix_seconds(self._time), F.col("_width")))
+
 
 def range_summary(
     ranges: DataFrame, points: DataFrame, keys: Sequence[str], like: DataFrame | None = None
@@ -49,8 +54,8 @@ def range_summary(
     """Describe the points in each of many, freely overlapping ranges.
 
     ``ranges`` is distinct in the keys and the longs ``lo`` and ``hi``, both included; ``points`` has the keys, the
-    long ``at`` and a non-null ``value``, and ``like`` stands in for them when the work is divided. Every range that
-    holds a point gets ``points``, ``total``, ``highest`` and ``last_at``.
+    long ``at``, a non-null ``value`` and any int ``tie`` that tells points at one place apart; ``like`` stands in for
+    them when the work is divided. A range that holds a point gets ``points``, ``total``, ``highest`` and ``last_at``.
 
     The range ends cut a key's axis into segments, and each point is aggregated once, into its segment.
     Segments are rolled up into aligned blocks of 1, 2, 4, ... and a range reads at most two blocks per size.
@@ -88,11 +93,16 @@ def _combined() -> list[Column]:
 
 def _segments(ranges: DataFrame, points: DataFrame, keys: Sequence[str], like: DataFrame) -> DataFrame:
     """One row per range end, numbered along the axis, with the points from there to the next end."""
-    ends = ranges.select(*keys, "lo", "hi", F.explode(F.array("lo", F.col("hi") + 1)).alias("at"))
-    both = ends.withColumn("ends", F.lit(1)).unionByName(points.select(*keys, "at", "value"), allowMissingColumns=True)
-    planned_from = like.select(*keys, "at").union(ends.select(*keys, "at"))
+    ends = ranges.select(*keys, "lo", "hi", F.explode(F.array("lo", F.col("hi") + 1)).alias("at")).withColumns(
+        {"ends": F.lit(1), "is_point": F.lit(False), "tie": F.hash("lo", "hi")}
+    )
+
+    def among_ends(rows: DataFrame) -> DataFrame:
+        return ends.unionByName(rows.withColumn("is_point", F.lit(True)), allowMissingColumns=True)
+
+    both = among_ends(points)
     return (
-        OrderedGroups(planned_from, keys, ["at", "value", "lo", "hi"])
+        OrderedGroups(among_ends(like), keys, ["at", "is_point", "tie"])
         .annotate(both, segment=running_sum(F.col("ends")), segments=group_sum(F.col("ends")))
         .where(F.col("segment") > 0)
         .groupBy(*keys, "segment", "segments")

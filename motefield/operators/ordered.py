@@ -7,27 +7,28 @@ Without hot keys the plan is the plain window and nothing more.
 
 from __future__ import annotations
 
+import json
 import math
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from functools import reduce
+from itertools import takewhile
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import ArrayType, StructType
 
 from motefield.operators.skew import PIECES_PER_TASK, HotKeys, join_null_safe, planning_sample
 from motefield.session import hot_group_rows, shuffle_partitions
 from motefield.workspace import cached, materialize
 
-MAX_SLICES = 8192
+MAX_SLICES = 4096
 # Hot keys times slices never exceeds this, which is the bound on the summaries that are broadcast.
 MAX_SUMMARY_ROWS = 250_000
 
-_UNSLICED = -1
+_CANDIDATES_PER_SLICE = 16
 
 
 class _Reach(Enum):
@@ -122,17 +123,18 @@ def _frame(partition: Sequence[str], order: Sequence[str], reach: _Reach, includ
 
 
 class OrderedGroups:
-    """Rows grouped by ``keys`` and sorted by ``order``, whose first column is a number or a timestamp.
+    """Rows grouped by ``keys`` and sorted by ``order``.
 
-    The cuts are planned from a sample of ``like``, which needs only the keys and that first column. It can
-    be the frame to annotate or a cheaper one upstream of it: any cuts give the same result. Rows that tie in the
-    first column stay in one slice, so copies should be counted or dropped beforehand.
+    The cuts are planned from a sample of ``like``. That can be the frame to annotate or a cheaper one upstream of it:
+    any cuts give the same result. It needs the keys and the leading columns of the order. Rows that tie in all of
+    those stay in one slice, so copies should be counted or dropped beforehand.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
         self.order = list(order)
-        with cached(planning_sample(like.select(*keys, order[0]))) as sample:
+        self._cut_by = list(takewhile(lambda name: name in like.columns, order))
+        with cached(planning_sample(like.select(*keys, *self._cut_by))) as sample:
             self.hot = HotKeys.in_sample(sample, keys)
             self._cuts = self._plan_cuts(sample) if self.hot else []
 
@@ -152,30 +154,41 @@ class OrderedGroups:
         """:meth:`annotate` for rows that are cheaper to write down than to compute a second time."""
         return self.annotate(materialize(rows, "ordered") if self._cuts else rows, **folds)
 
-    def _position(self, rows: DataFrame) -> Column:
-        first = self.order[0]
-        is_time = isinstance(rows.schema[first].dataType, TimestampType)
-        # Adding zero turns -0.0 into 0.0, which sort as equal and must not be cut apart.
-        return (F.unix_micros(first) if is_time else F.col(first)).cast("double") + 0.0
+    def _position(self, rows: DataFrame) -> tuple[Column, StructType]:
+        """A row's place in the order as one value that survives being written as JSON, and that value's type."""
+        types = dict(rows.dtypes)
+        parts = [F.unix_micros(name).alias(name) if types[name] == "timestamp" else name for name in self._cut_by]
+        # With the exact type of parsed JSON, a comparison with a cut needs no cast.
+        kind = rows.select(*parts).schema.toNullable()
+        return F.struct(*parts).cast(kind).alias("_position"), kind
 
-    def _plan_cuts(self, sample: DataFrame) -> list[float]:
+    def _plan_cuts(self, sample: DataFrame) -> list[dict]:
+        """Positions that divide the hot rows into slices of similar size, picked from a few rows per slice."""
         spark = sample.sparkSession
         wanted = max(self.hot.rows // hot_group_rows(spark), PIECES_PER_TASK * shuffle_partitions(spark))
         slices = min(wanted, MAX_SLICES, MAX_SUMMARY_ROWS // len(self.hot.hashes))
-        positions = sample.where(self.hot.matches).select(self._position(sample).alias("position"))
-        cuts = positions.approxQuantile("position", [cut / slices for cut in range(1, slices)], 0.1 / slices)
-        return sorted({cut for cut in cuts if math.isfinite(cut)})
+        candidates = _CANDIDATES_PER_SLICE * slices
+        (in_order,) = (
+            sample.where(self.hot.matches)
+            .select(self._position(sample)[0])
+            .sample(min(1.0, candidates / self.hot.sampled), seed=1)
+            .limit(2 * candidates)
+            .agg(F.to_json(F.sort_array(F.collect_list("_position"))))
+            .first()
+        )
+        positions = json.loads(in_order)
+        step = max(1, math.ceil(len(positions) / slices))
+        return positions[step::step]
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        position = F.when(self.hot.matches, F.coalesce(self._position(rows), F.lit(-math.inf)))
-        slicer = Bucketizer(
-            splits=[-math.inf, *self._cuts, math.inf], inputCol="_position", outputCol="_bucket", handleInvalid="keep"
-        )
-        return (
-            slicer.transform(rows.withColumn("_position", position))
-            .withColumn("_slice", F.coalesce(F.col("_bucket").cast("int"), F.lit(_UNSLICED)))
-            .drop("_position", "_bucket")
-        )
+        """Add ``_slice``: null for an ordinary key, else the number of cuts up to the row, found by binary search."""
+        position, kind = self._position(rows)
+        sliced = rows.select("*", position, F.when(self.hot.matches, 0).alias("_slice"))
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            midpoints = F.from_json(F.lit(json.dumps(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])), ArrayType(kind))
+            in_upper_half = F.when(F.get(midpoints, "_slice") <= F.col("_position"), 1).otherwise(0)
+            sliced = sliced.withColumn("_slice", 2 * F.col("_slice") + in_upper_half)
+        return sliced.drop("_position")
 
     def _local(self, fold: Fold, partition: Sequence[str]) -> Column:
         if fold.shortcut:
@@ -211,7 +224,7 @@ class OrderedGroups:
         filled, in_order = F.col("_filled"), Window.partitionBy(*self.keys).orderBy("_filled")
         slices_up_to_here = F.sequence(
             F.coalesce(F.lag(filled).over(in_order) + 1, F.lit(0)),
-            F.when(F.lead(filled).over(in_order).isNull(), len(self._cuts) + 1).otherwise(filled),
+            F.when(F.lead(filled).over(in_order).isNull(), len(self._cuts)).otherwise(filled),
         )
         return (
             sliced.where(self.hot.matches & has_value)

@@ -22,29 +22,34 @@ MAX_HOT_KEYS = 1000
 PIECES_PER_TASK = 16
 
 _MAX_SALTS = 4096
+_MAX_BROADCAST_KEYS = 100_000
+_TASKS_PER_LANE = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _SEED = 17
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of at most :data:`MAX_HOT_KEYS` oversized keys, and about how many rows they hold."""
+    """The hashes of at most :data:`MAX_HOT_KEYS` oversized keys, with their rows in the sample and, roughly, in all."""
 
     keys: tuple[str, ...]
     hashes: tuple[int, ...]
+    sampled: int
     rows: int
 
     @classmethod
     def in_sample(cls, sample: DataFrame, keys: Sequence[str]) -> HotKeys:
         """The keys with more rows than one task should take, judging by a :func:`planning_sample`."""
-        largest = (
-            sample.groupBy(_key_hash(keys).alias("hash"))
-            .agg((F.count("*") / _sample_share(sample)).alias("rows"))
-            .where(F.col("rows") > hot_group_rows(sample.sparkSession))
-            .orderBy(F.desc("rows"))
+        share = _sample_share(sample)
+        largest = dict(
+            sample.groupBy(_key_hash(keys))
+            .count()
+            .where(F.col("count") > share * hot_group_rows(sample.sparkSession))
+            .orderBy(F.desc("count"))
             .take(MAX_HOT_KEYS)
         )
-        return cls(tuple(keys), tuple(key.hash for key in largest), int(sum(key.rows for key in largest)))
+        sampled = sum(largest.values())
+        return cls(tuple(keys), tuple(largest), sampled, round(sampled / share))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -80,6 +85,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str, salt_by: str) -> DataFrame:
+    """Join ``rows`` to a ``table`` that has few rows per key; null is a key like any other.
+
+    The rows of a hot key are salted and its entries are repeated for every salt. The salt comes from the column
+    ``salt_by`` and from the row's partition, so it also divides identical rows and is the same if a task runs again.
+    """
+    keys = list(hot.keys)
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"both sides of a salted join must have the same types in {keys}")
+    if not hot:
+        return join_null_safe(rows, table, keys, how)
+    salts = F.when(hot.matches, min(PIECES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SALTS)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by, F.spark_partition_id()), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -89,20 +111,17 @@ def lookup(
     salt_by: str,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key; null is a key like any other.
+    """Find the hot keys of ``rows``, then do a :func:`salted_join`."""
+    return salted_join(rows, table, find_hot_keys(rows if like is None else like, keys), how, salt_by)
 
-    The rows of a hot key are salted and its entry is repeated for every salt. The salt comes from the column
-    ``salt_by`` and from the row's partition, so it also divides identical rows and is the same if a task runs again.
+
+def merge_lane() -> Column:
+    """An extra grouping key for sketches, shared by neighbouring tasks.
+
+    Every task hands on a sketch per group. Merging those lane by lane first keeps the sketches of a million tasks
+    from all going to one.
     """
-    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
-        raise TypeError(f"both sides of a lookup must have the same types in {list(keys)}")
-    hot = find_hot_keys(rows if like is None else like, keys)
-    if not hot:
-        return join_null_safe(rows, table, keys, how)
-    salts = F.when(hot.matches, min(PIECES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SALTS)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by, F.spark_partition_id()), salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_null_safe(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+    return F.floor(F.spark_partition_id() / _TASKS_PER_LANE).alias("lane")
 
 
 def split_by_size(
@@ -122,4 +141,6 @@ def split_by_size(
     large, count = materialize_counted(oversized(rows), "oversized")
     if not count:
         return rows, None
+    if count <= _MAX_BROADCAST_KEYS:
+        large = F.broadcast(large)
     return join_null_safe(rows, large, keys, "left_anti"), join_null_safe(rows, large, keys, "left_semi")

@@ -23,23 +23,16 @@ def _stack(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.unionByName(second, allowMissingColumns=True)
 
 
-def as_of_join(
-    rows: DataFrame,
-    offers: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    ties: Sequence[str] = (),
-    like: DataFrame | None = None,
-) -> DataFrame:
+def as_of_join(rows: DataFrame, offers: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str]) -> DataFrame:
     """Add ``match``: a struct of the key's latest offer at or before each row's time, null if there is none.
 
-    Of several offers at one time, the one that is greatest in the ``ties`` columns wins.
+    Of several offers at one time, the one that is greatest in the ``ties`` columns wins. The rows have these columns
+    too, which lets a crowd of them at one time be divided.
     """
-    payload = [name for name in offers.columns if name not in keys]
-    tie_columns = {f"_tie_{name}": F.col(name) for name in ties}
-    offered = offers.withColumns({"_offer": F.struct(*payload), "_asks": F.lit(False), **tie_columns})
-    both = _stack(rows.withColumn("_asks", F.lit(True)), offered.select(*keys, time, "_offer", "_asks", *tie_columns))
-    groups = OrderedGroups(both if like is None else like, keys, [time, "_asks", *tie_columns])
+    offer = F.struct(*(name for name in offers.columns if name not in keys))
+    offered = offers.select(*keys, time, *ties, offer.alias("_offer"), F.lit(False).alias("_asks"))
+    both = _stack(rows.withColumn("_asks", F.lit(True)), offered)
+    groups = OrderedGroups(both, keys, [time, "_asks", *ties])
     return groups.annotate(both, match=latest(F.col("_offer"))).where("_asks").select(*rows.columns, "match")
 
 
@@ -89,13 +82,7 @@ def trailing_window(
 
 
 def mean_of_active(
-    rows: DataFrame,
-    spans: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: Sequence[str],
-    like: DataFrame | None = None,
-    **folds: Fold,
+    rows: DataFrame, spans: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], **folds: Fold
 ) -> DataFrame:
     """Add, for each of ``values``, its mean over the key's spans that hold the row's time, the first of ``order``.
 
@@ -125,11 +112,12 @@ def mean_of_active(
         total = F.col(f"_open_units_{name}") + F.col(f"_open_fraction_{name}") / _FRACTION_UNITS
         return F.try_divide(total, F.col(f"_open_count_{name}")).alias(name)
 
-    planned_from = (rows if like is None else like).select(*keys, time).union(spans.select(*keys, "last"))
+    questions = rows.withColumn("_edge", F.lit(asks))
+    planned_from = _stack(questions, spans.select(*keys, F.col("last").alias(time), F.lit(closes).alias("_edge")))
     open_parts = {f"_open{name}": running_sum(-F.col("_edge") * F.col(name)) for name in parts}
     return (
         OrderedGroups(planned_from, keys, [time, "_edge", *ties])
-        .annotate(_stack(rows.withColumn("_edge", F.lit(asks)), changes), **open_parts, **folds)
+        .annotate(_stack(questions, changes), **open_parts, **folds)
         .where(F.col("_edge") == asks)
         .select(*rows.columns, *folds, *map(mean, values))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motefield.functions.times import utc_day
+from motefield.operators.skew import merge_lane
 from motefield.sources.schemas import MEASURES
 
 # 2**14 HyperLogLog registers: about 8 KiB per sketch and a standard error of 0.8%.
@@ -44,7 +45,7 @@ def active_sensors(summaries: DataFrame, span_days: int = 3) -> DataFrame:
 def measure_quantiles(records: DataFrame) -> DataFrame:
     """The exact extremes and estimated quantiles of every measure, per country and over all (null) countries.
 
-    Each value goes into one sketch, its country's. The overall figures come from merging those.
+    Each value goes into one sketch, of its country. The overall figures come from merging those.
     """
     summaries = [
         F.struct(
@@ -58,7 +59,8 @@ def measure_quantiles(records: DataFrame) -> DataFrame:
     ]
     estimates = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(level)) for name, level in _QUANTILES.items()}
     return (
-        records.groupBy("country")
+        records.select("*", merge_lane())
+        .groupBy("country", "lane")
         .agg(F.array(*summaries).alias("summaries"))
         .select("country", F.inline("summaries"))
         .where(F.col("points") > 0)

@@ -18,6 +18,8 @@ USUAL_RANGE_HOURS = (6, 24, 168)
 
 # Microseconds beyond any real time, standing for an open end of a range.
 _OPEN_END = 2**62
+# Sensors that report at the same instant are told apart by this much of a hash, which is cheaper to shuffle than ids.
+_TIE_MASK = 0xFF
 
 
 def binned_series(records: DataFrame, scale: AqiScale = STANDARD_SCALE, bin_seconds: int = HOUR) -> DataFrame:
@@ -115,13 +117,14 @@ def answer_requests(requests: DataFrame, records: DataFrame, scale: AqiScale = S
         F.collect_set("measure").alias("wanted"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
     )
     values = F.array(*(measure_value(name, scale) for name in SELECTABLE_MEASURES))
-    timed = records.select("location_id", F.unix_micros("event_time").alias("at"), values.alias("values"))
+    columns = {"at": F.unix_micros("event_time"), "tie": F.hash("sensor_id").bitwiseAND(_TIE_MASK), "values": values}
+    timed = records.withColumns(columns).select("location_id", *columns)
     place = F.array_position(F.lit(list(SELECTABLE_MEASURES)), F.col("measure")).cast("int")
     points = (
         lookup(timed, wanted, ["location_id"], "inner", salt_by="at")
         .where(F.col("at").between(F.col("lo"), F.col("hi")))
         .withColumn("measure", F.explode("wanted"))
-        .select(*series, "at", F.element_at("values", place).alias("value"))
+        .select(*series, "at", "tie", F.element_at("values", place).alias("value"))
         .where(F.col("value").isNotNull())
     )
     all_points = timed.withColumn("measure", F.explode(F.lit(list(SELECTABLE_MEASURES))))

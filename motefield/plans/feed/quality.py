@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from motefield.functions.times import seconds_between
 from motefield.operators.quantiles import quantile, ranked_histogram, weight_where
-from motefield.operators.skew import lookup
+from motefield.operators.skew import lookup, merge_lane
 from motefield.plans.feed.readings import (
     as_text,
     lacks_name,
@@ -23,6 +23,7 @@ from motefield.sources.files import save_parquet
 # The sketch's counts are off by less than 3.5 / _SENDERS_TRACKED of all rows.
 _SENDERS_TRACKED = 10_000
 _SENDER_MARGIN = 0.9
+_SENDER_KINDS = ("sensor", "location")
 
 
 def split_dead_letters(readings: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -90,12 +91,20 @@ def heavy_senders(readings: DataFrame, share: float = 0.01) -> DataFrame:
     candidates = int(1 / bar) + 1
     tracked = max(_SENDERS_TRACKED, 50 * candidates)
 
+    def sketch(kind: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", as_text(F.col(kind)), F.lit(tracked)).alias(kind)
+
     def leaders(kind: str) -> Column:
-        top = F.call_function("approx_top_k", as_text(F.col(f"{kind}.id")), F.lit(candidates), F.lit(tracked))
+        merged = F.call_function("approx_top_k_combine", F.col(kind), F.lit(tracked))
+        top = F.call_function("approx_top_k_estimate", merged, F.lit(candidates))
         return F.struct(F.lit(kind).alias("kind"), top.alias("top"))
 
     return (
-        readings.agg(F.count("*").alias("total_rows"), F.array(leaders("sensor"), leaders("location")).alias("kinds"))
+        readings.select(merge_lane(), *(F.col(f"{kind}.id").alias(kind) for kind in _SENDER_KINDS))
+        .groupBy("lane")
+        .agg(F.count("*").alias("rows"), *map(sketch, _SENDER_KINDS))
+        .groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("total_rows"), F.array(*map(leaders, _SENDER_KINDS)).alias("kinds"))
         .select("total_rows", F.inline("kinds"))
         .select("kind", "total_rows", F.inline("top"))
         .where(F.col("count") >= F.col("total_rows") * bar)

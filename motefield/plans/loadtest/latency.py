@@ -108,10 +108,10 @@ def by_phase(phases: DataFrame, requests: DataFrame) -> DataFrame:
     Phases that cover the same span of a run are worked out once.
     """
     span = ["run_id", "started_at", "duration_s"]
-    spans = IntervalIndex(phases.select(*span).distinct(), ["run_id"], "started_at", "duration_s")
-    attributed = spans.join(distinct_requests(requests, "run_id", "ts", LATENCY), "ts")
+    spans = IntervalIndex(phases.select(*span).distinct(), ["run_id"], "started_at", "duration_s", requests, "ts")
+    attributed = spans.join(distinct_requests(requests, "run_id", "ts", LATENCY))
     traffic = (
-        ranked_histogram(attributed, span, LATENCY, like=spans.join(requests, "ts"))
+        ranked_histogram(attributed, span, LATENCY, like=spans.join(requests))
         .groupBy(*span)
         .agg(
             F.sum("weight").alias("requests"),
@@ -120,7 +120,7 @@ def by_phase(phases: DataFrame, requests: DataFrame) -> DataFrame:
         )
     )
     arrivals = requests.groupBy("run_id", "user_id").agg(F.min("ts").alias("ts"))
-    newcomers = spans.join(arrivals, "ts").groupBy(*span).agg(F.count("*").alias("new_users"))
+    newcomers = spans.join(arrivals).groupBy(*span).agg(F.count("*").alias("new_users"))
     return lookup(phases, traffic.join(newcomers, span, "left"), span, salt_by="phase_id").select(
         "phase_id",
         "run_id",

@@ -1,10 +1,13 @@
 """Window functions, runs and quantiles over groups of any size."""
 
+import math
 import random
 import statistics
 from itertools import groupby
 
 import numpy as np
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from motefield.operators import ordered
@@ -80,10 +83,21 @@ def test_a_rare_value_is_carried_across_slices_that_have_none(data, crowded):
     assert found == [(None, 1)] * 200 + [(None, None)] + [(1, None)] * 200
 
 
-def test_a_hot_key_is_sorted_by_many_tasks(spark, data, crowded):
+def test_odd_values_in_the_order_are_cut_where_they_sort(data, crowded):
+    generator = random.Random(3)
+    numbers, texts = [None, -math.inf, -0.0, 0.0, 1e-300, math.inf, math.nan], [None, "", '"', "\\", "é", "😀"]
+    values = [("hot", generator.choice(numbers), generator.choice(texts), at(n / 1e6)) for n in range(500)]
+    rows, order = data.write("rows", values, "key STRING, a DOUBLE, b STRING, c TIMESTAMP"), ["a", "b", "c"]
+    sliced = OrderedGroups(rows, ["key"], order).annotate(rows, number=ordered.row_number())
+    plain = rows.withColumn("number", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
+    assert rows_of(sliced, "c", "number") == rows_of(plain, "c", "number")
+
+
+@pytest.mark.parametrize("order", [["place"], ["value", "place"]], ids=["distinct", "tied-in-the-first-column"])
+def test_a_hot_key_is_sorted_by_many_tasks(spark, data, crowded, order):
     rows = numbered(data, {"hot": [1] * 1000}, "BIGINT")
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        annotated = OrderedGroups(rows, ["key"], ["place"]).annotate(rows, number=ordered.row_number())
+        annotated = OrderedGroups(rows, ["key"], order).annotate(rows, number=ordered.row_number())
         per_task = annotated.groupBy(F.spark_partition_id()).agg(F.count_distinct("number").alias("rows"))
         assert max(values_of(per_task, "rows")) < 300
 

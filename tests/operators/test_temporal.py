@@ -24,12 +24,13 @@ def timed(data, name: str, rows: list[tuple[int, str, int]]):
 
 def test_as_of_join_takes_the_latest_offer_and_breaks_ties(data, either_plan):
     rows, offers = moments(1, 200), moments(2, 150)
-    matched = as_of_join(timed(data, "row", rows), timed(data, "offer", offers), ["key"], "time", ["offer_no"])
+    sides = [timed(data, *side).toDF("no", "key", "time") for side in (("row", rows), ("offer", offers))]
+    matched = as_of_join(*sides, ["key"], "time", ["no"])
     expected = [
         (number, max(((when, no) for no, of, when in offers if of == key and when <= second), default=[None])[-1])
         for number, key, second in rows
     ]
-    assert rows_of(matched, "row_no", "match.offer_no") == expected
+    assert rows_of(matched, "no", "match.no") == expected
 
 
 def test_trailing_window_includes_both_ends(data, either_plan):
@@ -63,13 +64,14 @@ def test_mean_of_the_spans_that_hold_a_time(data, either_plan):
     assert rows_of(means, "row_no", "value") == close_to(expected)
 
 
-def test_interval_index_finds_every_interval_that_holds_a_time(data):
+def test_interval_index_finds_every_interval_that_holds_a_time(data, either_plan):
     lengths = [-1, 0, 1, 7, 8, 9, 64, 65, 2**31 - 1]
     rows = moments(6, 100)
     intervals = [(*start, length) for start, length in zip(moments(7, 45), lengths * 5)]
     interval_rows = [(number, key, at(start), length) for number, key, start, length in intervals]
     frame = data.write("intervals", interval_rows, "interval_no BIGINT, key STRING, start TIMESTAMP, seconds INT")
-    joined = IntervalIndex(frame, ["key"], "start", "seconds").join(timed(data, "row", rows), "time")
+    probes = timed(data, "row", rows)
+    joined = IntervalIndex(frame, ["key"], "start", "seconds", probes, "time").join(probes)
     assert rows_of(joined, "row_no", "interval_no") == [
         (row_no, interval_no)
         for row_no, key, second in rows

@@ -6,10 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from motefield.operators import skew
 from motefield.plans.air.queries import approx_measure_quantiles
 from motefield.plans.air.sketches import active_sensors, activity_summaries
 from motefield.plans.feed.quality import heavy_senders
 from motefield.plans.loadtest.queries import approx_latency_percentiles
+from motefield.session import temporary_settings
 from tests.builders import at
 from tests.comparison import rows_of
 
@@ -53,13 +55,17 @@ def test_a_sensor_active_on_several_days_counts_once(data):
     assert estimates == [pytest.approx(day, rel=0.05) for day in [*truth, (1, 1, 1, 1)]]
 
 
-def test_heavy_senders_among_more_ids_than_the_sketch_tracks(data):
+@pytest.mark.parametrize("tasks", [1, 12])
+def test_heavy_senders_among_more_ids_than_the_sketch_tracks(spark, data, monkeypatch, tasks):
+    monkeypatch.setattr(skew, "_TASKS_PER_LANE", 3)
     sensors = [1] * 20_000 + [None] * 1_000 + [2] * 799 + list(range(100, 78_301))
     np.random.default_rng(1).shuffle(sensors)
     rows = [({"id": sensor}, {"id": 7}) for sensor in sensors]
     readings = data.write("readings", rows, "sensor STRUCT<id: BIGINT>, location STRUCT<id: BIGINT>")
     truth = Counter(("sensor", str(sensor)) for sensor in sensors) + Counter({("location", "7"): 100_000})
-    assert rows_of(heavy_senders(readings)) == [
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = rows_of(heavy_senders(readings.repartition(tasks)))
+    assert found == [
         (*sender, pytest.approx(truth[sender], abs=200), 100_000)
         for sender in [("location", "7"), ("sensor", "1"), ("sensor", "None")]
     ]
