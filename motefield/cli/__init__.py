@@ -6,11 +6,14 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from motefield.cli import analyses, fleet, store
 from motefield.session import build_session
 
+_USAGE_ERROR = 2
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
@@ -24,7 +27,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, on a new session unless one is given, and return its exit status."""
-    options = build_parser().parse_args(argv)
+    parser = build_parser()
+    options = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("motefield").setLevel(logging.INFO)
-    return options.run(spark or build_session(options.master), options) or 0
+    try:
+        return options.run(spark or build_session(options.master), options) or 0
+    except (AnalysisException, ValueError) as mistake:
+        parser.exit(_USAGE_ERROR, f"{parser.prog}: {str(mistake).splitlines()[0]}\n")

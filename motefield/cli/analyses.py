@@ -78,7 +78,7 @@ def live(spark: SparkSession, options: Namespace) -> None:
     """Keep a live table current from arriving Parquet files. After a stop, the same command resumes."""
     job = LIVE_JOBS[options.job](spark, options.state)
     if len(options.inbox) != len(job.inputs):
-        raise SystemExit(f"{options.job} takes an inbox for each of: {', '.join(one.table for one in job.inputs)}")
+        raise ValueError(f"{options.job} takes an inbox for each of: {', '.join(one.table for one in job.inputs)}")
     streams = [stream_inbox(spark, folder, source) for folder, source in zip(options.inbox, job.inputs)]
     common.run_stream(job, streams, options)
 

@@ -1,3 +1,4 @@
+-- Holds while ids and states are plain words, as the log's unquoted format requires.
 WITH $fleet_samples, $fleet_points, $logged_samples,
 valid_lines AS (
     SELECT 'log' AS file_name, row_number() OVER (ORDER BY polled_at, poll_id, instance_id) AS line_no,

@@ -84,8 +84,20 @@ def test_a_query_and_a_live_job_by_name(spark, data, tmp_path, run, capsys):
     run("live apdex --inbox ~/inbox --state ~/state --drain")
     run("live-table apdex --state ~/state --out ~/table")
     assert values_of(spark.read.parquet(f"{tmp_path}/table"), "apdex") == [0.75]
-    with pytest.raises(SystemExit, match="load_requests, fleet_metrics"):
-        run("live slow_requests --inbox ~/inbox --state ~/other --drain")
+
+
+@pytest.mark.parametrize(
+    ("line", "message"),
+    [
+        ("scaling --metrics ~/missing", "Path does not exist"),
+        ("scaling --metrics ~ --low-cpu 90", "must not exceed"),
+        ("live slow_requests --inbox ~ --state ~/state", "load_requests, fleet_metrics"),
+    ],
+)
+def test_a_mistake_is_explained_and_has_its_own_exit_status(run, capsys, line, message):
+    with pytest.raises(SystemExit, match="2"):
+        run(line)
+    assert message in capsys.readouterr().err
 
 
 def test_a_running_job_picks_up_new_files(spark, data, tmp_path):
