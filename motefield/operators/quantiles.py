@@ -18,17 +18,23 @@ from motefield.workspace import materialize
 
 
 def ranked_histogram(
-    rows: DataFrame, keys: Sequence[str], value: str, *extras: Column, like: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    *extras: Column,
+    distinct: bool = False,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """One row per key and distinct ``value``, null included, ready for :func:`quantile`.
 
     ``weight`` counts the rows with that value, ``rank`` the non-null values up to and including it, and
-    ``population`` all non-null values of the key. ``extras`` are further aggregates per value. ``like`` is
-    as in :class:`OrderedGroups`.
+    ``population`` all non-null values of the key. ``extras`` are further aggregates per value. With ``distinct``,
+    copies of a row count once. ``like`` is as in :class:`OrderedGroups`.
     """
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("weight"), *extras)
-    counted = F.when(F.col(value).isNotNull(), F.col("weight")).otherwise(0)
     groups = OrderedGroups(rows if like is None else like, keys, [value])
+    rows = groups.hot.shuffle_once(rows)
+    histogram = (rows.distinct() if distinct else rows).groupBy(*keys, value).agg(F.count("*").alias("weight"), *extras)
+    counted = F.when(F.col(value).isNotNull(), F.col("weight")).otherwise(0)
     return groups.annotate_once(histogram, rank=running_sum(counted), population=group_sum(counted))
 
 

@@ -59,6 +59,13 @@ class HotKeys:
         """True on the rows of a hot key. Never null."""
         return _key_hash(self.keys).isin(*self.hashes)
 
+    def shuffle_once(self, rows: DataFrame) -> DataFrame:
+        """If no key is hot, bring each key's rows together at once, so that the steps within a key share one shuffle.
+
+        Otherwise those steps keep their own, finer shuffles, each with its aggregation ahead of it.
+        """
+        return rows if self else rows.repartition(*self.keys)
+
 
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys, *(F.isnull(key) for key in keys))

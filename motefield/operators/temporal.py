@@ -37,19 +37,18 @@ def as_of_join(rows: DataFrame, offers: DataFrame, keys: Sequence[str], time: st
 
 
 def trailing_window(
-    rows: DataFrame,
+    values: DataFrame,
     keys: Sequence[str],
     time: str,
     width_micros: int,
     sums: Sequence[str],
     maxima: Sequence[str] = (),
-    asks: Column | None = None,
+    questions: DataFrame | None = None,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace the columns ``sums`` and ``maxima`` by their sum or maximum over the key's ``[time - width, time]``.
+    """Give each question the ``sums`` and ``maxima`` of these columns over its key's ``[time - width, time]``.
 
-    Only the rows where ``asks`` holds are returned, by default all. Rows that ask and also have values must
-    be unique in key and time.
+    Without ``questions``, every row of ``values`` is one; those rows must then be unique in key and time.
 
     Time is cut into blocks of one width, so a window is the tail of one block plus the head of the next.
     Each value is echoed one block later; a forward pass over the originals then gives the heads and a
@@ -60,25 +59,31 @@ def trailing_window(
         "_block": floor_div(F.unix_micros(time), width_micros),
         "_offset": F.pmod(F.unix_micros(time), F.lit(width_micros)),
     }
-    running = {**dict.fromkeys(sums, running_sum), **dict.fromkeys(maxima, running_max)}
-    gives, question, echo = 0, 1, 2
-    role = F.lit(question) if asks is None else F.when(asks, question).otherwise(gives)
-    roles = F.when(F.coalesce(*running).isNull(), F.array(role)).otherwise(F.array(role, F.lit(echo)))
+    planned_from = (values if like is None else like).withColumns(position)
+    groups = OrderedGroups(planned_from, [*keys, "_block"], ["_offset", "_role"])
+
+    gives, asks, echo = 0, 1, 2
+    if questions is None:
+        rows = values.withColumn("_role", F.lit([asks, echo]))
+    else:
+        if groups.hot:
+            combined = [*(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in maxima)]
+            values = values.groupBy(*keys, time).agg(*combined)
+        rows = _stack(questions.withColumn("_role", F.lit([asks])), values.withColumn("_role", F.lit([gives, echo])))
     is_echo = F.col("_role") == echo
     echoed = (
         rows.withColumns(position)
-        .withColumn("_role", F.explode(roles))
+        .withColumn("_role", F.explode("_role"))
         .withColumn("_block", F.col("_block") + is_echo.cast("long"))
     )
 
     folds, totals = {}, {}
-    for name, fold in running.items():
+    for name, fold in {**dict.fromkeys(sums, running_sum), **dict.fromkeys(maxima, running_max)}.items():
         folds[f"_head_{name}"] = head = fold(F.when(~is_echo, F.col(name)))
         folds[f"_tail_{name}"] = fold(F.when(is_echo, F.col(name)), backwards=True)
         totals[name] = head.merge(F.col(f"_head_{name}"), F.col(f"_tail_{name}"))
-    planned_from = (rows if like is None else like).withColumns(position)
-    groups = OrderedGroups(planned_from, [*keys, "_block"], ["_offset", "_role"])
-    return groups.annotate(echoed, **folds).where(F.col("_role") == question).withColumns(totals).select(*rows.columns)
+    answers = groups.annotate(echoed, **folds).where(F.col("_role") == asks).withColumns(totals)
+    return answers.select(*rows.drop("_role").columns)
 
 
 def mean_of_active(
@@ -91,33 +96,32 @@ def mean_of_active(
     like rows full of nulls.
     """
     time, *ties = order
+    opens, asks, closes = -1, 0, 1
+    questions = rows.withColumn("_edge", F.lit(asks))
+    closings = spans.select(*keys, F.col("last").alias(time), F.lit(closes).alias("_edge"))
+    groups = OrderedGroups(_stack(questions, closings), keys, [time, "_edge", *ties])
+
     parts = {}
     for name in values:
-        parts[f"_count_{name}"] = F.count(name)
-        parts[f"_units_{name}"] = F.sum(F.rint(name))
-        parts[f"_fraction_{name}"] = F.sum(F.rint((F.col(name) - F.rint(name)) * _FRACTION_UNITS))
-    opens, asks, closes = -1, 0, 1
+        parts[f"_count_{name}"] = F.col(name).isNotNull().cast("long")
+        parts[f"_units_{name}"] = F.rint(name)
+        parts[f"_fraction_{name}"] = F.rint((F.col(name) - F.rint(name)) * _FRACTION_UNITS)
+    spans = spans.where(F.col("first") <= F.col("last")).withColumns(parts)
+    if groups.hot:
+        spans = spans.groupBy(*keys, "first", "last").agg(*(F.sum(name).alias(name) for name in parts))
     edges = F.array(
         F.struct(F.col("first").alias(time), F.lit(opens).alias("_edge")),
         F.struct(F.col("last").alias(time), F.lit(closes).alias("_edge")),
     )
-    changes = (
-        spans.where(F.col("first") <= F.col("last"))
-        .groupBy(*keys, "first", "last")
-        .agg(*(part.alias(name) for name, part in parts.items()))
-        .select(*keys, *parts, F.inline(edges))
-    )
+    changes = spans.select(*keys, *parts, F.inline(edges))
 
     def mean(name: str) -> Column:
         total = F.col(f"_open_units_{name}") + F.col(f"_open_fraction_{name}") / _FRACTION_UNITS
         return F.try_divide(total, F.col(f"_open_count_{name}")).alias(name)
 
-    questions = rows.withColumn("_edge", F.lit(asks))
-    planned_from = _stack(questions, spans.select(*keys, F.col("last").alias(time), F.lit(closes).alias("_edge")))
     open_parts = {f"_open{name}": running_sum(-F.col("_edge") * F.col(name)) for name in parts}
     return (
-        OrderedGroups(planned_from, keys, [time, "_edge", *ties])
-        .annotate(_stack(questions, changes), **open_parts, **folds)
+        groups.annotate(_stack(questions, changes), **open_parts, **folds)
         .where(F.col("_edge") == asks)
         .select(*rows.columns, *folds, *map(mean, values))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from motefield.functions.aqi import DUST_NAMES, STANDARD_SCALE, AqiScale, dust_values, register_sql_functions
 from motefield.functions.numbers import readable_float
+from motefield.operators.skew import find_hot_keys
 from motefield.plans.feed.readings import FIELD_PATHS, first_sightings, flat_fields, has_measures, merge_readings
 
 
@@ -35,7 +36,7 @@ def index_readings(readings: DataFrame, scale: AqiScale = STANDARD_SCALE) -> Dat
     measure_count = F.aggregate(
         "lists", F.lit(0).cast("long"), lambda total, entry: total + entry["copies"] * F.size(entry["measures"])
     )
-    return merge_readings(flat, keys, ["id", "polled_at"], scale).select(
+    return merge_readings(find_hot_keys(flat, keys).shuffle_once(flat), keys, ["id", "polled_at"], scale).select(
         *keys,
         *(name for name in FIELD_PATHS if name not in keys),
         "aqi",

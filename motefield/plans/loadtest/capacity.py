@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from motefield.functions.times import MICROS, MINUTE, period_number, seconds_between
 from motefield.operators.ordered import OrderedGroups, running_sum
-from motefield.operators.quantiles import quantile, ranked_histogram
+from motefield.operators.quantiles import quantile
 from motefield.operators.temporal import trailing_window
 from motefield.plans.fleet.inventory import PENDING, RUNNING, samples, with_state_before
 from motefield.plans.fleet.metrics import MEAN_SECONDS, group_cpu_points, group_minutes
 from motefield.plans.fleet.scaling import STANDARD_POLICY
-from motefield.plans.loadtest.latency import LATENCY, distinct_requests
+from motefield.plans.loadtest.latency import LATENCY, distinct_requests, ranked_latencies
 
 _GROUP_MINUTE = ["group_name", "minute"]
 # A line that rises more slowly than this counts as flat.
@@ -52,7 +52,7 @@ def timeline(requests: DataFrame, metrics: DataFrame) -> DataFrame:
     """Traffic, latency, CPU load and fleet size of each group, minute by minute."""
     sent = _by_minute(requests)
     traffic = (
-        ranked_histogram(distinct_requests(sent, *_GROUP_MINUTE, LATENCY), _GROUP_MINUTE, LATENCY, like=sent)
+        ranked_latencies(sent, _GROUP_MINUTE)
         .groupBy(*_GROUP_MINUTE)
         .agg(F.sum("weight").alias("requests"), quantile(LATENCY, 0.95).alias("p95_ms"))
     )
@@ -85,18 +85,14 @@ def effect_of_new_instances(
     responses = distinct_requests(requests.where(F.col(LATENCY).isNotNull()), "group_name", "ts", LATENCY)
     latency = responses.select("group_name", "ts", F.col(LATENCY).alias("latency"))
     values = ("cpu", "latency")
-    instants = (
-        cpu.unionByName(latency, allowMissingColumns=True)
-        .groupBy("group_name", "ts")
-        .agg(*(F.sum(name).alias(name) for name in values), *(F.count(name).alias(f"{name}_count") for name in values))
-    )
+    counts = {f"{name}_count": F.col(name).isNotNull().cast("long") for name in values}
     answers = trailing_window(
-        questions.unionByName(instants, allowMissingColumns=True),
+        cpu.unionByName(latency, allowMissingColumns=True).withColumns(counts),
         ["group_name"],
         "ts",
         span - 1,
-        [*values, *(f"{name}_count" for name in values)],
-        asks=F.col("side").isNotNull(),
+        sums=[*values, *counts],
+        questions=questions,
         like=cpu.select("group_name", "ts").union(requests.select("group_name", "ts")),
     )
     return answers.groupBy(*joined).agg(

@@ -5,6 +5,7 @@ A request that timed out has no latency; a request that was logged twice counts
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -57,12 +58,18 @@ def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
     return requests.select("request_id", *columns).distinct()
 
 
+def ranked_latencies(requests: DataFrame, keys: Sequence[str], *extras: Column) -> DataFrame:
+    """The :func:`ranked_histogram` of each key's latencies. ``extras`` can use the ``status_code``."""
+    columns = ["request_id", *keys, LATENCY, *(["status_code"] if extras else [])]
+    return ranked_histogram(requests.select(*columns), keys, LATENCY, *extras, distinct=True)
+
+
 def report(requests: DataFrame, objectives: Objectives = STANDARD_OBJECTIVES) -> DataFrame:
     """Each run's exact p95 and p99, whether they meet the objectives, and its Apdex score."""
-    latencies = ranked_histogram(distinct_requests(requests, "run_id", LATENCY), ["run_id"], LATENCY, like=requests)
     within = (settled("p95_ms") <= objectives.p95_ms) & (settled("p99_ms") <= objectives.p99_ms)
     return (
-        latencies.groupBy("run_id")
+        ranked_latencies(requests, ["run_id"])
+        .groupBy("run_id")
         .agg(
             F.sum("weight").alias("requests"),
             F.max("population").alias("responses"),
@@ -85,9 +92,8 @@ def by_endpoint(requests: DataFrame) -> DataFrame:
     """Volume, failures and exact latency figures for each endpoint of each run."""
     keys = ["run_id", "endpoint"]
     errors = F.count_if(F.col("status_code") >= _FIRST_ERROR_STATUS).alias("errors")
-    once = distinct_requests(requests, *keys, LATENCY, "status_code")
     return (
-        ranked_histogram(once, keys, LATENCY, errors, like=requests)
+        ranked_latencies(requests, keys, errors)
         .groupBy(*keys)
         .agg(
             F.sum("weight").alias("requests"),
@@ -109,9 +115,8 @@ def by_phase(phases: DataFrame, requests: DataFrame) -> DataFrame:
     """
     span = ["run_id", "started_at", "duration_s"]
     spans = IntervalIndex(phases.select(*span).distinct(), ["run_id"], "started_at", "duration_s", requests, "ts")
-    attributed = spans.join(distinct_requests(requests, "run_id", "ts", LATENCY))
     traffic = (
-        ranked_histogram(attributed, span, LATENCY, like=spans.join(requests))
+        ranked_latencies(spans.join(requests), span)
         .groupBy(*span)
         .agg(
             F.sum("weight").alias("requests"),

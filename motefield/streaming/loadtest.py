@@ -111,17 +111,15 @@ class SlowRequestContext(StreamJob):
         return self.matches.read().drop(DAY_COLUMN)
 
     def _with_context(self, slow: DataFrame, points: DataFrame, like: DataFrame) -> DataFrame:
-        instants = points.groupBy("group_name", "ts").agg(
-            F.count("*").alias("points"), F.sum("cpu").alias("total"), F.max("cpu").alias("max_cpu")
-        )
+        cpu = F.col("cpu")
         answers = trailing_window(
-            slow.drop("cpu", "received_at").unionByName(instants, allowMissingColumns=True),
+            points.select("group_name", "ts", F.lit(1).alias("points"), cpu.alias("total"), cpu.alias("max_cpu")),
             ["group_name"],
             "ts",
             self.lookback_seconds * MICROS,
             sums=["points", "total"],
             maxima=["max_cpu"],
-            asks=F.col("request_id").isNotNull(),
+            questions=slow.drop("cpu", "received_at"),
             like=like,
         )
         figures = {"points": F.coalesce("points", F.lit(0)), "mean_cpu": F.col("total") / F.col("points")}
