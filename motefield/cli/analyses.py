@@ -1,4 +1,4 @@
-"""Commands that answer questions: the dashboard, the ready-made queries and the live tables."""
+"""Commands that answer questions: the dashboard, the models, the ready-made queries and the live tables."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from motefield.catalog import LIVE_JOBS, QUERIES
 from motefield.cli import common
 from motefield.plans.dashboard import panels
+from motefield.plans.models import forecast
 from motefield.sources.store import read_records
 from motefield.streaming.replay import stream_inbox
 
@@ -27,6 +28,9 @@ def add_commands(commands: common.Commands) -> None:
     parser.add_argument("--where", metavar="CONDITION", help="an SQL filter on the columns, such as 'value >= 12'")
     _add_selection(parser)
 
+    common.add_command(commands, train, store=_RECORDS, models="new folder for the models")
+    common.add_output(common.add_command(commands, outlook, store=_RECORDS, models="folder that train wrote"))
+
     parser = common.add_command(commands, query, data="folder with the input tables")
     _add_choice(parser, "query", QUERIES)
     common.add_output(parser)
@@ -69,6 +73,16 @@ def export(spark: SparkSession, options: Namespace) -> None:
     panels.export_csv(read_records(spark, options.store), selection, options.out, options.where, scale)
 
 
+def train(spark: SparkSession, options: Namespace) -> None:
+    """Train and save the dust forecast and the pollution warning."""
+    forecast.train_models(read_records(spark, options.store), options.models)
+
+
+def outlook(spark: SparkSession, options: Namespace) -> None:
+    """Give each location's dust level in an hour and its chance of pollution in six."""
+    common.emit(forecast.outlook(read_records(spark, options.store), options.models), options)
+
+
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a data folder."""
     common.emit(QUERIES[options.query](spark, options.data), options)

@@ -50,7 +50,7 @@ def scaling(spark: SparkSession, options: Namespace) -> None:
 
 
 def load_report(spark: SparkSession, options: Namespace) -> int:
-    """Judge load-test runs against latency objectives. The exit status is 1 if a run misses them."""
+    """Check load-test runs against latency objectives. The exit status is 1 if a run misses them."""
     requests = common.read_input(spark, options.requests, "load_requests")
     runs = write_report(requests, options.out, common.chosen_settings(Objectives, options))
     failed = runs.where("NOT passed").count()

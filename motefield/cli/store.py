@@ -60,7 +60,7 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     """Ingest everything in the feed folder once, as one snapshot, and show what became of it."""
     polls = (read_snapshots if options.snapshots else read_polls)(spark, options.feed)
     job = Ingest(spark, options.store, common.chosen_scale(spark, options))
-    outcomes = job.outcomes.read_write(job.add_polls(polls, one_snapshot=True))
+    outcomes = job.outcomes.read_write(job.add_snapshot(polls))
     outcomes.groupBy("stage", "outcome").sum("row_count").toDF("stage", "outcome", "rows").sort("stage").show()
 
 

@@ -61,7 +61,7 @@ class AqiScale:
 
     ``continuous`` closes those gaps by letting each band reach up to the next one, and gives negative
     values and NaN no index. ``swapped`` reads ``P1`` as PM10 and ``P2`` as PM2.5, for networks that
-    name their channels that way round.
+    name their channels so.
     """
 
     pm25_bands: tuple[Band, ...] = PM25_BANDS

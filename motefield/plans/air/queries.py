@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motefield.plans.air import levels, places, sketches
 from motefield.sources.dataset import read_scale, read_table
-from motefield.workspace import materialize
+from motefield.workspace import scratch_folder
 
 
 def daily_location_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +56,8 @@ def pollution_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active sensors and locations per country, answered from written daily summaries."""
-    summaries = materialize(sketches.activity_summaries(read_table(spark, data_dir, "stored_records")), "activity")
-    return sketches.active_sensors(summaries)
+    records = read_table(spark, data_dir, "stored_records")
+    return sketches.active_sensors(sketches.update_activity(records, scratch_folder(spark, "activity")))
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

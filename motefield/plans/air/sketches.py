@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from motefield.functions.times import utc_day
 from motefield.operators.skew import merge_lane
 from motefield.sources.schemas import MEASURES
+from motefield.sources.tables import DailyTable
 
 # 2**14 HyperLogLog registers: about 8 KiB per sketch and a standard error of 0.8%.
 _HLL_BITS = 14
@@ -26,6 +27,14 @@ def activity_summaries(records: DataFrame) -> DataFrame:
     )
 
 
+def update_activity(records: DataFrame, path: str) -> DataFrame:
+    """Summarise whole days of records into the table at ``path``, replacing those days, and return all its days."""
+    summaries = activity_summaries(records)
+    table = DailyTable(records.sparkSession, path, summaries.schema.toDDL())
+    table.replace(summaries)
+    return table.read()
+
+
 def active_sensors(summaries: DataFrame, span_days: int = 3) -> DataFrame:
     """Active sensors and locations per country and day, and the sensors of the span that ends on that day."""
     same_day = F.col("days_back") == 0

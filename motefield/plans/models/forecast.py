@@ -90,6 +90,27 @@ def warn(rows: DataFrame, model_dir: str) -> DataFrame:
     return scored.withColumn("chance", vector_to_array(F.col("probability"))[1])
 
 
+def train_models(records: DataFrame, folder: str) -> None:
+    """Train both models on all the records and save them in a new folder."""
+    trainers = {"forecast": (train_forecast, FORECAST_HOURS), "warning": (train_warning, WARNING_HOURS)}
+    for name, (train, horizon) in trainers.items():
+        train(materialize(examples(records, horizon).dropna(subset="target_p1"), "examples"), f"{folder}/{name}")
+
+
+def outlook(records: DataFrame, folder: str) -> DataFrame:
+    """Each location's latest hour, with what the models from :func:`train_models` expect after it."""
+
+    def latest(horizon: int) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy("location_id").orderBy(F.desc("target_hour")))
+        return examples(records, horizon).withColumn("age", age).where(F.col("age") == 1)
+
+    levels = forecast(latest(FORECAST_HOURS), f"{folder}/forecast").select(
+        "location_id", hour_start(F.col("target_hour") - FORECAST_HOURS).alias("hour_start"), "p1", "forecast_p1"
+    )
+    chances = warn(latest(WARNING_HOURS), f"{folder}/warning").select("location_id", "chance")
+    return levels.join(chances, "location_id")
+
+
 def backtest_forecast(records: DataFrame, model_dir: str) -> DataFrame:
     """Train on what was known before the last day, and forecast that day hour by hour."""
     known, held_out = _hold_out_last_day(records, FORECAST_HOURS)

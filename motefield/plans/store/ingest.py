@@ -65,12 +65,20 @@ class Ingest:
         self.set_aside = Table(spark, f"{store_dir}/set_aside", SET_ASIDE_SCHEMA)
         self.outcomes = Table(spark, f"{store_dir}/outcomes", OUTCOME_SCHEMA)
 
-    def add_polls(self, polls: DataFrame, label: str | None = None, one_snapshot: bool = False) -> str:
-        """Ingest raw responses. Each ``polled_at`` is a cycle, unless all are to count as ``one_snapshot``.
+    def add_polls(self, polls: DataFrame, label: str | None = None) -> str:
+        """Ingest raw responses, each ``polled_at`` as a cycle of its own.
 
         Returns the label of the write. Calling again with that label completes whatever is missing.
         """
-        return self._add(unpack_polls(polls), label or new_label(), cycle=[] if one_snapshot else ["polled_at"])
+        return self._add(unpack_polls(polls), label or new_label(), cycle=["polled_at"])
+
+    def add_snapshot(self, polls: DataFrame) -> str:
+        """Ingest raw responses as a single cycle and return the label of the write.
+
+        The label follows from the polls, so running again on the same ones only completes whatever is missing.
+        """
+        (fingerprint,) = polls.agg(F.sum(F.xxhash64(*polls.columns).cast("decimal(20)"))).first()
+        return self._add(unpack_polls(polls), f"snapshot-{fingerprint}", cycle=[])
 
     def add_readings(self, readings: DataFrame, label: str | None = None) -> str:
         """Ingest readings that are parsed already; otherwise like :meth:`add_polls`."""
@@ -83,6 +91,8 @@ class Ingest:
         return self._add(readings.withColumns(no_poll), label or new_label(), cycle=["polled_at"])
 
     def _add(self, unpacked: DataFrame, label: str, cycle: list[str]) -> str:
+        if self.outcomes.has_write(label):
+            return label
         self.store.summarise()
         with cached(_merge(unpacked, cycle, self.scale)) as merged:
             refused, sound = merged.where(F.col("refusal").isNotNull()), merged.where(F.col("refusal").isNull())
@@ -95,9 +105,11 @@ class Ingest:
 
 
 def run_cycle(spark: SparkSession, feed_dir: str, store_dir: str, scale: AqiScale = STANDARD_SCALE) -> DataFrame:
-    """Ingest everything landed in ``feed_dir`` as one snapshot and return the records that were appended."""
+    """Ingest everything landed in ``feed_dir`` as one snapshot and return the records that this run appended."""
     ingest = Ingest(spark, store_dir, scale)
-    return ingest.store.read_write(ingest.add_polls(read_polls(spark, feed_dir), one_snapshot=True))
+    earlier = len(ingest.store.writes())
+    ingest.add_snapshot(read_polls(spark, feed_dir))
+    return ingest.store.read_folders([write.folder for write in ingest.store.writes()[earlier:]])
 
 
 def _merge(unpacked: DataFrame, cycle: list[str], scale: AqiScale) -> DataFrame:

@@ -23,6 +23,8 @@ TABLES = {
 }
 
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
+_LEAST_TASK_BYTES = 64 * 1024
+_WORTHWHILE_SPEEDUP = 4
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,15 +40,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None
 def read_spread(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
     """:func:`read_table` for jobs that do much work per row before their first shuffle.
 
-    A Parquet row group is read by one task, so a small table in few files would leave most cores idle. Its rows
-    are dealt out first. A table with enough files or bytes to keep all cores busy is read as it is.
+    A Parquet row group is read by one task, so a table in few files can leave most cores idle. Its rows are then
+    dealt out first. A table with enough files or bytes is read as it is, and so is a tiny one.
     """
     rows, path = read_table(spark, data_dir, name, schema), table_path(data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
     files, size = FileSystem(spark, path).usage(path)
-    if files >= cores or size >= cores * _ROW_GROUP_BYTES:
+    readers = max(1, files, size // _ROW_GROUP_BYTES)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+    if tasks < _WORTHWHILE_SPEEDUP * readers:
         return rows
-    return rows.repartition(cores, rows.metadataColumn("_metadata")["row_index"]).select(*rows.columns)
+    return rows.repartition(tasks, rows.metadataColumn("_metadata")["row_index"]).select(*rows.columns)
 
 
 def read_scale(spark: SparkSession, data_dir: str) -> AqiScale:

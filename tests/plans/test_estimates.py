@@ -8,7 +8,7 @@ import pytest
 
 from motefield.operators import skew
 from motefield.plans.air.queries import approx_measure_quantiles
-from motefield.plans.air.sketches import active_sensors, activity_summaries
+from motefield.plans.air.sketches import active_sensors, update_activity
 from motefield.plans.feed.quality import heavy_senders
 from motefield.plans.loadtest.queries import approx_latency_percentiles
 from motefield.session import temporary_settings
@@ -45,12 +45,14 @@ def test_latency_percentiles(spark, sample_dir):
         assert_near_in_rank(values, {0.5: p50, 0.95: p95, 0.99: p99}, 0.002)
 
 
-def test_a_sensor_active_on_several_days_counts_once(data):
+def test_a_sensor_active_on_several_days_counts_once(data, tmp_path):
     active = {0: range(30_000), 1: range(20_000, 50_000), 3: range(45_000, 55_000)}
     rows = [("XA", at(days=day), str(sensor), str(sensor // 10)) for day in active for sensor in active[day]]
     schema = "country STRING, event_time TIMESTAMP, sensor_id STRING, location_id STRING"
     records = data.write("records", [*rows, ("XB", at(0), "", "None")], schema)
-    estimates = [row[2:] for row in rows_of(active_sensors(activity_summaries(records)))]
+    update_activity(records.where(records.event_time <= at(days=1)), f"{tmp_path}/activity")
+    summaries = update_activity(records.where(records.event_time >= at(days=1)), f"{tmp_path}/activity")
+    estimates = [row[2:] for row in rows_of(active_sensors(summaries))]
     truth = [(30_000, 30_000, 3_000, 30_000), (30_000, 30_000, 3_000, 50_000), (10_000, 10_000, 1_000, 35_000)]
     assert estimates == [pytest.approx(day, rel=0.05) for day in [*truth, (1, 1, 1, 1)]]
 

@@ -22,7 +22,7 @@ def store_dir(spark, data, tmp_path):
 
 def test_a_cycle_appends_shaped_records_once(spark, data, store_dir, tmp_path):
     repeated = reading(1, 5, 101, ("P1", "30"), DUST, altitude="", country=None)
-    others = [reading(2, 5, 101, ("humidity", "55"), location=8), reading(3, 6, 0, ("P1", "30"))]
+    others = [reading(2, 5, 101, ("humidity", "55"), location=8), reading(3, 6, 0, ("P1", "30")), reading(4, 6, 1)]
     land_polls(data.write("feed_polls", [poll(1, [*others, repeated]), poll(2, [repeated], cycle=9)]), f"{tmp_path}/in")
 
     appended = run_cycle(spark, f"{tmp_path}/in", store_dir).withColumn("count", measure_count())
@@ -38,7 +38,11 @@ def test_a_cycle_appends_shaped_records_once(spark, data, store_dir, tmp_path):
         (3, "humidity", "55", "DOUBLE", 1),
     ]
     assert run_cycle(spark, f"{tmp_path}/in", store_dir).count() == 0
-    assert RecordStore(spark, store_dir).read().count() == 5
+    assert Ingest(spark, store_dir).set_aside.read().count() == 1
+
+    land_polls(data.write("feed_polls", [poll(3, [reading(5, 5, 102, DUST)], cycle=19)]), f"{tmp_path}/in")
+    assert values_of(run_cycle(spark, f"{tmp_path}/in", store_dir), "event_time") == [at(102)]
+    assert RecordStore(spark, store_dir).read().count() == 6
 
 
 def test_everything_that_is_not_stored_is_accounted_for(spark, data, store_dir):

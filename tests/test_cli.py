@@ -61,6 +61,18 @@ def test_dashboard_and_export(spark, data, tmp_path, run):
     assert values_of(spark.read.csv(f"{tmp_path}/export", header=True), "value") == ["15.0"]
 
 
+def test_saved_models_look_ahead_from_the_latest_hour(spark, data, tmp_path, run):
+    levels = {"clean": 5.0, "dusty": 80.0}
+    rows = [record(name, at(hours=hour), location_id=name, p1=levels[name]) for name in levels for hour in range(30)]
+    data.write("stored_records", rows)
+    run("train --store ~/data/stored_records.parquet --models ~/models")
+    run("outlook --store ~/data/stored_records.parquet --models ~/models --out ~/outlook")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/outlook")) == [
+        ("clean", at(hours=29), 5.0, pytest.approx(5.0), pytest.approx(0.0, abs=0.05)),
+        ("dusty", at(hours=29), 80.0, pytest.approx(80.0), pytest.approx(1.0, abs=0.05)),
+    ]
+
+
 def test_fleet_commands(spark, data, tmp_path, run):
     data.write("fleet_polls", [listing(1, 0, [("a", "pending")]), listing(2, 70, [("a", "terminated")])])
     data.write("fleet_metrics", [point("a", 60, 55.0)])
