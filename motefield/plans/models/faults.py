@@ -4,14 +4,14 @@ Nobody labels faulty sensors, but most are healthy. So each sensor is described
 size and scatter of every symptom is learnt from the whole network with statistics that outliers cannot move,
 and a sensor is as suspect as its symptoms are unusual.
 
-========================  ==========================================================================
-``offset``                it reads higher or lower than its neighbours: miscalibrated
-``drift``                 that difference grows or shrinks over its own history: ageing or fouling
-``noise``                 it does not follow its neighbours from hour to hour
-``stuck``                 it repeats its previous hour exactly
-``implausible``           it sends values that the quantity cannot have
-``silence``               it was out for long stretches, or still is
-========================  ==========================================================================
+* ``offset``: it reads higher or lower than its neighbours, so it is miscalibrated
+* ``drift``: that difference grows or shrinks over time, through ageing or fouling
+* ``noise``: it does not follow its neighbours from hour to hour
+* ``implausible``: the share of its values that the quantity cannot have
+* ``stuck``: the most hours in a row in which none of its values changed
+* ``silence``: the share of its life for which it was out
+
+A sensor without neighbours has none of the first three: places further away have other weather.
 """
 
 from __future__ import annotations
@@ -30,21 +30,20 @@ from motefield.workspace import materialize
 
 
 class Symptom(NamedTuple):
-    """``floor`` is the least scatter assumed, for symptoms that healthy sensors do not show at all."""
+    """``floor`` is the least scatter assumed, for symptoms that most healthy sensors do not show at all."""
 
-    name: str
     floor: float
     two_sided: bool = False
 
 
-SYMPTOMS = (
-    Symptom("offset", 0.02, two_sided=True),
-    Symptom("drift", 0.02, two_sided=True),
-    Symptom("noise", 0.02),
-    Symptom("stuck", 0.01),
-    Symptom("implausible", 0.005),
-    Symptom("silence", 0.05),
-)
+SYMPTOMS = {
+    "offset": Symptom(0.02, two_sided=True),
+    "drift": Symptom(0.02, two_sided=True),
+    "noise": Symptom(0.02),
+    "implausible": Symptom(0.01),
+    "stuck": Symptom(1.5),
+    "silence": Symptom(0.1),
+}
 PLAUSIBLE = {
     "p1": (0, HIGHEST_PLAUSIBLE_P1),
     "p2": (0, 2 * HIGHEST_PLAUSIBLE_P1),
@@ -52,58 +51,37 @@ PLAUSIBLE = {
     "humidity": (0, 100),
     "pressure": (30_000, 115_000),
 }
+# The measure named for symptoms of the sensor as a whole.
+ALL_MEASURES = "all"
 
-# A sensor is compared with the others in its map cell, or in its country if the cell has too few.
+# A sensor's neighbours are the others in its map cell. It takes a few of them, for a day, to judge it.
 _CELL_DEGREES = 0.5
 _FEWEST_NEIGHBOURS = 3
+_FEWEST_COMPARED_HOURS = 24
 _USUAL_GAP_HOURS = 3
-# The interquartile range of a normal distribution, in standard deviations.
-_NORMAL_IQR = 1.349
+# The distance from the first to the ninth decile of a normal distribution, in standard deviations.
+_NORMAL_DECILE_RANGE = 2.563
 # Deviations up to _HEALTHY_SIGMAS count for nothing; _EVEN_ODDS_SIGMAS beyond that gives a score of one half.
 _HEALTHY_SIGMAS = 2.0
 _EVEN_ODDS_SIGMAS = 3.0
 
 
 def symptoms(records: DataFrame) -> DataFrame:
-    """One row per sensor and measure with the number of ``hours`` observed and a column per symptom."""
-    hours = materialize(_sensor_hours(records), "sensor-hours")
-    compared = _with_peer_mean(_with_peer_mean(hours, hours, "cell"), hours, "country")
-    history = Window.partitionBy("sensor_id", "measure").orderBy("hour")
-    end_of_data = records.agg(F.max(period_number("event_time", HOUR))).scalar()
-    gap, lifetime = F.col("next_hour") - F.col("hour"), F.max("next_hour") - F.min("hour")
-    return (
-        compared.withColumns(
-            {
-                "residual": F.col("level") - F.coalesce("cell_mean", "country_mean"),
-                "repeats": F.col("level") == F.lag("level").over(history),
-                "next_hour": F.lead("hour").over(history),
-            }
-        )
-        .withColumn("next_hour", F.coalesce("next_hour", end_of_data + 1))
-        .groupBy("sensor_id", "measure")
-        .agg(
-            F.count("*").alias("hours"),
-            F.avg("residual").alias("offset"),
-            (F.regr_slope("residual", "hour") * (F.max("hour") - F.min("hour"))).alias("drift"),
-            F.stddev_pop("residual").alias("noise"),
-            (F.count_if("repeats") / F.count("*")).alias("stuck"),
-            (F.sum("implausible") / F.sum("values")).alias("implausible"),
-            (F.sum(F.when(gap > _USUAL_GAP_HOURS, gap - 1).otherwise(0)) / lifetime).alias("silence"),
-        )
-    )
+    """The ``size`` of every ``symptom`` that can be told, per sensor and measure, with the ``hours`` observed."""
+
+    def listed(described: DataFrame) -> DataFrame:
+        return described.unpivot(["sensor_id", "measure", "hours"], None, "symptom", "size").dropna(subset="size")
+
+    known = records.where(is_known("sensor_id"))
+    return listed(_against_neighbours(known)).union(listed(_from_own_history(known)))
 
 
 def learn_healthy(observed: DataFrame) -> DataFrame:
-    """The ``typical`` value and ``scatter`` of each symptom per measure: thirty rows at most."""
-    quartiles = F.percentile_approx("size", [0.25, 0.5, 0.75])
-    return (
-        _one_row_per_symptom(observed)
-        .groupBy("measure", "symptom")
-        .agg(
-            quartiles[1].alias("typical"),
-            F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.max("floor")).alias("scatter"),
-        )
-    )
+    """The ``typical`` size and ``scatter`` of each symptom per measure: a few dozen rows at most."""
+    deciles = F.percentile_approx("size", [0.1, 0.5, 0.9])
+    floor = F.coalesce(*(F.when(F.col("symptom") == name, symptom.floor) for name, symptom in SYMPTOMS.items()))
+    scatter = F.greatest((deciles[2] - deciles[0]) / _NORMAL_DECILE_RANGE, floor)
+    return observed.groupBy("measure", "symptom").agg(deciles[1].alias("typical"), scatter.alias("scatter"))
 
 
 def rank_sensors(records: DataFrame) -> DataFrame:
@@ -113,12 +91,11 @@ def rank_sensors(records: DataFrame) -> DataFrame:
     """
     observed = materialize(symptoms(records), "symptoms")
     deviation = (F.col("size") - F.col("typical")) / F.col("scatter")
-    sigmas = F.when(F.col("two_sided"), F.abs(deviation)).otherwise(deviation)
+    two_sided = F.col("symptom").isin([name for name, symptom in SYMPTOMS.items() if symptom.two_sided])
     severity = F.sqrt(F.sum(F.greatest(F.col("sigmas") - _HEALTHY_SIGMAS, F.lit(0.0)) ** 2))
     judged = (
-        _one_row_per_symptom(observed)
-        .join(F.broadcast(learn_healthy(observed)), ["measure", "symptom"])
-        .withColumn("sigmas", sigmas)
+        observed.join(F.broadcast(learn_healthy(observed)), ["measure", "symptom"])
+        .withColumn("sigmas", F.when(two_sided, F.abs(deviation)).otherwise(deviation))
         .groupBy("sensor_id")
         .agg(
             (severity / (severity + _EVEN_ODDS_SIGMAS)).alias("fault_score"),
@@ -130,17 +107,66 @@ def rank_sensors(records: DataFrame) -> DataFrame:
     scored = materialize(
         sensors.join(judged, "sensor_id", "left")
         .select("sensor_id", "fault_score", "worst.symptom", "worst.measure", "worst.sigmas", "hours")
-        .fillna({"fault_score": 1.0, "symptom": "no_values", "hours": 0}),
+        .fillna({"fault_score": 1.0, "symptom": "no_values", "measure": ALL_MEASURES, "hours": 0}),
         "fault-scores",
     )
-    # Most sensors score zero. They are ordered by how far their strongest symptom is from counting.
-    score = F.col("fault_score")
-    health = F.when(score > 0, -score).otherwise(_HEALTHY_SIGMAS - F.col("sigmas"))
-    ranking = scored.withColumns({"all": F.lit(0), "health": health})
-    in_order = OrderedGroups(ranking, ["all"], ["health", "sensor_id"])
+    ranking = scored.withColumns({"all": F.lit(0), "by_score": -F.col("fault_score"), "by_evidence": -F.col("sigmas")})
+    in_order = OrderedGroups(ranking, ["all"], ["by_score", "by_evidence", "sensor_id"])
     return in_order.annotate(ranking, place=row_number()).select("place", *scored.columns)
 
 
+def _from_own_history(records: DataFrame) -> DataFrame:
+    """``stuck`` and ``silence``. The window sees one row per hour, however many records a sensor sent."""
+    history, hour = Window.partitionBy("sensor_id").orderBy("hour"), F.col("hour")
+    values = F.xxhash64(*PLAUSIBLE)
+    repeats = (F.col("only_values") == F.lag("only_values").over(history)).eqNullSafe(True)
+    end_of_data = records.agg(F.max(period_number("event_time", HOUR))).scalar()
+    gap = F.col("gap")
+    return (
+        records.dropna(how="all", subset=list(PLAUSIBLE))
+        .groupBy("sensor_id", period_number("event_time", HOUR).alias("hour"))
+        .agg(F.when(F.min(values) == F.max(values), F.min(values)).alias("only_values"))
+        .withColumns({"place": F.row_number().over(history), "repeats": repeats, "next": F.lead(hour).over(history)})
+        .withColumn("since", F.max(F.when(~F.col("repeats"), F.col("place"))).over(history))
+        .withColumn("gap", F.coalesce("next", end_of_data + 1) - hour)
+        .groupBy("sensor_id", F.lit(ALL_MEASURES).alias("measure"))
+        .agg(
+            F.count("*").alias("hours"),
+            F.max(F.col("place") - F.col("since") + 1.0).alias("stuck"),
+            (F.sum(F.when(gap > _USUAL_GAP_HOURS, gap - 1).otherwise(0)) / F.sum(gap)).alias("silence"),
+        )
+    )
+
+
+def _against_neighbours(records: DataFrame) -> DataFrame:
+    """The symptoms of each measure. The neighbours' total is the cell's less the sensor's, so no pairs are formed."""
+    hours, keys = materialize(_sensor_hours(records), "sensor-hours"), ["cell", "measure", "hour"]
+    totals = materialize(
+        hours.where(F.col("cell").isNotNull())
+        .groupBy(*keys)
+        .agg(F.sum("level").alias("total"), (F.count("level") - 1).alias("neighbours"))
+        .where(F.col("neighbours") >= _FEWEST_NEIGHBOURS),
+        "cell-totals",
+    )
+    compared_hour = F.when(F.col("residual").isNotNull(), F.col("hour"))
+    comparisons = {
+        "offset": F.avg("residual"),
+        "drift": F.regr_slope("residual", "hour") * (F.max(compared_hour) - F.min(compared_hour)),
+        "noise": F.stddev_pop("residual"),
+    }
+    compared = F.count("residual") >= _FEWEST_COMPARED_HOURS
+    return (
+        lookup(hours, totals, keys, salt_by="sensor_id")
+        .withColumn("residual", F.col("level") - (F.col("total") - F.col("level")) / F.col("neighbours"))
+        .groupBy("sensor_id", "measure")
+        .agg(
+            F.count("*").alias("hours"),
+            (F.sum("implausible") / F.sum("values")).alias("implausible"),
+            *(F.when(compared, size).alias(name) for name, size in comparisons.items()),
+        )
+    )
+
+
 def _sensor_hours(records: DataFrame) -> DataFrame:
     """Each sensor's mean plausible ``level`` per measure and hour. Dust is on a log scale, where its errors add."""
 
@@ -154,41 +180,14 @@ def _sensor_hours(records: DataFrame) -> DataFrame:
             F.avg(F.when(is_plausible, F.log1p(value) if measure in POLLUTANTS else value)).alias("level"),
         )
 
-    row = F.floor(parse_latitude(F.col("latitude")) / _CELL_DEGREES)
-    col = F.floor(parse_longitude(F.col("longitude")) / _CELL_DEGREES)
-    areas = {"cell": row * round(720 / _CELL_DEGREES) + col, "country": F.xxhash64(F.upper(F.trim("country")))}
+    north, east = F.col("north"), F.col("east")
+    # Sensors at 0/0 have not been given a position and may stand anywhere.
+    is_placed = (north != 0) | (east != 0)
+    cell = F.floor(north / _CELL_DEGREES) * round(720 / _CELL_DEGREES) + F.floor(east / _CELL_DEGREES)
     return (
-        records.where(is_known("sensor_id"))
-        .withColumns(areas)
+        records.withColumns({"north": parse_latitude(F.col("latitude")), "east": parse_longitude(F.col("longitude"))})
         .groupBy("sensor_id", period_number("event_time", HOUR).alias("hour"))
-        .agg(*(F.max(area).alias(area) for area in areas), F.array(*map(summary, PLAUSIBLE)).alias("summaries"))
-        .select("sensor_id", "hour", *areas, F.inline("summaries"))
+        .agg(F.max(F.when(is_placed, cell)).alias("cell"), F.array(*map(summary, PLAUSIBLE)).alias("summaries"))
+        .select("sensor_id", "hour", "cell", F.inline("summaries"))
         .where(F.col("values") > 0)
     )
-
-
-def _with_peer_mean(rows: DataFrame, hours: DataFrame, area: str) -> DataFrame:
-    """Add the mean level of the other sensors in the area: its total less the sensor's own, so no pairs are formed."""
-    keys = [area, "measure", "hour"]
-    totals = (
-        hours.where(F.col(area).isNotNull())
-        .groupBy(*keys)
-        .agg(F.sum("level").alias("total"), (F.count("level") - 1).alias("peers"))
-        .where(F.col("peers") >= _FEWEST_NEIGHBOURS)
-    )
-    peer_mean = (F.col("total") - F.col("level")) / F.col("peers")
-    compared = lookup(rows, materialize(totals, "peer-totals"), keys, salt_by="sensor_id", like=hours)
-    return compared.select(*rows.columns, peer_mean.alias(f"{area}_mean"))
-
-
-def _one_row_per_symptom(observed: DataFrame) -> DataFrame:
-    def described(symptom: Symptom) -> Column:
-        return F.struct(
-            F.lit(symptom.name).alias("symptom"),
-            F.col(symptom.name).alias("size"),
-            F.lit(symptom.floor).alias("floor"),
-            F.lit(symptom.two_sided).alias("two_sided"),
-        )
-
-    listed = observed.select("sensor_id", "measure", "hours", F.inline(F.array(*map(described, SYMPTOMS))))
-    return listed.where(F.col("size").isNotNull())

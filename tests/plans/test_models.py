@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from motefield.plans.history import latest_time
 from motefield.plans.models import faults, forecast, humidity, patterns, queries
+from motefield.plans.sensors.queries import stuck_sensors
 from motefield.sources.dataset import read_table
 from tests.builders import at, record
 from tests.comparison import close_to, rows_of, values_of
@@ -77,7 +78,13 @@ def test_a_known_humidity_response_is_found_and_removed(data):
     assert rows_of(humidity.correct(records), "corrected_p1") == close_to([(None,)] + [(math.exp(2),)] * 40)
 
 
-def test_planted_faults_are_ranked_first_with_their_symptom(data):
+def test_the_samples_stuck_sensors_are_among_the_most_suspect_fifth(spark, sample_dir):
+    places = dict(rows_of(queries.sensor_fault_scores(spark, sample_dir), "sensor_id", "place"))
+    stuck = values_of(stuck_sensors(spark, sample_dir), "sensor_id")
+    assert stuck and max(places[sensor] for sensor in stuck) <= len(places) / 5
+
+
+def test_planted_faults_are_ranked_first_and_other_weather_is_no_fault(data):
     generator = random.Random(2)
     behaviours = {
         "offset": lambda hour, level: 3 * level,
@@ -94,8 +101,9 @@ def test_planted_faults_are_ranked_first_with_their_symptom(data):
         for sensor, behave in (behaviours | healthy).items()
         for hour in range(72)
     ]
+    rows += [record("remote", at(hours=hour), latitude="40.0", p1=generator.uniform(1, 400)) for hour in range(72)]
     ranked = faults.rank_sensors(data.write("stored_records", rows))
     places, sensors, symptoms, scores = zip(*rows_of(ranked, "place", "sensor_id", "symptom", "fault_score"))
-    assert places == tuple(range(1, 48)) and list(scores) == sorted(scores, reverse=True)
+    assert places == tuple(range(1, 49)) and list(scores) == sorted(scores, reverse=True)
     assert set(sensors[:7]) == set(behaviours) and symptoms[:7] == sensors[:7]
     assert scores[6] > 0.5 > 0.1 > scores[7]
