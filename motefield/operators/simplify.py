@@ -1,25 +1,38 @@
 """Douglas-Peucker simplification of time series, with the error measured vertically.
 
-The stretches between kept points are independent of each other. One that fits into a task is finished there;
-a longer one is first split by Spark, a level of the recursion per pass, until its parts do.
+The stretches between kept points are independent of each other. One that fits into a task is finished there, and a
+longer one is split until its parts do.
+
+Spiky data makes the recursion hundreds of levels deep, too deep for a pass over the data per level. So a long stretch
+is divided into chunks, and one task follows the recursion on the chunks' bounding boxes. It is sent the points of
+only those chunks that may hold a cut, and never more than fit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motefield.operators.skew import lookup, split_by_size
+from motefield.functions.numbers import floor_div
+from motefield.operators.ordered import OrderedGroups, group_sum, row_number
+from motefield.operators.skew import join_null_safe, lookup, split_by_size
+from motefield.session import task_group_rows
 from motefield.shipping import runs_on_executors
 from motefield.workspace import materialize
 
 # Errors are compared in millionths, so that ties do not depend on rounding noise.
 _ERROR_UNITS = 1e6
+# Chunks are so small that a task can hold the points of this many, unless that makes their boxes too numerous.
+_CHUNKS_PER_TASK = 8192
+# Long stretches are split into parts this many times smaller than a task allows, so that many tasks finish them.
+_HEADROOM = 8
 
 
 def simplify(points: DataFrame, keys: Sequence[str], time: str, value: str, tolerance: float) -> DataFrame:
@@ -31,7 +44,7 @@ def simplify(points: DataFrame, keys: Sequence[str], time: str, value: str, tole
     stretch = [*keys, "stretch"]
     pending = points.select(
         *keys,
-        F.lit(None).cast("long").alias("stretch"),
+        F.lit(0).cast("long").alias("stretch"),
         F.unix_micros(time).alias("t"),
         F.col(value).alias("v"),
         F.lit(False).alias("borrowed"),
@@ -44,13 +57,15 @@ def simplify(points: DataFrame, keys: Sequence[str], time: str, value: str, tole
             break
         verdicts = materialize(_worst_points(large, stretch), "simplify")
         ready.append(_ends_only(verdicts.where(F.col("error") <= limit), stretch))
-        pending = materialize(_split(large, verdicts.where(F.col("error") > limit), stretch), "simplify")
+        chunks = materialize(_in_chunks(large, stretch), "simplify")
+        rough = lookup(chunks, verdicts.where(F.col("error") > limit), stretch, "inner", salt_by="from_t")
+        pending = materialize(_split(_with_cuts(rough, stretch, limit), keys), "simplify")
     kept = reduce(DataFrame.unionByName, ready).where(~F.col("borrowed"))
     return kept.select(*keys, F.timestamp_micros("t").alias(time), F.col("v").alias(value), "skipped")
 
 
 def _worst_points(points: DataFrame, stretch: Sequence[str]) -> DataFrame:
-    """Each stretch's ``first`` and ``last`` point, its ``size``, and the time and ``error`` of its worst point."""
+    """Each stretch's ``first``, ``last`` and ``worst`` point, the latter's ``error``, and its ``size``."""
     point = F.struct("t", "v", "borrowed")
     ends = points.groupBy(*stretch).agg(F.min(point).alias("first"), F.max(point).alias("last"))
     first, last = F.col("first"), F.col("last")
@@ -59,21 +74,8 @@ def _worst_points(points: DataFrame, stretch: Sequence[str]) -> DataFrame:
     return (
         lookup(points, ends, stretch, "inner", salt_by="t")
         .groupBy(*stretch, "first", "last")
-        .agg(F.count("*").alias("size"), F.min(F.struct((-error).alias("rank"), "t")).alias("worst"))
-        .select(*stretch, "first", "last", "size", (-F.col("worst.rank")).alias("error"), F.col("worst.t").alias("cut"))
-    )
-
-
-def _split(points: DataFrame, verdicts: DataFrame, stretch: Sequence[str]) -> DataFrame:
-    """Cut stretches at their worst point. It starts the right part, and the left part borrows it as its end."""
-    t, cut, right = F.col("t"), F.col("cut"), F.col("right")
-    sides = F.when(t == cut, F.array(F.lit(False), F.lit(True))).otherwise(F.array(t > cut))
-    return (
-        lookup(points, verdicts.select(*stretch, "cut"), stretch, "inner", salt_by="t")
-        .withColumn("right", F.explode(sides))
-        .withColumn("stretch", F.when(right, cut).otherwise(F.col("stretch")))
-        .withColumn("borrowed", F.col("borrowed") | (~right & (t == cut)))
-        .select(*points.columns)
+        .agg(F.count("*").alias("size"), F.min(F.struct((-error).alias("rank"), "t", "v")).alias("worst"))
+        .withColumn("error", -F.col("worst.rank"))
     )
 
 
@@ -83,6 +85,60 @@ def _ends_only(verdicts: DataFrame, stretch: Sequence[str]) -> DataFrame:
     return verdicts.select(*stretch, F.inline(F.array(first, last)))
 
 
+def _in_chunks(points: DataFrame, stretch: Sequence[str]) -> DataFrame:
+    """Consecutive ``points`` with their bounding box and two ``extremes``; few enough per stretch to fit a task."""
+    most_points = task_group_rows(points.sparkSession)
+    chunk_size = F.greatest(F.ceil(F.col("size") * _HEADROOM / most_points), F.lit(most_points // _CHUNKS_PER_TASK))
+    lowest, highest = (F.min_by(F.struct("t", "v"), F.struct(sign * F.col("v"), "t")) for sign in (1, -1))
+    return (
+        OrderedGroups(points, stretch, ["t"])
+        .annotate(points, place=row_number(), size=group_sum(F.lit(1)))
+        .groupBy(*stretch, floor_div(F.col("place"), chunk_size).alias("chunk"))
+        .agg(
+            F.min("t").alias("from_t"),
+            F.max("t").alias("to_t"),
+            F.min("v").alias("low"),
+            F.max("v").alias("high"),
+            F.sort_array(F.array(lowest, highest)).alias("extremes"),
+            F.sort_array(F.collect_list(F.struct("t", "v", "borrowed"))).alias("points"),
+        )
+    )
+
+
+def _with_cuts(chunks: DataFrame, stretch: Sequence[str], limit: int) -> DataFrame:
+    """Add ``starts``: the times at which the new stretches that reach into each chunk begin.
+
+    The recursion is traced again, with the chunks it ``wanted`` the last time, until none of those was ``missing``.
+    """
+    identity, most_points = [*stretch, "chunk"], task_group_rows(chunks.sparkSession)
+    schema = f"{chunks.select(*identity).schema.toDDL()}, starts ARRAY<BIGINT>, wanted BOOLEAN, missing BOOLEAN"
+
+    def trace(boxes: pd.DataFrame) -> pd.DataFrame:
+        boxes = boxes.sort_values("chunk", ignore_index=True)
+        starts, wanted = _trace(boxes, limit, most_points)
+        return boxes[identity].assign(starts=starts, wanted=wanted, missing=wanted & ~boxes["wanted"])
+
+    sent = {axis: F.when(F.col("wanted"), F.col("points")[axis]).otherwise(F.col("extremes")[axis]) for axis in "tv"}
+    marked = chunks.withColumn("wanted", F.lit(False))
+    while True:
+        boxes = marked.withColumns({**sent, "points": F.size("points")}).drop("extremes")
+        traced = materialize(boxes.groupBy(*stretch).applyInPandas(trace, schema), "simplify")
+        marked = join_null_safe(chunks, traced, identity)
+        if traced.where("missing").isEmpty():
+            return marked
+
+
+def _split(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The points in their new stretches. A cut starts one stretch, and the one before borrows it as its end."""
+    t, end = F.col("t"), F.get("starts", F.col("part") + 1)
+    return (
+        chunks.select(*keys, "points", "starts", F.posexplode("starts").alias("part", "stretch"))
+        .select(*keys, "stretch", end.alias("end"), F.inline("points"))
+        .where(t.between(F.col("stretch"), F.coalesce("end", t)))
+        .select(*keys, "stretch", "t", "v", (F.col("borrowed") | t.eqNullSafe(F.col("end"))).alias("borrowed"))
+    )
+
+
 def _finish(points: DataFrame, stretch: Sequence[str], limit: int) -> DataFrame:
     @F.arrow_udf("array<long>")
     def skips(times: pa.Array, values: pa.Array) -> pa.Array:
@@ -100,7 +156,19 @@ def _finish(points: DataFrame, stretch: Sequence[str], limit: int) -> DataFrame:
     )
 
 
+class _Point(NamedTuple):
+    """A time and a value, or arrays of them."""
+
+    t: np.ndarray
+    v: np.ndarray
+
+
 @runs_on_executors
+def _error(point: _Point, first: _Point, last: _Point) -> np.ndarray:
+    line = first.v + (last.v - first.v) * ((point.t - first.t) / (last.t - first.t))
+    return np.floor(np.abs(point.v - line) * _ERROR_UNITS + 0.5)
+
+
 def _count_skipped(t: np.ndarray, v: np.ndarray, offsets: np.ndarray, limit: int) -> np.ndarray:
     """For series laid end to end: the number of points dropped after each kept one, -1 for a dropped one.
 
@@ -114,9 +182,8 @@ def _count_skipped(t: np.ndarray, v: np.ndarray, offsets: np.ndarray, limit: int
         sizes = right - left - 1
         starts = np.cumsum(sizes) - sizes
         inside = np.arange(sizes.sum()) + np.repeat(left + 1 - starts, sizes)
-        share = (t[inside] - np.repeat(t[left], sizes)) / np.repeat(t[right] - t[left], sizes)
-        line = np.repeat(v[left], sizes) + np.repeat(v[right] - v[left], sizes) * share
-        error = np.floor(np.abs(v[inside] - line) * _ERROR_UNITS + 0.5)
+        ends = (_Point(np.repeat(t[end], sizes), np.repeat(v[end], sizes)) for end in (left, right))
+        error = _error(_Point(t[inside], v[inside]), *ends)
         worst = np.maximum.reduceat(error, starts)
         cut = np.minimum.reduceat(np.where(error == np.repeat(worst, sizes), inside, len(t)), starts)
         splits = worst > limit
@@ -126,3 +193,55 @@ def _count_skipped(t: np.ndarray, v: np.ndarray, offsets: np.ndarray, limit: int
     skipped = np.full(len(t), -1, dtype=np.int64)
     skipped[kept] = np.diff(kept, append=len(t)) - 1
     return skipped
+
+
+def _trace(boxes: pd.DataFrame, limit: int, most_points: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Follow one stretch's recursion below its worst point. Returns each chunk's starts and whether it was looked into.
+
+    Where a chunk's points were not sent, its extremes stand in. Cuts that rest on such a guess are not made, but
+    following them shows which other chunks to ask for.
+    """
+    chunks = {name: column.to_numpy() for name, column in boxes.items()}
+    first, worst, last = (_Point(chunks[name][0]["t"], chunks[name][0]["v"]) for name in ("first", "worst", "last"))
+    cuts, opened = [first.t, worst.t], np.zeros(len(boxes), dtype=bool)
+    parts = [(worst, last, True), (first, worst, True)]
+    while parts:
+        first, last, is_certain = parts.pop()
+        span = slice(*np.searchsorted(chunks["to_t"], [first.t, last.t]) + [0, 1])
+        if chunks["points"][span].sum() <= most_points / _HEADROOM:
+            continue
+        worst, looked_into = _worst_in_chunks(chunks, span, first, last, limit)
+        if chunks["points"][np.union1d(np.flatnonzero(opened), looked_into)].sum() > most_points:
+            break
+        opened[looked_into] = True
+        is_certain = is_certain and chunks["wanted"][looked_into].all()
+        if worst:
+            cuts += [worst.t] if is_certain else []
+            parts += [(worst, last, is_certain), (first, worst, is_certain)]
+    cuts = np.sort(cuts)
+    bounds = zip(np.searchsorted(cuts, chunks["from_t"]), np.searchsorted(cuts, chunks["to_t"], side="right"))
+    return [cuts[max(0, inside - 1) : beyond] for inside, beyond in bounds], opened
+
+
+def _worst_in_chunks(
+    chunks: dict[str, np.ndarray], span: slice, first: _Point, last: _Point, limit: int
+) -> tuple[_Point | None, np.ndarray]:
+    """The worst point beyond the limit, if any, and the chunks that had to be looked into to be sure of it.
+
+    No point has a greater error than the worst corner of its box, so chunks are tried in that order until the next
+    cannot win.
+    """
+    corners = (_Point(chunks[t][span], chunks[v][span]) for t in ("from_t", "to_t") for v in ("low", "high"))
+    at_most = np.maximum.reduce([_error(corner, first, last) for corner in corners])
+    worst, to_beat, looked_into = None, (limit, np.inf), []
+    while True:
+        chunk = span.start + at_most.argmax()
+        if (at_most.max(), -chunks["from_t"][chunk]) <= to_beat:
+            return worst, np.array(looked_into, dtype=int)
+        looked_into.append(chunk)
+        at_most[chunk - span.start] = -1
+        t, v = chunks["t"][chunk], chunks["v"][chunk]
+        errors = np.where((t > first.t) & (t < last.t), _error(_Point(t, v), first, last), -1)
+        place = errors.argmax()
+        if (errors[place], -t[place]) > to_beat:
+            worst, to_beat = _Point(t[place], v[place]), (errors[place], -t[place])

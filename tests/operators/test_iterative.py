@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from unittest.mock import patch
 
 import numpy as np
 
@@ -10,6 +11,8 @@ from motefield.operators.components import connected_components
 from motefield.operators.cooldown import apply_cooldown
 from motefield.operators.simplify import simplify
 from motefield.operators.two_way import fit_two_way
+from motefield.session import TASK_GROUP_ROWS, temporary_settings
+from motefield.workspace import materialize
 from tests.builders import at
 from tests.comparison import close_to, in_order, rows_of
 
@@ -73,6 +76,20 @@ def test_simplification_equals_the_recursive_algorithm(data, either_plan):
     assert rows_of(simplify(points, ["key"], "time", "value", 5)) == in_order(expected)
 
 
+def test_a_long_series_of_equal_spikes_takes_few_passes(spark, data):
+    values = np.random.default_rng(1).uniform(5, 20, 15_000).round(1)
+    values[50::100] = 999.9
+    rows = [(None, at(second), value) for second, value in enumerate(values.tolist())]
+    points = data.write("points", rows, "key STRING, time TIMESTAMP, value DOUBLE")
+    with (
+        temporary_settings(spark, {TASK_GROUP_ROWS: "8000"}),
+        patch("motefield.operators.simplify.materialize", wraps=materialize) as passes,
+    ):
+        split_first = simplify(points, ["key"], "time", "value", 5)
+    assert 0 < passes.call_count < 12
+    assert rows_of(split_first) == rows_of(simplify(points, ["key"], "time", "value", 5))
+
+
 def test_components_of_a_long_path_a_star_and_a_second_graph(data, either_plan):
     path = random.Random(4).sample(range(100), 100)
     edges = [("large", a, b) for a, b in zip(path, path[1:])] + [("large", 200, leaf) for leaf in range(201, 230)]
