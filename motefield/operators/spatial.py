@@ -94,7 +94,7 @@ def _summary_by_bands(sites: DataFrame, key: str, value: str, radius_km: float)
 
     # Places, from 0, of the middle two neighbours. Counting the site itself in shifts each by at most one.
     middle = {"lower": F.floor((F.col("neighbours") - 1) / 2), "upper": F.floor(F.col("neighbours") / 2)}
-    middle_bands = _band_counts(sites.select(*AXES).distinct(), members.drop("other_value"), radius_km).where(
+    middle_bands = _band_counts(sites, members.drop("other_value"), radius_km).where(
         (F.col("below") <= middle["upper"] + 1) & (F.col("below") + F.col("in_band") > middle["lower"])
     )
     rank = F.col("below") + F.sum("weight").over(Window.partitionBy(*AXES, "band").orderBy("other_value"))
@@ -123,13 +123,16 @@ def _summary_by_bands(sites: DataFrame, key: str, value: str, radius_km: float)
     )
 
 
-def _band_counts(spots: DataFrame, members: DataFrame, radius_km: float) -> DataFrame:
+def _band_counts(sites: DataFrame, members: DataFrame, radius_km: float) -> DataFrame:
     """Per spot and band: the sites in reach that are ``in_band`` and ``below`` it, and the spot's own figures."""
-    probes = spots.withColumn("cube", _cubes_around(2 * radius_km))
+    # Each spot grows into hundreds of probes, so the spots are spread over all tasks however few they are.
+    spots = sites.select(*AXES).repartition(shuffle_partitions(sites.sparkSession), *AXES).distinct()
+    bands = members.groupBy("cube").agg(F.collect_set("band").alias("bands"))
+    probes = lookup(spots.withColumn("cube", _cubes_around(2 * radius_km)), bands, ["cube"], "inner", salt_by="x")
     spot = Window.partitionBy(*AXES)
     same_spot = F.struct(*AXES) == F.struct(*(F.col(other).alias(axis) for axis, other in zip(AXES, _OTHER)))
     return (
-        _in_reach(probes.join(members.select("cube", "band").distinct(), "cube"), members, radius_km)
+        _in_reach(probes.select(*AXES, "cube", F.explode("bands").alias("band")), members, radius_km)
         .groupBy(*AXES, "band")
         .agg(
             F.sum("weight").alias("in_band"),

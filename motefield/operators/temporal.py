@@ -87,7 +87,13 @@ def trailing_window(
 
 
 def mean_of_active(
-    rows: DataFrame, spans: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], **folds: Fold
+    rows: DataFrame,
+    spans: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    like: DataFrame | None = None,
+    **folds: Fold,
 ) -> DataFrame:
     """Add, for each of ``values``, its mean over the key's spans that hold the row's time, the first of ``order``.
 
@@ -99,7 +105,8 @@ def mean_of_active(
     opens, asks, closes = -1, 0, 1
     questions = rows.withColumn("_edge", F.lit(asks))
     closings = spans.select(*keys, F.col("last").alias(time), F.lit(closes).alias("_edge"))
-    groups = OrderedGroups(_stack(questions, closings), keys, [time, "_edge", *ties])
+    planned_from = _stack(questions if like is None else like.withColumn("_edge", F.lit(asks)), closings)
+    groups = OrderedGroups(planned_from, keys, [time, "_edge", *ties])
 
     parts = {}
     for name in values:

@@ -14,8 +14,7 @@ from motefield.plans.fleet.inventory import (
     SHUTTING_DOWN,
     TERMINATED,
     group_sizes,
-    samples,
-    with_state_before,
+    samples_with_state_before,
 )
 from motefield.plans.fleet.scaling import SCALE_IN, SCALE_OUT
 from motefield.workspace import materialize
@@ -30,7 +29,7 @@ def reactions(decisions: DataFrame, polls: DataFrame, patience_seconds: int = 10
     starts = (state == PENDING) & ~before.eqNullSafe(PENDING)
     stops = (before == RUNNING) & state.isin(SHUTTING_DOWN, TERMINATED)
     moves = (
-        with_state_before(samples(polls))
+        samples_with_state_before(polls)
         .withColumn("action", F.when(starts, SCALE_OUT).when(stops, SCALE_IN))
         .where(F.col("action").isNotNull())
         .select("group_name", "action", F.col("polled_at").alias("at"), "instance_id")

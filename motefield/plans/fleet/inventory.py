@@ -34,13 +34,13 @@ def _overruled_places() -> Column:
 
         return F.transform(reservation["instances"], placed)
 
-    def place_if_repeated(entry: Column, following: Column) -> Column:
-        return F.when(entry["id"] == following["id"], entry["place"])
+    def repeated_places(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, rank: entry["id"] == F.get(ordered, rank + 1)["id"])["place"]
 
     ids = F.flatten(F.array_compact("reservations.instances"))["instance_id"]
-    ordered = F.sort_array(F.flatten(F.array_compact(F.transform("reservations", complete_entries))))
-    overruled = F.array_compact(F.zip_with(ordered, F.slice(ordered, 2, F.size(ids)), place_if_repeated))
-    return F.when(F.size(F.array_distinct(ids)) < F.size(ids), overruled)
+    by_id = F.sort_array(F.flatten(F.array_compact(F.transform("reservations", complete_entries))))
+    # Passing the sorted list through a lambda has it computed once and not for every entry.
+    return F.when(F.size(F.array_distinct(ids)) < F.size(ids), F.transform(F.array(by_id), repeated_places)[0])
 
 
 def listed_instances(polls: DataFrame) -> DataFrame:
@@ -69,15 +69,16 @@ def samples(polls: DataFrame) -> DataFrame:
     return listed_instances(polls).where("effective").select("instance_id", "group_name", *POLL_ORDER, "state")
 
 
-def with_state_before(sampled: DataFrame) -> DataFrame:
-    """Add ``state_before``: the state in the instance's previous sample, null in its first."""
-    return OrderedGroups(sampled, ["instance_id"], POLL_ORDER).annotate(sampled, state_before=latest(F.col("state")))
+def samples_with_state_before(polls: DataFrame) -> DataFrame:
+    """The :func:`samples` with ``state_before``: the state in the instance's previous one, null in its first."""
+    instances = OrderedGroups(listed_instances(polls), ["instance_id"], POLL_ORDER)
+    return instances.annotate_once(samples(polls), state_before=latest(F.col("state")))
 
 
 def state_changes(polls: DataFrame) -> DataFrame:
     """Every change of an instance's state, with how long the state before had been seen to last."""
     return (
-        runs_of_equal(samples(polls), ["instance_id"], POLL_ORDER, ["state"])
+        runs_of_equal(samples(polls), ["instance_id"], POLL_ORDER, ["state"], like=listed_instances(polls))
         .where(F.col("previous_run").isNotNull())
         .select(
             "instance_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from motefield.functions.times import MICROS, MINUTE, add_seconds, period_number, period_start
 from motefield.operators.ordered import latest
 from motefield.operators.temporal import mean_of_active
-from motefield.plans.fleet.inventory import PENDING, POLL_ORDER, RUNNING, samples
+from motefield.plans.fleet.inventory import PENDING, POLL_ORDER, RUNNING, listed_instances, samples
 from motefield.sources.csv_files import append_log
 from motefield.workspace import materialize
 
@@ -62,14 +62,21 @@ def sample_fleet(polls: DataFrame, metrics: DataFrame, trailing_seconds: int = M
     A point counts from the moment it has been both measured and received until it is too old. Worth logging are
     pending instances, changes of state, and running instances for which both means exist.
     """
-    sampled = samples(polls).drop("group_name")
     counting = load_points(metrics).withColumns(
         {"first": F.greatest("ts", "received_at"), "last": add_seconds("ts", trailing_seconds)}
     )
     state, measured = F.col("state"), F.col("ram").isNotNull() & F.col("cpu").isNotNull()
+    with_means = mean_of_active(
+        samples(polls).drop("group_name"),
+        counting,
+        ["instance_id"],
+        POLL_ORDER,
+        ["ram", "cpu"],
+        like=listed_instances(polls),
+        state_before=latest(state),
+    )
     return (
-        mean_of_active(sampled, counting, ["instance_id"], POLL_ORDER, ["ram", "cpu"], state_before=latest(state))
-        .withColumn("changed", F.coalesce(F.col("state_before") != state, F.lit(False)))
+        with_means.withColumn("changed", F.coalesce(F.col("state_before") != state, F.lit(False)))
         .where((state == PENDING) | F.col("changed") | ((state == RUNNING) & measured))
         .select("poll_id", "instance_id", "polled_at", "state", "changed", "ram", "cpu")
     )

@@ -9,7 +9,7 @@ from motefield.functions.times import MICROS, MINUTE, period_number, seconds_bet
 from motefield.operators.ordered import OrderedGroups, running_sum
 from motefield.operators.quantiles import quantile
 from motefield.operators.temporal import trailing_window
-from motefield.plans.fleet.inventory import PENDING, RUNNING, samples, with_state_before
+from motefield.plans.fleet.inventory import PENDING, RUNNING, samples_with_state_before
 from motefield.plans.fleet.metrics import MEAN_SECONDS, group_cpu_points, group_minutes
 from motefield.plans.fleet.scaling import STANDARD_POLICY
 from motefield.plans.loadtest.latency import LATENCY, distinct_requests, ranked_latencies
@@ -75,7 +75,7 @@ def effect_of_new_instances(
     # A span includes its start but not its end, so it is the trailing window of its last microsecond.
     last_micros = F.create_map(F.lit("before"), F.lit(-1), F.lit("after"), F.lit(span - 1))
     questions = (
-        with_state_before(samples(polls))
+        samples_with_state_before(polls)
         .where((F.col("state_before") == PENDING) & (F.col("state") == RUNNING))
         .withColumnRenamed("polled_at", "joined_at")
         .select(*joined, F.explode(last_micros).alias("side", "shift"))

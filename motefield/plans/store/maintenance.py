@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from motefield.functions.aqi import STANDARD_SCALE, AqiScale, aqi_label
 from motefield.functions.times import utc_day
 from motefield.sources.store import RECORD_KEY, RecordStore
-from motefield.sources.tables import day_of
+from motefield.sources.tables import day_of, on_days
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -55,9 +55,8 @@ def compact(store: RecordStore, target_bytes: int = TARGET_FILE_BYTES) -> list[d
     days = sorted(day for day in files if files[day] >= 2 * -(-sizes[day] // target_bytes))
     if not days:
         return []
-    on_those_days = F.col("event_date").isin(days)
-    records = store.read().where(on_those_days)
-    expected, inherited = _records_per_day(records), _records_per_day(store.inherited().where(on_those_days))
+    records = store.read().where(on_days(days))
+    expected, inherited = _records_per_day(records), _records_per_day(store.inherited().where(on_days(days)))
 
     def check(written: DataFrame) -> None:
         found = _records_per_day(written)
@@ -99,7 +98,8 @@ def describe_days(store: RecordStore) -> DataFrame:
 def _one_task_per_file(records: DataFrame, files: dict[date, int]) -> DataFrame:
     """Give each day as many tasks as it is to have files, and spread its records over them."""
     first_tasks = accumulate(files.values(), initial=0)
-    shares = F.map_from_arrays(F.lit(list(files)), F.lit([list(share) for share in zip(first_tasks, files.values())]))
+    days = F.lit([day.isoformat() for day in files]).cast("array<date>")
+    shares = F.map_from_arrays(days, F.lit([list(share) for share in zip(first_tasks, files.values())]))
     share = shares[F.col("event_date")]
     task = (share[0] + F.pmod(F.xxhash64(*RECORD_KEY), share[1])).cast("int")
     return records.repartitionById(sum(files.values()), task).sortWithinPartitions("event_date", *RECORD_KEY)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from motefield.functions.times import utc_day
 from motefield.sources import schemas
 from motefield.sources.files import FileSystem
-from motefield.sources.tables import DailyTable, Table, day_of
+from motefield.sources.tables import DailyTable, Table, day_of, on_days
 
 RECORD_KEY = ("sensor_id", "event_time")
 
@@ -63,7 +63,7 @@ class RecordStore(DailyTable):
         rewrites = [write.folder for write in self.writes(before) if write.replaces]
         rewritten = [day_of(folder) for rewrite in rewrites for folder in self.partition_folders(rewrite)]
         records = _with_day(self.spark.read.schema(schemas.STORED_RECORDS).parquet(source))
-        return none.unionByName(records.where(~F.col("event_date").isin(rewritten)), allowMissingColumns=True)
+        return none.unionByName(records.where(~on_days(rewritten)), allowMissingColumns=True)
 
     def append(self, rows: DataFrame, label: str | None = None) -> str:
         """Add records to the folders of their days."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from itertools import takewhile
 from posixpath import basename
@@ -223,7 +223,7 @@ class KeyedTable(Table):
         current = self.read()
         if self.dated_by:
             days = {day_of(folder) for upsert in upserts for folder in self.partition_folders(upsert.folder)}
-            current = current.where(F.col(DAY_COLUMN).isin(days))
+            current = current.where(on_days(days))
         self.replace(current)
 
 
@@ -232,9 +232,17 @@ def day_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])
 
 
+def on_days(days: Iterable[date]) -> Column:
+    """A filter for these days that lets other days' folders be skipped.
+
+    The days are passed as text, because PySpark cannot make literals of the ancient dates that unset clocks give.
+    """
+    return F.col(DAY_COLUMN).isin([day.isoformat() for day in days])
+
+
 def on_days_of(rows: DataFrame) -> Column:
-    """A filter for the days that occur in ``rows``. They are listed as constants, so that folders can be skipped."""
-    return F.col(DAY_COLUMN).isin(rows.agg(F.collect_set(DAY_COLUMN)).first()[0])
+    """:func:`on_days` for the days that occur in ``rows``."""
+    return on_days(rows.agg(F.collect_set(DAY_COLUMN)).first()[0])
 
 
 def new_label() -> str:

@@ -75,6 +75,18 @@ def test_the_newest_correction_wins(filled, data):
     assert len(filled.retired_folders()) == 1
 
 
+def test_the_ancient_days_of_unset_clocks_are_kept_like_any_other(store, data, tmp_path):
+    days = [date(1, 1, 1), date(1582, 10, 10)]
+
+    def export(sensor: str):
+        return data.write("archive_records", [archived(day.year, sensor, f"{day} 00:00:00") for day in days])
+
+    assert apply_corrections(export("1"), store) == 2
+    merge_first_writer_wins(export("2"), store, f"{tmp_path}/report")
+    assert compact(store) == days
+    assert rows_of(describe_days(store), "event_date", "records", "files") == [(day, 2, 1) for day in days]
+
+
 def test_backfill_adds_the_index_and_can_be_repeated(data, tmp_path):
     rows = [record("1", 0, p1=40.0, p2=5.0), record("2", 0, p1=40.0), record("3", 0, p2=-1.0), record("4", 0)]
     records = data.write("stored_records", rows)
