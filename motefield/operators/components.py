@@ -29,7 +29,7 @@ def _components(edges: DataFrame, keys: list[str], step: int) -> DataFrame:
 
     @F.pandas_udf("node array<long>, component array<long>")
     def label(a: pd.Series, b: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_label(*graph) for graph in zip(a, b)], columns=["node", "component"])
+        return pd.DataFrame([label_nodes(*graph) for graph in zip(a, b)], columns=["node", "component"])
 
     labelled = (
         small.groupBy(*keys)
@@ -62,7 +62,7 @@ def _components(edges: DataFrame, keys: list[str], step: int) -> DataFrame:
 
 
 @runs_on_executors
-def _label(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def label_nodes(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hook the higher root of every edge under the lower one and flatten, until no edge joins two roots."""
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
     ends = ends.reshape(2, -1)

@@ -12,8 +12,8 @@ def expected_sql(query: Callable) -> str | None:
 
     ``$name`` in a statement stands for the shared fragment ``plans/sql/name.sql``.
     """
-    source = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    if not source.is_file():
+    package = query.__module__.rpartition(".")[0]
+    if not package or not (source := files(package) / "sql" / f"{query.__name__}.sql").is_file():
         return None
     shared = {
         part.name.removesuffix(".sql"): part.read_text(encoding="utf-8").strip()

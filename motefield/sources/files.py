@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 def save_parquet(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
     """Write ``rows`` to a new folder and return them as read back from it."""
     rows.write.parquet(path, partitionBy=partition)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written.select(*rows.columns) if partition else written
 
 
 class FileSystem:
