@@ -24,7 +24,7 @@ _SYMBOLS_PER_KEY = 5
 
 @runs_on_executors
 def transform(strings: Sequence[bytes]) -> np.ndarray:
-    """The symbol before each suffix of the strings, with the suffixes in order. Row ``i`` is the end of string ``i``."""
+    """The symbol before each suffix of the strings, in the suffixes' order. Row ``i`` is the end of string ``i``."""
     data = np.frombuffer(b"".join(strings), np.uint8).astype(np.uint16) + 1
     symbols = np.insert(data, offsets_of([len(string) for string in strings])[1:], END)
     result = np.empty_like(symbols)

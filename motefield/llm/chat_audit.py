@@ -38,7 +38,8 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
 
     needed = formatted.select("conv_id", "part", "formatted", "token_starts", "token_ends", "loss_mask")
     parts = _map_rows(needed, read_back, f"{key}, {_READ_BACK}")
-    return _map_rows(parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"), _digest, f"{key}, {_DIGESTS}")
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return _map_rows(in_order, _digest, f"{key}, {_DIGESTS}")
 
 
 def _map_rows(rows: DataFrame, step, schema: str) -> DataFrame:

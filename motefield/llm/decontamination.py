@@ -27,7 +27,8 @@ from motefield.shipping import runs_on_executors
 _NORMALISE = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 _WORD = re.compile(rb"[^ ]+")
 _WINDOWS_PER_PASSAGE = 1000
-_MATCHES = "n_words long, n_hit long, longest_match long, spans array<struct<start: int, end: int>>, items array<string>"
+_SPANS = "array<struct<start: int, end: int>>"
+_MATCHES = f"n_words long, n_hit long, longest_match long, spans {_SPANS}, items array<string>"
 _ARROW_RESULT = pa.struct(
     {
         "n_words": pa.int64(),
@@ -116,7 +117,8 @@ def _passages(benchmark: DataFrame, rule: ContaminationRule) -> tuple[DataFrame,
         found = [list(_overlapping(data.translate(_NORMALISE).split(), rule.window)) for data in each_value(texts)]
         return pa.array(found, pa.list_(pa.list_(pa.binary())))
 
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.explode(split(utf8("text"))).alias("words"))
+    words = F.explode(split(utf8("text"))).alias("words")
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), words)
     passages, total = stored_with(items.distinct(), "benchmark", words=F.sum(F.size("words")))
     blocks = max(1, math.ceil((total["words"] or 0) / rule.block_words))
     return passages.withColumn("block", F.pmod(F.xxhash64("item", "words"), F.lit(blocks))), blocks

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motefield.llm.arrays import each_value
@@ -156,7 +156,8 @@ def _count_grams(batch: pa.RecordBatch, shape: FilterShape) -> Iterator[pa.Recor
         occurrences = (hashes[in_word] for chunk in letter_chunks(texts) for hashes, in_word in shape.grams(chunk))
         for many in _gathered(occurrences):
             grams, counts = np.unique(many, return_counts=True)
-            yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams.view(np.int32), "count": counts})
+            columns = {"lang": pa.repeat(language, len(grams)), "gram": grams.view(np.int32), "count": counts}
+            yield pa.record_batch(columns)
 
 
 def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:

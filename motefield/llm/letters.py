@@ -23,7 +23,7 @@ _SPACE = re.compile(r"\s")
 @runs_on_executors
 @dataclass(frozen=True)
 class LetterChunk:
-    """Parts of texts. Part ``i`` is ``codes[offsets[i]:offsets[i + 1]]``, from text ``rows[i]``, with a gap at each end.
+    """Parts of texts. Part ``i``, from text ``rows[i]``, is ``codes[offsets[i]:offsets[i + 1]]``; its ends are gaps.
 
     Letters and the marks on them keep their code point, and every other character is a :data:`GAP`.
     """

@@ -13,7 +13,8 @@ WITH texts AS (
 ), doc_words AS (
     SELECT id AS doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded WHERE NOT is_item
 ), ahead AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
+    SELECT doc_id, place,
+        list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
     FROM doc_words
 ), runs AS (
     SELECT doc_id, place, words[:n] AS run FROM ahead, (SELECT DISTINCT len(run) AS n FROM windows)

@@ -86,7 +86,8 @@ def fit_toxicity(
     trial = ConvNet(training.shape).fit([encoded[index] for index in unseen], outcomes[unseen])
     score = ToxicityModel(trial, training.threshold).score("data")
     scored = texts.where(calibrating).select("id", "lang", score.alias("score")).join(labelled.where(calibrating), "id")
-    return ToxicityModel(ConvNet(training.shape).fit(encoded, outcomes), training.threshold, calibrate(scored, training))
+    thresholds = calibrate(scored, training)
+    return ToxicityModel(ConvNet(training.shape).fit(encoded, outcomes), training.threshold, thresholds)
 
 
 def judge_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", language: str = "lang") -> DataFrame:
@@ -136,7 +137,8 @@ def calibrate(scored: DataFrame, training: Training) -> dict[str, float]:
 def _sample(texts: DataFrame, labelled: DataFrame, training: Training) -> DataFrame:
     """The ``id``, ``toxic`` and whole ``data`` of the training documents, drawn by a hash of their id."""
     drawn = labelled.where(F.col("bytes") <= training.max_bytes // 2).withColumn("draw", F.xxhash64("id"))
-    first, second = (drawn.where(F.col("toxic") == label).orderBy("draw").limit(training.max_rows // 2) for label in (0, 1))
+    by_label = (drawn.where(F.col("toxic") == label) for label in (0, 1))
+    first, second = (rows.orderBy("draw").limit(training.max_rows // 2) for rows in by_label)
     so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("draw"))
     chosen = first.union(second).withColumn("so_far", so_far).where(F.col("so_far") <= training.max_bytes // 2)
     return texts.join(F.broadcast(chosen), "id").groupBy("id", "toxic").agg(F.min("data").alias("data"))

@@ -55,7 +55,8 @@ def test_odd_conversations_read_back(spark):
         (2, 0, "assistant", prose(1, 60_000)),
     ]
     formatted = format_conversations(with_clashes(table(spark, rows, SCHEMA), "part", "formatted"))
-    first = [("user", hostile), ("assistant", ""), ("", "no role"), *[("assistant", hostile)] * 2, ("assistant", "last ")]
+    first = [("user", hostile), ("assistant", ""), ("", "no role")]
+    first += [("assistant", text) for text in (hostile, hostile, "last ")]
     assert rows_of(conversation_digests(formatted)) == [
         digests(None, [("user", "")]),
         digests(1, first),

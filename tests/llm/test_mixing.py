@@ -24,7 +24,12 @@ def test_the_excess_of_capped_sources_is_shared_again(spark, either_plan):
         F.sum(F.col("size") * F.col("copies")), F.min("copies"), F.max("copies")
     )
     assert rows_of(by_source) == close_to(
-        [("Z", 1500, 745.0, 740, 0, 1), ("b", 150, 450.0, 450, 3, 3), ("é", 20, 60.0, 60, 3, 3), (None, 330, 745.0, 740, 2, 3)]
+        [
+            ("Z", 1500, 745.0, 740, 0, 1),
+            ("b", 150, 450.0, 450, 3, 3),
+            ("é", 20, 60.0, 60, 3, 3),
+            (None, 330, 745.0, 740, 2, 3),
+        ]
     )
 
 

@@ -41,7 +41,8 @@ def test_recall_against_brute_force_while_scoring_a_minority(spark, spread):
 
 def test_ties_unusable_vectors_and_too_few_candidates(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
-    rows = [(0, [1.0, 0.0]), (4, [2.0, 5.0]), (2, [2.0, 5.0]), (3, [-1.0]), (None, [9.0, 9.0]), *enumerate(unusable, 10)]
+    rows = [(0, [1.0, 0.0]), (4, [2.0, 5.0]), (2, [2.0, 5.0]), (3, [-1.0]), (None, [9.0, 9.0])]
+    rows += enumerate(unusable, 10)
     vectors = with_clashes(table(spark, rows, SCHEMA), "vector", "prefix")
     found = PermutationIndex.build(vectors).search(usable_vectors(vectors.where("vec_id % 10 = 0")), 20, 0.1)
     assert rows_of(found) == [(0, 1, 2, 2.0), (0, 2, 4, 2.0), (0, 3, 3, -1.0)]

@@ -47,7 +47,8 @@ def test_words_at_most_two_bits_apart_share_a_golay_key(spark):
     rows = table(spark, [(word,) for word in words], "word long")
     keys = dict(rows.select("word", golay.codeword_indices(F.col("word"))).collect())
     assert {len(own) for own in keys.values()} == {1, 6}
-    assert all(set(keys[centre]) & set(keys[centre ^ flips]) for centre in centres for flips in golay.flip_patterns(23, 2))
+    for centre in centres:
+        assert all(set(keys[centre]) & set(keys[centre ^ flips]) for flips in golay.flip_patterns(23, 2))
 
 
 @pytest.mark.parametrize(("distance", "bucket_size"), [(1, 2), (2, 1), (2, 5), (2, 1000), (3, 8), (4, 1000)])

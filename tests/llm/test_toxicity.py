@@ -61,7 +61,8 @@ def test_held_out_documents_are_judged_right(spark, model):
 
 def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark, model):
     long_text = prose(1, 40_000, "abcd")
-    rows = [(0, None, None), (1, "", "en"), (2, "?!", "xx"), (3, long_text, "fr"), (4, f"{long_text} {text_of(5)}", None)]
+    rows = [(0, None, None), (1, "", "en"), (2, "?!", "xx"), (3, long_text, "fr")]
+    rows.append((4, f"{long_text} {text_of(5)}", None))
     judged = judge_toxicity(with_clashes(table(spark, [*rows, rows[4]], SCHEMA), "score"), model)
     found = rows_of(judged, "doc_id", "rejected", "score")
     assert [rejected for _, rejected, _ in found] == [False] * 4 + [True] * 2
