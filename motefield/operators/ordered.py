@@ -2,6 +2,7 @@
 
 ``Window.partitionBy(key)`` sorts a whole key in one task. Here the hot keys are cut into slices along their
 order, each slice runs the ordinary window, and one summary row per slice carries the result across the cuts.
+The cuts run through all hot keys laid end to end, so each key gets slices in proportion to its rows.
 Without hot keys the plan is the plain window and nothing more.
 """
 
@@ -20,14 +21,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from motefield.operators.skew import PIECES_PER_TASK, HotKeys, join_null_safe, planning_sample
-from motefield.session import hot_group_rows, shuffle_partitions
+from motefield.operators.skew import PIECES_PER_TASK, HotKeys, has_key_hash, join_null_safe, key_hash, planning_sample
+from motefield.session import shuffle_partitions
 from motefield.workspace import cached, materialize
 
-MAX_SLICES = 4096
-# Hot keys times slices never exceeds this, which is the bound on the summaries that are broadcast.
-MAX_SUMMARY_ROWS = 250_000
-
+_SLICES_PER_HOT_KEY = 4
 _CANDIDATES_PER_SLICE = 16
 
 
@@ -155,23 +153,26 @@ class OrderedGroups:
         return self.annotate(materialize(rows, "ordered") if self._cuts else rows, **folds)
 
     def _position(self, rows: DataFrame) -> tuple[Column, StructType]:
-        """A row's place in the order as one value that survives being written as JSON, and that value's type."""
+        """A row's key and place in the order as one value that survives being written as JSON, and its type."""
         types = dict(rows.dtypes)
-        parts = [F.unix_micros(name).alias(name) if types[name] == "timestamp" else name for name in self._cut_by]
+        parts = [key_hash(self.keys).alias("_key")]
+        parts += [F.unix_micros(name).alias(name) if types[name] == "timestamp" else name for name in self._cut_by]
         # With the exact type of parsed JSON, a comparison with a cut needs no cast.
         kind = rows.select(*parts).schema.toNullable()
         return F.struct(*parts).cast(kind).alias("_position"), kind
 
     def _plan_cuts(self, sample: DataFrame) -> list[dict]:
-        """Positions that divide the hot rows into slices of similar size, picked from a few rows per slice."""
-        spark = sample.sparkSession
-        wanted = max(self.hot.rows // hot_group_rows(spark), PIECES_PER_TASK * shuffle_partitions(spark))
-        slices = min(wanted, MAX_SLICES, MAX_SUMMARY_ROWS // len(self.hot.hashes))
+        """Positions that divide the hot rows into slices of similar size, picked from a few rows per slice.
+
+        Their number follows from the session's tasks and the listed keys, which bounds the summaries to broadcast.
+        """
+        slices = PIECES_PER_TASK * shuffle_partitions(sample.sparkSession) + _SLICES_PER_HOT_KEY * len(self.hot.sizes)
+        sampled = sample.count() if self.hot.unlisted else sum(self.hot.sizes.values()) * self.hot.share
         candidates = _CANDIDATES_PER_SLICE * slices
         (in_order,) = (
             sample.where(self.hot.matches)
             .select(self._position(sample)[0])
-            .sample(min(1.0, candidates / self.hot.sampled), seed=1)
+            .sample(min(1.0, candidates / sampled), seed=1)
             .limit(2 * candidates)
             .agg(F.to_json(F.sort_array(F.collect_list("_position"))))
             .first()
@@ -180,10 +181,17 @@ class OrderedGroups:
         step = max(1, math.ceil(len(positions) / slices))
         return positions[step::step]
 
+    def _slice_ranges(self) -> dict[int, tuple[int, int]]:
+        """The first and last slice of each key that is cut, by its hash."""
+        ranges: dict[int, tuple[int, int]] = {}
+        for number, cut in enumerate(self._cuts):
+            ranges[cut["_key"]] = ranges.get(cut["_key"], (number,))[0], number + 1
+        return ranges
+
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``: null for an ordinary key, else the number of cuts up to the row, found by binary search."""
+        """Add ``_slice``: null for a key without a cut, else the number of cuts up to the row, by binary search."""
         position, kind = self._position(rows)
-        sliced = rows.select("*", position, F.when(self.hot.matches, 0).alias("_slice"))
+        sliced = rows.select("*", position, F.when(has_key_hash(self.keys, self._slice_ranges()), 0).alias("_slice"))
         for bit in reversed(range(len(self._cuts).bit_length())):
             midpoints = F.from_json(F.lit(json.dumps(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])), ArrayType(kind))
             in_upper_half = F.when(F.get(midpoints, "_slice") <= F.col("_position"), 1).otherwise(0)
@@ -221,15 +229,19 @@ class OrderedGroups:
         """
         summaries = {f"_summary_{name}": self._summary(fold) for name, fold in folds.items()}
         has_value = reduce(operator.or_, (fold.value.isNotNull() for fold in folds.values()))
+        ranges = json.dumps([[key, *ends] for key, ends in self._slice_ranges().items()])
+        listed = F.explode(F.from_json(F.lit(ranges), "array<array<long>>")).alias("_range")
+        key, first, last = (F.col("_range")[place] for place in range(3))
         filled, in_order = F.col("_filled"), Window.partitionBy(*self.keys).orderBy("_filled")
         slices_up_to_here = F.sequence(
-            F.coalesce(F.lag(filled).over(in_order) + 1, F.lit(0)),
-            F.when(F.lead(filled).over(in_order).isNull(), len(self._cuts)).otherwise(filled),
+            F.coalesce(F.lag(filled).over(in_order) + 1, first).cast("int"),
+            F.when(F.lead(filled).over(in_order).isNull(), last).otherwise(filled).cast("int"),
         )
         return (
-            sliced.where(self.hot.matches & has_value)
+            sliced.where(has_key_hash(self.keys, self._slice_ranges()) & has_value)
             .groupBy(*self.keys, F.col("_slice").alias("_filled"))
             .agg(*(summary.alias(name) for name, summary in summaries.items()))
+            .join(F.broadcast(sliced.sparkSession.range(1, numPartitions=1).select(listed)), key == key_hash(self.keys))
             .withColumn("_slice", slices_up_to_here)
             .withColumn("_slice", F.explode("_slice"))
             .withColumns({name: F.when(F.col("_slice") == filled, F.col(name)) for name in summaries})

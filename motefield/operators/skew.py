@@ -7,7 +7,9 @@ scan than their real input, usually the raw table upstream.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +18,12 @@ from pyspark.sql import functions as F
 from motefield.session import hot_group_rows, shuffle_partitions, task_group_rows
 from motefield.workspace import materialize_counted
 
-# A key that is not among this many largest holds under 0.1% of the rows, which the plain plan copes with.
-MAX_HOT_KEYS = 1000
 # Pieces of a hot key are hashed to tasks, so it takes several per task to load them evenly.
 PIECES_PER_TASK = 16
 
-_MAX_SALTS = 4096
+# A plan names at most this many keys. If more are hot, every key is treated as hot, so none is left unsplit.
+_MOST_LISTED_KEYS = 20_000
+_SALTS_PER_TASKFUL = 8
 _MAX_BROADCAST_KEYS = 100_000
 _TASKS_PER_LANE = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
@@ -30,34 +32,49 @@ _SEED = 17
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of at most :data:`MAX_HOT_KEYS` oversized keys, with their rows in the sample and, roughly, in all."""
+    """The oversized keys: by hash, roughly how many rows each has, as told by a sample of the ``share``.
+
+    ``unlisted`` is 0 if all are listed. Otherwise it is the most rows that any other key can have.
+    """
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...]
-    sampled: int
-    rows: int
+    sizes: Mapping[int, float]
+    unlisted: float
+    share: float
 
     @classmethod
     def in_sample(cls, sample: DataFrame, keys: Sequence[str]) -> HotKeys:
         """The keys with more rows than one task should take, judging by a :func:`planning_sample`."""
         share = _sample_share(sample)
-        largest = dict(
-            sample.groupBy(_key_hash(keys))
+        largest = (
+            sample.groupBy(key_hash(keys))
             .count()
             .where(F.col("count") > share * hot_group_rows(sample.sparkSession))
             .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS)
+            .take(_MOST_LISTED_KEYS + 1)
         )
-        sampled = sum(largest.values())
-        return cls(tuple(keys), tuple(largest), sampled, round(sampled / share))
+        unlisted = largest.pop()[1] / share if len(largest) > _MOST_LISTED_KEYS else 0
+        return cls(tuple(keys), {key: count / share for key, count in largest}, unlisted, share)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.sizes)
 
     @property
     def matches(self) -> Column:
-        """True on the rows of a hot key. Never null."""
-        return _key_hash(self.keys).isin(*self.hashes)
+        """True on the rows of a key that is treated as hot. Never null."""
+        return F.lit(True) if self.unlisted else has_key_hash(self.keys, self.sizes)
+
+    def salts(self, rows_per_salt: float, most: int) -> Column:
+        """How many pieces a row's key is to be split into, by that key's own size; 1 for an ordinary key."""
+
+        def for_size(size: float) -> int:
+            return min(most, 1 << math.ceil(math.log2(max(size / rows_per_salt, 1))))
+
+        alike = defaultdict(list)
+        for key, size in self.sizes.items():
+            alike[for_size(size)].append(key)
+        listed = (F.when(has_key_hash(self.keys, hashes), salts) for salts, hashes in alike.items())
+        return F.coalesce(*listed, F.lit(for_size(self.unlisted)))
 
     def shuffle_once(self, rows: DataFrame) -> DataFrame:
         """If no key is hot, bring each key's rows together at once, so that the steps within a key share one shuffle.
@@ -67,8 +84,19 @@ class HotKeys:
         return rows if self else rows.repartition(*self.keys)
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys, *(F.isnull(key) for key in keys))
+def _key_hash_sql(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join([*(f'`{key}`' for key in keys), *(f'isnull(`{key}`)' for key in keys)])})"
+
+
+def key_hash(keys: Sequence[str]) -> Column:
+    """The hash by which plans name a key."""
+    return F.expr(_key_hash_sql(keys))
+
+
+def has_key_hash(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    """Whether the :func:`key_hash` is one of these. As SQL, a long list reaches the JVM in one call."""
+    listed = ", ".join(f"{value}L" for value in hashes)
+    return F.expr(f"{_key_hash_sql(keys)} IN ({listed})") if listed else F.lit(False)
 
 
 def _sample_share(rows: DataFrame) -> float:
@@ -103,7 +131,8 @@ def salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str, salt_
         raise TypeError(f"both sides of a salted join must have the same types in {keys}")
     if not hot:
         return join_null_safe(rows, table, keys, how)
-    salts = F.when(hot.matches, min(PIECES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SALTS)).otherwise(1)
+    spark = rows.sparkSession
+    salts = hot.salts(hot_group_rows(spark) / _SALTS_PER_TASKFUL, most=PIECES_PER_TASK * shuffle_partitions(spark))
     salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by, F.spark_partition_id()), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(salted, repeated, [*keys, "_salt"], how).drop("_salt")
@@ -122,6 +151,33 @@ def lookup(
     return salted_join(rows, table, find_hot_keys(rows if like is None else like, keys), how, salt_by)
 
 
+def spread_pairs(
+    probes: DataFrame, members: DataFrame, keys: Sequence[str], salt_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``_salt`` to both sides of a join whose work is the product of a key's probes and members.
+
+    Joined on the keys and the salt, every probe still meets every member of its key once. The probes of a key with
+    many pairs are divided by the columns ``salt_by``, and its members are repeated for each part.
+    """
+    spark, keys = probes.sparkSession, list(keys)
+    named = {"_one": probes, "_other": members}
+    sides = [side.groupBy(*keys).agg(F.count("*").alias(name)) for name, side in named.items()]
+    wanted = F.ceil(F.col("_one") / hot_group_rows(spark) * F.col("_other"))
+    salts = F.least(wanted, "_one", F.lit(PIECES_PER_TASK * shuffle_partitions(spark))).cast("int")
+    heavy = sides[0].join(sides[1], keys).select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1)
+    heavy, count = materialize_counted(heavy, "heavy-keys")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        if count <= _MAX_BROADCAST_KEYS:
+            sized = side.join(F.broadcast(heavy), keys, "left")
+        else:
+            sized = lookup(side, heavy, keys, salt_by=side.drop(*keys).columns[0])
+        return sized.withColumn("_salt", salt).drop("_salts").repartition(shuffle_partitions(spark), *keys, "_salt")
+
+    parts = F.coalesce("_salts", F.lit(1))
+    return salted(probes, F.pmod(F.hash(*salt_by), parts)), salted(members, F.explode(F.sequence(F.lit(0), parts - 1)))
+
+
 def merge_lane() -> Column:
     """An extra grouping key for sketches, shared by neighbouring tasks.
 

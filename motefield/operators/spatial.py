@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from motefield.functions.geo import AXES, EARTH_RADIUS_KM, arc_of, chord_of
 from motefield.operators.components import connected_components
-from motefield.operators.skew import lookup
+from motefield.operators.skew import lookup, spread_pairs
 from motefield.session import shuffle_partitions, task_group_rows
 from motefield.workspace import materialize
 
@@ -83,8 +83,8 @@ def neighbour_summary(sites: DataFrame, key: str, value: str, radius_km: float)
 def _summary_by_bands(sites: DataFrame, key: str, value: str, radius_km: float) -> DataFrame:
     """The exact summary in two passes, in which the sites on one spot are answered together.
 
-    The first pass only counts each spot's neighbours per band of values, which also spreads a crowded cube over as
-    many tasks as there are bands. The second fetches the values of the band in the middle.
+    The first pass only counts each spot's neighbours per band of values. The second fetches the values of the band
+    in the middle.
     """
     cuts = sites.approxQuantile(value, [band / _VALUE_BANDS for band in range(1, _VALUE_BANDS)], 0.25 / _VALUE_BANDS)
     bander = Bucketizer(splits=sorted({-math.inf, 0.0, *cuts, math.inf}), inputCol=value, outputCol="band")
@@ -98,8 +98,9 @@ def _summary_by_bands(sites: DataFrame, key: str, value: str, radius_km: float)
         (F.col("below") <= middle["upper"] + 1) & (F.col("below") + F.col("in_band") > middle["lower"])
     )
     rank = F.col("below") + F.sum("weight").over(Window.partitionBy(*AXES, "band").orderBy("other_value"))
+    probes = materialize(middle_bands, "neighbours").withColumn("cube", _cubes_around(2 * radius_km))
     around_middle = (
-        _in_reach(middle_bands.withColumn("cube", _cubes_around(2 * radius_km)), members, radius_km)
+        _in_reach(probes, members, radius_km)
         .groupBy(*AXES, "neighbours", "nearest", "band", "below", "other_value")
         .agg(F.sum("weight").alias("weight"))
         .withColumn("rank", rank)
@@ -153,11 +154,11 @@ def _band_counts(sites: DataFrame, members: DataFrame, radius_km: float) -> Data
 def _in_reach(probes: DataFrame, members: DataFrame, radius_km: float) -> DataFrame:
     """Each probe with the members of its cube and band within the radius; equal members come once, with a ``weight``.
 
-    The number of tasks is fixed because the join's work is far greater than the size of its input suggests.
+    The probes of a crowded cube are divided by position, so its work is shared however alike its values are.
     """
     distinct = members.groupBy(*members.columns).agg(F.count("*").alias("weight"))
-    spread = probes.repartition(shuffle_partitions(probes.sparkSession), "cube", "band")
-    return spread.join(distinct, ["cube", "band"]).where(_chord(AXES, _OTHER) <= chord_of(radius_km))
+    spread, repeated = spread_pairs(probes, distinct, ["cube", "band"], salt_by=AXES)
+    return spread.join(repeated, ["cube", "band", "_salt"]).where(_chord(AXES, _OTHER) <= chord_of(radius_km))
 
 
 def connected_areas(sites: DataFrame, keys: Sequence[str], radius_km: float) -> DataFrame:
@@ -178,13 +179,13 @@ def connected_areas(sites: DataFrame, keys: Sequence[str], radius_km: float) ->
     trial = _chord([f"from_a.{axis}" for axis in AXES], [f"from_b.{axis}" for axis in AXES])
     likeliest = approaches.groupBy(*pair).agg(nearest_from("a"), nearest_from("b"))
     tried = materialize(likeliest.select(*pair, (trial <= reach).alias("close")), "areas")
-    others = placed.select(*(F.col(name).alias(f"other_{name}") for name in (*keys, "node", *AXES)))
-    same_graph = [F.col(key) == F.col(f"other_{key}") for key in keys]
-    searched = (
-        approaches.where(F.col("node") == F.col("a"))
-        .join(tried.where(~F.col("close")), pair, "left_semi")
-        .join(others, [*same_graph, F.col("b") == F.col("other_node"), _chord(AXES, _OTHER) <= reach], "left_semi")
-    )
+    from_a = approaches.where(F.col("node") == F.col("a"))
+    undecided = lookup(from_a, tried.where("NOT close"), pair, "left_semi", salt_by="x")
+    others = placed.select(*keys, F.col("node").alias("b"), *_as_other()).distinct()
+    spread, repeated = spread_pairs(materialize(undecided, "areas"), others, [*keys, "b"], salt_by=AXES)
+    shared = {name: f"other_{name}" for name in (*keys, "b", "_salt")}
+    meets = [*(F.col(name) == F.col(other) for name, other in shared.items()), _chord(AXES, _OTHER) <= reach]
+    searched = spread.join(repeated.withColumnsRenamed(shared), meets, "left_semi")
     links = tried.where("close").select(*pair).union(searched.select(*pair).distinct())
     labelled = lookup(placed, connected_components(links, keys), [*keys, "node"], salt_by="x")
     return labelled.select(*sites.columns, F.coalesce("component", "node").alias("area"))
@@ -202,11 +203,10 @@ def _approaches(placed: DataFrame, keys: Sequence[str], reach: float) -> DataFra
         .withColumn("cube", _cube([f"low_{axis}" for axis in AXES], side))
     )
     gap = _length([F.col(axis) - F.least(F.greatest(axis, f"low_{axis}"), f"high_{axis}") for axis in AXES])
+    cubes = _cubes_around(side)
+    around = placed.select(*keys, "node", *AXES).distinct().withColumn("cube", cubes)
     return (
-        placed.select(*keys, "node", *AXES)
-        .distinct()
-        .withColumn("cube", _cubes_around(side))
-        .join(boxes, [*keys, "cube"])
+        lookup(around, boxes, [*keys, "cube"], "inner", salt_by="x", like=placed.withColumn("cube", cubes))
         .withColumn("gap", gap)
         .where((F.col("box") != F.col("node")) & (F.col("gap") <= reach))
         .select(*keys, "node", *AXES, "gap", F.least("node", "box").alias("a"), F.greatest("node", "box").alias("b"))

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from motefield.operators.skew import find_hot_keys, lookup, split_by_size
+from motefield.operators import skew
+from motefield.operators.ordered import OrderedGroups, row_number
+from motefield.operators.skew import find_hot_keys, lookup, split_by_size, spread_pairs
 from motefield.session import temporary_settings
 from tests.comparison import in_order, rows_of, values_of
 
@@ -39,6 +41,31 @@ def test_lookup_spreads_a_hot_key_over_the_tasks(spark, rows, names, crowded):
         assert max(values_of(joined.groupBy("task").count(), "count")) < len(KEYS) / 4
 
 
+def test_salts_follow_each_keys_size(rows, crowded):
+    salted = rows.select("key", find_hot_keys(rows, ["key"]).salts(rows_per_salt=30, most=100)).distinct()
+    assert rows_of(salted) == [(None, 4), ("cold", 1), ("hot", 16), ("unknown", 1)]
+
+
+@pytest.mark.parametrize("most_listed", [20_000, 1000])
+def test_more_than_a_thousand_hot_keys_are_all_split(spark, crowded, monkeypatch, most_listed):
+    monkeypatch.setattr(skew, "_MOST_LISTED_KEYS", most_listed)
+    rows = spark.range(1200 * 50).withColumn("key", F.col("id") % 1200)
+    groups = OrderedGroups(rows, ["key"], ["id"])
+    assert rows.where(groups.hot.salts(rows_per_salt=20, most=100) < 2).isEmpty()
+    with temporary_settings(spark, FIXED_SHUFFLES):
+        numbered = groups.annotate(rows, place=row_number()).withColumn("task", F.spark_partition_id())
+        assert numbered.where("place != id DIV 1200 + 1").isEmpty()
+        in_one_task = numbered.groupBy("key").agg(F.count_distinct("task").alias("tasks"), F.max("place"))
+        assert sum(tasks == 1 for _, tasks, _ in rows_of(in_one_task)) < 20
+
+
+def test_the_pairs_of_a_crowded_key_are_all_made_but_in_many_tasks(spark, rows, crowded):
+    probes, members = spread_pairs(rows, rows.withColumnRenamed("id", "other"), ["key"], salt_by=["id"])
+    pairs = probes.join(members, ["key", "_salt"]).withColumn("task", F.spark_partition_id())
+    sizes = values_of(pairs.groupBy("task").count(), "count")
+    assert sum(sizes) == 300**2 + 40**2 + 5**2 and max(sizes) < sum(sizes) / 4
+
+
 def test_lookup_refuses_keys_of_different_types(rows):
     with pytest.raises(TypeError):
         lookup(rows, rows.select(F.col("id").cast("int")), ["id"], salt_by="key")
