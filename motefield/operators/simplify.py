@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motefield.functions.numbers import floor_div
+from motefield.operators.hulls import HullTree
 from motefield.operators.ordered import OrderedGroups, group_sum, row_number
 from motefield.operators.skew import join_null_safe, lookup, split_by_size
 from motefield.session import task_group_rows
@@ -33,6 +35,9 @@ _ERROR_UNITS = 1e6
 _CHUNKS_PER_TASK = 8192
 # Long stretches are split into parts this many times smaller than a task allows, so that many tasks finish them.
 _HEADROOM = 8
+# A stretch that is still longer than this after so many levels splits too unevenly to be scanned once per level.
+_SCANNED_POINTS = 512
+_SCANNED_LEVELS = 100
 
 
 def simplify(points: DataFrame, keys: Sequence[str], time: str, value: str, tolerance: float) -> DataFrame:
@@ -177,7 +182,11 @@ def _count_skipped(t: np.ndarray, v: np.ndarray, offsets: np.ndarray, limit: int
     left, right = offsets[:-1].astype(np.int64), offsets[1:].astype(np.int64) - 1
     keep = np.zeros(len(t), dtype=bool)
     keep[left] = keep[right] = True
-    while (has_inside := right - left > 1).any():
+    for level in count():
+        if level == _SCANNED_LEVELS:
+            left, right = _split_by_hulls(t, v, left, right, limit, keep)
+        if not (has_inside := right - left > 1).any():
+            break
         left, right = left[has_inside], right[has_inside]
         sizes = right - left - 1
         starts = np.cumsum(sizes) - sizes
@@ -195,6 +204,27 @@ def _count_skipped(t: np.ndarray, v: np.ndarray, offsets: np.ndarray, limit: int
     return skipped
 
 
+def _split_by_hulls(
+    t: np.ndarray, v: np.ndarray, left: np.ndarray, right: np.ndarray, limit: int, keep: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Follow the recursion of the long stretches cut by cut, marking cuts in ``keep``. Returns the short ones left."""
+    is_long = right - left > _SCANNED_POINTS
+    short = list(zip(left[~is_long], right[~is_long]))
+    for start, end in zip(left[is_long].tolist(), right[is_long].tolist()):
+        hulls = HullTree(t[start : end + 1].tolist(), v[start : end + 1].tolist(), _ERROR_UNITS)
+        parts = [(0, end - start)]
+        while parts:
+            first, last = parts.pop()
+            if last - first <= _SCANNED_POINTS:
+                short.append((start + first, start + last))
+                continue
+            error, cut = hulls.farthest(first, last)
+            if error > limit:
+                keep[start + cut] = True
+                parts += [(first, cut), (cut, last)]
+    return tuple(np.array(short, np.int64).reshape(-1, 2).T)
+
+
 def _trace(boxes: pd.DataFrame, limit: int, most_points: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Follow one stretch's recursion below its worst point. Returns each chunk's starts and whether it was looked into.
 

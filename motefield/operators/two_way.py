@@ -1,27 +1,24 @@
 """Least squares with two crossed sets of effects: ``value = unit effect + period effect``.
 
 Centring each unit's values removes the unit effects. What is left is a linear system with one unknown per
-period, solved by conjugate gradients. A key that fits into a task is solved there. For larger keys the data stays
-on the executors and each iteration is one pass over it; only vectors over the periods travel, and their length
-depends on the calendar, not on the number of units.
+period, solved by conjugate gradients. A key that fits into a task is solved there. For larger keys the solver's
+vectors are a table with a row per key and period, and each iteration joins it to the data and aggregates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from itertools import count
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from motefield.operators.skew import split_by_size
+from motefield.operators.skew import find_hot_keys, salted_join, split_by_size
 from motefield.shipping import runs_on_executors
 from motefield.workspace import materialize
 
-MAX_UNKNOWNS = 5_000_000
-
 # The fit is done when no period's mean residual exceeds this.
 _TOLERANCE = 1e-12
 
@@ -43,12 +40,17 @@ def fit_two_way(
     return fitted if large is None else fitted.unionByName(_fit_in_passes(large, list(keys), unit, period, value))
 
 
+def _most_iterations(unknowns: int) -> int:
+    """Exact arithmetic would need no more than one per unknown."""
+    return 100 + 10 * unknowns
+
+
 def _solve(apply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Conjugate gradients, preconditioned with each period's number of cells."""
     effects, residual = np.zeros(len(target)), target
     direction = residual / counts
     progress = np.sum(residual * direction)
-    for _ in range(100 + 10 * len(target)):
+    for _ in range(_most_iterations(len(target))):
         if np.abs(residual / counts).max() <= _TOLERANCE:
             return effects
         response = apply(direction)
@@ -74,42 +76,44 @@ def _fit_in_memory(units: np.ndarray, periods: np.ndarray, values: np.ndarray) -
 
 
 def _fit_in_passes(cells: DataFrame, keys: list[str], unit: str, period: str, value: str) -> DataFrame:
-    spark = cells.sparkSession
-    unknowns = cells.groupBy(*keys, period).agg(F.count("*").alias("_cells")).limit(MAX_UNKNOWNS + 1).toArrow()
-    if len(unknowns) > MAX_UNKNOWNS:
-        raise ValueError(f"more than {MAX_UNKNOWNS} period effects; fit shorter spans or longer periods")
-    numbered = unknowns.append_column("_unknown", pa.array(np.arange(len(unknowns))))
-    series = materialize(
-        cells.join(spark.createDataFrame(numbered), [*keys, period])
-        .groupBy(*keys, unit)
-        .agg(F.collect_list(F.struct("_unknown", value)).alias("cells"))
-        .select(F.col("cells._unknown").alias("unknowns"), F.col("cells")[value].alias("values")),
-        "two-way",
-    )
-    effects = _solve(
-        lambda trial: _centred_sums(series.select("unknowns"), len(unknowns), trial),
-        _centred_sums(series, len(unknowns)),
-        unknowns["_cells"].to_numpy(),
+    """:func:`_solve` as joins. A window holds the periods of one key or one unit, never a key's units."""
+    cells, unknown = materialize(cells, "two-way"), [*keys, period]
+    crowded, whole_key = find_hot_keys(cells, unknown), Window.partitionBy(*keys)
+    effect, residual, direction, counts = map(F.col, ("_effect", "_residual", "_direction", "_cells"))
+
+    def centred(values: Column) -> Column:
+        return values - F.avg(values).over(Window.partitionBy(*keys, unit))
+
+    def with_vector(state: DataFrame, vector: Column) -> DataFrame:
+        return salted_join(cells, state.select(*unknown, vector), crowded, "inner", salt_by=unit)
+
+    def advanced(state: DataFrame) -> DataFrame:
+        parts = with_vector(state.where("_open"), direction).select(*unknown, centred(direction).alias("_part"))
+        responses = parts.groupBy(*unknown).agg(F.sum("_part").alias("_response"))
+        response, progress = F.zeroifnull("_response"), F.sum(residual * residual / counts).over(whole_key)
+        step = F.zeroifnull(F.try_divide(progress, F.sum(direction * response).over(whole_key)))
+        return (
+            state.join(responses, unknown, "left")
+            .withColumns({"_step": step, "_was": progress})
+            .withColumn("_effect", effect + F.col("_step") * direction)
+            .withColumn("_residual", residual - F.col("_step") * response)
+            .withColumn("_direction", residual / counts + F.zeroifnull(F.try_divide(progress, "_was")) * direction)
+            .select(*unknown, effect, residual, direction, counts)
+        )
+
+    state = (
+        cells.select(*unknown, centred(F.col(value)).alias("_part"))
+        .groupBy(*unknown)
+        .agg(F.sum("_part").alias("_residual"), F.count("*").alias("_cells"))
+        .withColumns({"_effect": F.lit(0.0), "_direction": residual / counts})
     )
-    solved = spark.createDataFrame(unknowns.append_column("_effect", pa.array(effects)))
-    unit_effect = F.avg(F.col(value) - F.col("_effect")).over(Window.partitionBy(*keys, unit))
-    return cells.join(solved, [*keys, period]).select(*cells.columns, (unit_effect + F.col("_effect")).alias("fitted"))
-
-
-def _centred_sums(series: DataFrame, size: int, trial: np.ndarray | None = None) -> np.ndarray:
-    """One pass: centre each unit's values, or the ``trial`` effects in their place, and add them up per unknown."""
-    shared = series.sparkSession.sparkContext.broadcast(trial)
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(size)
-        for batch in batches:
-            units = batch["unknowns"].value_parent_indices().to_numpy()
-            unknowns = batch["unknowns"].flatten().to_numpy()
-            values = batch["values"].flatten().to_numpy() if shared.value is None else shared.value[unknowns]
-            sums += np.bincount(unknowns, _centred(units, values), minlength=size)
-        yield pa.record_batch({"unknown": np.flatnonzero(sums), "part": sums[sums != 0]})
-
-    parts = series.mapInArrow(partial_sums, "unknown BIGINT, part DOUBLE")
-    totals = parts.groupBy("unknown").agg(F.sum("part").alias("total")).toArrow()
-    shared.destroy()
-    return np.bincount(totals["unknown"].to_numpy(), totals["total"].to_numpy(), minlength=size)
+    for iteration in count():
+        left = Observation()
+        judged = state.withColumn("_open", F.max(F.abs(residual / counts)).over(whole_key) > _TOLERANCE)
+        state = materialize(judged.observe(left, F.count_if("_open").alias("unknowns")), "two-way")
+        if not left.get["unknowns"]:
+            fitted = F.col(value) - centred(F.col(value) - effect)
+            return with_vector(state, effect).select(*cells.columns, fitted.alias("fitted"))
+        if iteration > _most_iterations(left.get["unknowns"]):
+            raise ArithmeticError("the two-way fit did not converge")
+        state = advanced(state)

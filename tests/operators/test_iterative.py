@@ -9,6 +9,7 @@ import numpy as np
 from motefield.operators.clipping import sigma_clip
 from motefield.operators.components import connected_components
 from motefield.operators.cooldown import apply_cooldown
+from motefield.operators.hulls import HullTree
 from motefield.operators.simplify import simplify
 from motefield.operators.two_way import fit_two_way
 from motefield.session import TASK_GROUP_ROWS, temporary_settings
@@ -90,6 +91,25 @@ def test_a_long_series_of_equal_spikes_takes_few_passes(spark, data):
     assert rows_of(split_first) == rows_of(simplify(points, ["key"], "time", "value", 5))
 
 
+def test_hulls_find_the_same_cuts_as_scanning():
+    generator = random.Random(4)
+    shapes = [lambda n: 100.0 * (n % 2), lambda n: float(generator.randrange(9)), lambda n: (-1) ** n * 0.995**n * 80]
+    for shape in shapes:
+        values = [shape(place) for place in range(400)]
+        hulls, parts, cuts = HullTree(list(range(400)), values, units=1e6), [(0, 399)], []
+        while parts:
+            first, last = parts.pop()
+            if last - first > 1 and (found := hulls.farthest(first, last))[0] > 5e6:
+                cuts.append(found[1])
+                parts += [(first, found[1]), (found[1], last)]
+        assert sorted(cuts) == douglas_peucker(values, 0, 399)
+
+
+def test_a_long_alternating_series_is_not_scanned_once_per_point(spark):
+    points = spark.range(200_000).selectExpr("0 AS key", "timestamp_seconds(id) AS time", "100D * (id % 2) AS value")
+    assert simplify(points, ["key"], "time", "value", 5).count() == 200_000
+
+
 def test_components_of_a_long_path_a_star_and_a_second_graph(data, either_plan):
     path = random.Random(4).sample(range(100), 100)
     edges = [("large", a, b) for a, b in zip(path, path[1:])] + [("large", 200, leaf) for leaf in range(201, 230)]
