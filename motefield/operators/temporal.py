@@ -13,16 +13,25 @@ from pyspark.sql import functions as F
 
 from motefield.functions.numbers import floor_div
 from motefield.operators.ordered import Fold, OrderedGroups, latest, running_max, running_sum
+from motefield.operators.skew import lookup
 
 # A value that is added and later taken back is summed as two whole numbers, its units and its trillionths. Sums of
-# whole numbers are exact in floating point, so the value leaves no trace in the sums that follow.
+# whole numbers are exact in floating point, so the value leaves no trace in the sums that follow. That holds only
+# below 2**53, so values are summed apart by magnitude, each scaled to at most this many bits.
 _FRACTION_UNITS = 1e12
+_MAGNITUDE_BITS = 24
+
+_MOST_BROADCAST_TIMES = 100_000
 
 
 def _stack(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.unionByName(second, allowMissingColumns=True)
 
 
+def _scale(magnitude: int) -> float:
+    return 2.0 ** (magnitude * _MAGNITUDE_BITS)
+
+
 def as_of_join(rows: DataFrame, offers: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str]) -> DataFrame:
     """Add ``match``: a struct of the key's latest offer at or before each row's time, null if there is none.
 
@@ -36,6 +45,37 @@ def as_of_join(rows: DataFrame, offers: DataFrame, keys: Sequence[str], time: st
     return groups.annotate(both, match=latest(F.col("_offer"))).where("_asks").select(*rows.columns, "match")
 
 
+def next_time(rows: DataFrame, after: Column, times: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``: the first of the ``times``, a frame of one column, that is strictly ``after``.
+
+    The span of the times is cut into about as many bins as there are times. A row is joined to its bin, which lists
+    the times inside it and the first one beyond.
+    """
+    ticks = times.select(F.unix_micros(times.columns[0]).alias("at")).distinct()
+    count, first, last = ticks.agg(F.count("at"), F.min("at"), F.max("at")).first()
+    if not count:
+        return rows.withColumn(name, F.lit(None).cast("timestamp"))
+
+    def bin_of(at: Column) -> Column:
+        return floor_div(F.least(F.greatest(at, F.lit(first)), F.lit(last)) - first, (last - first) // count + 1)
+
+    timeline = ticks.withColumn("all", F.lit(0))
+    bins = (
+        OrderedGroups(timeline, ["all"], ["at"])
+        .annotate(timeline, before=latest(F.col("at")))
+        .withColumn("_bin", F.explode(F.sequence(bin_of(F.col("before")), bin_of(F.col("at")))))
+        .groupBy("_bin")
+        .agg(F.collect_list("at").alias("_times"))
+    )
+    binned = rows.withColumn("_bin", bin_of(F.unix_micros(after)))
+    if count <= _MOST_BROADCAST_TIMES:
+        found = binned.join(F.broadcast(bins), "_bin", "left")
+    else:
+        found = lookup(binned, bins, ["_bin"], salt_by=rows.columns[0])
+    later = F.array_min(F.filter("_times", lambda at: at > F.unix_micros(after)))
+    return found.select(*rows.columns, F.timestamp_micros(later).alias(name))
+
+
 def trailing_window(
     values: DataFrame,
     keys: Sequence[str],
@@ -99,7 +139,7 @@ def mean_of_active(
 
     ``spans`` has the keys, the values and the timestamps ``first`` and ``last``, both included. A span adds its
     value when it opens and takes it back when it closes. Further ``folds`` share the pass; to them the spans look
-    like rows full of nulls.
+    like rows full of nulls. A value, however large, has no effect outside its span.
     """
     time, *ties = order
     opens, asks, closes = -1, 0, 1
@@ -108,11 +148,17 @@ def mean_of_active(
     planned_from = _stack(questions if like is None else like.withColumn("_edge", F.lit(asks)), closings)
     groups = OrderedGroups(planned_from, keys, [time, "_edge", *ties])
 
-    parts = {}
+    def magnitude(name: str) -> Column:
+        return F.floor(F.log2(F.greatest(F.abs(name), F.lit(1.0))) / _MAGNITUDE_BITS)
+
+    found = spans.agg(*(F.collect_set(magnitude(name)) for name in values)).first()
+    levels = {name: {0, *own} for name, own in zip(values, found)}
+    parts = {f"_count_{name}": F.col(name).isNotNull().cast("long") for name in values}
     for name in values:
-        parts[f"_count_{name}"] = F.col(name).isNotNull().cast("long")
-        parts[f"_units_{name}"] = F.rint(name)
-        parts[f"_fraction_{name}"] = F.rint((F.col(name) - F.rint(name)) * _FRACTION_UNITS)
+        for level in levels[name]:
+            scaled = F.when(magnitude(name) == level, F.col(name) / _scale(level)).otherwise(0.0)
+            parts[f"_units{level}_{name}"] = F.rint(scaled)
+            parts[f"_fraction{level}_{name}"] = F.rint((scaled - F.rint(scaled)) * _FRACTION_UNITS)
     spans = spans.where(F.col("first") <= F.col("last")).withColumns(parts)
     if groups.hot:
         spans = spans.groupBy(*keys, "first", "last").agg(*(F.sum(name).alias(name) for name in parts))
@@ -123,8 +169,11 @@ def mean_of_active(
     changes = spans.select(*keys, *parts, F.inline(edges))
 
     def mean(name: str) -> Column:
-        total = F.col(f"_open_units_{name}") + F.col(f"_open_fraction_{name}") / _FRACTION_UNITS
-        return F.try_divide(total, F.col(f"_open_count_{name}")).alias(name)
+        def share(level: int) -> Column:
+            total = F.col(f"_open_units{level}_{name}") + F.col(f"_open_fraction{level}_{name}") / _FRACTION_UNITS
+            return F.try_divide(total, F.col(f"_open_count_{name}")) * _scale(level)
+
+        return sum(map(share, levels[name])).alias(name)
 
     open_parts = {f"_open{name}": running_sum(-F.col("_edge") * F.col(name)) for name in parts}
     return (

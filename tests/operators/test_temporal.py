@@ -5,7 +5,7 @@ from statistics import fmean
 
 from motefield.functions.times import MICROS
 from motefield.operators.intervals import IntervalIndex, range_summary
-from motefield.operators.temporal import as_of_join, mean_of_active, trailing_window
+from motefield.operators.temporal import as_of_join, mean_of_active, next_time, trailing_window
 from tests.builders import at
 from tests.comparison import close_to, in_order, rows_of
 
@@ -33,6 +33,15 @@ def test_as_of_join_takes_the_latest_offer_and_breaks_ties(data, either_plan):
     assert rows_of(matched, "no", "match.no") == expected
 
 
+def test_the_next_time_is_strictly_later(data, either_plan):
+    rows, times = moments(10, 150), [second for _, _, second in moments(11, 60) if 0 <= second < 120]
+    ticks = data.write("ticks", [(at(second),) for second in times], "tick TIMESTAMP")
+    asking = timed(data, "row", rows)
+    assert rows_of(next_time(asking, asking.time, ticks, "next"), "row_no", "next") == [
+        (number, min((at(later) for later in times if later > second), default=None)) for number, _, second in rows
+    ]
+
+
 def test_trailing_window_includes_both_ends(data, either_plan):
     values = {(key, second): None if number < 20 else float(number) for number, key, second in moments(3, 300)}
     rows = [(key, at(second), value, value) for (key, second), value in values.items()]
