@@ -49,7 +49,6 @@ DUST_NAMES = ("P1", "P2")
 
 # The published PM10 table ends band 9 at 100, one higher than the band that ingest applies.
 _PUBLISHED_PM10_EDGE = Band(9, 100, 100)
-_MAX_BAND_ROWS = 200
 
 
 @dataclass(frozen=True)
@@ -71,10 +70,15 @@ class AqiScale:
 
     @classmethod
     def from_table(cls, bands: DataFrame) -> AqiScale:
-        """Load the bands from a table, so that they compile into the plan and no join is needed."""
-        rows = bands.select("value_type", "aqi", "lo", "hi").take(_MAX_BAND_ROWS + 1)
-        if len(rows) > _MAX_BAND_ROWS:
-            raise ValueError(f"a band table has at most {_MAX_BAND_ROWS} rows")
+        """Load the bands from a table, so that they compile into the plan and no join is needed.
+
+        The table may have one row for each dust name and index.
+        """
+        possible = {(name, aqi) for name in DUST_NAMES for aqi in range(1, TOP_INDEX + 1)}
+        dust = bands.where(F.col("value_type").isin(*DUST_NAMES))
+        rows = dust.select("value_type", "aqi", "lo", "hi").take(len(possible) + 1)
+        if len(possible.intersection(row[:2] for row in rows)) < len(rows):
+            raise ValueError(f"a band table has one row per value type and index from 1 to {TOP_INDEX}")
         pm25, pm10 = (tuple(sorted(Band(*row[1:]) for row in rows if row.value_type == name)) for name in DUST_NAMES)
         return cls(pm25, pm10)
 

@@ -2,83 +2,82 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from itertools import chain
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motefield.shipping import runs_on_executors
-from motefield.sources.feed import HTTP_OK
+from motefield.sources.feed import HTTP_OK, STRICT_JSON, array_elements
+from motefield.workspace import materialize
 
-# Objects are decoded as tuples of pairs, which keeps repeated keys, and every number as a float.
-_JSON_TYPES = {tuple: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+# Spark returns a JSON string without its quotes. This mark at the start of every key and string keeps "1" from 1.
+_STRING_MARK = "s"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_TYPES_BY_START = {"{": "object", "[": "array", _STRING_MARK: "string", "t": "boolean", "f": "boolean"}
 
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-def _readings_in(body: str) -> list[tuple]:
-    try:
-        document = json.loads(body, object_pairs_hook=tuple, parse_int=float, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
-        return []
-    return [reading for reading in document if type(reading) is tuple] if type(document) is list else []
-
-
-def _by_key(objects: list[tuple], prefix: str) -> list[tuple[str, list]]:
-    values = defaultdict(list)
-    for key, value in chain.from_iterable(objects):
-        values[key].append(value)
-    return [(prefix + key, found) for key, found in values.items()]
-
-
-def _count_paths(readings: list[tuple]) -> list[tuple[str, str, int]]:
-    """How often each path and type occurs. All values under one path are handled together."""
-    counts: Counter = Counter()
-    pending = _by_key(readings, "")
-    while pending:
-        path, values = pending.pop()
-        for kind, count in Counter(map(type, values)).items():
-            counts[path, _JSON_TYPES[kind]] += count
-            if kind is tuple:
-                pending += _by_key([value for value in values if type(value) is tuple], f"{path}.")
-            elif kind is list:
-                pending.append((f"{path}[]", [item for value in values if type(value) is list for item in value]))
-    return [(*found, count) for found, count in counts.items()]
-
-
-@runs_on_executors
-def _paths_per_poll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [
-            (row, path.encode(errors="replace").decode(), kind, count)
-            for row, body in enumerate(batch["body"])
-            for path, kind, count in _count_paths(_readings_in(body.as_py()))
-        ]
-        if found:
-            rows, paths, kinds, counts = zip(*found)
-            polled_at = batch["polled_at"].take(list(rows))
-            yield pa.record_batch({"path": paths, "json_type": kinds, "occurrences": counts, "polled_at": polled_at})
+# The first pass reaches all of an ordinary reading. Passes over what lies deeper take longer strides.
+_USUAL_LEVELS = 3
+_DEEPER_LEVELS = 24
 
 
 def schema_drift(polls: DataFrame) -> DataFrame:
     """Every path and JSON type found inside readings: how often, in how many polls, and since when.
 
-    The depth of a document is not known beforehand, so each body is walked in Python. It comes back already
-    counted, as a few dozen rows.
+    Values are opened level by level until none is nested, so no depth is too great.
     """
-    bodies = polls.where((F.col("http_status") == HTTP_OK) & F.col("body").isNotNull()).select("polled_at", "body")
+    nested = (
+        polls.where(F.col("http_status") == HTTP_OK)
+        .withColumn("body", F.regexp_replace("body", _JSON_STRING, f'"{_STRING_MARK}$1'))
+        .select("poll_id", "polled_at", F.explode_outer(array_elements(F.col("body"))).alias("text"))
+        .where(F.col("text").startswith("{"))
+        .withColumns({"path": F.lit(""), "occurrences": F.lit(1)})
+    )
+    passes = []
+    while not passes or not nested.isEmpty():
+        values = nested.withColumn("json_type", F.lit(None).cast("string"))
+        for _ in range(_DEEPER_LEVELS if passes else _USUAL_LEVELS):
+            values = _open_one_level(values)
+        counted = values.groupBy("poll_id", "polled_at", "path", "json_type", "text").agg(
+            F.sum("occurrences").alias("occurrences")
+        )
+        passes.append(materialize(counted, "drift"))
+        nested = passes[-1].where(F.col("text").isNotNull())
     return (
-        bodies.mapInArrow(_paths_per_poll, "path STRING, json_type STRING, occurrences BIGINT, polled_at TIMESTAMP")
-        .groupBy("path", "json_type")
+        reduce(DataFrame.union, passes)
+        .where(F.col("json_type").isNotNull())
+        .groupBy(F.substr("path", F.lit(2)).alias("path"), "json_type")
         .agg(
             F.sum("occurrences").alias("occurrences"),
-            F.count("*").alias("polls"),
+            F.count_distinct("poll_id").alias("polls"),
             F.min("polled_at").alias("first_polled_at"),
         )
     )
+
+
+def _open_one_level(values: DataFrame) -> DataFrame:
+    """Keep every value, and add the members of the unopened objects and arrays, which still have their ``text``."""
+    text = F.col("text")
+    as_object = F.from_json(F.when(text.startswith("{"), text), "map<string, string>", STRICT_JSON)
+    as_array = F.from_json(F.when(text.startswith("["), text), "array<string>", STRICT_JSON)
+    itself = F.array(F.lit(None).cast("string"))
+    with_members = F.concat(itself, F.coalesce(F.map_values("object"), as_array, F.array()))
+
+    is_member, start = F.col("place") > 0, F.substring("member", 1, 1)
+    key = F.substr(F.get("keys", F.col("place") - 1), F.lit(len(_STRING_MARK) + 1))
+    step = F.when(is_member, F.coalesce(F.concat(F.lit("."), key), F.lit("[]"))).otherwise("")
+    json_type = F.when(~is_member, F.col("json_type")).when(start.isNull(), "null")
+    for character, name in _TYPES_BY_START.items():
+        json_type = json_type.when(start == character, name)
+    return (
+        values.withColumn("object", as_object)
+        .withColumns({"keys": F.map_keys("object"), "members": with_members})
+        .select("*", F.posexplode_outer("members").alias("place", "member"))
+        .select(
+            "poll_id",
+            "polled_at",
+            "occurrences",
+            F.concat("path", step).alias("path"),
+            json_type.otherwise("number").alias("json_type"),
+            F.when(start.isin("{", "["), F.col("member")).alias("text"),
+        )
+    )

@@ -12,10 +12,18 @@ from motefield.sources.files import save_parquet
 OK = "ok"
 
 
+def _with_damage(polls: DataFrame) -> DataFrame:
+    """A damaged landing line takes the place of the body. Polls that never were landed have none."""
+    if "damaged" not in polls.columns:
+        return polls.withColumn("damaged", F.lit(False))
+    return polls.withColumns({"body": F.coalesce("damaged", "body"), "damaged": F.col("damaged").isNotNull()})
+
+
 def _outcome(parsed_body: str) -> Column:
     status, body = F.col("http_status"), F.col("body")
     return (
-        F.when(status.isNull(), "no_response")
+        F.when(F.col("damaged"), "damaged_line")
+        .when(status.isNull(), "no_response")
         .when(status != HTTP_OK, "http_error")
         .when(body.isNull() | (body == ""), "empty_body")
         .when(F.col(parsed_body).isNull(), "malformed")
@@ -26,7 +34,7 @@ def _outcome(parsed_body: str) -> Column:
 def poll_outcomes(polls: DataFrame) -> DataFrame:
     """Each poll with the first reason it gives no data, or ``ok``, and its size in readings and bytes."""
     elements = F.when(F.col("http_status") == HTTP_OK, array_elements(F.col("body")))
-    return polls.withColumn("elements", elements).select(
+    return _with_damage(polls).withColumn("elements", elements).select(
         "poll_id",
         "polled_at",
         _outcome("elements").alias("outcome"),
@@ -41,7 +49,7 @@ def unpack_polls(polls: DataFrame) -> DataFrame:
     Both kinds come from one pass, so a caller that keeps the two apart parses no body twice.
     """
     return (
-        with_readings(polls)
+        with_readings(_with_damage(polls))
         .withColumns({"outcome": _outcome("readings"), "body": F.when(F.col("readings").isNull(), F.col("body"))})
         .select("*", F.posexplode(F.coalesce("readings", F.array(F.lit(None)))).alias("place", "reading"))
         .select("poll_id", "polled_at", "outcome", "body", (F.col("place") + 1).alias("element_no"), "reading.*")

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 HOT_GROUP_ROWS = "spark.motefield.hotGroupRows"
 TASK_GROUP_ROWS = "spark.motefield.taskGroupRows"
+INTAKE_BYTES = "spark.motefield.intakeBytes"
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -45,6 +46,11 @@ def task_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_GROUP_ROWS, "2000000"))
 
 
+def intake_bytes(spark: SparkSession) -> int:
+    """About the most input that one batch of the ingest service takes."""
+    return int(spark.conf.get(INTAKE_BYTES, str(16 * 1024**3)))
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put the earlier ones back."""

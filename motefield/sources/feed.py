@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motefield.session import intake_bytes
 from motefield.sources import schemas
 
 HTTP_OK = 200
@@ -12,7 +13,9 @@ HTTP_OK = 200
 # A landed poll is one JSON line: its id, time, status and the untouched response text.
 LANDING_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The parser's own limits would turn a large or deeply nested, but well-formed, text into a broken one.
+_NO_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_NO_LIMITS}
 
 
 def land_polls(polls: DataFrame, folder: str) -> None:
@@ -20,18 +23,33 @@ def land_polls(polls: DataFrame, folder: str) -> None:
     polls.write.mode("append").options(**LANDING_OPTIONS).json(folder)
 
 
-def read_polls(spark: SparkSession, folder: str) -> DataFrame:
-    """The polls in a landing folder."""
-    return spark.read.schema(schemas.FEED_POLLS).options(**LANDING_OPTIONS).json(folder, recursiveFileLookup=True)
+def read_polls(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The polls in a landing folder or in some of its files. A line that is no poll has its text in ``damaged``."""
+    return _parse_landed(spark.read.text(path, recursiveFileLookup=True))
 
 
 def stream_polls(spark: SparkSession, folder: str) -> DataFrame:
-    """The polls in a landing folder and those that land later."""
-    reader = spark.readStream.schema(schemas.FEED_POLLS).options(**LANDING_OPTIONS)
-    return reader.json(folder, recursiveFileLookup=True)
+    """Like :func:`read_polls`, with the polls that land later. A backlog is taken in several batches."""
+    reader = spark.readStream.option("maxBytesPerTrigger", intake_bytes(spark))
+    return _parse_landed(reader.text(folder, recursiveFileLookup=True))
 
 
-def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
+def _parse_landed(lines: DataFrame) -> DataFrame:
+    options = {**LANDING_OPTIONS, **STRICT_JSON, "columnNameOfCorruptRecord": "complaint"}
+    poll = F.from_json("value", f"{schemas.FEED_POLLS}, complaint STRING", options)
+    intact = F.col("complaint").isNull() & F.col("poll_id").isNotNull() & F.col("polled_at").isNotNull()
+    # Behind a generator, the line is parsed once however many of its fields are used.
+    parsed = lines.where(F.col("value") != "").select("value", F.inline(F.array(poll)))
+    return parsed.withColumn("damaged", F.when(~intact, F.col("value"))).drop("value", "complaint")
+
+
+def landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``written_at`` and ``bytes`` of the files at or below a path. None of them is opened."""
+    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    return listing.select("path", F.col("modificationTime").alias("written_at"), F.col("length").alias("bytes"))
+
+
+def read_snapshots(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Downloaded responses, one per file, as successful polls made when each file was last written."""
     return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
         F.xxhash64("_metadata.file_path").alias("poll_id"),
@@ -49,7 +67,7 @@ def array_elements(body: Column) -> Column:
     """
     seal = F.xxhash64(body).cast("string")
     wrapped = F.concat(F.lit("["), body, F.lit(',["'), seal, F.lit('"]]'))
-    parsed = F.array(F.from_json(wrapped, "array<array<string>>", _STRICT_JSON))
+    parsed = F.array(F.from_json(wrapped, "array<array<string>>", STRICT_JSON))
     sealed = F.filter(parsed, lambda outer: F.get(outer, 1) == F.array(seal))
     return F.get(F.get(sealed, 0), 0)
 
@@ -65,11 +83,11 @@ def with_readings(polls: DataFrame) -> DataFrame:
     sealed = F.concat(F.lit('[{"id":'), seal.cast("string"), F.lit("}]"))
     wrapped = F.concat(F.lit('{"lists":['), sealed, F.lit(","), body, F.lit(","), sealed, F.lit("]}"))
     schema = f"lists ARRAY<ARRAY<STRUCT<{schemas.READING}>>>, complaint STRING"
-    parsed = F.from_json(wrapped, schema, {**_STRICT_JSON, "columnNameOfCorruptRecord": "complaint"})
+    parsed = F.from_json(wrapped, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "complaint"})
 
     before, readings, after = (F.get("parsed.lists", place) for place in range(3))
     flawless = F.col("parsed.complaint").isNull() & (F.get(before, 0)["id"] == seal) & (F.get(after, 0)["id"] == seal)
-    one_by_one = F.transform(array_elements(body), lambda text: F.from_json(text, schemas.READING, _STRICT_JSON))
+    one_by_one = F.transform(array_elements(body), lambda text: F.from_json(text, schemas.READING, STRICT_JSON))
     return polls.withColumn("parsed", parsed).select(
         *polls.columns, F.when(flawless, readings).otherwise(one_by_one).alias("readings")
     )

@@ -104,7 +104,8 @@ def test_bands_can_come_from_a_table(spark, data, sample_dir):
     assert rows_of(spark.range(3).select("id", scale.p1(F.col("id")))) == [(0, 10), (1, 5), (2, 10)]
 
 
-def test_an_oversized_band_table_is_refused(data):
-    bands = data.write("aqi_bands", [{"value_type": "P1", "aqi": 1, "lo": lo, "hi": lo} for lo in range(300)])
-    with pytest.raises(ValueError, match="at most"):
-        AqiScale.from_table(bands)
+@pytest.mark.parametrize("indexes", [[1] * 300, [1, 2, 1], [11]])
+def test_a_band_table_with_repeated_or_unknown_indexes_is_refused(data, indexes):
+    bands = [{"value_type": "P1", "aqi": aqi, "lo": lo, "hi": lo} for lo, aqi in enumerate(indexes)]
+    with pytest.raises(ValueError, match="one row per value type and index"):
+        AqiScale.from_table(data.write("aqi_bands", bands))
