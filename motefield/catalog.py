@@ -21,6 +21,7 @@ from motefield.streaming.feed import LiveWindowMeans, ReadingVerdicts, SilenceNo
 from motefield.streaming.fleet import LiveFleetMeans, LiveInstanceStates
 from motefield.streaming.job import StreamJob
 from motefield.streaming.loadtest import LiveApdex, SlowRequestContext
+from motefield.streaming.sampler import FleetSampler
 from motefield.streaming.scaling import LiveScalingDecisions
 
 # Each takes a session and a data folder and returns a DataFrame.
@@ -40,6 +41,7 @@ LIVE_JOBS: dict[str, type[StreamJob]] = {
     "daily_index": LiveDailyIndex,
     "instance_states": LiveInstanceStates,
     "fleet_means": LiveFleetMeans,
+    "fleet_sampler": FleetSampler,
     "scaling_decisions": LiveScalingDecisions,
     "apdex": LiveApdex,
     "slow_requests": SlowRequestContext,

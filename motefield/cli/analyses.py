@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from motefield.catalog import LIVE_JOBS, QUERIES
 from motefield.cli import common
-from motefield.plans.dashboard import panels
+from motefield.plans.dashboard import panels, precomputed
 from motefield.plans.models import forecast
 from motefield.sources.store import read_records
 from motefield.streaming.replay import stream_inbox
@@ -25,8 +25,8 @@ def add_commands(commands: common.Commands) -> None:
     common.add_output(parser)
 
     parser = common.add_command(commands, export, store=_RECORDS, out="new CSV folder")
-    parser.add_argument("--where", metavar="CONDITION", help="an SQL filter on the columns, such as 'value >= 12'")
     _add_selection(parser)
+    common.add_output(common.add_command(commands, selectors, store=_RECORDS))
 
     common.add_command(commands, train, store=_RECORDS, models="new folder for the models")
     common.add_output(common.add_command(commands, outlook, store=_RECORDS, models="folder that train wrote"))
@@ -46,7 +46,8 @@ def add_commands(commands: common.Commands) -> None:
 
 
 def _add_selection(parser: ArgumentParser) -> None:
-    parser.add_argument("--measure", choices=panels.SELECTABLE_MEASURES, default=panels.INDEX)
+    parser.add_argument("--measure", default=panels.INDEX, help="a name that selectors lists (default: %(default)s)")
+    parser.add_argument("--where", metavar="CONDITION", help="an SQL filter on the data panel, such as 'value >= 12'")
     for end in ("from", "to"):
         parser.add_argument(f"--{end}", dest=f"time_{end}", type=common.utc_time, metavar="TIME", help="included; UTC")
     common.add_scale(parser)
@@ -62,15 +63,20 @@ def dashboard(spark: SparkSession, options: Namespace) -> None:
     """Compute the five dashboard panels for a measure, a location and a time range."""
     records = read_records(spark, options.store)
     location = options.location or panels.busiest_location(records)
-    selection = panels.Selection(options.measure, location, options.time_from, options.time_to)
+    selection = panels.Selection(options.measure, location, options.time_from, options.time_to, options.where)
     common.emit(panels.refresh(records, selection, common.chosen_scale(spark, options)), options)
 
 
 def export(spark: SparkSession, options: Namespace) -> None:
     """Export a measure's values in a time range as CSV."""
-    selection = panels.Selection(options.measure, time_from=options.time_from, time_to=options.time_to)
+    selection = panels.Selection(options.measure, None, options.time_from, options.time_to, options.where)
     scale = common.chosen_scale(spark, options)
-    panels.export_csv(read_records(spark, options.store), selection, options.out, options.where, scale)
+    panels.export_csv(read_records(spark, options.store), selection, options.out, scale)
+
+
+def selectors(spark: SparkSession, options: Namespace) -> None:
+    """List the measures and locations that can be selected."""
+    common.emit(precomputed.selector_choices(read_records(spark, options.store)), options)
 
 
 def train(spark: SparkSession, options: Namespace) -> None:

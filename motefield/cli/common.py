@@ -55,11 +55,11 @@ def chosen_scale(spark: SparkSession, options: Namespace) -> AqiScale:
     return bands.with_rule(continuous=options.continuous, swapped=options.swapped)
 
 
-def add_trigger(parser: ArgumentParser) -> None:
+def add_trigger(parser: ArgumentParser, seconds: float = TRIGGER_SECONDS) -> None:
     """Add the choice between running until stopped and stopping when the input is used up."""
     group = parser.add_mutually_exclusive_group()
     group.add_argument(
-        "--every", type=float, default=TRIGGER_SECONDS, help="seconds between looks at the input (default: %(default)s)"
+        "--every", type=float, default=seconds, help="seconds between looks at the input (default: %(default)s)"
     )
     group.add_argument("--drain", action="store_true", help="process what has arrived, then stop")
 

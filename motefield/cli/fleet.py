@@ -10,7 +10,11 @@ from motefield.cli import common
 from motefield.plans.fleet import logs, metrics
 from motefield.plans.fleet.scaling import ScalingPolicy, decisions
 from motefield.plans.loadtest.latency import Objectives, write_report
+from motefield.sources.group_logs import GroupLogs
+from motefield.streaming.replay import stream_inbox
+from motefield.streaming.sampler import FleetSampler
 
+_GROUP_LOGS = "folder with a log for each group"
 _METRICS = "Parquet table of metric points"
 
 
@@ -20,6 +24,12 @@ def add_commands(commands: common.Commands) -> None:
         commands, sample_fleet, polls="Parquet table of instance listings", metrics=_METRICS, log="folder of the log"
     )
 
+    inboxes = {"polls": "folder in which listings arrive", "metrics": "folder in which metric points arrive"}
+    parser = common.add_command(commands, watch_fleet, **inboxes, logs=_GROUP_LOGS, state="folder for the progress")
+    parser.add_argument("--final", action="store_true", help="with --drain: no more points will come, so log all polls")
+    common.add_trigger(parser, FleetSampler.trigger_seconds)
+    common.add_output(common.add_command(commands, group_markers, logs=_GROUP_LOGS))
+
     parser = common.add_command(commands, log_markers, logs="CSV log file or folder", out="new folder for plot data")
     parser.add_argument("--one-log", action="store_true", help="the files are parts of one log, as from sample-fleet")
 
@@ -37,6 +47,20 @@ def sample_fleet(spark: SparkSession, options: Namespace) -> None:
     metrics.write_fleet_log(polls, common.read_input(spark, options.metrics, "fleet_metrics"), options.log)
 
 
+def watch_fleet(spark: SparkSession, options: Namespace) -> None:
+    """Keep appending to each group's CSV log as Parquet files arrive. After a stop, the same command resumes."""
+    job = FleetSampler(spark, options.state, options.logs)
+    inboxes = zip((options.polls, options.metrics), job.inputs)
+    common.run_stream(job, [stream_inbox(spark, folder, source) for folder, source in inboxes], options)
+    if options.final:
+        job.finish()
+
+
+def group_markers(spark: SparkSession, options: Namespace) -> None:
+    """Give the start and stop markers of the logs that watch-fleet has written."""
+    common.emit(logs.group_markers(GroupLogs(spark, options.logs)), options)
+
+
 def log_markers(spark: SparkSession, options: Namespace) -> None:
     """Turn CSV logs into each instance's CPU series and its start and stop markers."""
     read = logs.read_log_parts if options.one_log else logs.read_logs

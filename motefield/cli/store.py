@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from motefield.cli import common
-from motefield.plans.store import archive, delivery, maintenance
+from motefield.plans.feed.polls import unpack_polls
+from motefield.plans.store import archive, delivery, maintenance, recovery, retention
 from motefield.plans.store.ingest import Ingest
 from motefield.sources.batch_sink import FolderSink
 from motefield.sources.feed import read_polls, read_snapshots, stream_polls
 from motefield.sources.files import FileSystem
-from motefield.sources.schemas import DIMENSIONS, MEASURES
 from motefield.sources.store import RecordStore, read_records
 from motefield.streaming.ingest import IngestService, RawIngestService
 from motefield.streaming.replay import stream_inbox
@@ -30,16 +31,25 @@ def add_commands(commands: common.Commands) -> None:
     parser = common.add_command(commands, ingest, feed=_FEED, store=_STORE)
     parser.add_argument("--snapshots", action="store_true", help="the files are bare responses, one per file")
     common.add_scale(parser)
+    _add_sink(parser)
 
     parser = common.add_command(commands, ingest_service, feed=_FEED, store=_STORE, state="folder for the progress")
     parser.add_argument("--parsed", action="store_true", help="the files are Parquet tables of parsed readings")
     common.add_trigger(parser)
     common.add_scale(parser)
+    _add_sink(parser)
 
-    parser = common.add_command(
-        commands, deliver, store=_STORE, sink="folder that takes the batches", outcomes="new folder for the outcomes"
-    )
-    common.add_settings(parser, delivery.DeliveryPolicy)
+    parser = common.add_command(commands, deliver, store=_STORE, outcomes="folder of the table of outcomes")
+    _add_sink(parser, required=True)
+
+    parser = common.add_command(commands, recover, feed="folder of the kept feed", store=_STORE)
+    parser.add_argument("--parsed", action="store_true", help="the files are Parquet tables of parsed readings")
+    common.add_scale(parser)
+
+    parser = common.add_command(commands, expire, store=_STORE)
+    parser.add_argument("--raw-days", type=int, default=retention.RAW_DAYS, help="default: %(default)s")
+    parser.add_argument("--today", type=date.fromisoformat, metavar="DAY", help="default: the day of the latest record")
+    common.add_scale(parser)
 
     common.add_command(commands, merge_archive, archive=_ARCHIVE, store=_STORE, report="new folder for the report")
     common.add_scale(common.add_command(commands, apply_corrections, archive=_ARCHIVE, store=_STORE))
@@ -51,22 +61,38 @@ def add_commands(commands: common.Commands) -> None:
     )
 
 
+def _add_sink(parser: ArgumentParser, required: bool = False) -> None:
+    parser.add_argument("--sink", required=required, metavar="PATH", help="folder that takes the records in batches")
+    common.add_settings(parser, delivery.DeliveryPolicy)
+
+
+def _outbox(spark: SparkSession, options: Namespace, outcome_dir: str) -> delivery.Outbox:
+    sink = FolderSink(FileSystem(spark, options.sink).uri(options.sink), levels=2)
+    return delivery.Outbox(spark, outcome_dir, sink, common.chosen_settings(delivery.DeliveryPolicy, options))
+
+
+def _ingest(spark: SparkSession, options: Namespace) -> Ingest:
+    outbox = _outbox(spark, options, f"{options.store}/deliveries") if options.sink else None
+    return Ingest(spark, options.store, common.chosen_scale(spark, options), outbox=outbox)
+
+
 def adopt(spark: SparkSession, options: Namespace) -> None:
     """Start a store from existing records, which are read in place and never written to."""
     RecordStore.writable_copy(spark, options.records, options.store)
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
-    """Ingest everything in the feed folder once, as one snapshot, and show what became of it."""
-    polls = (read_snapshots if options.snapshots else read_polls)(spark, options.feed)
-    job = Ingest(spark, options.store, common.chosen_scale(spark, options))
-    outcomes = job.outcomes.read_write(job.add_snapshot(polls))
+    """Ingest the new files of the feed folder once, as one snapshot, and show what became of them."""
+    job = _ingest(spark, options)
+    earlier = job.outcomes.version()
+    job.add_files(options.feed, read_snapshots if options.snapshots else read_polls)
+    outcomes = job.outcomes.read_folders([write.folder for write in job.outcomes.writes_since(earlier)])
     outcomes.groupBy("stage", "outcome").sum("row_count").toDF("stage", "outcome", "rows").sort("stage").show()
 
 
 def ingest_service(spark: SparkSession, options: Namespace) -> None:
     """Ingest each polling cycle as it lands. After a stop, the same command resumes."""
-    job = Ingest(spark, options.store, common.chosen_scale(spark, options))
+    job = _ingest(spark, options)
     if options.parsed:
         service, feed = IngestService(job, options.state), stream_inbox(spark, options.feed, *IngestService.inputs)
     else:
@@ -75,14 +101,33 @@ def ingest_service(spark: SparkSession, options: Namespace) -> None:
 
 
 def deliver(spark: SparkSession, options: Namespace) -> int:
-    """Send all records to a folder in small batches. The exit status is 1 if a batch could not be sent."""
-    sink = FolderSink(FileSystem(spark, options.sink).uri(options.sink))
-    policy = common.chosen_settings(delivery.DeliveryPolicy, options)
-    records = read_records(spark, options.store).select(*DIMENSIONS, "measure_name", "event_time", *MEASURES)
-    outcomes = delivery.deliver(records, sink, options.outcomes, policy)
-    failed = outcomes.where("NOT delivered").count()
-    print(f"{outcomes.count() - failed} batches delivered, {failed} failed")
-    return int(failed > 0)
+    """Send all records to a folder in small batches. If one fails the exit status is 1; run it again to resume."""
+    records = delivery.outgoing(read_records(spark, options.store))
+    edition = RecordStore(spark, options.store).version()
+    try:
+        outcomes = _outbox(spark, options, options.outcomes).send(records, "all", edition=edition)
+    except delivery.UndeliveredBatches as failure:
+        print(failure)
+        return 1
+    print(f"{outcomes.count()} batches delivered")
+    return 0
+
+
+def recover(spark: SparkSession, options: Namespace) -> None:
+    """Append the sound readings of the kept feed that ingest passed over as too late."""
+    if options.parsed:
+        readings = common.read_input(spark, options.feed, "feed_readings")
+    else:
+        readings = unpack_polls(read_polls(spark, options.feed))
+    store = RecordStore(spark, options.store)
+    count = recovery.recover_late_readings(readings, store, common.chosen_scale(spark, options))
+    print(f"{count} records recovered")
+
+
+def expire(spark: SparkSession, options: Namespace) -> None:
+    """Replace old records by daily summaries, keeping each sensor's latest record."""
+    history = retention.Retention(spark, options.store, common.chosen_scale(spark, options))
+    print(f"{len(history.expire(options.raw_days, options.today))} days summarised")
 
 
 def merge_archive(spark: SparkSession, options: Namespace) -> None:

@@ -12,36 +12,58 @@ from motefield.functions.aqi import STANDARD_SCALE, AqiScale, aqi_label
 from motefield.functions.geo import parse_latitude, parse_longitude
 from motefield.functions.times import utc_day
 from motefield.sources.csv_files import read_export, write_export
-from motefield.sources.schemas import DIMENSIONS, MEASURES
+from motefield.sources.schemas import DIMENSIONS, FEED_NAMES, MEASURES
 
 INDEX = "aqi"
+# The measures that every table of records offers. A store that ingest has filled has any others that sensors sent.
 SELECTABLE_MEASURES = (*MEASURES, INDEX)
 
+_COLUMNS = {name: column for column, feed_name in FEED_NAMES.items() for name in (column, feed_name)}
+
 
 @dataclass(frozen=True)
 class Selection:
-    """What a user has picked. Times are zone-aware and included; a missing one leaves that end open."""
+    """What a user has picked. Times are zone-aware and included; a missing one leaves that end open.
+
+    ``measure`` is the index, a name exactly as sensors send it, or None for all of them. Records that have only the
+    five measure columns also answer to those columns' names. ``data_filter`` is a condition on the data panel's rows.
+    """
 
-    measure: str = INDEX
+    measure: str | None = INDEX
     location_id: str | None = None
     time_from: datetime | None = None
     time_to: datetime | None = None
+    data_filter: Column | str | None = None
 
-    def __post_init__(self) -> None:
-        if self.measure not in SELECTABLE_MEASURES:
-            raise ValueError(f"the measure must be one of {', '.join(SELECTABLE_MEASURES)}, not {self.measure!r}")
 
-
-def measure_value(measure: str, scale: AqiScale) -> Column:
-    """A record's value of a selectable measure."""
-    return scale.of_record(F.col("p1"), F.col("p2")) if measure == INDEX else F.col(measure)
+def measure_value(records: DataFrame, measure: str, scale: AqiScale) -> Column:
+    """A record's value of one of :data:`SELECTABLE_MEASURES`. The index is computed only where none is stored."""
+    if measure != INDEX:
+        return F.col(measure)
+    computed = scale.of_record(F.col("p1"), F.col("p2"))
+    return F.coalesce(INDEX, computed) if INDEX in records.columns else computed
 
 
 def has_measure(measure: str) -> Column:
-    """Whether a record has the measure, in a form that the Parquet reader can use."""
+    """Whether a record has one of :data:`SELECTABLE_MEASURES`, in a form that the Parquet reader can use."""
     return F.col("p2" if measure == INDEX else measure).isNotNull()
 
 
+def named_values(records: DataFrame, scale: AqiScale) -> Column:
+    """A record's distinct pairs of ``measure`` and ``value``, under the sensors' names, with the index among them."""
+
+    def pair(name: Column, value: Column) -> Column:
+        return F.struct(name.alias("measure"), (value.cast("double") + 0.0).alias("value"))
+
+    sent = F.array(*(pair(F.lit(name), F.col(column)) for column, name in FEED_NAMES.items()))
+    if "measures" in records.columns:
+        listed = F.filter("measures", lambda entry: entry["name"] != INDEX)
+        pairs = F.transform(listed, lambda entry: pair(entry["name"], entry["value"]))
+        sent = F.coalesce(F.array_distinct(pairs), sent)
+    index = F.array(pair(F.lit(INDEX), measure_value(records, INDEX, scale)))
+    return F.filter(F.concat(sent, index), lambda entry: entry["value"].isNotNull())
+
+
 def in_time_range(records: DataFrame, time_from: datetime | None, time_to: datetime | None) -> DataFrame:
     """The records between two instants. In a store with day folders, other days are not opened."""
     by_day = "event_date" in records.columns
@@ -54,18 +76,30 @@ def in_time_range(records: DataFrame, time_from: datetime | None, time_to: datet
     return records
 
 
+def _points(records: DataFrame, selection: Selection, scale: AqiScale) -> DataFrame:
+    """The time, the dimensions and the ``value`` of the selected points; their ``measure`` too if all are selected."""
+    in_range, measure = in_time_range(records, selection.time_from, selection.time_to), selection.measure
+    if measure is None:
+        return in_range.select("event_time", *DIMENSIONS, F.inline(named_values(records, scale)))
+    column = INDEX if measure == INDEX else _COLUMNS.get(measure)
+    value = (measure_value(records, column, scale) if column else F.lit(None)).cast("double")
+    if measure == INDEX or "measures" not in records.columns:
+        present = in_range.where(has_measure(column) if column else F.lit(False))
+        return present.select("event_time", *DIMENSIONS, value.alias("value"))
+    listed = F.filter("measures", lambda entry: entry["name"] == measure)["value"].cast("array<double>")
+    values = F.coalesce(F.array_distinct(listed), F.array_compact(F.array(value)))
+    return in_range.select("event_time", *DIMENSIONS, F.explode(values).alias("value"))
+
+
 def data_panel(records: DataFrame, selection: Selection, scale: AqiScale = STANDARD_SCALE) -> DataFrame:
-    """Every value of the measure in the time range, from all locations, with its time and dimensions."""
-    return (
-        in_time_range(records, selection.time_from, selection.time_to)
-        .where(has_measure(selection.measure))
-        .select("event_time", *DIMENSIONS, measure_value(selection.measure, scale).cast("double").alias("value"))
-    )
+    """Every value of the measure in the time range that passes the filter, with its time and dimensions."""
+    points = _points(records, selection, scale)
+    return points if selection.data_filter is None else points.where(selection.data_filter)
 
 
 def evolution_panel(records: DataFrame, selection: Selection, scale: AqiScale = STANDARD_SCALE) -> DataFrame:
     """The measure over time at the selected location."""
-    return data_panel(records, selection, scale).where(F.col("location_id") == selection.location_id)
+    return _points(records, selection, scale).where(F.col("location_id") == selection.location_id)
 
 
 def index_panels(records: DataFrame, selection: Selection, scale: AqiScale = STANDARD_SCALE) -> DataFrame:
@@ -76,55 +110,53 @@ def index_panels(records: DataFrame, selection: Selection, scale: AqiScale = STA
 
 def map_panel(records: DataFrame, selection: Selection = Selection(), scale: AqiScale = STANDARD_SCALE) -> DataFrame:
     """Each location's latest index in the time range, with its position and colour range."""
-    latest = F.max(F.struct("event_time", "sensor_id", "country", "latitude", "longitude", "p1", "p2"))
+    rated_by = [name for name in ("p1", "p2", INDEX) if name in records.columns]
+    latest = F.max(F.struct("event_time", "sensor_id", "country", "latitude", "longitude", *rated_by))
     return (
         in_time_range(records, selection.time_from, selection.time_to)
         .where(has_measure(INDEX))
         .groupBy("location_id")
         .agg(latest.alias("latest"))
+        .select("location_id", "latest.*")
         .select(
             "location_id",
-            "latest.sensor_id",
-            "latest.event_time",
-            "latest.country",
-            parse_latitude(F.col("latest.latitude")).alias("latitude"),
-            parse_longitude(F.col("latest.longitude")).alias("longitude"),
-            scale.of_record(F.col("latest.p1"), F.col("latest.p2")).alias("aqi"),
+            "sensor_id",
+            "event_time",
+            "country",
+            parse_latitude(F.col("latitude")).alias("latitude"),
+            parse_longitude(F.col("longitude")).alias("longitude"),
+            measure_value(records, INDEX, scale).alias("aqi"),
         )
         .withColumn("range_label", aqi_label(F.col("aqi")))
     )
 
 
 def refresh(records: DataFrame, selection: Selection, scale: AqiScale = STANDARD_SCALE) -> DataFrame:
-    """All five panels as one frame, told apart by ``panel``."""
+    """All five panels as one frame, told apart by ``panel``. If all measures are selected, rows name their own."""
 
     def points(panel: str, rows: DataFrame, value: str = "value") -> DataFrame:
+        measure = F.col("measure") if "measure" in rows.columns else F.lit(INDEX).alias("measure")
         plotted = F.col(value).cast("double").alias("value")
-        return rows.select(F.lit(panel).alias("panel"), "location_id", "sensor_id", "event_time", plotted)
+        return rows.select(F.lit(panel).alias("panel"), measure, "location_id", "sensor_id", "event_time", plotted)
 
     figures = (
         index_panels(records, selection, scale)
         .unpivot([], ["max_aqi", "mean_aqi"], "panel", "value")
-        .withColumn("location_id", F.lit(selection.location_id).cast("string"))
+        .withColumns({"measure": F.lit(INDEX), "location_id": F.lit(selection.location_id).cast("string")})
     )
-    return (
+    panels = (
         points("evolution", evolution_panel(records, selection, scale))
         .union(points("data", data_panel(records, selection, scale)))
         .union(points("map", map_panel(records, selection, scale), "aqi"))
         .unionByName(figures, allowMissingColumns=True)
     )
+    return panels if selection.measure is None else panels.drop("measure")
 
 
-def export_csv(
-    records: DataFrame,
-    selection: Selection,
-    folder: str,
-    column_filter: Column | str | None = None,
-    scale: AqiScale = STANDARD_SCALE,
-) -> DataFrame:
-    """Write the data panel's rows that pass the filter to a new folder; return them as read back from it."""
+def export_csv(records: DataFrame, selection: Selection, folder: str, scale: AqiScale = STANDARD_SCALE) -> DataFrame:
+    """Write the data panel's rows to a new folder; return them as read back from it."""
     rows = data_panel(records, selection, scale)
-    write_export(rows if column_filter is None else rows.where(column_filter), folder)
+    write_export(rows, folder)
     return read_export(records.sparkSession, folder, rows.schema)
 
 

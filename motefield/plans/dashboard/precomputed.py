@@ -12,7 +12,14 @@ from motefield.functions.aqi import STANDARD_SCALE, AqiScale
 from motefield.functions.times import HOUR, period_start
 from motefield.operators.intervals import range_summary
 from motefield.operators.skew import lookup
-from motefield.plans.dashboard.panels import INDEX, SELECTABLE_MEASURES, has_measure, in_time_range, measure_value
+from motefield.plans.dashboard.panels import (
+    INDEX,
+    SELECTABLE_MEASURES,
+    has_measure,
+    in_time_range,
+    measure_value,
+    named_values,
+)
 
 USUAL_RANGE_HOURS = (6, 24, 168)
 
@@ -38,7 +45,7 @@ def binned_series(records: DataFrame, scale: AqiScale = STANDARD_SCALE, bin_seco
         for measure in SELECTABLE_MEASURES
     ]
     return (
-        records.withColumn(INDEX, measure_value(INDEX, scale).cast("double"))
+        records.withColumn(INDEX, measure_value(records, INDEX, scale).cast("double"))
         .groupBy("location_id", period_start("event_time", bin_seconds).alias("bin_start"))
         .agg(F.array(*summaries).alias("summaries"))
         .select("location_id", "bin_start", F.inline("summaries"))
@@ -67,7 +74,7 @@ def index_by_range(
     return (
         in_time_range(records, until - timedelta(hours=max(range_hours)), until)
         .where(has_measure(INDEX))
-        .withColumn(INDEX, measure_value(INDEX, scale))
+        .withColumn(INDEX, measure_value(records, INDEX, scale))
         .groupBy("location_id")
         .agg(F.array(*map(summary, range_hours)).alias("summaries"))
         .select("location_id", F.inline("summaries"))
@@ -76,7 +83,19 @@ def index_by_range(
 
 
 def selector_choices(records: DataFrame) -> DataFrame:
-    """The measures and locations worth offering, each with its number of records and the latest one's time."""
+    """The measures and locations worth offering, each with its number of records and the latest one's time.
+
+    A store offers every name that ingest has stored, and a plain table of records its measure columns.
+    """
+    if "measures" in records.columns:
+        names = F.array_distinct(named_values(records, STANDARD_SCALE)["measure"])
+        offers = F.create_map(F.lit("location_id"), F.array("location_id"), F.lit("measure"), names)
+        return (
+            records.select("event_time", F.explode(offers).alias("variable", "choices"))
+            .withColumn("choice", F.explode("choices"))
+            .groupBy("variable", "choice")
+            .agg(F.count("*").alias("records"), F.max("event_time").alias("last_time"))
+        )
 
     def choice(variable: str, name: Column, backs: Column) -> Column:
         return F.struct(
@@ -116,7 +135,7 @@ def answer_requests(requests: DataFrame, records: DataFrame, scale: AqiScale = S
     wanted = answerable.groupBy("location_id").agg(
         F.collect_set("measure").alias("wanted"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
     )
-    values = F.array(*(measure_value(name, scale) for name in SELECTABLE_MEASURES))
+    values = F.array(*(measure_value(records, name, scale) for name in SELECTABLE_MEASURES))
     columns = {"at": F.unix_micros("event_time"), "tie": F.hash("sensor_id").bitwiseAND(_TIE_MASK), "values": values}
     timed = records.withColumns(columns).select("location_id", *columns)
     place = F.array_position(F.lit(list(SELECTABLE_MEASURES)), F.col("measure")).cast("int")

@@ -5,10 +5,13 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from motefield.plans.dashboard import maps, panels, precomputed
 from motefield.plans.history import latest_time
-from motefield.sources.dataset import read_scale, read_table
+from motefield.plans.store.ingest import Ingest
+from motefield.sources.dataset import read_scale, read_spread, read_table
+from motefield.sources.schemas import DEFAULT_SENSOR, UNKNOWN
 from motefield.workspace import scratch_folder
 
 
@@ -20,12 +23,22 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.refresh(records, selection, read_scale(spark, data_dir))
 
 
+def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the feed into an empty store and show the panels of all its measures, for the day up to the last poll."""
+    ingest = Ingest(spark, scratch_folder(spark, "feed-store"), read_scale(spark, data_dir))
+    ingest.add_readings(read_spread(spark, data_dir, "feed_readings"), one_cycle=True)
+    records, until = ingest.store.read(), latest_time(read_table(spark, data_dir, "feed_readings"), "polled_at")
+    identified = ~F.col("sensor_id").isin(DEFAULT_SENSOR, UNKNOWN)
+    selection = panels.Selection(None, panels.busiest_location(records), until - timedelta(hours=24), until, identified)
+    return panels.refresh(records, selection, ingest.scale).where(F.col("value").isNotNull())
+
+
 def panel_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 72 hours of p1 values from 12 upwards, exported as CSV and read back."""
     records = read_table(spark, data_dir, "stored_records")
     until = latest_time(records)
-    selection = panels.Selection("p1", time_from=until - timedelta(hours=72), time_to=until)
-    return panels.export_csv(records, selection, scratch_folder(spark, "export"), "value >= 12")
+    selection = panels.Selection("p1", time_from=until - timedelta(hours=72), time_to=until, data_filter="value >= 12")
+    return panels.export_csv(records, selection, scratch_folder(spark, "export"))
 
 
 def panel_evolution(spark: SparkSession, data_dir: str) -> DataFrame:

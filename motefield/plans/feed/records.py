@@ -19,12 +19,13 @@ from motefield.plans.feed.readings import (
 )
 from motefield.sources.schemas import DIMENSIONS, FEED_NAMES, MEASURE_COLUMNS, MEASURE_GROUP
 from motefield.sources.store import RECORD_KEY
-from motefield.sources.tables import DailyTable
-from motefield.workspace import materialize
+from motefield.sources.tables import DailyTable, days_of
+from motefield.workspace import materialize, materialize_counted
 
-WIDE_SCHEMA = f"sensor_id STRING, event_time TIMESTAMP, {MEASURE_COLUMNS}, readings BIGINT, event_date DATE"
 MEAN_WINDOW_SECONDS = 5 * MINUTE
 
+_WIDE_COLUMNS = f"sensor_id STRING, event_time TIMESTAMP, {MEASURE_COLUMNS}"
+
 
 def dimensions() -> list[Column]:
     """The ten text dimensions of a flat reading. An empty altitude stands for sea level."""
@@ -54,6 +55,11 @@ def typed_measures(measures: Column, aqi: Column, index_without_p2: bool = False
     return listed
 
 
+def is_index(measure: Column) -> Column:
+    """Whether a typed measure is the index, and not a value that a sensor happened to send under its name."""
+    return measure["type"] == "BIGINT"
+
+
 def first_text(measures: Column, name: str) -> Column:
     """The first value that the list holds under a name, or null."""
     return F.get(measures, (F.array_position(measures["value_type"], name) - 1).cast("int"))["value"]
@@ -91,8 +97,8 @@ def long_records(readings: DataFrame, scale: AqiScale = STANDARD_SCALE, index_wi
     )
 
 
-def wide_records(readings: DataFrame) -> DataFrame:
-    """One row per sensor and time, with the first finite value that arrived for each of the known measures."""
+def _wide_readings(readings: DataFrame) -> DataFrame:
+    """Each usable reading with its first finite value of every known measure."""
     per_reading = readings.where(has_measures()).select(
         as_text(F.col("sensor.id")).alias("sensor_id"),
         reading_time().alias("event_time"),
@@ -100,28 +106,35 @@ def wide_records(readings: DataFrame) -> DataFrame:
         "polled_at",
         *(first_number(F.col("sensordatavalues"), name).alias(column) for column, name in FEED_NAMES.items()),
     )
+    return per_reading.where(F.col("event_time").isNotNull()).withColumn("event_date", utc_day("event_time"))
+
+
+def _first_values(wide_readings: DataFrame) -> DataFrame:
     arrival = F.struct("polled_at", "id")
     earliest = [F.min_by(column, F.when(F.col(column).isNotNull(), arrival)).alias(column) for column in FEED_NAMES]
-    return (
-        per_reading.where(F.col("event_time").isNotNull())
-        .groupBy(*RECORD_KEY)
-        .agg(utc_day("event_time").alias("event_date"), *earliest, F.count_distinct("id").alias("readings"))
-    )
+    return wide_readings.groupBy(*RECORD_KEY, "event_date").agg(*earliest, F.count_distinct("id").alias("readings"))
 
 
 def load_wide(readings: DataFrame, path: str) -> DataFrame:
-    """Merge readings into the wide table at ``path`` and return the table.
+    """Merge readings into the wide table below ``path`` and return the table.
 
-    Rows that are there already are left out first, so loading the same input again writes nothing.
+    It has a row per sensor and time with the first finite value that arrived for each known measure. The readings
+    behind the rows are kept beside it, so loads may overlap and come in any order, and repeating one writes nothing.
     """
-    table = DailyTable(readings.sparkSession, path, WIDE_SCHEMA)
-    wide = wide_records(readings)
-    if table.writes():
-        wide = materialize(wide, "wide")
-        changes = wide.exceptAll(table.read_days_of(wide).select(*wide.columns))
-        table.upsert(materialize(changes, "wide-changes"), RECORD_KEY)
-    else:
+    spark, offered = readings.sparkSession, _wide_readings(readings)
+    table = DailyTable(spark, f"{path}/records", f"{_WIDE_COLUMNS}, readings BIGINT, event_date DATE")
+    taken = DailyTable(spark, f"{path}/readings", f"{_WIDE_COLUMNS}, id BIGINT, polled_at TIMESTAMP, event_date DATE")
+    if not taken.writes():
+        wide = _first_values(taken.read_write(taken.append(offered)))
         table.append(wide)
+        return table.read().select(*wide.columns)
+    offered = materialize(offered, "wide-readings")
+    days = days_of(offered)
+    unseen, count = materialize_counted(offered.join(taken.read_days(days), ["id", "polled_at"], "left_anti"), "unseen")
+    if count:
+        taken.append(unseen)
+    wide = _first_values(taken.read_days(days).join(offered, list(RECORD_KEY), "left_semi"))
+    table.upsert(materialize(wide.exceptAll(table.read_days(days).select(*wide.columns)), "wide-changes"), RECORD_KEY)
     return table.read().select(*wide.columns)
 
 

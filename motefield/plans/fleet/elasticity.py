@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motefield.functions.times import HOUR, MINUTE, seconds_between
-from motefield.operators.ordered import OrderedGroups, following, soonest
+from motefield.operators.ordered import OrderedGroups, following, running_sum
+from motefield.operators.skew import lookup
 from motefield.plans.fleet.inventory import (
     PENDING,
     POLL_ORDER,
@@ -21,27 +22,35 @@ from motefield.workspace import materialize
 
 
 def reactions(decisions: DataFrame, polls: DataFrame, patience_seconds: int = 10 * MINUTE) -> DataFrame:
-    """Each decision that the size limits allow, with the first instance that then started or stopped accordingly.
+    """Each decision that the size limits allow, with the instance that then started or stopped accordingly.
 
-    ``instance_id``, ``reacted_at`` and ``delay_s`` are null if the group did not react in time.
+    An instance starts when it turns pending, or when it is first listed after its group's first poll. A move answers
+    one decision: the latest that is still unanswered. ``instance_id``, ``reacted_at`` and ``delay_s`` are null if no
+    move did so in time.
     """
     state, before = F.col("state"), F.col("state_before")
-    starts = (state == PENDING) & ~before.eqNullSafe(PENDING)
+    appears = before.isNull() & (F.col("polled_at") > F.col("watched_from"))
+    starts = appears | ((state == PENDING) & ~before.eqNullSafe(PENDING))
     stops = (before == RUNNING) & state.isin(SHUTTING_DOWN, TERMINATED)
+    watched = polls.groupBy("group_name").agg(F.min("polled_at").alias("watched_from"))
     moves = (
-        samples_with_state_before(polls)
+        lookup(samples_with_state_before(polls), watched, ["group_name"], salt_by="poll_id", like=polls)
         .withColumn("action", F.when(starts, SCALE_OUT).when(stops, SCALE_IN))
         .where(F.col("action").isNotNull())
         .select("group_name", "action", F.col("polled_at").alias("at"), "instance_id")
+        .distinct()
     )
     wanted = decisions.where("within_limits").select("group_name", "action", F.col("decided_at").alias("at"))
     events = materialize(wanted.unionByName(moves, allowMissingColumns=True), "scaling-events")
 
-    is_move = F.col("instance_id").isNotNull()
+    # Decisions open and moves close, like brackets. A pair is two neighbours at the same depth.
+    is_move, keys, order = F.col("instance_id").isNotNull(), ["group_name", "action"], ["at", "instance_id"]
+    nested = OrderedGroups(events, keys, order).annotate(events, depth=running_sum(F.when(is_move, -1).otherwise(1)))
+    levelled = materialize(nested.withColumn("depth", F.col("depth") + is_move.cast("long")), "scaling-events")
     in_time = seconds_between("at", "move.at") <= patience_seconds
     return (
-        OrderedGroups(events, ["group_name", "action"], ["at", "instance_id"])
-        .annotate(events, move=soonest(F.when(is_move, F.struct("at", "instance_id"))))
+        OrderedGroups(levelled, [*keys, "depth"], order)
+        .annotate(levelled, move=following(*order))
         .where(~is_move)
         .withColumn("move", F.when(in_time, F.col("move")))
         .select(

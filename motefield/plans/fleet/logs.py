@@ -14,6 +14,8 @@ from motefield.plans.fleet.inventory import PENDING, TERMINATED
 from motefield.plans.fleet.scaling import STANDARD_POLICY, ScalingPolicy
 from motefield.sources.csv_files import read_log_text
 from motefield.sources.files import save_parquet
+from motefield.sources.group_logs import GroupLogs
+from motefield.workspace import materialize
 
 # Start markers that would cover each other are drawn this many percent apart.
 _MARKER_STEP = 2.0
@@ -113,6 +115,12 @@ def markers(parsed: DataFrame) -> DataFrame:
     )
 
 
+def group_markers(logs: GroupLogs) -> DataFrame:
+    """The :func:`markers` of every group's own log, by ``group_name``. One group's starts never move another's."""
+    lines = materialize(logs.read(), "log-lines").withColumns({"status": F.lit("ok"), "ts": F.col("logged_at")})
+    return markers(lines.withColumnRenamed("group_name", "file_name")).withColumnRenamed("file_name", "group_name")
+
+
 def write_plot_data(lines: DataFrame, folder: str, policy: ScalingPolicy = STANDARD_POLICY) -> DataFrame:
     """Write what the elasticity plot needs, ``series`` with both thresholds and ``markers``; return the markers."""
     thresholds = {"high_cpu": F.lit(policy.high_cpu), "low_cpu": F.lit(policy.low_cpu)}

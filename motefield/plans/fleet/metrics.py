@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from motefield.functions.times import MICROS, MINUTE, add_seconds, period_number, period_start
 from motefield.operators.ordered import latest
+from motefield.operators.skew import lookup
 from motefield.operators.temporal import mean_of_active
 from motefield.plans.fleet.inventory import PENDING, POLL_ORDER, RUNNING, listed_instances, samples
 from motefield.sources.csv_files import append_log
@@ -57,34 +58,44 @@ def group_minutes(metrics: DataFrame) -> DataFrame:
 
 
 def sample_fleet(polls: DataFrame, metrics: DataFrame, trailing_seconds: int = MEAN_SECONDS) -> DataFrame:
+    """The samples of these polls that are :func:`worth_logging`."""
+    return worth_logging(samples(polls), load_points(metrics), trailing_seconds, like=listed_instances(polls))
+
+
+def worth_logging(
+    taken: DataFrame,
+    points: DataFrame,
+    trailing_seconds: int = MEAN_SECONDS,
+    earlier_states: DataFrame | None = None,
+    like: DataFrame | None = None,
+) -> DataFrame:
     """The samples worth logging, each with the trailing means that were known when it was taken.
 
     A point counts from the moment it has been both measured and received until it is too old. Worth logging are
-    pending instances, changes of state, and running instances for which both means exist.
+    pending instances, changes of state, and running instances for which both means exist. ``earlier_states`` has the
+    ``state`` of each ``instance_id`` that was sampled before these samples.
     """
-    counting = load_points(metrics).withColumns(
-        {"first": F.greatest("ts", "received_at"), "last": add_seconds("ts", trailing_seconds)}
-    )
-    state, measured = F.col("state"), F.col("ram").isNotNull() & F.col("cpu").isNotNull()
+    span = {"first": F.greatest("ts", "received_at"), "last": add_seconds("ts", trailing_seconds)}
+    counting = points.withColumns(span)
+    state, before = F.col("state"), F.col("state_before")
     with_means = mean_of_active(
-        samples(polls).drop("group_name"),
-        counting,
-        ["instance_id"],
-        POLL_ORDER,
-        ["ram", "cpu"],
-        like=listed_instances(polls),
-        state_before=latest(state),
+        taken, counting, ["instance_id"], POLL_ORDER, ["ram", "cpu"], like=like, state_before=latest(state)
     )
+    if earlier_states is not None:
+        known = earlier_states.select("instance_id", state.alias("earlier_state"))
+        with_means = lookup(with_means, known, ["instance_id"], salt_by="poll_id", like=taken)
+        before = F.coalesce(before, "earlier_state")
+    measured = F.col("ram").isNotNull() & F.col("cpu").isNotNull()
     return (
-        with_means.withColumn("changed", F.coalesce(F.col("state_before") != state, F.lit(False)))
+        with_means.withColumn("changed", F.coalesce(before != state, F.lit(False)))
         .where((state == PENDING) | F.col("changed") | ((state == RUNNING) & measured))
-        .select("poll_id", "instance_id", "polled_at", "state", "changed", "ram", "cpu")
+        .select("group_name", "poll_id", "instance_id", "polled_at", "state", "changed", "ram", "cpu")
     )
 
 
 def write_fleet_log(polls: DataFrame, metrics: DataFrame, log_dir: str) -> DataFrame:
     """Append the samples worth logging to the CSV log, by time within and across the new files, and return them."""
-    logged = materialize(sample_fleet(polls, metrics), "fleet-samples")
+    logged = materialize(sample_fleet(polls, metrics).drop("group_name"), "fleet-samples")
     in_order = logged.orderBy(*POLL_ORDER, "instance_id")
     append_log(in_order.select("polled_at", "instance_id", "state", "ram", "cpu"), log_dir)
     return logged

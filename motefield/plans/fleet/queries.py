@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motefield.plans.fleet import elasticity, inventory, logs, metrics, scaling
 from motefield.sources.dataset import read_spread, read_table
-from motefield.workspace import scratch_folder
+from motefield.sources.group_logs import GroupLogs
+from motefield.workspace import materialize, scratch_folder
 
 
 def fleet_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,11 +48,11 @@ def fleet_log_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_fleet_markers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The start and stop markers of the watched fleet: its log is written as CSV files, read back and analysed."""
+    """The start and stop markers of each watched group: its log is written as CSV files, read back and analysed."""
     polls, points = read_table(spark, data_dir, "fleet_polls"), read_table(spark, data_dir, "fleet_metrics")
-    folder = scratch_folder(spark, "sampled-fleet")
-    metrics.write_fleet_log(polls, points, f"{folder}/log")
-    return logs.write_plot_data(logs.read_log_parts(spark, f"{folder}/log"), f"{folder}/plot").drop("file_name")
+    written = GroupLogs(spark, scratch_folder(spark, "sampled-fleet"))
+    written.append(materialize(metrics.sample_fleet(polls, points), "fleet-samples"))
+    return logs.group_markers(written)
 
 
 def sustained_breaches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
--- Holds while ids and states are plain words, as the log's unquoted format requires.
 WITH $fleet_samples, $fleet_points, $logged_samples,
 valid_lines AS (
-    SELECT 'log' AS file_name, row_number() OVER (ORDER BY polled_at, poll_id, instance_id) AS line_no,
-        date_trunc('second', polled_at) AS ts, instance_id, state, ram, cpu
-    FROM logged
+    SELECT group_name AS file_name, row_number() OVER (ORDER BY l.polled_at, poll_id, instance_id) AS line_no,
+        date_trunc('second', l.polled_at) AS ts, instance_id, state, ram, cpu
+    FROM logged l JOIN fleet_polls USING (poll_id)
 ),
 $log_markers
-SELECT * EXCLUDE (file_name) FROM markers
+SELECT * RENAME (file_name AS group_name) FROM markers

@@ -41,9 +41,9 @@ def positive_dust(records: DataFrame) -> DataFrame:
     return records.where((F.col("p1") > 0) & (F.col("p1") <= HIGHEST_PLAUSIBLE_P1))
 
 
-def latest_time(records: DataFrame) -> datetime:
-    """The greatest ``event_time``, or the epoch without records. As a constant, it lets filters reach the files."""
-    return instant(records.agg(F.unix_micros(F.max("event_time"))).first()[0] or 0)
+def latest_time(records: DataFrame, time: str = "event_time") -> datetime:
+    """The greatest ``time``, or the epoch without records. As a constant, it lets filters reach the files."""
+    return instant(records.agg(F.unix_micros(F.max(time))).first()[0] or 0)
 
 
 def hourly_p1(records: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,12 +8,13 @@ from string import Template
 
 
 def expected_sql(query: Callable) -> str | None:
-    """The statement in the ``sql`` folder beside a query function, or None if it has none.
+    """The statement named after a query function in the ``sql`` folder beside it, or None if it has none."""
+    return statement(query.__module__.rpartition(".")[0], query.__name__)
 
-    ``$name`` in a statement stands for the shared fragment ``plans/sql/name.sql``.
-    """
-    package = query.__module__.rpartition(".")[0]
-    if not package or not (source := files(package) / "sql" / f"{query.__name__}.sql").is_file():
+
+def statement(package: str, name: str) -> str | None:
+    """A statement in a package's ``sql`` folder, in which ``$name`` stands for the fragment ``plans/sql/name.sql``."""
+    if not package or not (source := files(package) / "sql" / f"{name}.sql").is_file():
         return None
     shared = {
         part.name.removesuffix(".sql"): part.read_text(encoding="utf-8").strip()

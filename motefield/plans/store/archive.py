@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from motefield.functions.aqi import STANDARD_SCALE, AqiScale
 from motefield.functions.times import parse_precise_time, utc_day
 from motefield.operators.skew import lookup
+from motefield.plans.feed.records import is_index, typed_measures
 from motefield.plans.store.maintenance import with_index
 from motefield.sources.files import save_parquet
-from motefield.sources.schemas import DIMENSIONS, MEASURE_GROUP, MEASURES
+from motefield.sources.schemas import DIMENSIONS, FEED_NAMES, MEASURE_GROUP, MEASURES
 from motefield.sources.store import RECORD_KEY, RecordStore
 from motefield.workspace import materialize, materialize_counted
 
@@ -29,22 +30,26 @@ def _values() -> Column:
     return F.struct(*MEASURES)
 
 
+def first_of_each_key(rows: DataFrame, order: Column) -> DataFrame:
+    """Of the rows of each sensor and time, the first in an order. Every task thins out its own before the shuffle."""
+    version = F.row_number().over(Window.partitionBy(*RECORD_KEY).orderBy(order))
+    return rows.withColumn("version", version).where(F.col("version") == 1).drop("version")
+
+
 def merge_first_writer_wins(archive: DataFrame, store: RecordStore, report_dir: str) -> DataFrame:
-    """Append the archive rows whose dimensions and time nobody holds yet, and refuse the rest.
+    """Append the archive rows whose sensor and time nobody holds yet, and refuse the rest.
 
     Every row is written to a folder of ``report_dir`` named for its ``outcome``: ``inserted``, or the rejects
-    ``duplicate``, ``conflict`` and ``bad_time``. A refused row carries the ``existing`` values and, if it lost to
-    another archive row, that row's ``holder_row_id``. Returns the report.
+    ``duplicate``, ``conflict`` and ``bad_time``. A refused row carries the ``existing`` dimensions and measures and,
+    if it lost to another archive row, that row's ``holder_row_id``. Returns the report.
     """
-    key = [*DIMENSIONS, "event_time"]
+    key, content = list(RECORD_KEY), F.struct(*DIMENSIONS, *MEASURES)
     rows = _timed(archive)
-    claims = (
-        rows.where(F.col("event_time").isNotNull())
-        .groupBy(*key)
-        .agg(F.min("row_id").alias("first_row_id"), *(F.min_by(name, "row_id").alias(name) for name in MEASURES))
-        .select(*key, "first_row_id", _values().alias("claimed"))
+    timed = rows.where(F.col("event_time").isNotNull())
+    claims = first_of_each_key(timed, F.asc("row_id")).select(
+        *key, F.col("row_id").alias("first_row_id"), content.alias("claimed")
     )
-    stored = store.read_days_of(rows).join(claims, list(RECORD_KEY), "left_semi").select(*key, _values().alias("held"))
+    stored = store.read_days_of(rows).join(claims, key, "left_semi").select(*key, content.alias("held"))
     holders = claims.join(stored, key, "left").select(
         *key,
         F.when(F.col("held").isNull(), F.col("first_row_id")).alias("holder_row_id"),
@@ -55,7 +60,7 @@ def merge_first_writer_wins(archive: DataFrame, store: RecordStore, report_dir:
     outcome = (
         F.when(F.col("event_time").isNull(), "bad_time")
         .when(is_holder, INSERTED)
-        .when(_values() == F.col("existing"), "duplicate")
+        .when(content == F.col("existing"), "duplicate")
         .otherwise("conflict")
     )
     judged = lookup(rows, holders, key, salt_by="row_id").withColumns(
@@ -67,7 +72,7 @@ def merge_first_writer_wins(archive: DataFrame, store: RecordStore, report_dir:
     )
     report = save_parquet(judged, report_dir, partition="outcome")
     accepted = report.where(F.col("outcome") == INSERTED)
-    store.append(accepted.select(*key, F.lit(MEASURE_GROUP).alias("measure_name"), *MEASURES))
+    store.append(accepted.select(*DIMENSIONS, "event_time", F.lit(MEASURE_GROUP).alias("measure_name"), *MEASURES))
     return report
 
 
@@ -75,13 +80,14 @@ def apply_corrections(archive: DataFrame, store: RecordStore, scale: AqiScale =
     """Upsert the newest archive version of each sensor and time: its measures win, stored dimensions stay.
 
     Only days with a real change are rewritten, in one commit. A changed record says in ``correction`` whether it
-    was ``inserted`` or ``updated``, and its index is computed afresh. Returns the number of changes.
+    was ``inserted`` or ``updated``, and its index and typed measures follow. Returns the number of changes.
     """
     changes, count = materialize_counted(_real_changes(archive, store, scale), "changes")
     if not count:
         return 0
     newest = F.col("newest")
-    corrected = {**{name: newest[name] for name in _CORRECTED}, "correction": F.lit(UPDATED)}
+    corrected = {name: newest[name] for name in _CORRECTED}
+    corrected |= {"measures": _corrected_list(newest), "correction": F.lit(UPDATED)}
     updated = (
         store.read_days_of(changes)
         .join(changes.where("is_stored").select(*RECORD_KEY, newest), list(RECORD_KEY), "left")
@@ -103,8 +109,7 @@ def apply_corrections(archive: DataFrame, store: RecordStore, scale: AqiScale =
 def _real_changes(archive: DataFrame, store: RecordStore, scale: AqiScale) -> DataFrame:
     """The ``newest`` archive version of each record that the store lacks or holds with other values."""
     rows = _timed(archive).where(F.col("event_time").isNotNull())
-    version = F.row_number().over(Window.partitionBy(*RECORD_KEY).orderBy(F.desc("row_id")))
-    corrections = materialize(rows.withColumn("version", version).where(F.col("version") == 1), "corrections")
+    corrections = materialize(first_of_each_key(rows, F.desc("row_id")), "corrections")
     stored = store.read_days_of(corrections).join(corrections, list(RECORD_KEY), "left_semi")
     return (
         with_index(corrections, scale)
@@ -112,4 +117,16 @@ def _real_changes(archive: DataFrame, store: RecordStore, scale: AqiScale) -> Da
         .where(~_values().eqNullSafe(F.col("held")))
         .withColumns({"newest": F.struct(*_CORRECTED), "is_stored": F.col("held").isNotNull()})
         .select(*DIMENSIONS, "event_time", "event_date", "newest", "is_stored")
+        .distinct()
+    )
+
+
+def _corrected_list(newest: Column) -> Column:
+    """An ingested record's typed measures with the five known ones and the index replaced; null if it has no list."""
+    texts = (
+        F.struct(F.lit(name).alias("value_type"), newest[column].cast("string").alias("value"))
+        for column, name in FEED_NAMES.items()
     )
+    typed = typed_measures(F.filter(F.array(*texts), lambda measure: measure["value"].isNotNull()), newest["aqi"])
+    others = F.filter("measures", lambda measure: ~measure["name"].isin(*FEED_NAMES.values()) & ~is_index(measure))
+    return F.concat(F.transform(typed, lambda measure: measure.withField("copies", F.lit(1).cast("long"))), others)

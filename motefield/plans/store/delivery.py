@@ -2,30 +2,37 @@
 
 from __future__ import annotations
 
-import hashlib
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from motefield.functions.numbers import floor_div
+from motefield.functions.times import utc_day
 from motefield.operators.ordered import OrderedGroups, row_number
 from motefield.session import shuffle_partitions
 from motefield.shipping import runs_on_executors
-from motefield.sources.batch_sink import BatchSink
-from motefield.sources.files import save_parquet
+from motefield.sources.batch_sink import BatchId, BatchSink
+from motefield.sources.schemas import DIMENSIONS, MEASURES
+from motefield.sources.tables import DAY_COLUMN, DailyTable
 
 _ORDER = ("event_time", "sensor_id")
-_OUTCOMES = """
-    location_id STRING, batch_no BIGINT, records INT, first_time TIMESTAMP, first_sensor_id STRING,
-    last_time TIMESTAMP, name STRING, attempts INT, error STRING
+_BATCH = ["series", "batch_no"]
+_SENT = """
+    series STRING, batch_no BIGINT, records INT, first_time TIMESTAMP, first_sensor_id STRING,
+    last_time TIMESTAMP, batch_id STRING, attempts INT, error STRING
 """
 
 
+class UndeliveredBatches(RuntimeError):
+    """Some batches failed every retry. All others were sent, and running the delivery again sends only these."""
+
+
 @dataclass(frozen=True)
 class DeliveryPolicy:
     """The size of a batch, and how often and how patiently a failed one is sent again."""
@@ -39,30 +46,57 @@ class DeliveryPolicy:
 STANDARD_DELIVERY = DeliveryPolicy()
 
 
-def deliver(
-    records: DataFrame, sink: BatchSink, outcome_dir: str, policy: DeliveryPolicy = STANDARD_DELIVERY
-) -> DataFrame:
-    """Hand each location's records to the sink in numbered batches; write and return every batch's outcome.
+class Outbox:
+    """Sends records to a ``sink`` in numbered batches, and keeps every batch's outcome in a table at ``path``."""
 
-    Records go in order of time and sensor. A batch is named after ``outcome_dir``, its location and its number, so
-    a retry or a task that runs again puts it under the same name, and another delivery does not. A batch that still
-    fails is reported with its ``error`` and does not stop the others.
-    """
+    def __init__(self, spark: SparkSession, path: str, sink: BatchSink, policy: DeliveryPolicy = STANDARD_DELIVERY):
+        self.sink = sink
+        self.policy = policy
+        self.outcomes = DailyTable(spark, path, f"{_SENT}, delivery STRING, delivered BOOLEAN, {DAY_COLUMN} DATE")
+
+    def send(self, records: DataFrame, delivery: str, series: Column | None = None, edition: int = 0) -> DataFrame:
+        """Deliver the records of each ``series``, by default a location, in order of time and sensor.
+
+        ``delivery`` names this set of records, in letters, digits and hyphens. Batches are identified by it, their
+        series and their number, so after any stop the same call completes the delivery and stores nothing twice.
+        If the records have changed since, a new ``edition`` sends all batches again in place of their namesakes.
+        Returns the outcomes of the delivered batches, or raises :class:`UndeliveredBatches`.
+        """
+        sink, policy = self.sink, self.policy
 
-    def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_send_batches(rows, outcome_dir, sink, policy) for rows in _whole_batches(chunks))
+        def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_send_batches(rows, delivery, sink, policy) for rows in _whole_batches(chunks))
 
-    outcomes = _in_batches(records, policy.batch_size).mapInArrow(send, _OUTCOMES)
-    return save_parquet(outcomes.withColumn("delivered", F.col("error").isNull()), outcome_dir)
+        run = f"{delivery}-{edition}"
+        runs = [write.label for write in self.outcomes.writes() if write.label.rpartition("-")[0] == run]
+        in_series = records.withColumn("series", (F.col("location_id") if series is None else series).cast("string"))
+        batches = _in_batches(in_series, policy.batch_size, self._delivered(runs) if runs else None)
+        noted = {"delivery": F.lit(delivery), "delivered": F.isnull("error"), DAY_COLUMN: utc_day(F.now())}
+        failures = Observation()
+        sent = batches.mapInArrow(send, _SENT).withColumns(noted)
+        outcomes = sent.observe(failures, F.count("error").alias("count"), F.min("error").alias("one"))
+        runs.append(self.outcomes.append(outcomes, f"{run}-{self.outcomes.version()}"))
+        if failures.get.get("count"):
+            raise UndeliveredBatches("{count} batches could not be sent, one with {one}".format_map(failures.get))
+        return self._delivered(runs)
 
+    def _delivered(self, runs: list[str]) -> DataFrame:
+        return reduce(DataFrame.union, map(self.outcomes.read_write, runs)).where("delivered")
 
-def _in_batches(records: DataFrame, size: int) -> DataFrame:
+
+def outgoing(records: DataFrame) -> DataFrame:
+    """Stored records as a sink gets them: flat, with the index and, as JSON, all typed measures that ingest kept."""
+    ingested = ["aqi", F.to_json("measures").alias("measures"), "polled_at"] if "measures" in records.columns else []
+    return records.select(*DIMENSIONS, "measure_name", "event_time", *MEASURES, *ingested)
+
+
+def _in_batches(records: DataFrame, size: int, delivered: DataFrame | None) -> DataFrame:
     """Add ``batch_no`` and the ``place`` in it, from 0, and lay the rows of each batch side by side in one task.
 
-    An ordinary location stays in the task that numbered it. A crowded one is numbered in slices, whose cuts may
+    An ordinary series stays in the task that numbered it. A crowded one is numbered in slices, whose cuts may
     divide a batch, so its rows alone are shuffled a second time.
     """
-    groups = OrderedGroups(records, ["location_id"], _ORDER)
+    groups = OrderedGroups(records, ["series"], _ORDER)
 
     def numbered(rows: DataFrame) -> DataFrame:
         earlier = F.col("place") - 1
@@ -70,11 +104,13 @@ def _in_batches(records: DataFrame, size: int) -> DataFrame:
         return groups.annotate(rows, place=row_number()).withColumns(cut)
 
     tasks = shuffle_partitions(records.sparkSession)
-    batches = numbered(records.where(~groups.hot.matches).repartition(tasks, "location_id"))
+    batches = numbered(records.where(~groups.hot.matches).repartition(tasks, "series"))
     if groups.hot:
         crowded = numbered(records.where(groups.hot.matches))
-        batches = batches.union(crowded.repartition(tasks, "location_id", "batch_no"))
-    return batches.sortWithinPartitions("location_id", *_ORDER)
+        batches = batches.union(crowded.repartition(tasks, *_BATCH))
+    if delivered is not None:
+        batches = batches.join(delivered, _BATCH, "left_anti").repartition(tasks, *_BATCH)
+    return batches.sortWithinPartitions("series", *_ORDER)
 
 
 @runs_on_executors
@@ -94,37 +130,32 @@ def _send_batches(rows: pa.RecordBatch, delivery: str, sink: BatchSink, policy:
     """Send consecutive batches and describe what became of each."""
     starts = np.flatnonzero(rows["place"].to_numpy() == 0)
     sizes = np.diff(starts, append=len(rows))
-    heads, records = rows.take(starts), rows.drop_columns(["batch_no", "place"])
-    names = [_batch_name(delivery, **head) for head in heads.select(["location_id", "batch_no"]).to_pylist()]
+    heads, records = rows.take(starts), rows.drop_columns([*_BATCH, "place"])
+    ids = [BatchId(delivery, head["series"], head["batch_no"]) for head in heads.select(_BATCH).to_pylist()]
     batches = map(records.slice, starts, sizes)
-    attempts, errors = zip(*(_send(sink, policy, name, batch) for name, batch in zip(names, batches)))
+    attempts, errors = zip(*(_send(sink, policy, *batch) for batch in zip(ids, batches)))
     return pa.record_batch(
         {
-            "location_id": heads["location_id"],
+            "series": heads["series"],
             "batch_no": heads["batch_no"],
             "records": pa.array(sizes, pa.int32()),
             "first_time": heads["event_time"],
             "first_sensor_id": heads["sensor_id"],
             "last_time": rows["event_time"].take(starts + sizes - 1),
-            "name": names,
+            "batch_id": [batch.name for batch in ids],
             "attempts": pa.array(attempts, pa.int32()),
             "error": pa.array(errors, pa.string()),
         }
     )
 
 
-def _batch_name(delivery: str, location_id: str, batch_no: int) -> str:
-    series = hashlib.blake2b(repr((delivery, location_id)).encode(), digest_size=16).hexdigest()
-    return f"{series}-{batch_no:012d}"
-
-
-def _send(sink: BatchSink, policy: DeliveryPolicy, name: str, batch: pa.RecordBatch) -> tuple[int, str | None]:
+def _send(sink: BatchSink, policy: DeliveryPolicy, batch: BatchId, records: pa.RecordBatch) -> tuple[int, str | None]:
     """Put one batch, waiting twice as long after each failure. Returns the attempts and the last error, if any."""
     attempts = 0
     while True:
         attempts += 1
         try:
-            sink.put(name, batch)
+            sink.put(batch, records)
         except OSError as error:
             if attempts > policy.retries:
                 return attempts, repr(error)

@@ -7,11 +7,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from itertools import dropwhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motefield.functions.aqi import STANDARD_SCALE, AqiScale
+from motefield.functions.times import EPOCH, utc_day
 from motefield.operators.skew import lookup
 from motefield.plans.feed.polls import OK, unpack_polls
 from motefield.plans.feed.readings import (
@@ -25,18 +27,25 @@ from motefield.plans.feed.readings import (
 )
 from motefield.plans.feed.records import dimensions, first_text, typed_measures
 from motefield.plans.store.changes import is_newer
-from motefield.sources.feed import read_polls
+from motefield.plans.store.delivery import Outbox, outgoing
+from motefield.plans.store.maintenance import compact
+from motefield.sources.feed import landed_files, read_polls
+from motefield.sources.files import literal_path
 from motefield.sources.schemas import DIMENSIONS, FEED_NAMES, MEASURE_GROUP
 from motefield.sources.store import RECORD_KEY, RecordStore
-from motefield.sources.tables import Table, new_label
+from motefield.sources.tables import DAY_COLUMN, DailyTable, Table, Write, new_label
 from motefield.workspace import cached
 
 STORED = "stored"
 NOT_NEWER = "not_newer"
+# An hour of the service's batches.
+TIDY_AFTER_WRITES = 360
 
 SET_ASIDE_SCHEMA = "polled_at TIMESTAMP, stage STRING, reason STRING, source_id BIGINT, content STRING, copies BIGINT"
 OUTCOME_SCHEMA = "label STRING, polled_at TIMESTAMP, stage STRING, outcome STRING, row_count BIGINT"
 
+Reader = Callable[[SparkSession, list[str]], DataFrame]
+
 _RECORD_STAGE = "record"
 
 
@@ -47,9 +56,13 @@ def _log_write(label: str) -> None:
 class Ingest:
     """Appends to the store at ``store_dir`` and accounts for everything it does not append.
 
-    Two tables lie beside the records. ``set_aside`` holds failed polls, dropped readings and rejected records,
-    each with its reason and content. ``outcomes`` counts, per write and cycle, what became of the input.
+    Three tables lie beside the records. ``set_aside`` holds failed polls, dropped readings and rejected records,
+    each with its reason and content. ``outcomes`` counts, per write and cycle, what became of the input. Both have a
+    folder per day of polling. ``files`` lists the files that one-off runs have taken.
     ``on_stored`` is called with a write's label as soon as its records can be read.
+
+    With an ``outbox``, each write's new records are also sent on, cycle by cycle. The write is complete only when all
+    of them are delivered, so repeating it after a stop repeats the delivery too.
     """
 
     def __init__(
@@ -58,12 +71,15 @@ class Ingest:
         store_dir: str,
         scale: AqiScale = STANDARD_SCALE,
         on_stored: Callable[[str], None] = _log_write,
+        outbox: Outbox | None = None,
     ):
         self.scale = scale
         self.on_stored = on_stored
+        self.outbox = outbox
         self.store = RecordStore(spark, store_dir)
-        self.set_aside = Table(spark, f"{store_dir}/set_aside", SET_ASIDE_SCHEMA)
-        self.outcomes = Table(spark, f"{store_dir}/outcomes", OUTCOME_SCHEMA)
+        self.set_aside = DailyTable(spark, f"{store_dir}/set_aside", f"{SET_ASIDE_SCHEMA}, {DAY_COLUMN} DATE")
+        self.outcomes = DailyTable(spark, f"{store_dir}/outcomes", f"{OUTCOME_SCHEMA}, {DAY_COLUMN} DATE")
+        self.files = Table(spark, f"{store_dir}/files", "path STRING, written_at TIMESTAMP, bytes BIGINT")
 
     def add_polls(self, polls: DataFrame, label: str | None = None) -> str:
         """Ingest raw responses, each ``polled_at`` as a cycle of its own.
@@ -72,23 +88,36 @@ class Ingest:
         """
         return self._add(unpack_polls(polls), label or new_label(), cycle=["polled_at"])
 
-    def add_snapshot(self, polls: DataFrame) -> str:
-        """Ingest raw responses as a single cycle and return the label of the write.
+    def add_files(self, feed_dir: str, read: Reader = read_polls) -> None:
+        """Ingest, as a single cycle, the responses in those files of a folder that no earlier run has taken.
 
-        The label follows from the polls, so running again on the same ones only completes whatever is missing.
+        The files are noted before they are read, so that a run that was stopped is completed by the next one.
         """
-        (fingerprint,) = polls.agg(F.sum(F.xxhash64(*polls.columns).cast("decimal(20)"))).first()
-        return self._add(unpack_polls(polls), f"snapshot-{fingerprint}", cycle=[])
-
-    def add_readings(self, readings: DataFrame, label: str | None = None) -> str:
-        """Ingest readings that are parsed already; otherwise like :meth:`add_polls`."""
-        no_poll = {
-            "outcome": F.lit(OK),
-            "poll_id": F.lit(None).cast("long"),
-            "element_no": F.lit(None).cast("int"),
-            "body": F.lit(None).cast("string"),
-        }
-        return self._add(readings.withColumns(no_poll), label or new_label(), cycle=["polled_at"])
+        for unfinished in self.files.writes()[-1:]:
+            self._add_noted_files(unfinished.label, read)
+        landed = landed_files(self.store.spark, feed_dir)
+        new = landed.join(self.files.read(), landed.columns, "left_anti")
+        self._add_noted_files(self.files.append(new, f"{self.outcomes.version()}-{new_label()}"), read)
+
+    def add_readings(self, readings: DataFrame, label: str | None = None, one_cycle: bool = False) -> str:
+        """Like :meth:`add_polls` for readings that are parsed already; with ``one_cycle``, as a single snapshot."""
+        return self._add(_as_unpacked(readings), label or new_label(), cycle=[] if one_cycle else ["polled_at"])
+
+    def tidy(self, after_writes: int = TIDY_AFTER_WRITES) -> None:
+        """Compact the records and the side tables if so many writes have piled up. To be called between writes."""
+        if len(self.outcomes.unfolded()) >= after_writes:
+            compact(self.store)
+            self.store.fold(after_writes)
+            self.set_aside.fold(after_writes)
+            if self.outbox:
+                self.outbox.outcomes.fold(after_writes)
+            self.outcomes.fold(after_writes)
+
+    def _add_noted_files(self, label: str, read: Reader) -> None:
+        # The label begins with the number that its outcome was due to get, by which that is found at any age.
+        if self.outcomes.label_of(int(label.partition("-")[0])) != label:
+            if paths := [literal_path(file.path) for file in self.files.read_write(label).select("path").collect()]:
+                self._add(unpack_polls(read(self.store.spark, paths)), label, cycle=[])
 
     def _add(self, unpacked: DataFrame, label: str, cycle: list[str]) -> str:
         if self.outcomes.has_write(label):
@@ -96,20 +125,61 @@ class Ingest:
         self.store.summarise()
         with cached(_merge(unpacked, cycle, self.scale)) as merged:
             refused, sound = merged.where(F.col("refusal").isNotNull()), merged.where(F.col("refusal").isNull())
-            self.set_aside.append(refused.select("polled_at", "refusal.*"), label)
-            self.store.append(shape(_newer(sound, self.store.last_seen(before=label), cycle)), label)
+            self.set_aside.append(_by_day(refused.select("polled_at", "refusal.*")), label)
+            self.store.append(shape(self._new_records(sound, label, cycle)), label)
             self.on_stored(label)
+            if self.outbox:
+                self.outbox.send(outgoing(self.store.read_write(label)), label, series=F.unix_micros("polled_at"))
             outcomes = _count_outcomes(merged, self.store.read_write(label))
-            self.outcomes.append(outcomes.withColumn("label", F.lit(label)), label)
+            self.outcomes.append(_by_day(outcomes.withColumn("label", F.lit(label))), label)
         return label
 
+    def _new_records(self, sound: DataFrame, label: str, cycle: list[str]) -> DataFrame:
+        """A cycle whose first pages came in an earlier write is still judged against the store as it was before them.
+
+        A sensor and time that those pages have stored stays as it is.
+        """
+        begun = self._writes_since_first_cycle(sound, label) if cycle else []
+        known = self.store.last_seen(before=begun[0].label if begun else label).toDF(*RECORD_KEY)
+        if not begun:
+            return _newer(sound, known, cycle)
+        since = self.store.read_folders([write.folder for write in begun]).select(*RECORD_KEY, "polled_at")
+        newer = _newer(sound, known.unionByName(since, allowMissingColumns=True), cycle)
+        return newer.join(since, list(RECORD_KEY), "left_anti")
+
+    def _writes_since_first_cycle(self, sound: DataFrame, label: str) -> list[Write]:
+        """The store's writes from the first one that held a part of these readings' earliest cycle; usually none."""
+        if not self.outcomes.writes():
+            return []
+        first = F.timestamp_micros(F.lit(sound.agg(F.unix_micros(F.min("polled_at"))).first()[0]).cast("long"))
+        same_cycle = self.outcomes.read().where((F.col(DAY_COLUMN) == utc_day(first)) & (F.col("polled_at") == first))
+        labels = {row.label for row in same_cycle.where(F.col("outcome") == STORED).select("label").collect()}
+        return list(dropwhile(lambda write: write.label not in labels, self.store.writes(before=label)))
+
 
 def run_cycle(spark: SparkSession, feed_dir: str, store_dir: str, scale: AqiScale = STANDARD_SCALE) -> DataFrame:
-    """Ingest everything landed in ``feed_dir`` as one snapshot and return the records that this run appended."""
+    """Ingest what has newly landed in ``feed_dir`` as one snapshot and return the records that this run appended."""
     ingest = Ingest(spark, store_dir, scale)
-    earlier = len(ingest.store.writes())
-    ingest.add_snapshot(read_polls(spark, feed_dir))
-    return ingest.store.read_folders([write.folder for write in ingest.store.writes()[earlier:]])
+    earlier = ingest.store.version()
+    ingest.add_files(feed_dir)
+    return ingest.store.read_folders([write.folder for write in ingest.store.writes_since(earlier)])
+
+
+def sound_readings(readings: DataFrame, scale: AqiScale) -> DataFrame:
+    """Each cycle's merged readings that the store would accept if they were new, ready for :func:`shape`."""
+    return _merge(_as_unpacked(readings), ["polled_at"], scale).where(F.col("refusal").isNull()).drop("refusal")
+
+
+def _as_unpacked(readings: DataFrame) -> DataFrame:
+    if "outcome" in readings.columns:
+        return readings
+    no_poll = {"poll_id": "long", "element_no": "int", "body": "string"}
+    return readings.withColumns({"outcome": F.lit(OK), **{name: F.lit(None).cast(no_poll[name]) for name in no_poll}})
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    """A damaged landing line may have no time; it is filed under the epoch."""
+    return rows.withColumn(DAY_COLUMN, utc_day(F.coalesce("polled_at", F.lit(EPOCH))))
 
 
 def _merge(unpacked: DataFrame, cycle: list[str], scale: AqiScale) -> DataFrame:
@@ -122,8 +192,8 @@ def _merge(unpacked: DataFrame, cycle: list[str], scale: AqiScale) -> DataFrame:
     dropped = F.when(F.col("outcome") != OK, _refusal("poll", F.col("outcome"), "poll_id", F.col("body"))).when(
         fault.isNotNull(), _refusal("reading", fault, "id", reading)
     )
-    precedence = ["id", "poll_id", "element_no"]
-    carried = ["event_time", "polled_at", "dropped", *precedence, "sensordatavalues"]
+    precedence = ["id", "poll_id", "element_no", "polled_at"]
+    carried = ["event_time", "dropped", *precedence, "sensordatavalues"]
     flat = (
         unpacked.withColumn("event_time", reading_time())
         .withColumn("dropped", dropped)
@@ -152,22 +222,21 @@ def _refusal(stage: str, reason: Column, source: str, content: Column) -> Column
     )
 
 
-def _newer(sound: DataFrame, last_seen: DataFrame, cycle: list[str]) -> DataFrame:
+def _newer(sound: DataFrame, stored: DataFrame, cycle: list[str]) -> DataFrame:
     """The merged readings that are later than all that their sensor had stored before their cycle.
 
     A sound reading that is not stored cannot be its sensor's latest. So the limit of a cycle is simply the greatest
     time among the sound readings before it, and any number of cycles are decided at once.
     """
-    keys, limits = ["sensor_id", *cycle], last_seen
+    keys, limits = ["sensor_id", *cycle], stored.withColumnRenamed("event_time", "last_ts")
     if cycle:
-        stored = last_seen.withColumnRenamed("last_ts", "event_time")
         limits = latest_per_cycle(sound.select(*keys, "event_time").unionByName(stored, allowMissingColumns=True))
     # A flooded sensor has few merged readings but large ones, so it is weighed by the lists in them.
     by_weight = sound.select(*keys, F.explode("lists.copies"))
     return lookup(sound, limits.select(*keys, "last_ts"), keys, salt_by="event_time", like=by_weight).where(is_newer())
 
 
-def shape(merged: DataFrame) -> DataFrame:
+def shape(merged: DataFrame, *more: str) -> DataFrame:
     """Sound merged readings as store records: dimensions, time, a column per known measure and all typed measures."""
 
     def counted(entry: Column) -> Column:
@@ -183,6 +252,7 @@ def shape(merged: DataFrame) -> DataFrame:
         F.flatten(F.transform("lists", counted)).alias("measures"),
         F.when(has_p2(everything), F.col("aqi")).alias("aqi"),
         "polled_at",
+        *more,
     )
 
 
@@ -191,6 +261,16 @@ def measure_count() -> Column:
     return F.aggregate("measures", F.lit(0).cast("long"), lambda total, measure: total + measure["copies"])
 
 
+def measure_text(measures: Column) -> Column:
+    """Typed measures written out as sorted ``NAME=VALUE:TYPE`` entries, one for each copy."""
+
+    def copies(measure: Column) -> Column:
+        entry = F.concat(measure["name"], F.lit("="), measure["value"], F.lit(":"), measure["type"])
+        return F.array_repeat(entry, measure["copies"].cast("int"))
+
+    return F.array_join(F.sort_array(F.flatten(F.transform(measures, copies))), ";")
+
+
 def _count_outcomes(merged: DataFrame, stored: DataFrame) -> DataFrame:
     """Every sound record is first counted as not newer; those found in the store are then moved over."""
     received = merged.select(

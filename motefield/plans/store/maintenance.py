@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from motefield.functions.aqi import STANDARD_SCALE, AqiScale, aqi_label
 from motefield.functions.times import utc_day
+from motefield.plans.feed.records import is_index
+from motefield.sources.schemas import FEED_NAMES
 from motefield.sources.store import RECORD_KEY, RecordStore
-from motefield.sources.tables import day_of, on_days
+from motefield.sources.tables import around_days, day_of, on_days
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -25,14 +27,30 @@ class CompactionMismatch(RuntimeError):
 
 
 def with_index(records: DataFrame, scale: AqiScale = STANDARD_SCALE) -> DataFrame:
-    """Add each pollutant's index, the record's ``aqi`` and its ``range_label``."""
-    return (
-        records.withColumns(
-            {"p1_aqi": scale.p1(F.col("p1").cast("float")), "p2_aqi": scale.p2(F.col("p2").cast("float"))}
-        )
+    """Add each pollutant's index, the record's ``aqi`` and its ``range_label``.
+
+    A record with typed ``measures`` is rated by the worst of all its dust values, as ingest rated it, and the index
+    entries among those measures are brought up to date.
+    """
+    has_lists = "measures" in records.columns
+
+    def rated(column: str) -> Column:
+        name = F.lit(FEED_NAMES[column])
+        of_column = scale.of_measure(name, F.col(column).cast("float"))
+        if not has_lists:
+            return of_column
+        values = F.filter("measures", lambda measure: measure["name"] == name)["value"].cast("array<float>")
+        return F.coalesce(F.array_max(F.transform(values, lambda value: scale.of_measure(name, value))), of_column)
+
+    def reindexed(measure: Column) -> Column:
+        return F.when(is_index(measure), measure.withField("value", F.col("aqi").cast("string"))).otherwise(measure)
+
+    indexed = (
+        records.withColumns({"p1_aqi": rated("p1"), "p2_aqi": rated("p2")})
         .withColumn("aqi", F.when(F.col("p2").isNotNull(), F.greatest("p1_aqi", "p2_aqi")))
         .withColumn("range_label", aqi_label(F.col("aqi")))
     )
+    return indexed.withColumn("measures", F.transform("measures", reindexed)) if has_lists else indexed
 
 
 def backfill_index(records: DataFrame, path: str, scale: AqiScale = STANDARD_SCALE) -> DataFrame:
@@ -55,8 +73,8 @@ def compact(store: RecordStore, target_bytes: int = TARGET_FILE_BYTES) -> list[d
     days = sorted(day for day in files if files[day] >= 2 * -(-sizes[day] // target_bytes))
     if not days:
         return []
-    records = store.read().where(on_days(days))
-    expected, inherited = _records_per_day(records), _records_per_day(store.inherited().where(on_days(days)))
+    records, adopted = store.read_days(days), store.inherited().where(on_days(days) & around_days("event_time", days))
+    expected, inherited = _records_per_day(records), _records_per_day(adopted)
 
     def check(written: DataFrame) -> None:
         found = _records_per_day(written)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motefield.plans.store import archive, changes, delivery, ingest, maintenance
+from motefield.plans.store import archive, changes, delivery, ingest, maintenance, recovery, retention
 from motefield.sources.batch_sink import FolderSink
 from motefield.sources.dataset import read_scale, read_spread, read_table, table_path
 from motefield.sources.feed import land_polls
 from motefield.sources.files import FileSystem
 from motefield.sources.schemas import MEASURES
 from motefield.sources.store import RECORD_KEY, RecordStore, latest_times
+from motefield.sources.tables import DAY_COLUMN
 from motefield.workspace import scratch_folder
 
 
@@ -35,7 +36,7 @@ def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     store_dir = scratch_folder(spark, "ingest-outcomes")
     RecordStore.writable_copy(spark, table_path(data_dir, "stored_records"), store_dir)
     job = ingest.Ingest(spark, store_dir, read_scale(spark, data_dir))
-    return job.outcomes.read_write(job.add_polls(read_spread(spark, data_dir, "feed_polls"))).drop("label")
+    return job.outcomes.read_write(job.add_polls(read_spread(spark, data_dir, "feed_polls"))).drop("label", DAY_COLUMN)
 
 
 def changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +59,10 @@ def write_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the whole store to a folder in batches; the result lists the batches that arrived."""
     folder = scratch_folder(spark, "delivery")
     sink = FolderSink(FileSystem(spark, folder).uri(f"{folder}/sink"))
-    outcomes = delivery.deliver(read_table(spark, data_dir, "stored_records"), sink, f"{folder}/outcomes")
-    return outcomes.where("delivered").select(
-        "location_id", "batch_no", "records", "first_time", "first_sensor_id", "last_time"
+    outbox = delivery.Outbox(spark, f"{folder}/outcomes", sink)
+    outcomes = outbox.send(read_table(spark, data_dir, "stored_records"), "all")
+    return outcomes.select(
+        F.col("series").alias("location_id"), "batch_no", "records", "first_time", "first_sensor_id", "last_time"
     )
 
 
@@ -86,3 +88,22 @@ def aqi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     records, scale = read_table(spark, data_dir, "stored_records"), read_scale(spark, data_dir)
     indexed = maintenance.backfill_index(records, scratch_folder(spark, "backfill"), scale)
     return indexed.select(*RECORD_KEY, "p1_aqi", "p2_aqi", "aqi", "range_label")
+
+
+def late_readings_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the feed, then recover the sound readings that ingest passed over; the result is those records."""
+    store_dir, scale = scratch_folder(spark, "recovery"), read_scale(spark, data_dir)
+    store = RecordStore.writable_copy(spark, table_path(data_dir, "stored_records"), store_dir)
+    readings = read_spread(spark, data_dir, "feed_readings")
+    ingest.Ingest(spark, store_dir, scale).add_readings(readings)
+    recovery.recover_late_readings(readings, store, scale)
+    return recovery.recovered_records(store).select(*RECORD_KEY, "polled_at", "blocked_by", "cause", "aqi")
+
+
+def store_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace all but three days of records by summaries; the result is the daily figures of both tiers."""
+    store_dir = scratch_folder(spark, "retention")
+    RecordStore.writable_copy(spark, table_path(data_dir, "stored_records"), store_dir)
+    history = retention.Retention(spark, store_dir, read_scale(spark, data_dir))
+    history.expire()
+    return history.tiers()

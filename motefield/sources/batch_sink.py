@@ -2,52 +2,88 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+import zlib
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import csv, fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from motefield.shipping import runs_on_executors
+from motefield.sources.files import FileSystem
+
+
+@runs_on_executors
+class BatchId(NamedTuple):
+    """Which batch of a ``series``, such as a location, in which ``delivery``. Numbers count from 1."""
+
+    delivery: str
+    series: str
+    number: int
+
+    @property
+    def name(self) -> str:
+        """A name that is safe for files. The names of one series sort in the order of their numbers."""
+        digest = hashlib.blake2b(repr((self.delivery, self.series)).encode(), digest_size=16).hexdigest()
+        return f"{digest}-{self.number:012d}"
 
 
 class BatchSink(Protocol):
-    """Called on the executors. A batch put twice under one name must end up stored once."""
+    """Called on the executors, by many tasks at once and again by a task that is repeated.
 
-    def put(self, name: str, records: pa.RecordBatch) -> None:
+    So the order of calls means nothing: a sink orders a series by the batches' numbers, and each batch by its rows.
+    A batch put again under its id takes the place of the earlier one.
+    """
+
+    def put(self, batch: BatchId, records: pa.RecordBatch) -> None:
         """Store a batch whole, or raise :class:`OSError`."""
 
 
-@runs_on_executors
 @dataclass
 class FolderSink:
-    """Keeps each batch as one compressed CSV file, below a folder URI that all executors can reach."""
+    """Keeps each batch as one compressed CSV file, below a folder URI that all executors can reach.
+
+    Files are spread evenly over ``levels`` of 256 sub-folders each; two levels suit hundreds of millions of batches.
+    """
 
     folder: str
+    levels: int = 1
 
-    def put(self, name: str, records: pa.RecordBatch) -> None:
+    def put(self, batch: BatchId, records: pa.RecordBatch) -> None:
         """Write under a hidden name and then rename, so that no reader sees half a batch."""
-        system, root = self._location
-        text = pa.BufferOutputStream()
-        csv.write_csv(records, text, csv.WriteOptions(include_header=False))
-        # Sub-folders keep the tasks from queueing up for one directory.
-        shard = f"{root}/{name[:2]}"
-        system.create_dir(shard)
+        (system, root), name = self._location, batch.name
+        shard = f"{root}/{zlib.crc32(name.encode()).to_bytes(4)[: self.levels].hex('/')}"
+        if shard not in self._made:
+            system.create_dir(shard)
+            self._made.add(shard)
+        text, placed = pa.BufferOutputStream(), records.add_column(0, "place", pa.array(np.arange(len(records))))
+        csv.write_csv(placed, text, csv.WriteOptions(include_header=False))
         pending = f"{shard}/.{name}.{uuid.uuid4().hex}"
         with system.open_output_stream(pending, compression=None) as stream:
             stream.write(pa.Codec("gzip", compression_level=1).compress(text.getvalue()))
         system.move(pending, f"{shard}/{name}.csv.gz")
 
-    def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
-        """All records that have arrived."""
-        return spark.read.schema(schema).csv(
-            self.folder, escape='"', multiLine=True, nullValue="\0", recursiveFileLookup=True
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """All records that have arrived, with their ``batch_id``. ``batch_no`` and ``place`` order a series."""
+        FileSystem(spark, self.folder).make_folder(self.folder)
+        placed = spark.read.schema(f"place INT, {schema.toNullable().toDDL()}").csv(
+            self.folder, escape='"', multiLine=True, lineSep="\n", nullValue="\0", recursiveFileLookup=True
         )
+        name = F.substring_index("_metadata.file_name", ".", 1)
+        number = F.substring_index(name, "-", -1).cast("long")
+        return placed.select(*schema.names, name.alias("batch_id"), number.alias("batch_no"), "place")
 
     @cached_property
     def _location(self) -> tuple[fs.FileSystem, str]:
         return fs.FileSystem.from_uri(self.folder)
+
+    @cached_property
+    def _made(self) -> set[str]:
+        return set()

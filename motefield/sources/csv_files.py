@@ -17,8 +17,10 @@ _EXPORT_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
 }
-_LOG_OPTIONS = {
+LOG_OPTIONS = {
     "header": "false",
+    "lineSep": "\n",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
@@ -38,7 +40,7 @@ def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> D
 
 def append_log(rows: DataFrame, folder: str) -> None:
     """Add rows to a log folder: no header, times to the second, nulls as empty fields."""
-    rows.write.mode("append").options(**_LOG_OPTIONS).csv(folder)
+    rows.write.mode("append").options(**LOG_OPTIONS).csv(folder)
 
 
 def read_log_text(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -12,6 +14,11 @@ def save_parquet(rows: DataFrame, path: str, partition: str | None = None) -> Da
     return written.select(*rows.columns) if partition else written
 
 
+def literal_path(path: str) -> str:
+    """A path that Spark's readers take as it is and not as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``path``."""
 

@@ -16,6 +16,8 @@ DIMENSIONS = (
     "sensor_type_name",
 )
 UNKNOWN = "None"
+# The id that sensors leave the factory with.
+DEFAULT_SENSOR = "1"
 MEASURE_GROUP = "air_quality"
 
 # The store's measure columns with the names they have in the feed.

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motefield.functions.times import utc_day
 from motefield.sources import schemas
 from motefield.sources.files import FileSystem
-from motefield.sources.tables import DailyTable, Table, day_of, on_days
+from motefield.sources.tables import DailyTable, Table, around_days, days_written, on_days
 
 RECORD_KEY = ("sensor_id", "event_time")
 
 # Ingest fills aqi, measures and polled_at, and a backfill all four index columns. A correction notes whether it
-# inserted or updated the record.
+# inserted or updated the record, and a recovery the stored time that had blocked it.
 SCHEMA = f"""
     {schemas.STORED_RECORDS},
     aqi INT, p1_aqi INT, p2_aqi INT, range_label STRING,
     measures ARRAY<STRUCT<name: STRING, value: STRING, type: STRING, copies: BIGINT>>,
     polled_at TIMESTAMP,
     correction STRING,
+    blocked_by TIMESTAMP,
     event_date DATE
 """
 
@@ -55,13 +59,16 @@ class RecordStore(DailyTable):
         """All records; with ``before``, as they were when that write was first attempted."""
         return super().read(before).unionByName(self.inherited(before))
 
+    def read_days(self, days: Sequence[date]) -> DataFrame:
+        """The records of these days. A source without day folders is pruned by its times."""
+        return super().read_days(days).where(around_days("event_time", days))
+
     def inherited(self, before: str | None = None) -> DataFrame:
         """The records that a copy still reads from its source."""
         none, source = self.read_folders([]), self._source()
         if source is None:
             return none
-        rewrites = [write.folder for write in self.writes(before) if write.replaces]
-        rewritten = [day_of(folder) for rewrite in rewrites for folder in self.partition_folders(rewrite)]
+        rewritten = days_written(self, (write for write in self.writes(before) if write.replaces))
         records = _with_day(self.spark.read.schema(schemas.STORED_RECORDS).parquet(source))
         return none.unionByName(records.where(~on_days(rewritten)), allowMissingColumns=True)
 
@@ -74,21 +81,21 @@ class RecordStore(DailyTable):
 
         Only the newest summary and the writes since are read, so the cost does not grow with the history.
         """
-        writes = self.writes(before)
-        summaries = [summary for summary in self._summary.writes() if int(summary.label) <= len(writes)]
+        version = self.version(before)
+        summaries = [summary for summary in self._summary.writes() if int(summary.label) <= version]
         if not summaries:
             return latest_times(self.read(before))
         known = self._summary.read_folders([summaries[-1].folder])
-        since = [write.folder for write in writes[int(summaries[-1].label) :]]
+        since = [write.folder for write in self.writes_since(int(summaries[-1].label), before)]
         return latest_times(self.read_folders(since).select(*RECORD_KEY).union(known)) if since else known
 
     def summarise(self) -> None:
         """Save :meth:`last_seen`, labelled with the number of writes it covers, if it has become costly."""
-        writes, summaries = self.writes(), self._summary.writes()
-        since = writes[int(summaries[-1].label) :] if summaries else writes
+        summaries = self._summary.writes()
+        since = self.writes_since(int(summaries[-1].label) if summaries else 0)
         reads_history = any(write.replaces for write in since) or (not summaries and self._source() is not None)
         if reads_history or len(since) >= self._summarise_after:
-            self._summary.replace(self.last_seen(), label=str(len(writes)))
+            self._summary.replace(self.last_seen(), label=str(self.version()))
 
     def _source(self) -> str | None:
         return self.files.read_text(self._origin) if self.files.exists(self._origin) else None

@@ -5,23 +5,27 @@ file of that name has been put into ``_commits``. A job that dies half-way there
 see, and a job that repeats a labelled write skips it. Nothing is overwritten or deleted: folders that no
 longer count are reported by :meth:`Table.retired_folders` and left to the owner's retention policy.
 
-A table takes one writer at a time.
+Whenever a folder of commit marks is full, the writes that still matter are listed in a snapshot, so opening a table
+reads one snapshot and one folder however old the table is. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import operator
 import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from itertools import takewhile
-from posixpath import basename
+from functools import reduce
+from itertools import pairwise, takewhile
+from posixpath import basename, dirname
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motefield.functions.times import utc_day
+from motefield.functions.times import DAY, EPOCH, utc_day
+from motefield.operators.skew import join_null_safe
 from motefield.sources.files import FileSystem
 
 DAY_COLUMN = "event_date"
@@ -31,6 +35,12 @@ _REPLACE = "replace"
 _LABEL = re.compile(r"[A-Za-z0-9-]+")
 # Commit marks are filed this many to a folder, so that looking for the next one stays cheap in a long-lived table.
 _COMMITS_PER_FOLDER = 1000
+# A snapshot remembers this many of the latest writes even if they were replaced, so that they can still be repeated.
+_REMEMBERED_WRITES = 100
+_SNAPSHOT = ".snapshot"
+_MOST_TIME_RANGES = 16
+# Spark hands bounds to the Parquet reader in a calendar that lacks some older days, so those share one open range.
+_FIRST_MODERN_DAY = (date(1900, 1, 1) - EPOCH.date()).days
 
 Check = Callable[[DataFrame], None]
 
@@ -61,13 +71,34 @@ class Table:
         self._partitions: dict[str, list[str]] = {}
 
     def writes(self, before: str | None = None) -> list[Write]:
-        """The committed writes in order, stopping short of the one labelled ``before`` if there is one."""
-        while names := self._commits_from(len(self._known)):
-            for name in names:
-                number, label, kind, _attempt = name.split("_")
-                self._known.append(Write(int(number), label, f"{self.path}/write={name}", kind == _REPLACE))
+        """The committed writes in order, stopping short of the one labelled ``before`` if there is one.
+
+        Writes that were replaced long ago are left out.
+        """
+        if not self._known:
+            for snapshot in self.files.names(f"{self.path}/_commits", f"[0-9]*{_SNAPSHOT}")[-1:]:
+                self._known = list(map(self._write, self.files.read_text(f"{self.path}/_commits/{snapshot}").split()))
+        while names := self._commits_from(_count(self._known)):
+            self._known += map(self._write, names)
         return list(takewhile(lambda write: write.label != before, self._known))
 
+    def version(self, before: str | None = None) -> int:
+        """How many writes were ever committed, which is also the number that the next one gets."""
+        return _count(self.writes(before))
+
+    def writes_since(self, version: int, before: str | None = None) -> list[Write]:
+        """The :meth:`writes` made since the table had this version."""
+        return [write for write in self.writes(before) if write.number >= version]
+
+    def label_of(self, number: int) -> str | None:
+        """The label of a write of any age; None if there is no such write yet."""
+        names = self.files.names(self._commit_folder(number), f"{number:010d}_*")
+        return self._write(names[0]).label if names else None
+
+    def unfolded(self) -> list[Write]:
+        """The appends since the latest replacement."""
+        return list(takewhile(lambda write: not write.replaces, reversed(self.writes())))
+
     def has_write(self, label: str) -> bool:
         """Whether a write with this label is committed."""
         return any(write.label == label for write in self.writes())
@@ -88,20 +119,27 @@ class Table:
         """Add rows, unless a write with this label is committed already. Returns the label."""
         return self._commit(rows, label or new_label(), _APPEND)
 
-    def replace(self, rows: DataFrame, label: str | None = None, check: Check | None = None) -> str:
+    def replace(
+        self, rows: DataFrame, label: str | None = None, check: Check | None = None, also: Iterable[object] = ()
+    ) -> str:
         """Replace the partitions that ``rows`` fall into, or the whole table if it has none.
 
-        ``check`` sees the written files before they count and vetoes them by raising.
+        The partitions with the values ``also`` are replaced even if that leaves them empty. ``check`` sees the written
+        files before they count and vetoes them by raising.
         """
-        return self._commit(rows, label or new_label(), _REPLACE, check)
+        return self._commit(rows, label or new_label(), _REPLACE, check, also)
 
     def live_folders(self, before: str | None = None) -> list[str]:
         """The folders that hold the table's current rows."""
         return self._sort_out(self.writes(before))[0]
 
     def retired_folders(self) -> list[str]:
-        """The folders that later writes have replaced."""
-        return self._sort_out(self.writes())[1]
+        """The folders that later writes have replaced, and those of past attempts that were never committed."""
+        writes = self.writes()
+        known = {write.folder for write in writes}
+        others = (self._write(name.removeprefix("write=")) for name in self.files.names(self.path, "write=*"))
+        forgotten = [write.folder for write in others if write.number < _count(writes) and write.folder not in known]
+        return forgotten + self._sort_out(writes)[1]
 
     def partition_folders(self, folder: str) -> list[str]:
         """The partition folders in a write's folder; a partition folder stands for itself."""
@@ -111,6 +149,10 @@ class Table:
             self._partitions[folder] = [f"{folder}/{name}" for name in self.files.names(folder, f"{self.partition}=*")]
         return self._partitions[folder]
 
+    def _write(self, name: str) -> Write:
+        number, label, kind, _attempt = name.split("_")
+        return Write(int(number), label, f"{self.path}/write={name}", kind == _REPLACE)
+
     def _commit_folder(self, number: int) -> str:
         return f"{self.path}/_commits/{number // _COMMITS_PER_FOLDER:07d}"
 
@@ -123,11 +165,9 @@ class Table:
             start = max((place for place, write in enumerate(writes) if write.replaces), default=0)
             folders = [write.folder for write in writes]
             return folders[start:], folders[:start]
-        live, retired, replaced = [], [], set()
-        for write in reversed(writes):
-            if not replaced and not write.replaces:
-                live.append(write.folder)
-                continue
+        live = [write.folder for write in takewhile(lambda write: not write.replaces, reversed(writes))]
+        retired, replaced = [], set()
+        for write in reversed(writes[: len(writes) - len(live)]):
             partitions = self.partition_folders(write.folder)
             for folder in partitions:
                 (retired if basename(folder) in replaced else live).append(folder)
@@ -141,22 +181,37 @@ class Table:
             return self.spark.createDataFrame([], schema).where(F.lit(False))
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def _commit(self, rows: DataFrame, label: str, kind: str, check: Check | None = None) -> str:
+    def _commit(
+        self, rows: DataFrame, label: str, kind: str, check: Check | None = None, also: Iterable[object] = ()
+    ) -> str:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label consists of letters, digits and hyphens: {label!r}")
         if self.has_write(label):
             return label
-        number = len(self._known)
+        number = _count(self._known)
         name = f"{number:010d}_{label}_{kind}_{uuid.uuid4().hex[:8]}"
         folder = f"{self.path}/write={name}"
         rows.write.parquet(folder, partitionBy=self.partition)
+        for value in also:
+            self.files.create(f"{folder}/{self.partition}={value}/_REPLACED")
         if check:
             check(self.read_folders([folder]))
-        if len(self.writes()) != number:
+        if self.version() != number:
             raise ConcurrentWrite(f"{self.path} changed during write {label}, which was not committed")
         self.files.create(f"{self._commit_folder(number)}/{name}")
+        if (number + 1) % _COMMITS_PER_FOLDER == 0:
+            self._snapshot(self._commit_folder(number) + _SNAPSHOT)
         return label
 
+    def _snapshot(self, path: str) -> None:
+        writes = self.writes()
+        old, recent = writes[:-_REMEMBERED_WRITES], writes[-_REMEMBERED_WRITES:]
+        live = set(self._sort_out(old)[0])
+        live.update([dirname(folder) for folder in live])
+        self._known, self._partitions = [write for write in old if write.folder in live] + recent, {}
+        self.files.create(f"{path}.part", "\n".join(write.folder.rpartition("=")[2] for write in self._known))
+        self.files.move(f"{path}.part", path)
+
 
 class DailyTable(Table):
     """A table with a folder for each ``event_date``."""
@@ -164,9 +219,18 @@ class DailyTable(Table):
     def __init__(self, spark: SparkSession, path: str, schema: str):
         super().__init__(spark, path, schema, DAY_COLUMN)
 
+    def read_days(self, days: Sequence[date]) -> DataFrame:
+        """The table's rows on these days. Other days' folders are not opened."""
+        return self.read().where(on_days(days))
+
     def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """The table's rows on the days that occur in ``rows``. Other days' folders are not opened."""
-        return self.read().where(on_days_of(rows))
+        """:meth:`read_days` for the days that occur in ``rows``."""
+        return self.read_days(days_of(rows))
+
+    def fold(self, after: int) -> None:
+        """If this many appends have piled up, rewrite the days they fall on, which keeps the folders to read few."""
+        if len(appends := self.unfolded()) >= after:
+            self.replace(self.read_days(days_written(self, appends)).hint("rebalance", DAY_COLUMN))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert or update rows by rewriting only the days they fall on. ``changes`` is read several times."""
@@ -199,12 +263,17 @@ class KeyedTable(Table):
         self.dated_by = dated_by
         self.fold_after = fold_after
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The newest version of every key. Filters on key columns reach the files."""
-        writes, folders = self.writes(before), self.live_folders(before)
+    def read(self, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The newest version of every key. Filters on key columns reach the files.
+
+        ``matching`` has some of the key columns. The keys it lacks are dropped before any version is compared.
+        """
+        writes, versions = self.writes(before), self._scan(self.live_folders(before))
+        if matching is not None:
+            versions = join_null_safe(versions, matching.distinct(), matching.columns, "left_semi")
         if len(writes) <= 1 or writes[-1].replaces:
-            return self.read_folders(folders)
-        versions, number = self._scan(folders), F.substring_index("write", "_", 1).cast("long")
+            return versions.drop("write")
+        number = F.substring_index("write", "_", 1).cast("long")
         columns = [name for name in versions.columns if name != "write"]
         newest = [F.max_by(name, number).alias(name) for name in columns if name not in self.keys]
         return versions.groupBy(*self.keys).agg(*newest).select(*columns)
@@ -214,19 +283,26 @@ class KeyedTable(Table):
         if self.dated_by:
             changes = changes.withColumn(DAY_COLUMN, utc_day(self.dated_by))
         label = self.append(changes, label)
-        unfolded = list(takewhile(lambda write: not write.replaces, reversed(self.writes())))
-        if len(unfolded) >= self.fold_after:
+        if len(unfolded := self.unfolded()) >= self.fold_after:
             self._fold(unfolded)
         return label
 
     def _fold(self, upserts: list[Write]) -> None:
         current = self.read()
         if self.dated_by:
-            days = {day_of(folder) for upsert in upserts for folder in self.partition_folders(upsert.folder)}
-            current = current.where(on_days(days))
+            current = current.where(on_days(days_written(self, upserts)))
         self.replace(current)
 
 
+def _count(writes: Sequence[Write]) -> int:
+    return writes[-1].number + 1 if writes else 0
+
+
+def days_written(table: Table, writes: Iterable[Write]) -> list[date]:
+    """The days that some writes of a table with day folders fall on."""
+    return sorted({day_of(folder) for write in writes for folder in table.partition_folders(write.folder)})
+
+
 def day_of(folder: str) -> date:
     """The day that a partition folder holds."""
     return date.fromisoformat(folder.rpartition("=")[2])
@@ -240,9 +316,23 @@ def on_days(days: Iterable[date]) -> Column:
     return F.col(DAY_COLUMN).isin([day.isoformat() for day in days])
 
 
-def on_days_of(rows: DataFrame) -> Column:
-    """:func:`on_days` for the days that occur in ``rows``."""
-    return on_days(rows.agg(F.collect_set(DAY_COLUMN)).first()[0])
+def around_days(time: str, days: Iterable[date]) -> Column:
+    """A few ranges of a timestamp that cover these days. Unlike a filter on its day, they reach the Parquet reader."""
+
+    def before(day: int) -> Column:
+        return F.col(time) < F.timestamp_seconds(F.lit(day * DAY))
+
+    numbers = sorted((day - EPOCH.date()).days for day in days)
+    modern = [number for number in numbers if number >= _FIRST_MODERN_DAY]
+    gaps = sorted((pair for pair in pairwise(modern) if pair[1] > pair[0] + 1), key=lambda pair: pair[0] - pair[1])
+    edges = sorted([*modern[:1], *modern[-1:], *(day for gap in gaps[: _MOST_TIME_RANGES - 1] for day in gap)])
+    ranges = (~before(first) & before(last + 1) for first, last in zip(edges[::2], edges[1::2]))
+    return reduce(operator.or_, ranges, before(_FIRST_MODERN_DAY) if numbers != modern else F.lit(False))
+
+
+def days_of(rows: DataFrame) -> list[date]:
+    """The days that occur in ``rows``."""
+    return sorted(rows.agg(F.collect_set(DAY_COLUMN)).first()[0])
 
 
 def new_label() -> str:

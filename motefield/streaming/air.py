@@ -11,7 +11,7 @@ from motefield.plans.air.levels import possible_dust, with_index_of_means
 from motefield.plans.feed.readings import has_p2, reading_time
 from motefield.plans.history import POLLUTANTS, hour_start
 from motefield.sources.schemas import MEASURE_LIST
-from motefield.sources.tables import DAY_COLUMN, KeyedTable, on_days_of
+from motefield.sources.tables import DAY_COLUMN, KeyedTable, days_of, on_days
 from motefield.streaming.job import LiveAggregate, StreamInput, StreamJob
 
 _PLACED_READINGS = f"""
@@ -54,7 +54,8 @@ class LiveDailyIndex(StreamJob):
 
     A record corrects the published figures however late it comes, so a sliding streaming window would have to
     keep its state for ever, and would count each record 24 times. Instead every published row keeps the sums of its
-    ``last_hour``. A batch adds to those sums and recomputes the windows they are in, reading only the days around it.
+    ``last_hour``. A batch adds to those sums and recomputes the windows they are in, reading only its own locations
+    and the days around it.
     """
 
     inputs = (StreamInput("stored_records", "event_time", _DUST_RECORDS),)
@@ -83,8 +84,8 @@ class LiveDailyIndex(StreamJob):
         day = utc_day(hour_start("hour"))
         around = batch.select(F.explode(F.array(day - 1, day, day + 1)).alias(DAY_COLUMN))
         known = (
-            self.table.read(before=label)
-            .where(on_days_of(around) & F.col("last_hour").isNotNull())
+            self.table.read(before=label, matching=batch.select("location_id"))
+            .where(on_days(days_of(around)) & F.col("last_hour").isNotNull())
             .select("location_id", (period_number("window_end", HOUR) - 1).alias("hour"), "last_hour.*")
         )
         additions = batch.withColumn("touched", F.lit(True)).unionByName(known, allowMissingColumns=True)

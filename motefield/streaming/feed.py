@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motefield.functions.times import MICROS, MINUTE, seconds_between
-from motefield.operators.ordered import OrderedGroups, soonest
+from motefield.functions.times import MINUTE, add_seconds, seconds_between
 from motefield.operators.skew import lookup
+from motefield.operators.temporal import next_time
 from motefield.plans.feed.readings import latest_per_cycle, timed_readings
 from motefield.plans.feed.records import MEAN_WINDOW_SECONDS, means_per_window
 from motefield.sources.schemas import MEASURE_LIST
@@ -49,7 +49,8 @@ class ReadingVerdicts(StreamJob):
         time, last = F.col("event_time"), F.col("last_ts")
         order = F.when(time == last, "repeat").when(time < last, "late").otherwise("new")
         verdict = F.when(time.isNull(), "bad_time").otherwise(order)
-        history = batch.unionByName(self.sensors.read(before=label), allowMissingColumns=True)
+        known = self.sensors.read(before=label, matching=batch.select("sensor_id"))
+        history = batch.unionByName(known, allowMissingColumns=True)
         with cached(latest_per_cycle(history).where(F.col("polled_at").isNotNull())) as cycles:
             compared = lookup(batch.distinct(), cycles, ["sensor_id", "polled_at"], salt_by="id", like=batch)
             self.verdicts.append(compared.withColumn("verdict", verdict).drop("cycle_ts"), label)
@@ -64,7 +65,8 @@ class ReadingVerdicts(StreamJob):
 class SilenceNotices(StreamJob):
     """Notices when a sensor has gone two reporting periods without a fresh reading, and when it is back.
 
-    Sensors are not multiplied by cycles: each report only looks up the one cycle at which it would run out.
+    Sensors are not multiplied by cycles: each report only looks up the one cycle at which it would run out. A
+    sensor that is silent already costs nothing until it is heard again.
     """
 
     inputs = (_SIGHTINGS,)
@@ -88,7 +90,9 @@ class SilenceNotices(StreamJob):
         on_report = F.struct("polled_at", F.when(F.col("silent"), "silent").otherwise("back").alias("notice"))
         on_running_out = F.struct(F.col("runs_out").alias("polled_at"), F.lit("silent").alias("notice"))
         due = F.array(F.when(F.col("turns"), on_report), F.when(F.col("falls_silent"), on_running_out))
-        with cached(self._reports(batch, self.sensors.read(before=label))) as reports:
+        known = self.sensors.read(before=label)
+        heard_again = known.where("silent").join(batch.select("sensor_id").distinct(), "sensor_id", "left_semi")
+        with cached(self._reports(batch, known.where("NOT silent").union(heard_again))) as reports:
             self.notices.append(reports.select("sensor_id", "last_ts", F.inline(F.array_compact(due))), label)
             newest = reports.where(F.col("is_newest") & (F.col("polled_at").isNotNull() | F.col("falls_silent")))
             silent = F.col("silent") | F.col("falls_silent")
@@ -117,30 +121,12 @@ class SilenceNotices(StreamJob):
         comes_first = F.coalesce(runs_out < next_report, runs_out.isNotNull())
         was_silent = F.lag(F.col("silent") | F.col("falls_silent"), default=False).over(in_order)
         return (
-            self._with_expiry(reports, batch, known)
+            next_time(reports, add_seconds("last_ts", self.silence_seconds), batch.select("polled_at"), "runs_out")
             .withColumn("silent", F.coalesce("silent", runs_out <= cycle, F.lit(False)))
             .withColumns({"falls_silent": ~F.col("silent") & comes_first, "is_newest": next_report.isNull()})
             .withColumn("turns", cycle.isNotNull() & (F.col("silent") != was_silent))
         )
 
-    def _with_expiry(self, reports: DataFrame, batch: DataFrame, known: DataFrame) -> DataFrame:
-        """Add ``runs_out``: the batch's first cycle at which ``last_ts`` is too old, null if there is none."""
-
-        def deadlines(rows: DataFrame, time: str) -> DataFrame:
-            deadline = F.unix_micros(time) + self.silence_seconds * MICROS
-            return rows.withColumns({"clock": F.lit(0), "at": deadline, "is_report": F.lit(True)})
-
-        cycles = batch.select(F.unix_micros("polled_at").alias("at")).distinct()
-        ticks = cycles.withColumns({"clock": F.lit(0), "is_report": F.lit(False), "cycle": F.timestamp_micros("at")})
-        like = deadlines(batch, "event_time").unionByName(deadlines(known, "last_ts"), allowMissingColumns=True)
-        both = deadlines(reports, "last_ts").unionByName(ticks, allowMissingColumns=True)
-        return (
-            OrderedGroups(like, ["clock"], ["at", "is_report"])
-            .annotate(both, runs_out=soonest(F.col("cycle")))
-            .where("is_report")
-            .select(*reports.columns, "runs_out")
-        )
-
 
 class LiveWindowMeans(LiveTotals):
     """Five-minute means per sensor and measure. Readings count once, and not at all if they come too late.

@@ -14,6 +14,7 @@ from motefield.sources.tables import KeyedTable
 from motefield.streaming.job import StreamInput, StreamJob
 from motefield.streaming.totals import LiveTotals, first_arrivals
 
+LISTINGS = StreamInput("fleet_polls", "polled_at", schemas.FLEET_POLLS)
 METRIC_POINTS = StreamInput("fleet_metrics", "received_at", schemas.FLEET_METRICS)
 
 
@@ -23,7 +24,7 @@ class LiveInstanceStates(StreamJob):
     The published table is also the job's memory: an instance's row stands in for all its earlier samples.
     """
 
-    inputs = (StreamInput("fleet_polls", "polled_at", schemas.FLEET_POLLS),)
+    inputs = (LISTINGS,)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -39,7 +40,7 @@ class LiveInstanceStates(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         """Upsert the instances that the batch lists."""
-        known = self.table.read(before=label).withColumnRenamed("last_seen", "polled_at")
+        known = self.table.read(label, batch.select("instance_id")).withColumnRenamed("last_seen", "polled_at")
         history = OrderedGroups(batch, ["instance_id"], POLL_ORDER).annotate(
             batch.unionByName(known, allowMissingColumns=True), before=previous("state")
         )
@@ -53,9 +54,8 @@ class LiveInstanceStates(StreamJob):
             F.coalesce(F.min("first_seen"), F.min("polled_at")).alias("first_seen"),
             F.max("polled_at").alias("last_seen"),
             (F.coalesce(F.max("changes"), F.lit(0)) + F.count_if(changed)).alias("changes"),
-            F.count("poll_id").alias("new_samples"),
         )
-        self.table.upsert(current.where(F.col("new_samples") > 0).drop("new_samples"), label)
+        self.table.upsert(current, label)
 
     def result(self) -> DataFrame:
         """The table as it stands."""

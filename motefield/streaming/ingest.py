@@ -1,14 +1,20 @@
-"""Ingest as a service, and a drill that shows it recovers from a stop in mid-write."""
+"""Ingest as a service, and drills that show it recovers from a stop in mid-write or in mid-delivery."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import pyarrow as pa
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motefield.functions.aqi import STANDARD_SCALE, AqiScale
+from motefield.plans.store.delivery import DeliveryPolicy, Outbox, UndeliveredBatches
 from motefield.plans.store.ingest import Ingest
+from motefield.shipping import runs_on_executors
 from motefield.sources import schemas
+from motefield.sources.batch_sink import BatchId, BatchSink
 from motefield.sources.store import RecordStore
 from motefield.streaming.job import StreamInput, StreamJob
 from motefield.streaming.replay import DELIVERIES, deliver
@@ -31,7 +37,11 @@ class IngestService(StreamJob):
         return feed
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        """Ingest the cycles in the batch."""
+        """Ingest the cycles in the batch and, now and then, compact what has piled up."""
+        self._add(batch, label)
+        self.ingest.tidy()
+
+    def _add(self, batch: DataFrame, label: str) -> None:
         self.ingest.add_readings(batch, label)
 
     def result(self) -> DataFrame:
@@ -44,8 +54,7 @@ class RawIngestService(IngestService):
 
     inputs = (StreamInput("feed_polls", "polled_at", schemas.FEED_POLLS),)
 
-    def write_batch(self, batch: DataFrame, label: str) -> None:
-        """Parse and ingest the cycles in the batch."""
+    def _add(self, batch: DataFrame, label: str) -> None:
         self.ingest.add_polls(batch, label)
 
 
@@ -74,3 +83,39 @@ def recovery_drill(
                 raise
             service.drain(*streams)
     return service.ingest.store
+
+
+@runs_on_executors
+@dataclass
+class _FailingSink:
+    """Takes the first batch of each series and refuses the others."""
+
+    sink: BatchSink
+
+    def put(self, batch: BatchId, records: pa.RecordBatch) -> None:
+        if batch.number > 1:
+            raise ConnectionError("planned outage of the delivery drill")
+        self.sink.put(batch, records)
+
+
+def delivery_drill(
+    spark: SparkSession, data_dir: str, store_dir: str, folder: str, sink: BatchSink, scale: AqiScale = STANDARD_SCALE
+) -> None:
+    """Replay a data folder's polls into a store and on to a sink, which fails once in the middle of a cycle.
+
+    That stops the service. A new one then takes over from the progress in ``folder`` and completes the delivery.
+    """
+
+    def service(outbox: Outbox) -> RawIngestService:
+        return RawIngestService(Ingest(spark, store_dir, scale, outbox=outbox), folder)
+
+    outcome_dir = f"{folder}/deliveries"
+    failing = running = service(Outbox(spark, outcome_dir, _FailingSink(sink), DeliveryPolicy(retries=0)))
+    for streams in deliver(running, data_dir):
+        try:
+            running.drain(*streams)
+        except StreamingQueryException as stop:
+            if running is not failing or UndeliveredBatches.__name__ not in str(stop):
+                raise
+            running = service(Outbox(spark, outcome_dir, sink))
+            running.drain(*streams)

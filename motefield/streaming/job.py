@@ -42,6 +42,7 @@ class StreamJob(ABC):
     output_mode = "append"
     # Whether a batch without input is worth running because the watermark moved.
     emits_on_watermark = False
+    trigger_seconds: float = TRIGGER_SECONDS
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -63,9 +64,9 @@ class StreamJob(ABC):
     def finish(self) -> None:
         """Publish whatever was waiting for more input, once the input has ended for good."""
 
-    def start(self, *streams: DataFrame, every_seconds: float = TRIGGER_SECONDS) -> StreamingQuery:
+    def start(self, *streams: DataFrame, every_seconds: float | None = None) -> StreamingQuery:
         """Look for new input at regular intervals until the returned query is stopped."""
-        return self._start(streams, processingTime=f"{every_seconds} seconds")
+        return self._start(streams, processingTime=f"{every_seconds or self.trigger_seconds} seconds")
 
     def drain(self, *streams: DataFrame) -> None:
         """Process all input that has arrived, then stop."""

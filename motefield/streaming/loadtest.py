@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motefield.functions.times import MICROS, MINUTE, period_start
+from motefield.functions.times import MICROS, MINUTE, period_start, utc_day
 from motefield.operators.temporal import trailing_window
 from motefield.plans.fleet.metrics import arrived_within, group_cpu_points
 from motefield.plans.loadtest.latency import LATENCY, STANDARD_OBJECTIVES, Objectives, apdex
-from motefield.sources.tables import DAY_COLUMN, KeyedTable, Table
+from motefield.sources.tables import DAY_COLUMN, DailyTable, KeyedTable, on_days
+from motefield.streaming.carried import Carried
 from motefield.streaming.fleet import METRIC_POINTS
 from motefield.streaming.job import StreamInput, StreamJob
-from motefield.streaming.totals import LiveTotals, first_arrivals
+from motefield.streaming.totals import LiveTotals
+from motefield.workspace import cached
 
+_FOLD_AFTER_BATCHES = 360
 _REQUESTS = StreamInput(
     "load_requests", "ts", "request_id BIGINT, run_id BIGINT, group_name STRING, ts TIMESTAMP, latency_ms DOUBLE"
 )
@@ -22,7 +25,8 @@ _REQUESTS = StreamInput(
 class LiveApdex(LiveTotals):
     """Volume, timeouts and Apdex per run and minute.
 
-    There is no watermark: a request counts however late it is logged, and once however often.
+    There is no watermark: a request counts however late it is logged, and once however often. The stream keeps no
+    state. The ids seen lie in a table with a folder per day, of which a batch reads only the times it covers.
     """
 
     inputs = (_REQUESTS,)
@@ -36,11 +40,23 @@ class LiveApdex(LiveTotals):
     def __init__(self, spark: SparkSession, folder: str, objectives: Objectives = STANDARD_OBJECTIVES):
         super().__init__(spark, folder)
         self.objectives = objectives
+        self.seen = DailyTable(spark, f"{folder}/seen", f"request_id BIGINT, ts TIMESTAMP, {DAY_COLUMN} DATE")
 
     def transform(self, requests: DataFrame) -> DataFrame:
-        """Each request once. Rows with one ``request_id`` are copies, so all columns can serve as the identity."""
-        counted = requests.select("request_id", "run_id", period_start("ts", MINUTE).alias("minute_start"), LATENCY)
-        return first_arrivals(counted, counted.columns)
+        """The requests with their minute and day."""
+        when = {"minute_start": period_start("ts", MINUTE), DAY_COLUMN: utc_day("ts")}
+        return requests.drop("group_name").withColumns(when)
+
+    def store(self, batch: DataFrame, label: str) -> None:
+        """Count the requests that no earlier batch had. Rows with one ``request_id`` are copies, with one time."""
+        micros = F.unix_micros("ts")
+        days, *span = batch.agg(F.collect_set(DAY_COLUMN), F.min(micros), F.max(micros)).first()
+        in_span = F.col("ts").between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in span))
+        earlier = self.seen.read(before=label).where(on_days(days) & in_span)
+        with cached(batch.distinct().join(earlier, "request_id", "left_anti")) as new:
+            self.seen.append(new.select("request_id", "ts", DAY_COLUMN), label)
+            super().store(new, label)
+        self.seen.fold(_FOLD_AFTER_BATCHES)
 
     def summarise(self, rows: DataFrame) -> DataFrame:
         """The number of requests in each zone."""
@@ -79,7 +95,7 @@ class SlowRequestContext(StreamJob):
         request = "request_id BIGINT, group_name STRING, ts TIMESTAMP, latency_ms DOUBLE"
         match = f"{request}, points BIGINT, mean_cpu DOUBLE, max_cpu DOUBLE"
         self.matches = KeyedTable(spark, f"{folder}/matches", match, ["request_id"], dated_by="ts")
-        self.carried = Table(spark, f"{folder}/carried", f"{request}, cpu DOUBLE, received_at TIMESTAMP")
+        self.carried = Carried(spark, f"{folder}/carried", f"{request}, cpu DOUBLE, received_at TIMESTAMP")
 
     def transform(self, requests: DataFrame, metrics: DataFrame) -> DataFrame:
         """Both streams as one. Fast requests stay in for now, because they show how far the request stream is."""
@@ -96,15 +112,14 @@ class SlowRequestContext(StreamJob):
         points = seen.where(~is_request)
         self.matches.upsert(self._with_context(slow, points, like=seen), label)
 
-        at = F.unix_micros("ts")
-        progress = seen.agg(F.max(F.when(is_request, at)), F.max(F.unix_micros("received_at")))
-        requests_until, received_until = progress.first()
-        if received_until is not None:
-            complete_until = received_until - self.lateness_seconds * MICROS
-            slow = slow.where(at >= complete_until)
+        marks = self.carried.marks(batch, label, requests=F.when(is_request, F.col("ts")), points=F.col("received_at"))
+        at, requests_until = F.unix_micros("ts"), marks["requests"]
+        if marks["points"] is not None:
+            slow = slow.where(at >= marks["points"] - self.lateness_seconds * MICROS)
             if requests_until is not None:
-                points = points.where(at >= min(requests_until, complete_until) - self.lookback_seconds * MICROS)
-        self.carried.replace(slow.union(points).hint("rebalance"), label)
+                (needed_from,) = slow.agg(F.least(F.min(at), F.lit(requests_until))).first()
+                points = points.where(at >= needed_from - self.lookback_seconds * MICROS)
+        self.carried.save(slow.union(points), marks, label)
 
     def result(self) -> DataFrame:
         """The answers so far."""

@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motefield.plans.store.ingest import Ingest, measure_count
+from motefield.plans.store.delivery import outgoing
+from motefield.plans.store.ingest import Ingest, measure_count, measure_text
+from motefield.sources.batch_sink import FolderSink
 from motefield.sources.dataset import read_scale, table_path
+from motefield.sources.files import FileSystem
+from motefield.sources.schemas import DIMENSIONS
 from motefield.sources.store import RECORD_KEY, RecordStore
 from motefield.streaming.air import LiveDailyIndex, LiveMap
 from motefield.streaming.feed import LiveWindowMeans, ReadingVerdicts, SilenceNotices
 from motefield.streaming.fleet import LiveFleetMeans, LiveInstanceStates
-from motefield.streaming.ingest import IngestService, recovery_drill
+from motefield.streaming.ingest import IngestService, delivery_drill, recovery_drill
 from motefield.streaming.loadtest import LiveApdex, SlowRequestContext
 from motefield.streaming.replay import replay
+from motefield.streaming.sampler import FleetSampler
 from motefield.streaming.scaling import LiveScalingDecisions
 from motefield.workspace import scratch_folder
 
@@ -42,6 +47,24 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a sink holds after each cycle's new records were delivered to it, with a stop in mid-delivery."""
+    folder = scratch_folder(spark, "ingest-delivery")
+    store = RecordStore.writable_copy(spark, table_path(data_dir, "stored_records"), f"{folder}/store")
+    sink = FolderSink(FileSystem(spark, folder).uri(f"{folder}/sink"))
+    delivery_drill(spark, data_dir, f"{folder}/store", folder, sink, read_scale(spark, data_dir))
+    records = store.read()
+    return sink.read(spark, outgoing(records).schema).select(
+        "sensor_id",
+        F.unix_millis("event_time").alias("time_ms"),
+        "polled_at",
+        *DIMENSIONS[1:],
+        "measure_name",
+        measure_text(F.from_json("measures", records.schema["measures"].dataType)).alias("measures"),
+        "batch_id",
+    )
+
+
 def stream_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each reading was new, repeated or late when it arrived."""
     return replay(ReadingVerdicts(spark, scratch_folder(spark, "reading-verdicts")), data_dir)
@@ -79,6 +102,11 @@ def stream_fleet_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(LiveFleetMeans(spark, scratch_folder(spark, "live-fleet-means")), data_dir)
 
 
+def stream_fleet_sampler(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that the continuous sampler leaves in each group's log."""
+    return replay(FleetSampler(spark, scratch_folder(spark, "live-sampler")), data_dir)
+
+
 def stream_scaling_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decisions that the scaling policy takes live."""
     return replay(LiveScalingDecisions(spark, scratch_folder(spark, "live-scaling")), data_dir)
