@@ -1,12 +1,11 @@
 """Panels, exports and maps."""
 
-import pytest
-
 from motefield.plans.dashboard import queries
 from motefield.plans.dashboard.panels import Selection, data_panel, export_csv, refresh
-from motefield.plans.dashboard.precomputed import answer_requests, binned_series
-from tests.builders import at, record
-from tests.comparison import assert_same_rows, rows_of
+from motefield.plans.dashboard.precomputed import answer_requests, binned_series, selector_choices
+from motefield.plans.store.ingest import Ingest
+from tests.builders import at, reading, record
+from tests.comparison import assert_same_rows, close_to, rows_of, values_of
 
 RECORDS = [
     record("1", 0, p1=5.0, p2=5.0),
@@ -38,17 +37,60 @@ def test_an_empty_range_still_has_its_two_figures(data):
     assert rows_of(panels, "panel", "value") == [("max_aqi", None), ("mean_aqi", None)]
 
 
-def test_an_unknown_measure_is_refused():
-    with pytest.raises(ValueError, match="must be one of"):
-        Selection("ozone")
+def test_a_measure_that_nothing_holds_has_no_points(data):
+    assert data_panel(data.write("stored_records", RECORDS), Selection("ozone")).isEmpty()
+
+
+def test_panels_show_the_stored_index_and_any_stored_measure(spark, data, tmp_path):
+    sent = [
+        reading(1, 5, 0, ("P2", "1"), ("noise_dB", "40"), ("aqi", "7"), cycle=0),
+        reading(2, 5, 0, ("P2", "60"), ("noise_dB", "40.0"), ("noise_dB", "55"), cycle=0),
+    ]
+    ingest = Ingest(spark, f"{tmp_path}/store")
+    ingest.store.append(data.write("stored_records", [record("6", -1, p2=3.0, location_id="8")]))
+    ingest.add_readings(data.write("feed_readings", sent))
+    records = ingest.store.read()
+    assert rows_of(refresh(records, Selection("noise_dB", "7", data_filter="value > 50")), "panel", "value") == [
+        ("data", 55.0),
+        ("evolution", 40.0),
+        ("evolution", 55.0),
+        ("map", 1.0),
+        ("map", 5.0),
+        ("max_aqi", 5.0),
+        ("mean_aqi", 5.0),
+    ]
+    assert values_of(export_csv(records, Selection("P2"), f"{tmp_path}/export"), "value") == [1.0, 3.0, 60.0]
+    offered = selector_choices(records).where("variable = 'measure'")
+    assert rows_of(offered, "choice", "records") == [("P2", 2), ("aqi", 2), ("noise_dB", 1)]
+
+
+def test_range_figures_include_the_start_of_each_range(data):
+    ages = {0: 1.0, 6 * 3600: 20.0, 6 * 3600 + 1: 60.0, 168 * 3600: 11.5, 168 * 3600 + 1: 200.0}
+    rows = [record("1", -age, p2=p2) for age, p2 in ages.items()] + [record("2", 0, p1=99.0, location_id="no index")]
+    data.write("stored_records", [*rows, record("3", at(hours=-25), p2=16.5, location_id="None")])
+    assert rows_of(data.run(queries.panel_aqi_stats)) == close_to(
+        [("7", 6, 2, 2, 1.5), ("7", 24, 3, 5, 8 / 3), ("7", 168, 4, 5, 2.25), ("None", 168, 1, 10, 10.0)]
+    )
+
+
+def test_selectors_offer_only_what_has_values(data):
+    data.write("stored_records", [*RECORDS, record("4", 500, location_id="empty")])
+    assert rows_of(data.run(queries.panel_variables)) == [
+        ("location_id", "7", 5, at(121)),
+        ("location_id", "None", 1, at(90)),
+        ("location_id", "empty", 1, at(500)),
+        ("measure", "aqi", 5, at(121)),
+        ("measure", "p1", 5, at(121)),
+        ("measure", "p2", 5, at(121)),
+    ]
 
 
 def test_an_export_reads_back_unchanged(data, tmp_path):
     names = ['a,"b"', " padded ", "", "two\nlines", "cr\rand\r\ncrlf", "None", "Ørsted µ", "back\\", '"', "#1", "\\N"]
     rows = [record(str(n), n + 0.000001, sensor_type_name=name, p1=n / 3) for n, name in enumerate(names)]
-    records, selection = data.write("stored_records", [*rows, record("x", 0, p1=-1.0)]), Selection("p1")
-    exported = export_csv(records, selection, f"{tmp_path}/export", "value >= 0")
-    assert_same_rows(exported, data_panel(records, selection).where("value >= 0"))
+    records = data.write("stored_records", [*rows, record("x", 0, p1=-1.0)])
+    exported = export_csv(records, Selection("p1", data_filter="value >= 0"), f"{tmp_path}/export")
+    assert_same_rows(exported, data_panel(records, Selection("p1")).where("value >= 0"))
     (file,) = (tmp_path / "export").glob("*.csv")
     assert file.read_text(encoding="utf-8").startswith('"event_time","sensor_id",')
 

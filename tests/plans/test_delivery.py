@@ -2,12 +2,17 @@
 
 from dataclasses import dataclass, field
 
-from motefield.plans.store.delivery import DeliveryPolicy, deliver
+import pytest
+from pyspark.sql import functions as F
+
+from motefield.plans.statements import statement
+from motefield.plans.store.delivery import DeliveryPolicy, Outbox, UndeliveredBatches
 from motefield.session import temporary_settings
 from motefield.shipping import runs_on_executors
 from motefield.sources.batch_sink import FolderSink
-from tests.builders import at, record
-from tests.comparison import assert_same_rows, rows_of
+from motefield.streaming.queries import ingest_delivery
+from tests.builders import at, poll, reading, record
+from tests.comparison import assert_same_rows, rows_of, run_sql, values_of
 
 
 @runs_on_executors
@@ -17,25 +22,34 @@ class UnreliableSink(FolderSink):
 
     calls: dict = field(default_factory=dict)
 
-    def put(self, name, records):
-        super().put(name, records)
-        self.calls[name] = self.calls.get(name, 0) + 1
-        if self.calls[name] <= records["p1"][0].as_py():
+    def put(self, batch, records):
+        super().put(batch, records)
+        self.calls[batch] = self.calls.get(batch, 0) + 1
+        if self.calls[batch] <= records["p1"][0].as_py():
             raise OSError("no acknowledgement")
 
 
-def test_batches_hold_98_records_in_order_and_all_arrive(spark, data, tmp_path, either_plan):
+class CrashingSink(FolderSink):
+    """Ends the job right after it has stored a second batch."""
+
+    def put(self, batch, records):
+        super().put(batch, records)
+        if batch.number == 2:
+            raise RuntimeError("the job was stopped")
+
+
+def test_batches_hold_98_records_and_the_sink_gives_their_order(spark, data, tmp_path, either_plan):
     sizes = {"few": 3, "full": 98, "over": 99, "None": 300}
     rows = [
-        record(f"{location}-{place % 2}", place // 2, location_id=location, sensor_type_name='a,"b"\n', p1=place / 3)
+        record(f"{location}-{place % 2}", place // 2, location_id=location, sensor_type_name='a,"b"\r\n', p1=place / 3)
         for location, size in sizes.items()
         for place in reversed(range(size))
     ]
-    records, sink = data.write("stored_records", rows), FolderSink((tmp_path / "sink").as_uri())
+    records, sink = data.write("stored_records", rows), FolderSink((tmp_path / "sink").as_uri(), levels=2)
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "60"}):
-        outcomes = deliver(records, sink, f"{tmp_path}/outcomes")
+        outcomes = Outbox(spark, f"{tmp_path}/outcomes", sink).send(records, "all")
 
-    assert rows_of(outcomes, "location_id", "batch_no", "records", "first_time", "first_sensor_id", "last_time") == [
+    assert rows_of(outcomes, "series", "batch_no", "records", "first_time", "first_sensor_id", "last_time") == [
         ("None", 1, 98, at(0), "None-0", at(48)),
         ("None", 2, 98, at(49), "None-0", at(97)),
         ("None", 3, 98, at(98), "None-0", at(146)),
@@ -45,16 +59,56 @@ def test_batches_hold_98_records_in_order_and_all_arrive(spark, data, tmp_path,
         ("over", 1, 98, at(0), "over-0", at(48)),
         ("over", 2, 1, at(49), "over-0", at(49)),
     ]
-    assert_same_rows(sink.read(spark, records.schema), records)
+    arrived = sink.read(spark, records.schema)
+    assert_same_rows(arrived.select(*records.columns), records)
+    in_order = rows_of(arrived.where("location_id = 'None'"), "batch_no", "place", "p1")
+    assert [p1 for *_, p1 in in_order] == [place / 3 for place in range(300)]
 
 
-def test_a_batch_is_retried_ten_times_and_never_stored_twice(spark, data, tmp_path):
+def test_a_batch_is_retried_ten_times_and_then_fails_the_delivery(spark, data, tmp_path):
     records = data.write("stored_records", [record(str(n), 0, location_id=str(n), p1=float(n)) for n in (0, 10, 11)])
     sink = UnreliableSink((tmp_path / "sink").as_uri())
-    outcomes = deliver(records, sink, f"{tmp_path}/outcomes", DeliveryPolicy(first_wait_s=0))
-    assert rows_of(outcomes, "location_id", "attempts", "delivered", "error") == [
+    outbox = Outbox(spark, f"{tmp_path}/outcomes", sink, DeliveryPolicy(first_wait_s=0))
+    with pytest.raises(UndeliveredBatches, match="1 batches"):
+        outbox.send(records, "all")
+    assert rows_of(outbox.outcomes.read(), "series", "attempts", "delivered", "error") == [
         ("0", 1, True, None),
         ("10", 11, True, None),
         ("11", 11, False, "OSError('no acknowledgement')"),
     ]
-    assert_same_rows(sink.read(spark, records.schema), records)
+    resumed = Outbox(spark, f"{tmp_path}/outcomes", FolderSink(sink.folder))
+    for _ in range(2):
+        assert rows_of(resumed.send(records, "all"), "series", "attempts") == [("0", 1), ("10", 11), ("11", 1)]
+    assert_same_rows(sink.read(spark, records.schema).select(*records.columns), records)
+
+
+def test_a_stop_and_rerun_leaves_each_record_in_the_sink_once(spark, data, tmp_path):
+    records, folder = data.write("stored_records", [record("1", n) for n in range(300)]), (tmp_path / "sink").as_uri()
+    with pytest.raises(Exception, match="the job was stopped"):
+        Outbox(spark, f"{tmp_path}/outcomes", CrashingSink(folder)).send(records, "all")
+    Outbox(spark, f"{tmp_path}/outcomes", FolderSink(folder)).send(records, "all")
+    assert values_of(FolderSink(folder).read(spark, records.schema), "event_time") == [at(n) for n in range(300)]
+
+
+def test_ingest_delivers_only_new_records_with_their_index(data):
+    data.write("stored_records", [record("0", 10)])
+    first = [reading(sensor, sensor, 10, ("P2", " 20"), ("noise_dB", "40")) for sensor in range(121)]
+    later = [reading(500, 1, 20, ("P1", "30"), ("P2", "1"))] * 2
+    data.write("feed_polls", [poll(1, first), poll(2, first + later, cycle=300)])
+    sent = data.run(ingest_delivery)
+    assert rows_of(sent.groupBy("batch_id", "polled_at").count(), "polled_at", "count") == [
+        (at(0), 22),
+        (at(0), 98),
+        (at(300), 1),
+    ]
+    assert values_of(sent.where("sensor_id IN ('0', '1')"), "measures") == [
+        "P1=30:DOUBLE;P1=30:DOUBLE;P2=1:DOUBLE;P2=1:DOUBLE;aqi=3:BIGINT;aqi=3:BIGINT",
+        "P2= 20:DOUBLE;aqi=2:BIGINT;noise_dB=40:DOUBLE",
+    ]
+
+
+def test_the_sample_feed_is_delivered_as_stated(spark, sample_dir):
+    sent = ingest_delivery(spark, sample_dir)
+    assert_same_rows(sent.drop("batch_id"), run_sql(statement("motefield.streaming", "delivered_records"), sample_dir))
+    batches = rows_of(sent.groupBy("batch_id").agg(F.count("*"), F.count_distinct("polled_at")))
+    assert all(records <= 98 and cycles == 1 for _, records, cycles in batches)

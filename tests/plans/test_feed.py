@@ -81,6 +81,16 @@ def test_drift_lists_every_path_and_type(data):
     ]
 
 
+def test_drift_sees_repeated_keys_look_alike_strings_and_any_depth(data):
+    body = '[{"a": "{\\"b\\": 1}", "a": "\\\\", "": {"": false}, "d": ' + "[" * 60 + "1e400" + "]" * 60 + "}]"
+    assert rows_of(schema_drift(data.write("feed_polls", [poll(1, body)])), "path", "json_type", "occurrences") == [
+        ("", "object", 1),
+        (".", "boolean", 1),
+        ("a", "string", 2),
+        *(("d" + "[]" * depth, "array" if depth < 60 else "number", 1) for depth in range(61)),
+    ]
+
+
 def test_readings_of_one_sensor_and_time_are_merged(data):
     merged = index_readings(data.write("feed_readings", ODD_READINGS))
     assert rows_of(merged, "sensor_id", "timestamp_text", "location_id", "aqi", "measure_count", "measures") == [
@@ -132,6 +142,13 @@ def test_loading_the_wide_table_again_writes_nothing(data, tmp_path):
     assert sorted(table.rglob("*.parquet")) == files
 
 
+def test_a_later_load_keeps_the_first_values(data, tmp_path):
+    cycles = [reading(1, 5, 0, ("P1", "11"), ("humidity", "50"), cycle=0), reading(2, 5, 0, ("P1", "99"), cycle=300)]
+    for sent in cycles:
+        loaded = load_wide(data.write("feed_readings", [sent]), f"{tmp_path}/wide")
+    assert rows_of(loaded, "p1", "humidity", "readings") == [(11.0, 50.0, 2)]
+
+
 def test_summaries_of_odd_readings(data):
     data.write("feed_readings", ODD_READINGS)
     for query in (queries.feed_freshness, queries.mean_5min, queries.aqi_rule_comparison, queries.aqi_per_measure):

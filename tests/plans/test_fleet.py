@@ -2,8 +2,8 @@
 
 import pytest
 
-from motefield.plans.fleet import elasticity, inventory, logs, scaling
-from motefield.plans.fleet.metrics import RAM, write_fleet_log
+from motefield.plans.fleet import elasticity, inventory, logs, queries, scaling
+from motefield.plans.fleet.metrics import RAM, sample_fleet, write_fleet_log
 from motefield.plans.fleet.scaling import ScalingPolicy
 from tests.builders import at, clock, listing, point
 from tests.comparison import close_to, rows_of, values_of
@@ -106,3 +106,39 @@ def test_reactions_and_usage_of_a_group_that_scales_out_once(data):
         ("web", at(360), "scale_out", None, None, None),
     ]
     assert rows_of(elasticity.usage(polls)) == close_to([("web", 1.0, 1.25, 2, 0.375)])
+
+
+def test_a_start_answers_one_decision_even_if_it_is_first_seen_running(data, either_plan):
+    states = {0: [], 400: [("b", "running")], 900: [("b", "running"), ("c", "pending")]}
+    polls = data.write("fleet_polls", [listing(when, when, [("a", "running"), *more]) for when, more in states.items()])
+    decisions = scaling.decisions(data.write("fleet_metrics", minutes([90] * 9)))
+    assert rows_of(elasticity.reactions(decisions, polls), "decided_at", "instance_id") == [
+        (at(180), None),
+        (at(360), "b"),
+        (at(540), "c"),
+    ]
+
+
+@pytest.mark.parametrize("extreme", [1.8e19, -1.7e308])
+def test_an_extreme_point_leaves_no_trace_in_later_means(data, extreme):
+    polls = data.write("fleet_polls", [listing(when, when, [("a", "pending")]) for when in (100, 200, 1000)])
+    points = data.write("fleet_metrics", [point("a", 0, extreme), point("a", 50, 120.25), point("a", 990, 40.0)])
+    means = rows_of(sample_fleet(polls, points), "poll_id", "cpu")
+    assert means == close_to([(100, extreme / 2), (200, 120.25), (1000, 40.0)])
+
+
+def test_starts_in_different_groups_do_not_move_each_other(data):
+    both = [("a", "pending"), ("b", "pending")]
+    data.write("fleet_polls", [listing(1, 0, both), listing(2, 0, [("c", "pending")], group="api")])
+    data.write("fleet_metrics", [])
+    markers = data.run(queries.sampled_fleet_markers)
+    assert rows_of(markers, "group_name", "marker_cpu") == [("api", 0.0), ("web", 0.0), ("web", 2.0)]
+
+
+def test_a_state_is_held_from_the_start_of_its_run_across_groups_and_gaps(data):
+    seen = [(1, 0, "pending"), (2, 5, None), (3, 10, "pending"), (5, 30.5, "Running"), (4, 30.5, "running")]
+    data.write("fleet_polls", [listing(n, when, [("a", state)], group=str(n)) for n, when, state in seen])
+    assert rows_of(data.run(queries.fleet_state_changes)) == [
+        ("a", 4, "4", at(30.5), "pending", "running", 30.5),
+        ("a", 5, "5", at(30.5), "running", "Running", 0.0),
+    ]

@@ -1,6 +1,8 @@
 """Analyses of the stored history, at the edges of their rules."""
 
-from motefield.plans.air import levels, places
+from datetime import date
+
+from motefield.plans.air import levels, places, queries
 from motefield.plans.sensors import health, series
 from tests.builders import at, record
 from tests.comparison import close_to, rows_of
@@ -81,3 +83,34 @@ def test_gaps_of_up_to_six_hours_are_bridged(data):
         + [(at(hours=hour), float(hour), "filled") for hour in range(1, 7)]
         + [(at(hours=hour), None, "missing") for hour in range(8, 15)]
     )
+
+
+def test_country_totals_count_a_sensor_once_however_it_is_spelled(data):
+    rows = [record("1", 0, country=" xa ", p1=54.0), record("1", at(days=1), p1=0.0), record("2", 0, p1=-0.1)]
+    data.write("stored_records", [*rows, record("None", 86_399, country="None", location_id="None", p1=53.0)])
+    first, second = date(2024, 3, 1), date(2024, 3, 2)
+    assert rows_of(data.run(queries.country_day_summary)) == close_to(
+        [
+            ("all", None, None, 3, 2, 2, 107 / 3, 1 / 3),
+            ("country", "NONE", None, 1, 1, 1, 53.0, 0.0),
+            ("country", "XA", None, 2, 1, 1, 27.0, 0.5),
+            ("country_day", "NONE", first, 1, 1, 1, 53.0, 0.0),
+            ("country_day", "XA", first, 1, 1, 1, 54.0, 1.0),
+            ("country_day", "XA", second, 1, 1, 1, 0.0, 0.0),
+            ("day", None, first, 2, 2, 2, 53.5, 0.5),
+            ("day", None, second, 1, 1, 1, 0.0, 0.0),
+        ]
+    )
+
+
+def test_the_ten_worst_need_twelve_records_and_tie_by_text(data):
+    places_and_levels = {str(number): (12, 20.0) for number in range(1, 12)}
+    places_and_levels |= {"9": (12, 20.0000001), "top": (13, 21.0), "few": (11, 99.0), "None": (12, 99.0)}
+    rows = [
+        record(place, second, location_id=place, p1=p1)
+        for place, (count, p1) in places_and_levels.items()
+        for second in range(count)
+    ]
+    data.write("stored_records", [*rows, record("few", 99, location_id="few", p1=-1.0)])
+    ranked = ["top", "1", "10", "11", "2", "3", "4", "5", "6", "7"]
+    assert rows_of(data.run(queries.worst_locations), "place", "location_id") == list(enumerate(ranked, 1))

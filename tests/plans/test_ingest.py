@@ -2,10 +2,12 @@
 
 import pytest
 
+from motefield.plans.feed.polls import scan_polls
 from motefield.plans.store.changes import LastSeenTable, newer_than_stored, untimed
 from motefield.plans.store.ingest import Ingest, measure_count, run_cycle
-from motefield.sources.feed import land_polls
+from motefield.sources.feed import land_polls, read_polls, stream_polls
 from motefield.sources.store import RecordStore, latest_times
+from motefield.streaming.ingest import RawIngestService
 from tests.builders import at, poll, reading, record
 from tests.comparison import rows_of, values_of
 
@@ -43,6 +45,48 @@ def test_a_cycle_appends_shaped_records_once(spark, data, store_dir, tmp_path):
     land_polls(data.write("feed_polls", [poll(3, [reading(5, 5, 102, DUST)], cycle=19)]), f"{tmp_path}/in")
     assert values_of(run_cycle(spark, f"{tmp_path}/in", store_dir), "event_time") == [at(102)]
     assert RecordStore(spark, store_dir).read().count() == 6
+    assert Ingest(spark, store_dir).set_aside.read().count() == 1
+
+
+def test_a_stopped_run_is_completed_even_if_more_files_have_landed(spark, data, store_dir, tmp_path):
+    def stop(label):
+        raise InterruptedError(label)
+
+    polls = [poll(1, [reading(1, 5, 101, DUST)]), poll(2, None, 503)]
+    land_polls(data.write("feed_polls", polls), f"{tmp_path}/in/[a]")
+    with pytest.raises(InterruptedError):
+        Ingest(spark, store_dir, on_stored=stop).add_files(f"{tmp_path}/in")
+    land_polls(data.write("feed_polls", [poll(3, [reading(2, 5, 102, DUST)])]), f"{tmp_path}/in/b c")
+    assert values_of(run_cycle(spark, f"{tmp_path}/in", store_dir), "event_time") == [at(102)]
+    assert values_of(Ingest(spark, store_dir).outcomes.read(), "outcome") == ["http_error", "stored", "stored"]
+
+
+def test_a_25_megabyte_response_and_damaged_lines_are_not_lost(spark, data, tmp_path):
+    readings = [{**reading(number, number, 0, DUST), "note": "x" * 25_000} for number in range(1000)]
+    land_polls(data.write("feed_polls", [poll(1, readings)]), f"{tmp_path}/in")
+    # Deliberately damaged landing lines, made up for the test.
+    damaged = ['{"poll_id": 2, "polled_at": "2024-03-01T00:00:00Z", "http_status": 200, "body": "[', '{"something": 1}']
+    (tmp_path / "in" / "damaged.json").write_text("\n".join(damaged))
+
+    assert scan_polls(read_polls(spark, f"{tmp_path}/in"), f"{tmp_path}/scan").count() == 1000
+    assert values_of(spark.read.parquet(f"{tmp_path}/scan/outcome=damaged_line"), "body") == damaged
+    assert run_cycle(spark, f"{tmp_path}/in", f"{tmp_path}/once").count() == 1000
+    service = RawIngestService(Ingest(spark, f"{tmp_path}/served"), f"{tmp_path}/state")
+    service.drain(stream_polls(spark, f"{tmp_path}/in"))
+    assert service.result().count() == 1000
+    assert rows_of(service.ingest.set_aside.read(), "reason", "content") == [("damaged_line", line) for line in damaged]
+
+
+def test_a_cycle_that_comes_in_parts_equals_a_whole_one(spark, data, store_dir):
+    ingest = Ingest(spark, store_dir)
+    for cycle, seconds in [(0, [110]), (300, [130]), (300, [105, 120, 130]), (300, [115]), (600, [125, 140])]:
+        page = [reading(1, 5, second, DUST, cycle=cycle) for second in seconds]
+        ingest.add_readings(data.write("feed_readings", page))
+        ingest.tidy(after_writes=3)
+    added = ingest.store.read().where("polled_at IS NOT NULL")
+    assert values_of(added, "event_time") == [at(second) for second in (110, 115, 120, 130, 140)]
+    assert rows_of(ingest.outcomes.read().groupBy("outcome").sum("row_count")) == [("not_newer", 3), ("stored", 5)]
+    assert len(ingest.outcomes.live_folders()) == len(ingest.store.live_folders()) == 3
 
 
 def test_everything_that_is_not_stored_is_accounted_for(spark, data, store_dir):

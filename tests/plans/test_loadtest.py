@@ -68,3 +68,18 @@ def test_the_spans_around_a_new_instance_exclude_their_ends(data):
     assert rows_of(data.run(queries.scale_out_effect)) == [("b", 2, "web", at(200), 70.0, 30.0, None, 25.0)]
     data.assert_as_stated(queries.load_timeline)
     data.assert_as_stated(queries.instance_capacity)
+
+
+def test_endpoints_compare_exactly_and_errors_keep_their_latency(data):
+    home = [request(1, 0, 10), request(2, 1, 20, status_code=399), *[request(3, 2, 120, status_code=400)] * 2]
+    others = [request(4, 3, None), request(5, 4, None, endpoint=None), request(6, 5, 7, endpoint="//")]
+    others.append(request(7, 0, 9, run=2))
+    data.write("load_requests", home + others)
+    assert rows_of(data.run(queries.endpoint_metrics)) == close_to(
+        [
+            (1, None, 1, 1, 0, None, None, None, None, None),
+            (1, "/", 4, 1, 1, 10.0, 50.0, 120.0, 110.0, 118.0),
+            (1, "//", 1, 0, 0, 7.0, 7.0, 7.0, 7.0, 7.0),
+            (2, "/", 1, 0, 0, 9.0, 9.0, 9.0, 9.0, 9.0),
+        ]
+    )

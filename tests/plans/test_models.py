@@ -59,6 +59,13 @@ def test_locations_are_clustered_by_their_peak_hour_and_not_by_their_level(data)
     assert sorted(cluster for _peak, cluster in assignments) == [0, 1, 2, 3]
 
 
+def test_four_clusters_leave_at_most_half_of_the_samples_variance(spark, sample_dir):
+    profiles = np.array(values_of(patterns.daily_profiles(read_table(spark, sample_dir, "stored_records")), "profile"))
+    clustered = queries.daily_profile_clusters(spark, sample_dir).toArrow().to_pandas()
+    assert len(clustered) == len(profiles) >= 50 and set(clustered.cluster_no) == {0, 1, 2, 3}
+    assert (clustered.distance**2).sum() <= ((profiles - profiles.mean(axis=0)) ** 2).sum() / 2
+
+
 def test_expected_levels_leave_no_trend_by_location_or_by_hour(spark, sample_dir):
     fit = queries.expected_levels(spark, sample_dir).toArrow().to_pandas()
     residuals = np.log(fit.observed_p1 / fit.expected_p1)

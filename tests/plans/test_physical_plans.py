@@ -1,6 +1,7 @@
 """Properties of the plans that decide how the jobs scale."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -61,3 +62,11 @@ def test_a_panel_selection_reaches_the_files(spark, data, tmp_path, plan_of):
     plan = plan_of(evolution_panel(store.read(), Selection("p1", "7", at(0), at(hours=1))))
     assert re.search(r"PartitionFilters: .*event_date#\d+ >= 2024-03-01.*event_date#\d+ <= 2024-03-01", plan)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_time.*EqualTo\(location_id,7\)", plan)
+
+
+def test_the_days_of_an_adopted_store_become_time_ranges_for_the_reader(spark, data, tmp_path, plan_of):
+    data.write("stored_records", [record("1", second) for second in (-1, 0, 86_399, 86_400, 4 * 86_400)])
+    store = RecordStore.writable_copy(spark, data.file("stored_records"), f"{tmp_path}/store")
+    chosen = store.read_days([date(2024, 3, 1), date(2024, 3, 5)])
+    assert chosen.count() == 3
+    assert re.search(r"PushedFilters: .*Or\(And\(GreaterThanOrEqual\(event_time.*LessThan\(event_time", plan_of(chosen))

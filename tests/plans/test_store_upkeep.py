@@ -3,13 +3,16 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from motefield.functions.aqi import AqiScale
 from motefield.plans.store import maintenance
 from motefield.plans.store.archive import apply_corrections, merge_first_writer_wins
+from motefield.plans.store.ingest import Ingest, measure_text
 from motefield.plans.store.maintenance import CompactionMismatch, backfill_index, compact, describe_days, with_index
 from motefield.sources.store import RecordStore
-from tests.builders import archived, at, clock, record
-from tests.comparison import assert_same_rows, rows_of
+from tests.builders import archived, at, clock, reading, record
+from tests.comparison import assert_same_rows, rows_of, values_of
 
 ARCHIVE = [
     archived(1, "5", 0, p1=1.0, p2=1.0),
@@ -54,12 +57,14 @@ def test_the_first_writer_wins(filled, data, tmp_path):
         (3, "inserted", None, None),
         (4, "duplicate", 3, 3.0),
         (5, "conflict", 3, 3.0),
-        (6, "inserted", None, None),
+        (6, "conflict", None, 7.0),
         (7, "bad_time", None, None),
         (8, "bad_time", None, None),
     ]
     assert merge_first_writer_wins(archive, filled, f"{tmp_path}/again").where("outcome = 'inserted'").isEmpty()
-    assert filled.read().count() == 5
+    assert values_of(report.where("row_id = 6"), "existing.country") == ["XA"]
+    apply_corrections(archive, filled)
+    assert filled.read().count() == 4
 
 
 def test_the_newest_correction_wins(filled, data):
@@ -75,6 +80,18 @@ def test_the_newest_correction_wins(filled, data):
     assert len(filled.retired_folders()) == 1
 
 
+def test_backfill_and_corrections_keep_index_and_typed_measures_in_step(spark, data, tmp_path):
+    ingest, listed = Ingest(spark, f"{tmp_path}/store"), measure_text(F.col("measures"))
+    sent = reading(1, 5, 0, ("P2", "1"), ("P2", "16.5"), ("x", "3"), cycle=0)
+    ingest.add_readings(data.write("feed_readings", [sent]))
+    assert values_of(backfill_index(ingest.store.read(), f"{tmp_path}/same"), "aqi") == [10]
+    assert rows_of(with_index(ingest.store.read(), AqiScale(continuous=True)), "aqi", listed) == [
+        (1, "P2=16.5:DOUBLE;P2=1:DOUBLE;aqi=1:BIGINT;aqi=1:BIGINT;x=3:DOUBLE")
+    ]
+    apply_corrections(data.write("archive_records", [archived(1, "5", 0, p2=40.0)]), ingest.store)
+    assert rows_of(ingest.store.read(), "aqi", listed) == [(3, "P2=40.0:DOUBLE;aqi=3:BIGINT;x=3:DOUBLE")]
+
+
 def test_the_ancient_days_of_unset_clocks_are_kept_like_any_other(store, data, tmp_path):
     days = [date(1, 1, 1), date(1582, 10, 10)]
 

@@ -61,6 +61,20 @@ def test_commits_are_found_across_their_folders(spark, path, monkeypatch):
     assert values_of(Table(spark, path, "id BIGINT").read(), "id") == [0, 1, 2, 3, 4]
 
 
+def test_an_old_table_is_opened_from_a_snapshot_of_the_writes_that_matter(spark, path, monkeypatch):
+    monkeypatch.setattr(tables, "_COMMITS_PER_FOLDER", 4)
+    monkeypatch.setattr(tables, "_REMEMBERED_WRITES", 2)
+    schema = "id BIGINT, event_date DATE"
+    table = DailyTable(spark, path, schema)
+    for number in range(9):
+        day = date(2024, 3, 2 if number else 1)
+        table.replace(spark.sql(f"SELECT {number}L AS id, DATE'{day}' AS event_date"), f"w{number}")
+    reopened = DailyTable(spark, path, schema)
+    assert [write.label for write in reopened.writes()] == ["w0", "w5", "w6", "w7", "w8"]
+    assert (values_of(reopened.read(), "id"), values_of(reopened.read(before="w6"), "id")) == ([0, 8], [0, 5])
+    assert (reopened.version(), reopened.label_of(2), len(reopened.retired_folders())) == (9, "w2", 7)
+
+
 def test_an_upsert_rewrites_only_its_days(spark, data, path):
     schema, first, second = "id BIGINT, value STRING, event_date DATE", date(2024, 3, 1), date(2024, 3, 2)
     table = DailyTable(spark, path, schema)

@@ -13,6 +13,7 @@ from motefield.streaming.fleet import LiveFleetMeans, LiveInstanceStates
 from motefield.streaming.ingest import recovery_drill
 from motefield.streaming.loadtest import LiveApdex, SlowRequestContext
 from motefield.streaming.replay import deliver, replay
+from motefield.streaming.sampler import FleetSampler
 from motefield.streaming.scaling import LiveScalingDecisions
 from tests.builders import at, listing, point, poll, reading, record, request
 from tests.comparison import rows_of, values_of
@@ -53,7 +54,8 @@ def unruly_listings(generator: random.Random) -> list[dict]:
     def entries() -> list[tuple]:
         return [(generator.choice("abcd"), generator.choice(["pending", "running", "running", None])) for _ in range(3)]
 
-    return [listing(number, number // 2, entries()) for number in range(40)] + [listing(99, 0, [("gone", "running")])]
+    polls = [listing(number, 50 * (number // 2), entries()) for number in range(40)]
+    return [*polls, listing(99, 0, [("gone", "running")])]
 
 
 def unruly_records(generator: random.Random) -> list[dict]:
@@ -90,6 +92,7 @@ def prepared(job_class, data, folder):
         (LiveDailyIndex, queries.stream_aqi_24h),
         (LiveInstanceStates, queries.stream_instance_states),
         (LiveFleetMeans, queries.stream_fleet_means),
+        (FleetSampler, queries.stream_fleet_sampler),
         (LiveScalingDecisions, queries.stream_scaling_alerts),
         (LiveApdex, queries.stream_apdex),
         (SlowRequestContext, queries.stream_slow_request_context),
@@ -135,6 +138,44 @@ def test_only_open_requests_and_the_points_they_can_match_are_carried(spark, dat
     assert rows_of(job.carried.read(), "request_id", "ts") == [(None, at(420)), (None, at(600)), (2, at(480))]
 
 
+def test_points_are_let_go_in_batches_without_requests(spark, data, tmp_path):
+    job = SlowRequestContext(spark, f"{tmp_path}/job")
+    for number, requests in enumerate([[request(1, 9000, 5)], [], []]):
+        points = data.write("fleet_metrics", [point("a", 1000 * number + second, 50.0) for second in range(100)])
+        job.write_batch(job.transform(data.write("load_requests", requests), points), f"batch-{number}")
+        assert job.carried.read().isEmpty()
+
+
+def test_the_sampler_waits_for_points_and_keeps_odd_text_exact(spark, data, tmp_path):
+    # Made-up names that a CSV line or a folder name cannot hold as they are.
+    odd = [('a,"b"\r\n', "pending"), ("", "pending"), (" c\\", "pending")]
+    data.write("fleet_polls", [listing(1, 500, odd, group="ü/" * 200), listing(2, 600, odd[2:], group="")])
+    data.write("fleet_metrics", [point(" c\\", second, float(second)) for second in (300, 419, 420, 600)])
+    job = FleetSampler(spark, f"{tmp_path}/job")
+    (streams,) = deliver(job, data.path, deliveries=1)
+    job.drain(*streams)
+    assert rows_of(job.carried.read(), "poll_id", "ts") == [(None, at(420)), (None, at(600)), (2, None)]
+    for _ in range(2):
+        job.finish()
+    assert rows_of(job.result().where("cpu > 0"), "logged_at", "cpu") == [(at(500), 419.5), (at(600), 510.0)]
+    data.assert_as_stated(queries.stream_fleet_sampler, job.result())
+
+
+def test_a_batch_reads_only_the_known_rows_of_its_own_keys(spark, data, tmp_path):
+    job = LiveInstanceStates(spark, f"{tmp_path}/job")
+    for number, names in enumerate(["abc", "b"]):
+        polls = [listing(number, number, [(name, "running") for name in names])]
+        batch = job.transform(data.write("fleet_polls", polls))
+        job.write_batch(batch, f"batch-{number}")
+    assert rows_of(job.table.read(matching=batch.select("instance_id")), "instance_id", "last_seen") == [("b", at(1))]
+    assert job.table.read_write("batch-1").count() == 1
+
+
+def test_apdex_keeps_no_stream_state(data, tmp_path):
+    replay(prepared(LiveApdex, data, tmp_path), data.path)
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()
+
+
 def test_a_decision_waits_until_its_minute_is_complete(data, tmp_path):
     points = [point("a", 60 * minute, 90.0, group="quiet") for minute in range(3)]
     data.write("fleet_metrics", points + [point("b", 60 * minute, 90.0) for minute in range(7)])

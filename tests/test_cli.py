@@ -1,6 +1,7 @@
 """The commands, from their options to the files they leave."""
 
 import json
+import re
 import shlex
 
 import pytest
@@ -40,7 +41,7 @@ def test_a_stores_life(spark, data, tmp_path, run, capsys):
     assert capsys.readouterr().out.splitlines()[-3:] == [
         "1 days compacted",
         "1 records inserted or updated",
-        "2 batches delivered, 0 failed",
+        "2 batches delivered",
     ]
 
 
@@ -48,8 +49,30 @@ def test_the_service_resumes_where_it_stopped(spark, data, tmp_path, run):
     readings = [reading(1, 5, 10, DUST), reading(2, 5, 20, ("P2", "16.5"))]
     for cycle in (1, 2):
         land_polls(data.write("feed_polls", [poll(cycle, readings[:cycle], cycle=cycle)]), f"{tmp_path}/feed")
-        run("ingest-service --feed ~/feed --store ~/store --state ~/state --drain --continuous")
+        run("ingest-service --feed ~/feed --store ~/store --state ~/state --drain --continuous --sink ~/sink")
     assert rows_of(read_records(spark, f"{tmp_path}/store"), "polled_at", "aqi") == [(at(1), 2), (at(2), 1)]
+    assert len(list((tmp_path / "sink").rglob("*.csv.gz"))) == 2
+
+
+def test_late_readings_are_recovered_and_old_records_expire(data, tmp_path, run, capsys):
+    polls = [poll(1, [reading(1, 5, 0, DUST)]), poll(2, [reading(2, 5, -86_400, ("signal", "-70"))], cycle=10)]
+    land_polls(data.write("feed_polls", polls), f"{tmp_path}/feed")
+    run("ingest-service --feed ~/feed --store ~/store --state ~/state --drain")
+    run("recover --feed ~/feed --store ~/store")
+    run("selectors --store ~/store")
+    run("expire --store ~/store --raw-days 1")
+    assert re.search("(?s)1 records recovered.*signal.*1 days summarised", capsys.readouterr().out)
+
+
+def test_the_live_sampler_repeats_no_line(spark, data, tmp_path, run):
+    data.write("fleet_polls", [listing(1, 0, [("a", "pending")])]).write.parquet(f"{tmp_path}/polls/1")
+    data.write("fleet_metrics", [point("a", 0, 55.0)]).write.parquet(f"{tmp_path}/points/1")
+    for _ in range(2):
+        run("watch-fleet --polls ~/polls --metrics ~/points --logs ~/logs --state ~/state --drain --final")
+    (file,) = (tmp_path / "logs").rglob("*.csv")
+    assert file.read_text() == "2024-03-01 00:00:00,a,pending,,55.0\n"
+    run("group-markers --logs ~/logs --out ~/markers")
+    assert values_of(spark.read.parquet(f"{tmp_path}/markers"), "group_name") == ["web"]
 
 
 def test_dashboard_and_export(spark, data, tmp_path, run):

@@ -16,7 +16,7 @@ def test_query_returns_what_its_statement_does(spark, sample_dir, name):
     assert_same_rows(QUERIES[name](spark, sample_dir), expected)
 
 
-def test_only_estimates_and_fitted_models_lack_a_statement():
+def test_only_results_that_are_partly_open_lack_a_statement():
     assert set(QUERIES) - set(STATED) == {
         "approx_active_sensors",
         "approx_heavy_senders",
@@ -25,6 +25,7 @@ def test_only_estimates_and_fitted_models_lack_a_statement():
         "daily_profile_clusters",
         "dust_forecast",
         "expected_levels",
+        "ingest_delivery",
         "pollution_warning",
         "sensor_fault_scores",
     }
