@@ -27,7 +27,9 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
 
 def _roots(edges: DataFrame, step: int) -> DataFrame:
     """Each ``node`` with a ``root`` that is the same throughout its component."""
-    stars = edges.select("a", "b").hint("rebalance", "b").mapInArrow(_contract, "node long, root long")
+    # Sorted, a task that runs again forms the same batches, so its stars agree with those that were already read.
+    in_order = edges.select("a", "b").hint("rebalance", "b").sortWithinPartitions("b", "a")
+    stars = in_order.mapInArrow(_contract, "node long, root long")
     # Choosing by a fresh hash makes a constant share of any path merge per pass, however its nodes are numbered.
     chosen = F.min(F.struct(F.xxhash64("root", F.lit(step)), "root"))["root"]
     seen, figures = stored_with(
