@@ -1,6 +1,6 @@
 """A convolutional text classifier in numpy (Kim, 2014), over hashed word embeddings.
 
-A word's embedding is the sum of two table rows, chosen by hashes of the whole word and of its first letters, so that
+A word's embedding is the sum of a few table rows, chosen by hashes of the whole word and of its first letters, so that
 an unseen form of a known word is still recognised. Filters of several widths slide over the words, max pooling keeps
 each filter's greatest responses in the text, and a logistic layer weighs those. Keeping the runner-up too
 (Kalchbrenner, Grefenstette and Blunsom, 2014) lets the network tell a stray word from a habit.
@@ -31,7 +31,7 @@ class NetShape:
     """The size of the network and the length of its training."""
 
     bucket_bits: int = 22
-    stem_letters: int = 5
+    stem_lengths: tuple[int, ...] = (4, 5, 7)
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
@@ -42,7 +42,7 @@ class NetShape:
     seed: int = 0
 
     def encode(self, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
-        """For each text, the two hash buckets of each of its words. Words are runs of letters."""
+        """For each text, a row of hash buckets for each of its words. Words are runs of letters."""
         row, parts = 0, []
         for chunk in letter_chunks(texts):
             starts, buckets = self._word_buckets(chunk.codes)
@@ -62,8 +62,8 @@ class NetShape:
         origins = np.repeat(np.append(0, before).astype(np.uint32), np.diff(before, prepend=0, append=len(codes)))
         mixed = (codes * _LETTER_WEIGHT + (np.arange(len(codes), dtype=np.uint32) - origins)) * _SPREAD
         sums = np.cumsum((mixed ^ mixed >> 15) * _SPREAD, dtype=np.uint32)
-        stems = sums[np.minimum(last, before + self.stem_letters)] - sums[before]
-        hashes = np.stack([sums[last] - sums[before], ~stems], axis=1)
+        ends = np.stack([last, *(np.minimum(last, before + length) for length in self.stem_lengths)], axis=1)
+        hashes = sums[ends] - sums[before, None] + np.arange(ends.shape[1], dtype=np.uint32) * _SPREAD
         return before, (hashes >> 32 - self.bucket_bits).astype(np.int32)
 
 
@@ -90,14 +90,18 @@ class ConvNet:
 
     def probability(self, words: np.ndarray) -> float:
         """The chance of label 1 for an encoded text of any length."""
-        pooled, _ = self._pool(self._padded(self.row_of_bucket.take(words)))
-        return float(_logistic(np.vdot(np.maximum(pooled + self.filter_bias, 0), self.output) + self.output_bias[0]))
+        return float(_logistic(self._evidence(self.row_of_bucket.take(words)) + self.output_bias[0]))
+
+    def _evidence(self, words: np.ndarray) -> float:
+        pooled, _ = self._pool(self._padded(words))
+        return np.vdot(np.maximum(pooled + self.filter_bias, 0), self.output)
 
     def _padded(self, words: np.ndarray) -> np.ndarray:
-        return np.concatenate([words, np.full((len(self.filters) - 1 + self.shape.pooled, 2), _UNKNOWN, words.dtype)])
+        padding = np.full((len(self.filters) - 1 + self.shape.pooled, words.shape[1]), _UNKNOWN, words.dtype)
+        return np.concatenate([words, padding])
 
     def _embed(self, words: np.ndarray) -> np.ndarray:
-        return self.embeddings.take(words[..., 0], axis=0) + self.embeddings.take(words[..., 1], axis=0)
+        return self.embeddings.take(np.moveaxis(words, -1, 0), axis=0).sum(axis=0)
 
     def _pool(self, padded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's greatest responses, the very greatest first, and the words where their windows start."""
@@ -129,6 +133,9 @@ class ConvNet:
         self.embeddings = np.zeros((len(common) + 1, self.shape.dimensions), np.float32)
         texts = [self.row_of_bucket.take(words) for words in texts]
         self._start_from_counts(texts, labels)
+        # Pooled responses are never negative, so the decision starts halfway between those of the two labels.
+        evidence = np.array([self._evidence(words) for words in texts])
+        self.output_bias -= (np.median(evidence[labels == 0]) + np.median(evidence[labels == 1])) / 2
 
         random = np.random.default_rng(self.shape.seed)
         weights = (self.embeddings, self.filters, self.filter_bias, self.output, self.output_bias)
@@ -159,7 +166,7 @@ class ConvNet:
         for rows in compress(distinct, labels):
             telling[rows] |= evidence[rows] >= _SHARE_OF_BEST_EVIDENCE * evidence[rows].max(initial=0)
         self.embeddings[:, 0] = log_ratio * telling
-        self.filters[0, 0] += 0.5
+        self.filters[0, 0] += 1 / texts[0].shape[1]
 
     def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """For texts given as embedding rows: the rows in use, and the mean log loss's gradients for all weights."""
@@ -173,8 +180,8 @@ class ConvNet:
         by_response = errors * self.output * (features > 0)
 
         rows, positions = np.unique(windows, return_inverse=True)
-        by_word = np.einsum("tpf,wdf->dtpfw", by_response, self.filters)
-        by_row = np.stack([np.bincount(positions.ravel(), np.repeat(part, 2)) for part in by_word], axis=1)
+        by_word = np.einsum("tpf,wdf->dtpfw", by_response, self.filters).repeat(windows.shape[-1], axis=-1)
+        by_row = np.stack([np.bincount(positions.ravel(), part.ravel()) for part in by_word], axis=1)
         by_row[rows == _UNKNOWN] = 0
         by_filter = np.einsum("tpf,tpfwd->wdf", by_response, self._embed(windows)) * self._reach
         return rows, [by_row, by_filter, by_response.sum(axis=(0, 1)), (errors * features).sum(axis=0), errors.sum()]

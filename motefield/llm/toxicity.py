@@ -30,7 +30,7 @@ class Training:
 
     shape: NetShape = NetShape()
     max_rows: int = 12_000
-    max_bytes: int = 48 << 20
+    max_bytes: int = 24 << 20
     threshold: float = 0.3
     least_examples: int = 10
 

@@ -52,3 +52,10 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     sizes = [count for _, count in rows_of(docs.groupBy("shard").count())]
     assert len(sizes) == 8 and max(sizes) - min(sizes) <= 1
     assert_clashes_kept(docs)
+
+
+def test_the_pipeline_turns_empty_tables_into_no_shards(spark, sample_dir, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        queries.corpus_table(spark, sample_dir, name).where("false").write.parquet(f"{tmp_path}/{name}.parquet")
+    sharded = corpus_pipeline.run(spark, str(tmp_path))
+    assert sharded.isEmpty() and sharded.columns[-2:] == ["shard", "slot"]
