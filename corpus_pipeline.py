@@ -2,28 +2,34 @@
 
 Every stage takes what the one before kept. Its result is written as Parquet to the shared folder and read back, so a
 lost executor costs at most part of one stage.
+
+All stages treat a null text as an empty one and a null source as a source of its own, pass extra columns through, and
+turn an empty table into an empty table. Run ``python corpus_pipeline.py DATA OUT`` to write the shards.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from motefield.llm.decontamination import decontaminate
 from motefield.llm.frames import stored
 from motefield.llm.mixing import mix_sources
 from motefield.llm.queries import STANDARD_MIX, STANDARD_RING, corpus_table, toxicity_model
-from motefield.llm.sharding import assign_shards
+from motefield.llm.sharding import assign_shards, write_shards
 from motefield.llm.simhash import drop_near_duplicates
 from motefield.llm.toxicity import drop_toxic
+from motefield.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose toxicity reaches the threshold of their language."""
+    """Drop the documents whose toxicity reaches the threshold of their language, or the common one if it is null."""
     return drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of linked SimHash fingerprints."""
+    """Keep the document with the smallest id of each group of linked fingerprints; of repeated rows, one."""
     return drop_near_duplicates(docs)
 
 
@@ -39,7 +45,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row of the mix a ``shard`` and a ``slot`` in it."""
+    """Give every row of the mix a ``shard`` and a ``slot`` in it, in place of any columns with those names."""
     return assign_shards(docs, STANDARD_RING)
 
 
@@ -58,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("out", help="new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.data), options.out)
+
+
+if __name__ == "__main__":
+    main()
