@@ -1,7 +1,8 @@
 """Mixing sources to target weights by weighted sampling without replacement (Efraimidis and Spirakis, 2006).
 
 Each source gets a budget of words. It is first repeated whole as often as the budget allows. For the rest, its
-documents draw exponential keys divided by their quality, and are taken in the order of those keys.
+documents draw exponential keys divided by their quality, and are taken in the order of those keys as long as they
+fit. The later document that best closes the gap that is left completes the source.
 """
 
 from __future__ import annotations
@@ -76,7 +77,7 @@ def plan_mix(
 ) -> DataFrame:
     """Add ``size`` in words, the source's ``source_size`` and ``target``, and how many ``copies`` the mix takes.
 
-    Documents are taken whole, so a source misses its target by at most half of the document at the boundary.
+    Documents are taken whole, so a source misses its target by at most half of the first one that does not fit.
     ``quality`` defaults to a measure of varied, letter-rich text; where it is null, NaN or not positive, a document
     is taken last. A null source is a source, and a null text has no words. Rows equal in id, text and quality are
     taken or left together. The keys are hashes, so reruns agree however the input is partitioned.
@@ -112,8 +113,8 @@ def _planned(docs: DataFrame, mix: Mix, quality: Column | None, id_column: str,
 
     units = stored(keyed.groupBy("source", "key").agg(F.sum("size").alias("size")), "mix-keys")
     hot = find_hot_keys(measured, ["source"])
-    budgets = stored(_with_last_keys(_budgets(units, mix), units, hot), "mix-budgets")
-    selected = F.coalesce(F.col("key") <= F.col("last_key"), F.lit(False))
+    budgets = _with_selection(_budgets(units, mix), units, hot)
+    selected = (F.col("key") <= F.zeroifnull("last_key")) | F.col("key").eqNullSafe(F.col("closing_key"))
     return salted_join(keyed, budgets, hot, "left", "key").withColumn("copies", F.col("epochs") + selected.cast("int"))
 
 
@@ -168,14 +169,22 @@ def _budgets(units: DataFrame, mix: Mix) -> DataFrame:
     return stored(budgets, "source-budgets")
 
 
-def _with_last_keys(budgets: DataFrame, units: DataFrame, hot: HotKeys) -> DataFrame:
-    """Add ``last_key``: the greatest key at which the source's running size is still nearest to its remainder."""
-    binned = units.withColumn("bin", F.floor(F.log("key") * _BINS_PER_UNIT))
-    summed = with_sum_before(binned, ["source"], ["key"], F.col("size"))
-    last_keys = (
+def _with_selection(budgets: DataFrame, units: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add ``last_key``, up to which the source's documents fit into its remainder, and the ``closing_key``."""
+    key, size = F.col("key"), F.col("size")
+    summed = with_sum_before(units.withColumn("bin", F.floor(F.log(key) * _BINS_PER_UNIT)), ["source"], ["key"], size)
+    fitting = (
         salted_join(summed, budgets, hot, "inner", "key")
-        .where(F.col("before") + F.col("size") / 2 < F.col("remainder"))
+        .where((F.col("before") + size <= F.col("remainder")) & (F.col("remainder") > 0))
         .groupBy("source")
-        .agg(F.max("key").alias("last_key"))
+        .agg(F.max(key).alias("last_key"), F.sum(size).alias("taken"))
     )
-    return join_null_safe(budgets, last_keys, ["source"], "left")
+    gap = F.col("remainder") - F.zeroifnull("taken")
+    filled = stored(join_null_safe(budgets, fitting, ["source"], "left"), "mix-budgets")
+    closing = (
+        salted_join(units, filled, hot, "inner", "key")
+        .where((key > F.zeroifnull("last_key")) & (F.abs(size - gap) < gap))
+        .groupBy("source")
+        .agg(F.min(F.struct(F.abs(size - gap), key))["key"].alias("closing_key"))
+    )
+    return stored(join_null_safe(filled, closing, ["source"], "left"), "mix-budgets")

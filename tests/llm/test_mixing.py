@@ -42,6 +42,13 @@ def test_better_documents_are_taken_more_often_and_reruns_agree(spark):
     assert sum(doc_id % 4 == 0 for doc_id in once) == pytest.approx(316, abs=25)
 
 
+def test_a_document_that_does_not_fit_gives_way_to_the_one_that_closes_the_gap(spark):
+    sizes = [30, 920, 5, 25, 20]
+    docs = table(spark, [(number, prose(number, size), "a") for number, size in enumerate(sizes)], SCHEMA)
+    in_order_of_ids = F.pow(1000.0, 2 - F.col("doc_id"))
+    assert values_of(mix_sources(docs, Mix(named_weights({"a": 1}), share=0.05), in_order_of_ids), "doc_id") == [0, 4]
+
+
 def test_odd_rows_are_repeated_with_their_own_columns(spark):
     rows = [(1, "a\tb\nc", "x"), (1, "a\tb\nc", "x"), (None, None, "x"), (3, "", "empty"), (4, "d " * 6, "unnamed")]
     docs = with_clashes(table(spark, rows, SCHEMA), "copies", "size")
