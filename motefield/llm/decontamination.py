@@ -1,7 +1,7 @@
 """Finding and removing benchmark text in training documents.
 
 The benchmark's words are compiled into a suffix automaton, and every document is streamed through it where it lies.
-A benchmark too large for one automaton is taken block by block: each block but the last leaves a table of its few
+A benchmark too large for one automaton is taken block by block: each block but the last leaves a table of its
 matches, and the pass with the last block merges them in.
 """
 

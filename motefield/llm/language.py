@@ -24,6 +24,7 @@ from motefield.shipping import runs_on_executors
 UNDETERMINED = "und"
 
 _MAX_TABLE_BYTES = 1 << 28
+_MAX_LANGUAGES = 1 << 16
 _GRAMS_PER_COUNT = 1 << 22
 _ROLL = np.uint32(0x9E3779B1)
 # Odd multipliers, one for each hash function of the filters.
@@ -94,7 +95,10 @@ class LanguageFilters:
 def fit_language_filters(
     docs: DataFrame, shape: FilterShape = FilterShape(), text: str = "text", language: str = "lang"
 ) -> LanguageFilters:
-    """Count the n-grams of all rows that have a language and letters, and fill a filter for each language."""
+    """Count the n-grams of all rows that have a language and letters, and fill a filter for each language.
+
+    The filters together may take 256 MiB, which at the default size is enough for 2,048 languages.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (counts for batch in batches for counts in _count_grams(batch, shape))
@@ -108,9 +112,9 @@ def fit_language_filters(
     partial = examples.mapInArrow(count, "lang string, gram int, count long")
     counts = stored(partial.groupBy("lang", "gram").agg(F.sum("count").alias("count")), "language-grams")
     totals = stored(counts.groupBy("lang").agg(F.sum("count").alias("total")), "languages")
-    most = 8 * (_MAX_TABLE_BYTES >> shape.slot_bits)
-    languages = tuple(row["lang"] for row in totals.orderBy(F.desc("total"), "lang").take(min(most, 1 << 16) + 1))
-    if len(languages) > min(most, 1 << 16):
+    most = min(8 * (_MAX_TABLE_BYTES >> shape.slot_bits), _MAX_LANGUAGES)
+    languages = tuple(row["lang"] for row in totals.orderBy(F.desc("total"), "lang").take(most + 1))
+    if len(languages) > most:
         raise ValueError(f"too many languages for filters of {shape.slot_bits} slot bits")
 
     share = F.col("share")

@@ -15,8 +15,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motefield.llm.frames import constant, packed, unpacked, with_bisection, with_sum_before
-from motefield.session import hot_group_rows
+from motefield.llm.frames import constant, packed, stored, unpacked, with_bisection, with_sum_before
+from motefield.operators.skew import PIECES_PER_TASK, find_hot_keys, has_key_hash
+from motefield.session import hot_group_rows, shuffle_partitions
 
 _LEAST_BIN_BITS = 12
 
@@ -65,8 +66,9 @@ class Ring:
 def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame:
     """Add ``shard`` and ``slot``, the row's place in its shard, gapless from 0 and in the order of the keys' hashes.
 
-    Null is a key like any other. Rows that share a key are ordered by a hash of their content and get a slot each, so
-    they count towards the load and overflow like other rows. The input is read three times, twice for its key only.
+    Null is a key like any other. Rows that share a key get a slot each, so they count towards the load and overflow
+    like other rows. They are ordered by a hash of their content, unless they are so many that tasks must share them.
+    The key column is read several times and the other columns once.
     """
     placed = packed(rows, position=F.xxhash64(key))
     just_after_points = [position + 1 for position, _ in ring.points()]
@@ -77,13 +79,25 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame
     bin_bits = max(_LEAST_BIN_BITS, (sum(arc_rows.values()) // hot_group_rows(rows.sparkSession)).bit_length())
     hashable = [F.col("row")[name] for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     binned = placed.withColumns({"bin": F.shiftright("position", 64 - bin_bits), "content": F.xxhash64(*hashable)})
-    ranked = with_sum_before(binned, [], ["position", "content"], F.lit(1))
+    ranked = with_sum_before(_divide_frequent_keys(binned), [], ["position", "content"], F.lit(1))
     found = with_bisection(ranked, "run", "before", [rank for rank, _, _ in runs[1:]])
     shard = F.get(constant([shard for _, shard, _ in runs], "array<int>"), "run")
     shift = F.get(constant([slot - rank for rank, _, slot in runs], "array<long>"), "run")
     return unpacked(found.withColumns({"shard": shard, "slot": F.col("before") + shift}), "shard", "slot")
 
 
+def _divide_frequent_keys(binned: DataFrame) -> DataFrame:
+    """Give a key with too many rows for one task bins of its own. Its rows' bins are arbitrary, so they are stored."""
+    hot = find_hot_keys(binned, ["position"])
+    if not hot:
+        return binned
+    frequent, parts = has_key_hash(hot.keys, hot.sizes), PIECES_PER_TASK * shuffle_partitions(binned.sparkSession)
+    positions = binned.where(frequent).agg(F.collect_set("position")).first()[0]
+    around = with_bisection(binned, "passed", "position", sorted([*positions, *(at + 1 for at in positions)]))
+    part = F.when(frequent, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(parts))).otherwise(0)
+    return stored(around.withColumn("bin", (F.col("bin") + F.col("passed")) * parts + part), "frequent-keys")
+
+
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write the result of :func:`assign_shards` as Parquet, a folder per shard and a range of slots per file."""
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
