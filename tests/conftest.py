@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -15,7 +16,10 @@ from tests.builders import DataFolder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A local session. Its time zone is far from UTC, so that a job that depends on the zone fails its tests."""
+    """A local session that makes a job fail its tests if it depends on the time zone or on the workers' packages.
+
+    Its zone is far from UTC, and it starts in an empty folder, so that Python workers cannot import the library.
+    """
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -23,7 +27,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", settings)
+    with chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
