@@ -70,7 +70,7 @@ def compact(store: RecordStore, target_bytes: int = TARGET_FILE_BYTES) -> list[d
     tasks. The new files replace the old ones in one commit, after their records have been counted.
     """
     files, sizes = _files_per_day(store)
-    days = sorted(day for day in files if files[day] >= 2 * -(-sizes[day] // target_bytes))
+    days = sorted(day for day in files if files[day] >= 2 * -(-sizes[day] // target_bytes) > 0)
     if not days:
         return []
     records, adopted = store.read_days(days), store.inherited().where(on_days(days) & around_days("event_time", days))

@@ -21,6 +21,8 @@ def recover_late_readings(readings: DataFrame, store: RecordStore, scale: AqiSca
 
     Only readings that a stored time had blocked are taken, so no sensor's latest time changes and cycles that ingest
     has not reached are left to it. The records are added in one commit. Returns their number.
+
+    A record that has expired is missing too, so the kept feed must not reach back beyond the days that are still raw.
     """
     earliest = first_of_each_key(sound_readings(readings, scale), F.asc("polled_at"))
     offered = materialize(earliest.withColumn(DAY_COLUMN, utc_day("event_time")), "kept-feed")

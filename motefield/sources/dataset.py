@@ -49,7 +49,8 @@ def read_spread(spark: SparkSession, data_dir: str, name: str, schema: str | Non
     tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
     if tasks < _WORTHWHILE_SPEEDUP * readers:
         return rows
-    return rows.repartition(tasks, rows.metadataColumn("_metadata")["row_index"]).select(*rows.columns)
+    own_columns = ("`{}`".format(column.replace("`", "``")) for column in rows.columns)
+    return rows.repartition(tasks, rows.metadataColumn("_metadata")["row_index"]).select(*own_columns)
 
 
 def read_scale(spark: SparkSession, data_dir: str) -> AqiScale:

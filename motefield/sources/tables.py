@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import reduce
-from itertools import pairwise, takewhile
+from itertools import filterfalse, pairwise, takewhile
 from posixpath import basename, dirname
 from typing import NamedTuple
 
@@ -192,8 +192,8 @@ class Table:
         name = f"{number:010d}_{label}_{kind}_{uuid.uuid4().hex[:8]}"
         folder = f"{self.path}/write={name}"
         rows.write.parquet(folder, partitionBy=self.partition)
-        for value in also:
-            self.files.create(f"{folder}/{self.partition}={value}/_REPLACED")
+        for emptied in filterfalse(self.files.exists, (f"{folder}/{self.partition}={value}" for value in also)):
+            self.files.create(f"{emptied}/_EMPTY")
         if check:
             check(self.read_folders([folder]))
         if self.version() != number:

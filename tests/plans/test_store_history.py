@@ -6,6 +6,7 @@ import pytest
 
 from motefield.plans.store import queries
 from motefield.plans.store.ingest import Ingest
+from motefield.plans.store.maintenance import compact
 from motefield.plans.store.recovery import recover_late_readings, recovered_records
 from motefield.plans.store.retention import Retention
 from motefield.sources.store import RecordStore
@@ -54,7 +55,7 @@ def test_blocked_readings_are_recovered_once(spark, data, tmp_path):
 def test_expiring_in_steps_or_twice_equals_expiring_once(history, data):
     assert history.expire(raw_days=5) == [date(2024, 3, 1), date(2024, 3, 2)]
     assert history.expire() == [date(2024, 3, 3), date(2024, 3, 4)]
-    assert history.expire() == []
+    assert history.expire() == compact(history.store) == []
     assert history.store.read().count() == 7
     silent = history.tiers().where("sensor_id = 'gone'")
     assert rows_of(silent, "tier", "mean_value") == [("raw", 7.0), ("summary", 5.0)]
