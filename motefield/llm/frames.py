@@ -12,6 +12,7 @@ from motefield.operators.skew import join_null_safe
 from motefield.session import temporary_settings
 from motefield.workspace import materialize
 
+_BITS_PER_RANGE = 7
 _SCRATCH_SETTINGS = {
     # Once a step's table is written, nothing reads that step's shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -74,17 +75,20 @@ def with_bisection(rows: DataFrame, name: str, value: str, bounds: Sequence[int]
 def with_sum_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column) -> DataFrame:
     """Add ``before``: the sum of ``amount`` over the earlier rows of the same ``keys``.
 
-    The rows need a column ``bin`` that never falls along the order. Each bin is sorted on its own and only the bins'
-    totals are added up across a key, so one key can hold any share of the rows.
+    The rows need a column ``bin`` that never falls along the order. Each bin is sorted on its own, the bins' totals are
+    added up within ranges of bins, and only the ranges' totals across a key. So one key can hold any share of the rows.
     """
-    cell = [*keys, "bin"]
+    cell, span = [*keys, "bin"], [*keys, "range"]
 
-    def earlier(value: Column, partition: Sequence, by: Sequence[str]) -> Column:
+    def earlier(value: Column | str, partition: Sequence[str], by: Sequence[str]) -> Column:
         frame = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(value).over(frame), F.lit(0))
 
-    totals = rows.groupBy(*cell).agg(F.sum(amount).alias("total"))
-    carried = totals.select(*cell, earlier(F.col("total"), keys, ["bin"]).alias("carried"))
-    within = rows.withColumn("before", earlier(amount, cell, order))
-    joined = join_null_safe(within, stored(carried, "bin-totals"), cell)
+    totals = stored(rows.groupBy(*cell).agg(F.sum(amount).alias("total")), "bin-totals")
+    bins = totals.withColumn("range", F.shiftright("bin", _BITS_PER_RANGE))
+    ranges = bins.groupBy(*span).agg(F.sum("total").alias("total"))
+    above = ranges.select(*span, earlier("total", keys, ["range"]).alias("above"))
+    carried = join_null_safe(bins.withColumn("beside", earlier("total", span, ["bin"])), above, span)
+    offsets = stored(carried.select(*cell, (F.col("above") + F.col("beside")).alias("carried")), "bin-offsets")
+    joined = join_null_safe(rows.withColumn("before", earlier(amount, cell, order)), offsets, cell)
     return joined.withColumn("before", F.col("before") + F.col("carried")).drop("carried")
