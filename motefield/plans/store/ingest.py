@@ -148,12 +148,12 @@ class Ingest:
         return newer.join(since, list(RECORD_KEY), "left_anti")
 
     def _writes_since_first_cycle(self, sound: DataFrame, label: str) -> list[Write]:
-        """The store's writes from the first one that held a part of these readings' earliest cycle; usually none."""
+        """The store's writes from the first that held these readings' earliest cycle or a later one; usually none."""
         if not self.outcomes.writes():
             return []
         first = F.timestamp_micros(F.lit(sound.agg(F.unix_micros(F.min("polled_at"))).first()[0]).cast("long"))
-        same_cycle = self.outcomes.read().where((F.col(DAY_COLUMN) == utc_day(first)) & (F.col("polled_at") == first))
-        labels = {row.label for row in same_cycle.where(F.col("outcome") == STORED).select("label").collect()}
+        not_earlier = self.outcomes.read().where((F.col(DAY_COLUMN) >= utc_day(first)) & (F.col("polled_at") >= first))
+        labels = {row.label for row in not_earlier.where(F.col("outcome") == STORED).select("label").collect()}
         return list(dropwhile(lambda write: write.label not in labels, self.store.writes(before=label)))
 
 

@@ -79,7 +79,7 @@ def test_a_25_megabyte_response_and_damaged_lines_are_not_lost(spark, data, tmp_
 
 def test_a_cycle_that_comes_in_parts_equals_a_whole_one(spark, data, store_dir):
     ingest = Ingest(spark, store_dir)
-    for cycle, seconds in [(0, [110]), (300, [130]), (300, [105, 120, 130]), (300, [115]), (600, [125, 140])]:
+    for cycle, seconds in [(0, [110]), (300, [130]), (300, [105, 120, 130]), (600, [125, 140]), (200, [115])]:
         page = [reading(1, 5, second, DUST, cycle=cycle) for second in seconds]
         ingest.add_readings(data.write("feed_readings", page))
         ingest.tidy(after_writes=3)
