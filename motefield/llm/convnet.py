@@ -121,17 +121,20 @@ class ConvNet:
         best = np.argsort(-peaks, axis=0, kind="stable")[: self.shape.pooled]
         return peaks[best, each], np.array(places)[best, each]
 
-    def fit(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> ConvNet:
-        """Train on encoded texts by AdaGrad on the log loss. Without both labels, every text gets the smoothed rate."""
+    def fit(self, examples: Sequence[bytes], labels: np.ndarray) -> ConvNet:
+        """Train on UTF-8 texts by AdaGrad on the log loss. Without both labels, every text gets the smoothed rate."""
         rate = (labels.sum() + 0.1) / (len(labels) + 1)
         self.output_bias[0] = np.log(rate / (1 - rate))
         if not 0 < labels.sum() < len(labels):
             return self
-        buckets, holders = np.unique(np.concatenate([_distinct(words) for words in texts]), return_counts=True)
-        common = buckets[np.argsort(-holders, kind="stable")[: min(np.count_nonzero(holders > 1), _MOST_ROWS)]]
+        holders = np.zeros(len(self.row_of_bucket), np.int32)
+        for words in self.shape.encode(examples):
+            holders[_distinct(words)] += 1
+        shared = np.flatnonzero(holders > 1)
+        common = shared[np.argsort(-holders[shared], kind="stable")[:_MOST_ROWS]]
         self.row_of_bucket[common] = np.arange(1, len(common) + 1)
         self.embeddings = np.zeros((len(common) + 1, self.shape.dimensions), np.float32)
-        texts = [self.row_of_bucket.take(words) for words in texts]
+        texts = [self.row_of_bucket.take(words) for words in self.shape.encode(examples)]
         self._start_from_counts(texts, labels)
         # Pooled responses are never negative, so the decision starts halfway between those of the two labels.
         evidence = np.array([self._evidence(words) for words in texts])

@@ -81,13 +81,14 @@ def fit_toxicity(
     calibrating = F.pmod(F.xxhash64("id", F.lit("calibration")), F.lit(_CALIBRATION_FOLDS)) == 0
 
     examples = _sample(texts, labelled, training).withColumn("calibrating", calibrating).toArrow().sort_by("id")
-    encoded = list(training.shape.encode(each_value(examples["data"])))
-    outcomes, unseen = examples["toxic"].to_numpy(), np.flatnonzero(~examples["calibrating"].to_numpy())
-    trial = ConvNet(training.shape).fit([encoded[index] for index in unseen], outcomes[unseen])
+
+    def trained(some: pa.Table) -> ConvNet:
+        return ConvNet(training.shape).fit(some["data"].to_pylist(), some["toxic"].to_numpy())
+
+    trial = trained(examples.filter(~examples["calibrating"].to_numpy()))
     score = ToxicityModel(trial, training.threshold).score("data")
     scored = texts.where(calibrating).select("id", "lang", score.alias("score")).join(labelled.where(calibrating), "id")
-    thresholds = calibrate(scored, training)
-    return ToxicityModel(ConvNet(training.shape).fit(encoded, outcomes), training.threshold, thresholds)
+    return ToxicityModel(trained(examples), training.threshold, calibrate(scored, training))
 
 
 def judge_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", language: str = "lang") -> DataFrame:

@@ -35,9 +35,9 @@ def model(spark):
 
 def test_gradients_match_finite_differences():
     shape = NetShape(bucket_bits=12, steps=3)
-    texts = list(shape.encode(text_of(number).encode() for number in range(40)))
-    outcomes = (np.arange(40) % 5 == 0).astype(int)
-    network = ConvNet(shape).fit(texts, outcomes)
+    examples = [text_of(number).encode() for number in range(40)]
+    texts, outcomes = list(shape.encode(examples)), (np.arange(40) % 5 == 0).astype(int)
+    network = ConvNet(shape).fit(examples, outcomes)
     network.embeddings[1:] += np.random.default_rng(0).normal(0, 0.3, network.embeddings[1:].shape)
     names = ("embeddings", "filters", "filter_bias", "output", "output_bias")
     vars(network).update({name: getattr(network, name).astype(float) for name in names})
