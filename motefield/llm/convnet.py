@@ -31,7 +31,7 @@ class NetShape:
     """The size of the network and the length of its training."""
 
     bucket_bits: int = 22
-    stem_lengths: tuple[int, ...] = (4, 5, 7)
+    stem_lengths: tuple[int, ...] = (3, 4, 5, 6)
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
