@@ -7,27 +7,23 @@ are special tokens, so no token reaches from a text into a marker.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from motefield.llm.arrays import offsets_of
+from motefield.llm.encoders import Encoder, load_encoder
 from motefield.llm.frames import utf8
 from motefield.operators.ordered import OrderedGroups, running_sum
 from motefield.session import shuffle_partitions
 from motefield.shipping import runs_on_executors
 
-DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-
 _FORMATTED = (
     "formatted string, input_ids array<int>, token_starts array<int>, token_ends array<int>, loss_mask array<boolean>"
 )
@@ -125,17 +121,17 @@ def format_conversations(
     continues in parts with ascending numbers, cut between turns, which together hold the very same tokens.
 
     Turns are ordered by ``turn`` with null last, then by role and text, and repeated rows are all kept. A null role
-    or text is empty, and a null ``conv_id`` is a conversation like any other. ``tokenizer_path`` names a file of the
-    ``tokenizers`` library where the job is submitted, by default in the folder ``TOKENIZER_DIR``.
+    or text is empty, and a null ``conv_id`` is a conversation like any other. ``tokenizer_path`` names a ``.tiktoken``
+    rank file or a file of the ``tokenizers`` library where the job is submitted, by default in ``TOKENIZER_DIR``.
     """
-    definition = _tokenizer_definition(tokenizer_path, template)
+    encoder = load_encoder(tokenizer_path, template.markers)
+    if unescaped := encoder.special_tokens() - set(template.controls):
+        raise ValueError(f"the template must reserve the tokenizer's special tokens {sorted(unescaped)}")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
         for batch in batches:
-            tokenizer = tokenizer or Tokenizer.from_str(definition)
             for start in range(0, len(batch), _PARTS_AT_ONCE):
-                yield _encode_parts(batch.slice(start, _PARTS_AT_ONCE), template, tokenizer)
+                yield _encode_parts(batch.slice(start, _PARTS_AT_ONCE), template, encoder)
 
     order = ["unnumbered", "turn", "role", "text"]
     rows = turns.select(
@@ -155,29 +151,14 @@ def format_conversations(
     return parts.mapInArrow(encode, f"conv_id {dict(turns.dtypes)['conv_id']}, part long, {_FORMATTED}")
 
 
-def _tokenizer_definition(path: str | None, template: ChatTemplate) -> str:
-    source = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    tokenizer = Tokenizer.from_file(str(source))
-    special = {token.content for token in tokenizer.get_added_tokens_decoder().values() if token.special}
-    if unescaped := special - set(template.controls):
-        raise ValueError(f"the template must reserve the tokenizer's special tokens {sorted(unescaped)}")
-    tokenizer.add_special_tokens(list(template.markers))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    # A post-processor could add tokens or trim white space from the offsets.
-    tokenizer.post_processor = None
-    return tokenizer.to_str()
-
-
-def _encode_parts(batch: pa.RecordBatch, template: ChatTemplate, tokenizer: Tokenizer) -> pa.RecordBatch:
+def _encode_parts(batch: pa.RecordBatch, template: ChatTemplate, encoder: Encoder) -> pa.RecordBatch:
     texts, tokens = [], []
     for roles, said in zip(batch["role"].to_pylist(), batch["text"].to_pylist()):
         decoded = ((role.decode(errors="replace"), text.decode(errors="replace")) for role, text in zip(roles, said))
         formatted, spans = template.render(decoded)
-        encoding = tokenizer.encode(formatted, add_special_tokens=False)
-        starts, ends = (np.array(edges, np.int32) for edges in zip(*encoding.offsets))
+        ids, starts, ends = encoder.encode(formatted)
         texts.append(formatted)
-        tokens.append((np.array(encoding.ids, np.int32), starts, ends, overlap_mask(starts, ends, spans)))
+        tokens.append((ids, starts, ends, overlap_mask(starts, ends, spans)))
     offsets = offsets_of([len(ids) for ids, *_ in tokens])
     lists = [pa.ListArray.from_arrays(offsets, np.concatenate(column)) for column in zip(*tokens)]
     names = ["conv_id", "part", "formatted", "input_ids", "token_starts", "token_ends", "loss_mask"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,11 @@ def prose(seed: int, words: int, letters: str = "abcdefghijklmnop") -> str:
     return " ".join("".join(chance.choices(letters, k=chance.randint(2, 7))) for _ in range(words))
 
 
+def tokenizer_file(name: str) -> str:
+    """The path of a published tokenizer."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def with_clashes(rows: DataFrame, *more: str) -> DataFrame:
     """Add columns whose names an operator might use itself; each holds its own name."""
     return rows.select("*", *(F.lit(name).alias(name) for name in (*CLASHING, *more)))

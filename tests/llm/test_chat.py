@@ -1,17 +1,17 @@
 """Formatted conversations read back exactly. All chat turns here are made up."""
 
 import hashlib
-import os
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from motefield.llm.chat import DEFAULT_TOKENIZER, ChatTemplate, format_conversations, overlap_mask
+from motefield.llm.chat import ChatTemplate, format_conversations, overlap_mask
 from motefield.llm.chat_audit import conversation_digests
 from tests.comparison import rows_of
-from tests.llm.corpora import prose, table, with_clashes
+from tests.llm.corpora import prose, table, tokenizer_file, with_clashes
 
 TEMPLATE = ChatTemplate()
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -64,10 +64,12 @@ def test_odd_conversations_read_back(spark):
     ]
 
 
-def test_the_masked_ids_decode_to_what_the_assistant_said(spark):
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "byte_bpe_50k.tiktoken"])
+def test_the_masked_ids_decode_to_what_the_assistant_said(spark, name):
     rows = [(1, 0, "user", "Hello "), (1, 1, "assistant", " Grüß dich 😀"), (1, 2, "user", "Bye")]
-    (example,) = format_conversations(table(spark, rows, SCHEMA), ChatTemplate(learn_end=True)).collect()
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+    turns = table(spark, rows, SCHEMA)
+    (example,) = format_conversations(turns, ChatTemplate(learn_end=True), tokenizer_file(name)).collect()
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     tokenizer.add_special_tokens(list(TEMPLATE.markers))
     learned = [token for token, masked in zip(example.input_ids, example.loss_mask) if masked]
     assert tokenizer.decode(example.input_ids, skip_special_tokens=False) == example.formatted
@@ -86,3 +88,8 @@ def test_a_huge_conversation_continues_in_parts_with_the_same_tokens(spark, eith
 
 def test_no_conversations(spark):
     assert conversation_digests(format_conversations(table(spark, [], SCHEMA))).count() == 0
+
+
+def test_a_template_must_escape_the_special_tokens_of_its_tokenizer(spark):
+    with pytest.raises(ValueError, match="endoftext"):
+        format_conversations(table(spark, [], SCHEMA), ChatTemplate(reserved=()), tokenizer_file("byte_bpe_50k.json"))
