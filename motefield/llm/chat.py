@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from motefield.llm.arrays import offsets_of
 from motefield.llm.encoders import Encoder, load_encoder
 from motefield.llm.frames import utf8
-from motefield.operators.ordered import OrderedGroups, running_sum
+from motefield.operators.ordered import OrderedGroups, group_sum, running_sum
 from motefield.session import shuffle_partitions
 from motefield.shipping import runs_on_executors
 
@@ -118,7 +118,8 @@ def format_conversations(
 
     Returns ``conv_id``, ``part``, the ``formatted`` text, its ``input_ids``, their character offsets ``token_starts``
     and ``token_ends``, and the ``loss_mask``. A conversation is one row unless it exceeds about ``part_bytes``; then it
-    continues in parts with ascending numbers, cut between turns, which together hold the very same tokens.
+    continues in parts with ascending numbers, cut between turns, which together hold the very same tokens. ``whole``
+    tells whether a row is the only part of its conversation.
 
     Turns are ordered by ``turn`` with null last, then by role and text, and repeated rows are all kept. A null role
     or text is empty, and a null ``conv_id`` is a conversation like any other. ``tokenizer_path`` names a ``.tiktoken``
@@ -143,12 +144,15 @@ def format_conversations(
         # Encoding is slow for its bytes, so the tasks are not left to be sized by bytes.
         rows = rows.repartition(shuffle_partitions(turns.sparkSession), "conv_id")
     parts = (
-        conversations.annotate(rows, so_far=running_sum(size))
+        conversations.annotate(rows, so_far=running_sum(size), total=group_sum(size))
         .groupBy("conv_id", F.floor((F.col("so_far") - size) / part_bytes).alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
-        .select("conv_id", "part", "turns.role", "turns.text")
+        .agg(
+            F.sort_array(F.collect_list(F.struct(*order))).alias("turns"),
+            (F.sum(size) == F.max("total")).alias("whole"),
+        )
+        .select("conv_id", "part", "whole", "turns.role", "turns.text")
     )
-    return parts.mapInArrow(encode, f"conv_id {dict(turns.dtypes)['conv_id']}, part long, {_FORMATTED}")
+    return parts.mapInArrow(encode, f"conv_id {dict(turns.dtypes)['conv_id']}, part long, whole boolean, {_FORMATTED}")
 
 
 def _encode_parts(batch: pa.RecordBatch, template: ChatTemplate, encoder: Encoder) -> pa.RecordBatch:
@@ -161,5 +165,5 @@ def _encode_parts(batch: pa.RecordBatch, template: ChatTemplate, encoder: Encode
         tokens.append((ids, starts, ends, overlap_mask(starts, ends, spans)))
     offsets = offsets_of([len(ids) for ids, *_ in tokens])
     lists = [pa.ListArray.from_arrays(offsets, np.concatenate(column)) for column in zip(*tokens)]
-    names = ["conv_id", "part", "formatted", "input_ids", "token_starts", "token_ends", "loss_mask"]
-    return pa.record_batch([batch["conv_id"], batch["part"], pa.array(texts), *lists], names)
+    names = ["conv_id", "part", "whole", "formatted", "input_ids", "token_starts", "token_ends", "loss_mask"]
+    return pa.record_batch([batch["conv_id"], batch["part"], batch["whole"], pa.array(texts), *lists], names)

@@ -16,7 +16,7 @@ from motefield.llm.arrays import each_value
 from motefield.llm.chat import ChatTemplate, masked_texts
 from motefield.shipping import runs_on_executors
 
-_READ_BACK = "part long, n_turns long, turns string, learned string, formatted_chars long"
+_READ_BACK = "n_turns long, turns string, learned string, formatted_chars long"
 _DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 _ROWS_PER_BATCH = 256
 
@@ -25,21 +25,27 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
     """A row per conversation, from the formatted text, offsets and mask alone.
 
     ``turns_sha256`` covers the role, a line break, the text and a line break of each of the ``n_turns`` turns.
-    ``loss_sha256`` covers the ``loss_chars`` unescaped characters under the mask. A digest is sequential, so one task
-    reads the parts of a conversation in order, holding one batch of them at a time.
+    ``loss_sha256`` covers the ``loss_chars`` unescaped characters under the mask. A conversation in one part is
+    digested where it lies, so its text is not shuffled. A digest is sequential, so one task reads the parts of a longer
+    conversation in order, holding one batch of them at a time.
     """
     key = f"conv_id {dict(formatted.dtypes)['conv_id']}"
 
     def read_back(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for conv_id, part, text, *tokens in rows:
+        for conv_id, part, whole, text, *tokens in rows:
             turns = template.parse(text)
-            learned = "".join(map(template.unescape, masked_texts(text, *tokens)))
-            yield conv_id, part, len(turns), "".join(f"{role}\n{said}\n" for role, said in turns), learned, len(text)
+            content = {
+                "n_turns": len(turns),
+                "turns": "".join(f"{role}\n{said}\n" for role, said in turns),
+                "learned": "".join(map(template.unescape, masked_texts(text, *tokens))),
+                "formatted_chars": len(text),
+            }
+            yield (conv_id, part, _digests([content]), None) if whole else (conv_id, part, None, content)
 
-    needed = formatted.select("conv_id", "part", "formatted", "token_starts", "token_ends", "loss_mask")
-    parts = _map_rows(needed, read_back, f"{key}, {_READ_BACK}")
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return _map_rows(in_order, _digest, f"{key}, {_DIGESTS}")
+    needed = formatted.select("conv_id", "part", "whole", "formatted", "token_starts", "token_ends", "loss_mask")
+    parts = _map_rows(needed, read_back, f"{key}, part long, digests struct<{_DIGESTS}>, content struct<{_READ_BACK}>")
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").drop("part")
+    return _map_rows(in_order, _join_parts, f"{key}, digests struct<{_DIGESTS}>").select("conv_id", "digests.*")
 
 
 def _map_rows(rows: DataFrame, step, schema: str) -> DataFrame:
@@ -60,13 +66,23 @@ def _values(column: pa.Array) -> Iterator:
     return each_value(column)
 
 
-def _digest(parts: Iterable[tuple]) -> Iterator[tuple]:
-    for conv_id, own in groupby(parts, itemgetter(0)):
-        of_turns, of_loss, turn_count, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
-        for _, _, n_turns, turns, learned, length in own:
-            of_turns.update(turns.encode())
-            of_loss.update(learned.encode())
-            turn_count += n_turns
-            loss_chars += len(learned)
-            formatted_chars += length
-        yield conv_id, turn_count, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
+def _join_parts(parts: Iterable[tuple]) -> Iterator[tuple]:
+    for (conv_id, digests), own in groupby(parts, itemgetter(0, 1)):
+        yield conv_id, digests or _digests(content for _, _, content in own)
+
+
+def _digests(contents: Iterable[dict]) -> dict:
+    of_turns, of_loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+    for content in contents:
+        of_turns.update(content["turns"].encode())
+        of_loss.update(content["learned"].encode())
+        n_turns += content["n_turns"]
+        loss_chars += len(content["learned"])
+        formatted_chars += content["formatted_chars"]
+    return {
+        "n_turns": n_turns,
+        "turns_sha256": of_turns.hexdigest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": of_loss.hexdigest(),
+        "formatted_chars": formatted_chars,
+    }

@@ -86,6 +86,14 @@ def test_a_huge_conversation_continues_in_parts_with_the_same_tokens(spark, eith
     assert rows_of(conversation_digests(parted)) == [digests(5, turns)]
 
 
+def test_only_a_conversation_in_one_part_is_whole(spark):
+    conversations = {1: [("user", "short")], 2: [("assistant", prose(1, 500))], 3: [("user", prose(2, 500))] * 2}
+    rows = [(conv_id, number, *turn) for conv_id, turns in conversations.items() for number, turn in enumerate(turns)]
+    parted = format_conversations(table(spark, rows, SCHEMA), part_bytes=1000)
+    assert rows_of(parted, "conv_id", "whole") == [(1, True), (2, True), (3, False), (3, False)]
+    assert rows_of(conversation_digests(parted)) == [digests(*conversation) for conversation in conversations.items()]
+
+
 def test_no_conversations(spark):
     assert conversation_digests(format_conversations(table(spark, [], SCHEMA))).count() == 0
 
