@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-import argparse
-import logging
+from argparse import ArgumentParser
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from motefield.cli import analyses, fleet, store
-from motefield.session import build_session
+from motefield.cli.common import command_parser, run_command
 
-_USAGE_ERROR = 2
 
-
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> ArgumentParser:
     """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="motefield", description="Air-quality and fleet analytics on Apache Spark.")
-    parser.add_argument("--master", help="Spark master; by default the one given to spark-submit, or this machine")
-    commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
+    parser, commands = command_parser("motefield", "Air-quality and fleet analytics on Apache Spark.")
     for group in (store, fleet, analyses):
         group.add_commands(commands)
     return parser
@@ -27,11 +21,4 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, on a new session unless one is given, and return its exit status."""
-    parser = build_parser()
-    options = parser.parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("motefield").setLevel(logging.INFO)
-    try:
-        return options.run(spark or build_session(options.master), options) or 0
-    except (AnalysisException, ValueError) as mistake:
-        parser.exit(_USAGE_ERROR, f"{parser.prog}: {str(mistake).splitlines()[0]}\n")
+    return run_command(build_parser(), argv, spark)

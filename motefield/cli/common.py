@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser, Namespace, _SubParsersAction
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime, timezone
 from typing import TypeVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from motefield.functions.aqi import STANDARD_SCALE, AqiScale
+from motefield.session import build_session
 from motefield.sources.dataset import TABLES
 from motefield.streaming.job import TRIGGER_SECONDS, StreamJob
 
@@ -18,6 +21,26 @@ Settings = TypeVar("Settings")
 Command = Callable[[SparkSession, Namespace], int | None]
 Commands = _SubParsersAction
 
+_USAGE_ERROR = 2
+
+
+def command_parser(program: str, description: str) -> tuple[ArgumentParser, Commands]:
+    """A parser without commands yet, and the place to add them."""
+    parser = ArgumentParser(prog=program, description=description)
+    parser.add_argument("--master", help="Spark master; by default the one given to spark-submit, or this machine")
+    return parser, parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
+
+
+def run_command(parser: ArgumentParser, argv: Sequence[str] | None, spark: SparkSession | None) -> int:
+    """Run the command that ``argv`` names and return its exit status. A user's mistake is told in one line."""
+    options = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("motefield").setLevel(logging.INFO)
+    try:
+        return options.run(spark or build_session(options.master), options) or 0
+    except (AnalysisException, ValueError) as mistake:
+        parser.exit(_USAGE_ERROR, f"{parser.prog}: {str(mistake).splitlines()[0]}\n")
+
 
 def add_command(commands: Commands, run: Command, **paths: str) -> ArgumentParser:
     """Add a command named and described after its function, with a required option for each of ``paths``."""
