@@ -14,7 +14,8 @@ from motefield.llm.repeats import remove_repeats
 from motefield.llm.sharding import Ring, assign_shards
 from motefield.llm.simhash import near_duplicate_groups
 from motefield.llm.toxicity import ToxicityModel, fit_toxicity, judge_toxicity
-from motefield.llm.urls import Rule, filter_urls
+from motefield.llm.url_rules import Rule
+from motefield.llm.urls import filter_urls
 from motefield.sources.dataset import read_spread, table_path
 
 URL_RULES = (

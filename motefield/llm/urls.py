@@ -6,7 +6,6 @@ log-likelihoods per character, which a logistic curve, fitted on held-out URLs,
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from motefield.llm.frames import packed, stored, unpacked, utf8
 from motefield.llm.markov import MAX_ORDER, SYMBOL_BITS, MarkovModel, grams_by_length
+from motefield.llm.url_rules import Rule, lower_ascii, with_longest_fit
 from motefield.shipping import runs_on_executors
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -27,24 +27,6 @@ _URLS_AT_ONCE = 4096
 _NEWTON_STEPS = 100
 
 
-@dataclass(frozen=True)
-class Rule:
-    """Allows or blocks a host and all its subdomains, where the path starts with ``path``."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-    def __post_init__(self):
-        if self.verdict not in ("allow", "block"):
-            raise ValueError(f"a rule must allow or block, not {self.verdict!r}")
-
-    @property
-    def name(self) -> str:
-        """The rule as it is reported, such as ``example.org/es/``."""
-        return self.host + self.path
-
-
 @dataclass(frozen=True)
 class UrlModel:
     """Models of accepted and rejected URLs, and the calibration of their difference."""
@@ -100,17 +82,21 @@ def fit_url_model(examples: DataFrame, order: int = 4, max_grams: int = 1_000_00
 
 
 def filter_urls(
-    pages: DataFrame, rules: Sequence[Rule], model: UrlModel | None = None, threshold: float = 0.5, url: str = "url"
+    pages: DataFrame,
+    rules: Sequence[Rule] | DataFrame,
+    model: UrlModel | None = None,
+    threshold: float = 0.5,
+    url: str = "url",
 ) -> DataFrame:
     """Add ``host``, ``path``, the longest ``rule`` that fits, ``log_ratio``, ``block_chance`` and the ``verdict``.
 
-    A rule decides if one fits; of equally long ones, the first listed. Other URLs are blocked if their chance is above
+    A rule decides if one fits, as told by :func:`with_longest_fit`. Other URLs are blocked if their chance is above
     ``threshold``. Without a ``model``, one is learned from the URLs that the rules decide, and if they block none the
     model blocks none. A null URL or one without ``://`` has an empty host and path and is judged by the model.
     """
     address = F.coalesce(F.col(url), F.lit(""))
     host, path = (F.regexp_extract(address, _HOST_AND_PATH, part) for part in (1, 2))
-    ruled = packed(pages, url=address, host=_lower_ascii(host), path=path).withColumn("fit", _longest_fit(rules))
+    ruled = with_longest_fit(packed(pages, url=address, host=lower_ascii(host), path=path), rules)
     if model is None:
         examples = ruled.select("url", (F.col("fit.verdict") == "block").alias("rejected"))
         model = fit_url_model(stored(examples, "ruled-urls"))
@@ -123,25 +109,9 @@ def filter_urls(
     return unpacked(judged, "host", "path", "rule", "verdict", "log_ratio", "block_chance")
 
 
-def _lower_ascii(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def _modelled(url: Column) -> Column:
     """What the models see: the URL in lower case and without its scheme."""
-    return utf8(F.regexp_replace(_lower_ascii(url), "^[a-z][a-z0-9+.-]*://", ""))
-
-
-def _longest_fit(rules: Sequence[Rule]) -> Column:
-    dotted_host = F.concat(F.lit("."), "host")
-    fits = (
-        F.when(
-            dotted_host.endswith(f".{rule.host.encode().lower().decode()}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: -len(rule.name))
-    )
-    return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
+    return utf8(F.regexp_replace(lower_ascii(url), "^[a-z][a-z0-9+.-]*://", ""))
 
 
 def _gram_shares(labelled: DataFrame, order: int, max_grams: int) -> pa.Table:

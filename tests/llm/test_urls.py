@@ -6,7 +6,8 @@ from collections import Counter
 import pytest
 
 from motefield.llm.queries import URL_RULES
-from motefield.llm.urls import Rule, filter_urls, fit_url_model
+from motefield.llm.url_rules import Rule
+from motefield.llm.urls import filter_urls, fit_url_model
 from tests.comparison import rows_of, values_of
 from tests.llm.corpora import assert_clashes_kept, prose, table, with_clashes
 
