@@ -46,8 +46,8 @@ def search_index(spark: SparkSession, options: Namespace) -> None:
     """Find the indexed vectors that have the largest inner product with each query."""
     index, queries = load_model(spark, PermutationIndex, options.index), spark.read.parquet(options.queries)
     usable = usable_vectors(queries)
-    share = index.share_for_recall(usable, options.neighbours, options.recall)
-    index.search(usable, options.neighbours, share).write.parquet(options.out)
+    reach = index.reach_for_recall(usable, options.neighbours, options.recall)
+    index.search(usable, options.neighbours, reach).write.parquet(options.out)
 
 
 def filter_urls(spark: SparkSession, options: Namespace) -> None:

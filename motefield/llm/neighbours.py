@@ -3,8 +3,9 @@
 A vector is represented by the order of its nearest pivots and posted in those pivots' inverted files. A query walks
 the files of its own pivots, ranks the vectors by Spearman's footrule, and scores the best share of them exactly.
 
-The rows are dealt to blocks by id, each block with its own files, so neither a popular pivot nor a much-copied vector
-makes one task larger than another. Queries meet every block in blocks of their own.
+The rows with the same nearest pivot form a cell. The cells are laid end to end, similar ones side by side, and cut into
+equal blocks, each with its own files, so neither a popular pivot nor a much-copied vector makes one task larger than
+another. A query travels only to the blocks that hold the cells of its nearest pivots.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motefield.llm.arrays import offsets_of
-from motefield.llm.frames import stored, stored_with
+from motefield.llm.frames import constant, stored
+from motefield.operators.skew import lookup
 from motefield.session import shuffle_partitions
 from motefield.shipping import runs_on_executors
 
@@ -43,6 +45,21 @@ class IndexShape:
             raise ValueError("need 1 <= prefix <= pivots < 32768, and at least one row per block")
 
 
+@dataclass(frozen=True)
+class Reach:
+    """A query visits the cells of its ``probes`` nearest pivots and scores the ``share`` of each block they lie in.
+
+    The default, all of every block, is an exact search.
+    """
+
+    probes: int | None = None
+    share: float = 1.0
+
+    def __post_init__(self):
+        if (self.probes is not None and self.probes < 1) or not 0 <= self.share <= 1:
+            raise ValueError("need at least one probe, and a share from 0 to 1")
+
+
 def usable_vectors(rows: DataFrame, id_column: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The ``id`` and ``vector`` of rows that have an id and a vector that is finite, not zero and without nulls."""
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
@@ -54,13 +71,14 @@ def usable_vectors(rows: DataFrame, id_column: str = "vec_id", vector: str = "em
 class PermutationIndex:
     """Every usable vector with its ordered nearest pivots, in a table of the shared folder.
 
-    Vectors of different lengths are compared as if padded with zeros. Repeated rows are separate candidates.
+    The cell of pivot ``i`` takes the positions from ``cell_offsets[i]`` up to the next offset. Vectors of different
+    lengths are compared as if padded with zeros. Repeated rows are separate candidates.
     """
 
     shape: IndexShape
     pivots: np.ndarray
     entries: DataFrame
-    size: int
+    cell_offsets: np.ndarray
 
     @classmethod
     def build(
@@ -70,70 +88,122 @@ class PermutationIndex:
         vectors = usable_vectors(rows, id_column, vector)
         drawn = vectors.groupBy(F.xxhash64("vector").alias("draw")).agg(F.min("vector").alias("vector"))
         sample = _matrix(drawn.orderBy("draw").limit(shape.pivots).toArrow()["vector"].combine_chunks())
-        pivots = _directions(sample)
-        entries, counted = stored_with(_with_prefix(vectors, pivots, shape.prefix), "permutations", rows=F.count("*"))
-        return cls(shape, pivots, entries, counted["rows"])
+        pivots = _chained(_directions(sample))
+        entries = stored(vectors.withColumn("prefix", _nearest_pivots(pivots, shape.prefix)), "permutations")
+        sizes = dict(entries.groupBy(F.col("prefix")[0]).count().collect())
+        return cls(shape, pivots, entries, offsets_of([sizes.get(cell, 0) for cell in range(len(pivots))]))
 
-    def search(self, queries: DataFrame, k: int, share: float) -> DataFrame:
-        """Each query's ``k`` nearest among the ``share`` of every block that is closest by footrule.
+    def search(self, queries: DataFrame, k: int, reach: Reach) -> DataFrame:
+        """Each query's ``k`` nearest among the rows within ``reach``, which are those closest by footrule.
 
-        ``queries`` comes from :func:`usable_vectors`. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the inner
-        product in double precision as ``score``. Ties go to the smaller id, and a query never finds its own id.
+        ``queries`` comes from :func:`usable_vectors`; of several vectors under one id, the least is asked for. Returns
+        ``query_id``, ``rank`` from 1, ``vec_id`` and the inner product in double precision as ``score``. Ties go to the
+        smaller id, and a query never finds its own id.
         """
-        return self._nearest(queries, k, share).drop("depth")
+        return self._nearest(_one_per_id(queries), k, reach).drop("depth", "cell")
 
-    def share_for_recall(self, queries: DataFrame, k: int, recall: float = 0.97, sample: int = 200) -> float:
-        """The share to search with, from how deep the true neighbours of at most ``sample`` queries lie by footrule."""
-        exact = self._nearest(_some(queries, sample), k, share=1.0)
-        return exact.agg(F.percentile("depth", recall)).first()[0] or 1.0
+    def reach_for_recall(self, queries: DataFrame, k: int, recall: float = 0.97, sample: int = 200) -> Reach:
+        """The reach to search with, from where the true neighbours of at most ``sample`` queries lie.
 
-    def recall(self, queries: DataFrame, k: int, share: float, sample: int = 1000) -> float:
+        Up to half of the neighbours that may be missed are left in cells that are not probed.
+        """
+        chosen = _some(queries, sample)
+        orders = chosen.select(F.col("id").alias("query_id"), _nearest_pivots(self.pivots).alias("order"))
+        exact = self._nearest(chosen, k, Reach()).join(orders, "query_id")
+        needed = exact.select(F.array_position("order", F.col("cell")), "depth").toArrow()
+        if not len(needed):
+            return Reach()
+        places, depths = (column.to_numpy() for column in needed.columns)
+        probes = np.quantile(places, (1 + recall) / 2, method="higher")
+        return Reach(int(probes), float(np.quantile(np.where(places <= probes, depths, 1.0), recall)))
+
+    def recall(self, queries: DataFrame, k: int, reach: Reach, sample: int = 1000) -> float:
         """How many of the exact neighbours of at most ``sample`` queries :meth:`search` finds; 1 if there are none."""
-        chosen = stored(_some(queries, sample), "recall-queries")
-        found = self.search(chosen, k, share).select("query_id", "vec_id", F.lit(1.0).alias("found")).distinct()
-        both = self.search(chosen, k, 1.0).join(found, ["query_id", "vec_id"], "left")
+        chosen = _some(queries, sample)
+        found = self.search(chosen, k, reach).select("query_id", "vec_id", F.lit(1.0).alias("found")).distinct()
+        both = self.search(chosen, k, Reach()).join(found, ["query_id", "vec_id"], "left")
         return both.agg(F.coalesce(F.avg(F.zeroifnull("found")), F.lit(1.0))).first()[0]
 
-    def _nearest(self, queries: DataFrame, k: int, share: float) -> DataFrame:
-        # Of several vectors under one query id, the least is asked for.
-        single = queries.groupBy("id").agg(F.min("vector").alias("vector"))
-        asked, counted = stored_with(_with_prefix(single, self.pivots, self.shape.prefix), "queries", rows=F.count("*"))
-        blocks = {
-            "block": max(1, math.ceil(self.size / self.shape.block_rows)),
-            "query_block": max(1, math.ceil(counted["rows"] / self.shape.block_rows)),
-        }
-        tasks = min(math.prod(blocks.values()), shuffle_partitions(queries.sparkSession))
-        pivots = len(self.pivots)
-
-        def dealt(rows: DataFrame, own: str, other: str):
-            placed = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks[own])).cast("int"))
-            repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
-            return repeated.repartition(tasks, *blocks).groupBy(*blocks)
+    def visits(self, queries: DataFrame, reach: Reach) -> DataFrame:
+        """Each query once for every ``block`` that it travels to. Their number is the cost of a search."""
+
+        def blocks_of(cell: Column) -> Column:
+            start, end = self._offset(cell), self._offset(cell + 1)
+            return F.sequence(self._block_at(start), self._block_at(F.greatest(start, end - 1)))
+
+        probing = queries.withColumn("cells", _nearest_pivots(self.pivots, reach.probes))
+        blocks = F.array_distinct(F.flatten(F.transform("cells", blocks_of)))
+        return probing.select(*queries.columns, F.explode(blocks).alias("block"))
+
+    def _offset(self, cell: Column) -> Column:
+        return F.get(constant(self.cell_offsets.tolist(), "array<long>"), cell.cast("int"))
+
+    def _block_at(self, position: Column) -> Column:
+        size = max(int(self.cell_offsets[-1]), 1)
+        blocks = math.ceil(size / self.shape.block_rows)
+        return F.least(F.floor(position * (blocks / size)), F.lit(blocks - 1))
+
+    def _entries_in_blocks(self) -> DataFrame:
+        start, end = self._offset(F.col("prefix")[0]), self._offset(F.col("prefix")[0] + 1)
+        return self.entries.withColumn("block", self._block_at(start + F.pmod(F.xxhash64("id"), end - start)))
+
+    def _nearest(self, queries: DataFrame, k: int, reach: Reach) -> DataFrame:
+        asked = stored(queries.withColumn("prefix", _nearest_pivots(self.pivots, self.shape.prefix)), "queries")
+        visits = self.visits(asked, reach)
+        # The visitors of a popular block are divided into parts, and each part gets a copy of the block.
+        parts = F.ceil(F.count("*") / self.shape.block_rows).alias("parts")
+        loads = stored(visits.groupBy("block").agg(parts), "block-loads")
+        visitors = lookup(visits, loads, ["block"], "inner", salt_by="id")
+        visited = self._entries_in_blocks().join(loads, "block")
+        pivots, share = len(self.pivots), reach.share
+
+        def dealt(rows: DataFrame, part: Column):
+            # Both sides stem from the loads, so their columns need aliases of their own to be told apart.
+            own = [F.col(name).alias(name) for name in ("id", "vector", "prefix", "block")]
+            # Searching is slow for its bytes, so the tasks are not left to be sized by bytes.
+            tasks = shuffle_partitions(rows.sparkSession)
+            return rows.select(*own, part.alias("part")).repartition(tasks, "block", "part").groupBy("block", "part")
 
         def search_block(block_queries: pa.Table, entries: pa.Table) -> pa.Table:
             return _search_block(block_queries, entries.sort_by("id"), pivots, k, share)
 
         found = (
-            dealt(asked, "query_block", "block")
-            .cogroup(dealt(self.entries, "block", "query_block"))
-            .applyInArrow(search_block, "query_id long, vec_id long, score double, depth double")
+            dealt(visitors, F.pmod(F.xxhash64("id"), "parts"))
+            .cogroup(dealt(visited, F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+            .applyInArrow(search_block, "query_id long, vec_id long, score double, depth double, cell short")
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score", "depth").where(F.col("rank") <= k)
+        return found.select("query_id", rank.alias("rank"), *found.columns[1:]).where(F.col("rank") <= k)
+
+
+def _one_per_id(queries: DataFrame) -> DataFrame:
+    return queries.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def _some(queries: DataFrame, count: int) -> DataFrame:
-    return queries.orderBy(F.xxhash64("id")).limit(count)
+    return stored(_one_per_id(queries).orderBy(F.xxhash64("id")).limit(count), "sampled-queries")
+
+
+def _chained(pivots: np.ndarray) -> np.ndarray:
+    """The pivots in an order in which each is followed by the most similar one that is left."""
+    left, order, current = np.ones(len(pivots), bool), [], 0
+    while left.any():
+        order.append(current)
+        left[current] = False
+        current = np.argmax(np.where(left, pivots @ pivots[current], -np.inf))
+    return pivots[order]
+
 
+def _nearest_pivots(pivots: np.ndarray, count: int | None = None) -> Column:
+    """The numbers of the ``count`` pivots nearest to the column ``vector``, or of all, the nearest first."""
 
-def _with_prefix(vectors: DataFrame, pivots: np.ndarray, prefix: int) -> DataFrame:
     @F.arrow_udf("array<short>")
     def nearest_pivots(column: pa.Array) -> pa.Array:
-        width = min(prefix, len(pivots))
+        width = len(pivots[:count])
         flat = np.concatenate([np.empty(0, np.int16), *_prefixes(column, pivots, width)], axis=None)
         return pa.ListArray.from_arrays(np.arange(len(column) + 1) * width, flat)
 
-    return vectors.withColumn("prefix", nearest_pivots("vector"))
+    return nearest_pivots("vector")
 
 
 @runs_on_executors
@@ -182,10 +252,10 @@ def _search_block(queries: pa.Table, entries: pa.Table, pivots: int, k: int, sha
     def prefixes(table: pa.Table) -> np.ndarray:
         return table["prefix"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
 
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0))]
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0), np.empty(0, np.int16))]
     if len(queries) and len(entries):
         size, ids, vectors = len(entries), entries["id"].to_numpy(), _matrix(entries["vector"].combine_chunks())
-        files, in_id_order = InvertedFiles(prefixes(entries), pivots), np.arange(size)
+        files, cells, in_id_order = InvertedFiles(prefixes(entries), pivots), prefixes(entries)[:, 0], np.arange(size)
         wanted = min(size, max(math.ceil(share * size), _LEAST_CANDIDATES_PER_NEIGHBOUR * k))
         asked = _matrix(queries["vector"].combine_chunks(), vectors.shape[1])
         for query_id, query, prefix in zip(queries["id"].to_numpy(), asked, prefixes(queries)):
@@ -196,6 +266,6 @@ def _search_block(queries: pa.Table, entries: pa.Table, pivots: int, k: int, sha
                 good = ~(scores < np.partition(scores, -k)[-k])
                 places, scores = places[good], scores[good]
             best = np.lexsort((closest[places], -scores))[:k]
-            chosen = places[best]
-            found.append((np.full(len(best), query_id), ids[closest[chosen]], scores[best], (chosen + 1) / size))
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score", "depth"])
+            rows, depths = closest[places[best]], (places[best] + 1) / size
+            found.append((np.full(len(best), query_id), ids[rows], scores[best], depths, cells[rows]))
+    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score", "depth", "cell"])

@@ -85,7 +85,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = corpus_table(spark, data_dir, "embeddings")
     index = PermutationIndex.build(embeddings)
     queries = usable_vectors(embeddings.where(F.col("vec_id") % _QUERY_EVERY == 0))
-    return index.search(queries, _NEIGHBOURS, index.share_for_recall(queries, _NEIGHBOURS))
+    return index.search(queries, _NEIGHBOURS, index.reach_for_recall(queries, _NEIGHBOURS))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from motefield.llm.neighbours import IndexShape, InvertedFiles, PermutationIndex, usable_vectors
+from motefield.llm.neighbours import IndexShape, InvertedFiles, PermutationIndex, Reach, usable_vectors
 from tests.comparison import rows_of
 from tests.llm.corpora import table, with_clashes
 
@@ -27,15 +27,15 @@ def test_recall_against_brute_force_while_scoring_a_minority(spark, spread):
     rows = table(spark, list(enumerate(vectors.tolist())), SCHEMA)
     index = PermutationIndex.build(rows, IndexShape(pivots=256, prefix=32, block_rows=700))
     queries = usable_vectors(rows.where("vec_id % 4 = 0"))
-    share = index.share_for_recall(queries, 10)
-    found = rows_of(index.search(queries, 10, share))
+    reach = index.reach_for_recall(queries, 10)
+    found = rows_of(index.search(queries, 10, reach))
 
     products = vectors @ vectors.T
     np.fill_diagonal(products, -np.inf)
     exact = {(query, other) for query in range(0, 3000, 4) for other in np.argsort(-products[query])[:10]}
     recall = len(exact & {(query, other) for query, _, other, _ in found}) / len(exact)
-    assert share < 0.5 and recall >= 0.9
-    assert index.recall(queries, 10, share) == pytest.approx(recall)
+    assert reach.share < 0.5 and recall >= 0.9
+    assert index.recall(queries, 10, reach) == pytest.approx(recall)
     assert [score for *_, score in found] == pytest.approx([products[query, other] for query, _, other, _ in found])
 
 
@@ -44,7 +44,8 @@ def test_ties_unusable_vectors_and_too_few_candidates(spark):
     rows = [(0, [1.0, 0.0]), (4, [2.0, 5.0]), (2, [2.0, 5.0]), (3, [-1.0]), (None, [9.0, 9.0])]
     rows += enumerate(unusable, 10)
     vectors = with_clashes(table(spark, rows, SCHEMA), "vector", "prefix")
-    found = PermutationIndex.build(vectors).search(usable_vectors(vectors.where("vec_id % 10 = 0")), 20, 0.1)
+    queries = usable_vectors(vectors.where("vec_id % 10 = 0"))
+    found = PermutationIndex.build(vectors).search(queries, 20, Reach(probes=1, share=0.1))
     assert rows_of(found) == [(0, 1, 2, 2.0), (0, 2, 4, 2.0), (0, 3, 3, -1.0)]
 
 
@@ -52,14 +53,28 @@ def test_of_many_copies_the_smallest_ids_are_found(spark):
     others = np.random.default_rng(2).normal(0, 0.1, (200, 3)).tolist()
     rows = table(spark, list(enumerate([[0.3, 0.7, 0.9]] * 100 + others)), SCHEMA)
     index = PermutationIndex.build(rows, IndexShape(pivots=32, prefix=8, block_rows=100))
-    assert rows_of(index.search(usable_vectors(rows.where("vec_id = 1")), 3, 0.05), "rank", "vec_id") == [
-        (1, 0),
-        (2, 2),
-        (3, 3),
-    ]
+    found = index.search(usable_vectors(rows.where("vec_id = 1")), 3, Reach(probes=1, share=0.05))
+    assert rows_of(found, "rank", "vec_id") == [(1, 0), (2, 2), (3, 3)]
+
+
+def test_among_clusters_a_query_visits_few_blocks(spark, either_plan):
+    random = np.random.default_rng(3)
+    centres = random.normal(size=(40, 32))
+    vectors = (centres / np.linalg.norm(centres, axis=1, keepdims=True)).repeat(100, axis=0)
+    vectors += random.normal(0, 0.05, vectors.shape)
+    rows = table(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    index = PermutationIndex.build(rows, IndexShape(pivots=256, prefix=16, block_rows=100))
+    queries = usable_vectors(rows.where("vec_id % 8 = 0"))
+    reach = index.reach_for_recall(queries, 10)
+
+    products = vectors @ vectors.T
+    np.fill_diagonal(products, -np.inf)
+    exact = {(query, other) for query in range(0, 4000, 8) for other in np.argsort(-products[query])[:10]}
+    assert len(exact & set(rows_of(index.search(queries, 10, reach), "query_id", "vec_id"))) >= 0.9 * len(exact)
+    assert index.visits(queries, reach).count() < 0.2 * 500 * 40
 
 
 def test_an_empty_index_finds_nothing(spark):
     index = PermutationIndex.build(table(spark, [], SCHEMA))
     queries = usable_vectors(table(spark, [(1, [1.0])], SCHEMA))
-    assert index.search(queries, 5, index.share_for_recall(queries, 5)).count() == 0
+    assert index.search(queries, 5, index.reach_for_recall(queries, 5)).count() == 0
