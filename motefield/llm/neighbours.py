@@ -124,8 +124,8 @@ class PermutationIndex:
         both = self.search(chosen, k, Reach()).join(found, ["query_id", "vec_id"], "left")
         return both.agg(F.coalesce(F.avg(F.zeroifnull("found")), F.lit(1.0))).first()[0]
 
-    def visits(self, queries: DataFrame, reach: Reach) -> DataFrame:
-        """Each query once for every ``block`` that it travels to. Their number is the cost of a search."""
+    def with_blocks(self, queries: DataFrame, reach: Reach) -> DataFrame:
+        """Add the ``blocks`` that each query travels to. Their number is the cost of a search."""
 
         def blocks_of(cell: Column) -> Column:
             start, end = self._offset(cell), self._offset(cell + 1)
@@ -133,7 +133,7 @@ class PermutationIndex:
 
         probing = queries.withColumn("cells", _nearest_pivots(self.pivots, reach.probes))
         blocks = F.array_distinct(F.flatten(F.transform("cells", blocks_of)))
-        return probing.select(*queries.columns, F.explode(blocks).alias("block"))
+        return probing.select(*queries.columns, blocks.alias("blocks"))
 
     def _offset(self, cell: Column) -> Column:
         return F.get(constant(self.cell_offsets.tolist(), "array<long>"), cell.cast("int"))
@@ -148,8 +148,8 @@ class PermutationIndex:
         return self.entries.withColumn("block", self._block_at(start + F.pmod(F.xxhash64("id"), end - start)))
 
     def _nearest(self, queries: DataFrame, k: int, reach: Reach) -> DataFrame:
-        asked = stored(queries.withColumn("prefix", _nearest_pivots(self.pivots, self.shape.prefix)), "queries")
-        visits = self.visits(asked, reach)
+        asked = self.with_blocks(queries.withColumn("prefix", _nearest_pivots(self.pivots, self.shape.prefix)), reach)
+        visits = stored(asked, "queries").select("id", "vector", "prefix", F.explode("blocks").alias("block"))
         # The visitors of a popular block are divided into parts, and each part gets a copy of the block.
         parts = F.ceil(F.count("*") / self.shape.block_rows).alias("parts")
         loads = stored(visits.groupBy("block").agg(parts), "block-loads")
@@ -235,16 +235,18 @@ class InvertedFiles:
     def __init__(self, prefixes: np.ndarray, pivots: int):
         self._size, self._width = prefixes.shape
         postings = np.argsort(prefixes, axis=None, kind="stable")
-        ends = offsets_of(np.bincount(prefixes.ravel(), minlength=pivots))[1:-1]
-        self._rows, self._places = (np.split(part, ends) for part in np.divmod(postings, self._width))
+        rows, places = np.divmod(postings, self._width)
+        self._lengths = np.bincount(prefixes.ravel(), minlength=pivots)
+        ends = offsets_of(self._lengths)[1:-1]
+        self._rows, self._places = np.split(rows, ends), np.split(places.astype(np.int16), ends)
 
     def footrule(self, prefix: np.ndarray) -> np.ndarray:
         """Every row's distance to a query. A pivot missing from a prefix counts as just after its end."""
         files = prefix.tolist()
-        rows = [self._rows[pivot] for pivot in files]
-        own_places = np.repeat(np.arange(self._width), [len(posted) for posted in rows])
+        rows = np.concatenate([self._rows[pivot] for pivot in files])
+        own_places = np.arange(self._width, dtype=np.int16).repeat(self._lengths[prefix])
         later = np.maximum(np.concatenate([self._places[pivot] for pivot in files]), own_places)
-        saved = np.bincount(np.concatenate(rows), self._width - later, self._size).astype(np.int64)
+        saved = np.bincount(rows, self._width - later, self._size).astype(np.int64)
         return self._width * (self._width + 1) - 2 * saved
 
 

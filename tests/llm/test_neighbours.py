@@ -71,7 +71,7 @@ def test_among_clusters_a_query_visits_few_blocks(spark, either_plan):
     np.fill_diagonal(products, -np.inf)
     exact = {(query, other) for query in range(0, 4000, 8) for other in np.argsort(-products[query])[:10]}
     assert len(exact & set(rows_of(index.search(queries, 10, reach), "query_id", "vec_id"))) >= 0.9 * len(exact)
-    assert index.visits(queries, reach).count() < 0.2 * 500 * 40
+    assert sum(len(row.blocks) for row in index.with_blocks(queries, reach).collect()) < 0.2 * 500 * 40
 
 
 def test_an_empty_index_finds_nothing(spark):
