@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motefield.operators.ordered import OrderedGroups, row_number
-from motefield.operators.skew import lookup
+from motefield.operators.skew import salted_join
 from motefield.sources.csv_files import LOG_OPTIONS
 from motefield.sources.files import FileSystem
 
@@ -59,7 +59,7 @@ class GroupLogs:
         in_order = OrderedGroups(lines.select("log", "logged_at"), ["log"], ["logged_at", "file", "place"])
         reader = self.spark.read.schema("log STRING, group_name STRING")
         groups = reader.parquet(f"{self.path}/groups", recursiveFileLookup=True).distinct()
-        named = lookup(in_order.annotate(lines, line_no=row_number()), groups, ["log"], salt_by="line_no", like=lines)
+        named = salted_join(in_order.annotate(lines, line_no=row_number()), groups, in_order.hot, "left", "line_no")
         return named.drop("log", "file", "place").fillna("")
 
     def _move_in(self, written: str, part: str, name: str) -> None:
