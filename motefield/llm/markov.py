@@ -1,7 +1,8 @@
 """Variable-order Markov models over the bytes of short strings, with Witten-Bell smoothing.
 
 A gram is up to seven symbols packed into a long, the last symbol in the lowest bits. No symbol is zero, so grams of
-different lengths never collide, and dropping the last symbol gives the gram's context.
+different lengths never collide, and dropping the last symbol gives the gram's context. A context followed by a zero
+stands for its escape: the share that it leaves to the next shorter context.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from motefield.llm.arrays import offsets_of, ranges, run_starts
+from motefield.llm.arrays import offsets_of, ranges
 from motefield.shipping import runs_on_executors
 
 SYMBOL_BITS = 9
+LAST_SYMBOL = (1 << SYMBOL_BITS) - 1
 MAX_ORDER = 6
 
 _END, _START = 257, 258
@@ -36,6 +38,11 @@ def grams_by_length(strings: Sequence[bytes], order: int) -> Iterator[np.ndarray
         yield grams
 
 
+def suffix_masks(order: int) -> list[int]:
+    """For contexts of 0 to ``order`` symbols, the bits that a gram of that length keeps of a longer one."""
+    return [(1 << SYMBOL_BITS * length) - 1 for length in range(1, order + 2)]
+
+
 @dataclass(frozen=True)
 class MarkovModel:
     """P(symbol | context) = share(gram) + escape(context) * P(symbol | shorter context), in sorted tables."""
@@ -50,12 +57,12 @@ class MarkovModel:
     def from_shares(cls, order: int, grams: np.ndarray, shares: np.ndarray) -> MarkovModel:
         """A gram's share is its count over its context's count plus number of different followers.
 
-        Whatever a context's listed grams leave goes to the shorter context, so any subset of grams is a proper model.
+        The escapes are listed among the ``grams``.
         """
         by_gram = np.argsort(grams)
         grams, shares = grams[by_gram], shares[by_gram]
-        opens = run_starts(grams >> SYMBOL_BITS)
-        return cls(order, grams, shares, grams[opens] >> SYMBOL_BITS, 1 - np.bincount(np.cumsum(opens) - 1, shares))
+        escape = grams & LAST_SYMBOL == 0
+        return cls(order, grams[~escape], shares[~escape], grams[escape] >> SYMBOL_BITS, shares[escape])
 
     def mean_log_likelihood(self, strings: Sequence[bytes]) -> np.ndarray:
         """The natural logarithm of each string's probability, per symbol; the end of a string is a symbol."""
@@ -66,6 +73,20 @@ class MarkovModel:
             probability = _find(self.grams, self.shares, grams, missing=0.0) + escape * probability
         return np.add.reduceat(np.log(probability), offsets_of(sizes)[:-1]) / sizes
 
+    def longest_listed(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The length of each gram's longest listed suffix, and the probability of its last symbol by that suffix.
+
+        This is exact for a part of a model too, if that lists the suffixes and the context of each of its grams.
+        """
+        lengths, probability = np.zeros(len(grams), np.int32), np.full(len(grams), 1 / _PREDICTED_SYMBOLS)
+        for mask in suffix_masks(self.order):
+            share = _find(self.grams, self.shares, grams & mask, missing=np.nan)
+            escape = _find(self.contexts, self.escapes, (grams & mask) >> SYMBOL_BITS, missing=1.0)
+            listed = ~np.isnan(share)
+            probability = np.where(listed, share + escape * probability, probability)
+            lengths += listed
+        return lengths, probability
+
 
 def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
     if not len(keys):

@@ -2,12 +2,14 @@
 
 The URLs that the rules allow train one model and those they block another. A URL's score is the difference of its
 log-likelihoods per character, which a logistic curve, fitted on held-out URLs, turns into the chance of a block.
+
+The models keep every gram. The frequent ones travel with the tasks, and the others are joined from a stored table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
@@ -15,9 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motefield.llm.frames import packed, stored, unpacked, utf8
-from motefield.llm.markov import MAX_ORDER, SYMBOL_BITS, MarkovModel, grams_by_length
+from motefield.llm.arrays import run_starts
+from motefield.llm.frames import packed, stored, stored_with, unpacked, utf8
+from motefield.llm.markov import LAST_SYMBOL, MAX_ORDER, SYMBOL_BITS, MarkovModel, grams_by_length, suffix_masks
 from motefield.llm.url_rules import Rule, lower_ascii, with_longest_fit
+from motefield.operators.skew import lookup
 from motefield.shipping import runs_on_executors
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -25,19 +29,37 @@ _CALIBRATION_FOLDS = 5
 _SCORE_DECIMALS = 3
 _URLS_AT_ONCE = 4096
 _NEWTON_STEPS = 100
+_CLASSES = ("accepted", "rejected")
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Models of accepted and rejected URLs, and the calibration of their difference."""
+    """Models of accepted and rejected URLs, and the calibration of their difference.
+
+    If ``accepted`` and ``rejected`` hold only the frequent grams, ``shares`` has every ``gram`` with its two shares.
+    """
 
     accepted: MarkovModel
     rejected: MarkovModel
     slope: float = 0.0
     intercept: float = 0.0
+    shares: DataFrame | None = None
+
+    def with_log_ratio(self, rows: DataFrame, url: str = "url") -> DataFrame:
+        """Add ``log_ratio``: the log-likelihood per character as a rejected URL less that as an accepted one.
+
+        Null is the empty URL.
+        """
+        if self.shares is None:
+            return rows.withColumn("log_ratio", self.log_ratio(F.col(url)))
+        keyed = packed(rows, url=_modelled(F.col(url)))
+        ratios = _joined_ratios(keyed.select("url").distinct(), self.accepted, self.rejected, self.shares)
+        return unpacked(lookup(keyed, ratios, ["url"], salt_by="url"), "log_ratio")
 
     def log_ratio(self, url: Column) -> Column:
-        """The log-likelihood per character as a rejected URL less that as an accepted one. Null is the empty URL."""
+        """The ratio of :meth:`with_log_ratio` as an expression. Raises ``ValueError`` if the model needs a join."""
+        if self.shares is not None:
+            raise ValueError("the rare grams of this model are in a table; use with_log_ratio")
         accepted, rejected = self.accepted, self.rejected
 
         @F.arrow_udf("double")
@@ -56,29 +78,34 @@ class UrlModel:
 def fit_url_model(examples: DataFrame, order: int = 4, max_grams: int = 1_000_000) -> UrlModel:
     """Learn from all rows with a ``url`` and a non-null boolean ``rejected``.
 
-    Every gram of every example is counted. The model holds the ``max_grams`` most frequent, which makes its order vary
-    with the evidence and bounds its size; rarer grams are predicted from shorter contexts. A fifth of the distinct
-    URLs, scored by models that did not see them, give the calibration.
+    Every gram of every example is counted and kept. The ``max_grams`` most frequent grams and contexts are held in
+    memory and the others are looked up by joins, so that number divides the work and does not change the scores. A
+    fifth of the distinct URLs, scored by models that did not see them, give the calibration.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
     held_out = F.pmod(F.xxhash64(_modelled(F.col("url"))), F.lit(_CALIBRATION_FOLDS)) == 0
     labelled = examples.where(F.col("rejected").isNotNull()).select("url", "rejected", held_out.alias("held_out"))
-    shares = _gram_shares(labelled, order, max_grams)
-    grams = shares["gram"].to_numpy()
-    models = {name: MarkovModel.from_shares(order, grams, shares[name].to_numpy()) for name in shares.column_names[1:]}
+    shares, figures = stored_with(_gram_shares(labelled, order), "url-grams", rows=F.count("*"))
+    fits = figures["rows"] <= max_grams
+    # In this order a gram comes after its suffixes and their escapes, so whatever is held can be scored without a join.
+    held = (shares if fits else shares.orderBy(F.desc("all"), "gram").limit(max_grams)).drop("all").toArrow()
+
+    def model_of(*names: str) -> UrlModel:
+        models = (MarkovModel.from_shares(order, held["gram"].to_numpy(), held[name].to_numpy()) for name in names)
+        return UrlModel(*models, shares=None if fits else shares.select("gram", *names).toDF("gram", *_CLASSES))
 
-    trial = UrlModel(models["accepted_trial"], models["rejected_trial"])
     histogram = (
-        labelled.where("held_out")
-        .select("rejected", F.round(trial.log_ratio(F.col("url")), _SCORE_DECIMALS).alias("score"))
+        model_of("accepted_trial", "rejected_trial")
+        .with_log_ratio(labelled.where("held_out"))
+        .select("rejected", F.round("log_ratio", _SCORE_DECIMALS).alias("score"))
         .groupBy("score")
         .agg(F.count_if("rejected").alias("rejected"), F.count_if(~F.col("rejected")).alias("accepted"))
         .toArrow()
         .sort_by("score")
     )
-    curve = _platt_scaling(*(column.to_numpy() for column in histogram.columns))
-    return UrlModel(models["accepted"], models["rejected"], *curve)
+    slope, intercept = _platt_scaling(*(column.to_numpy() for column in histogram.columns))
+    return replace(model_of(*_CLASSES), slope=slope, intercept=intercept)
 
 
 def filter_urls(
@@ -102,7 +129,7 @@ def filter_urls(
         model = fit_url_model(stored(examples, "ruled-urls"))
     by_model = F.when(F.col("block_chance") > threshold, "block").otherwise("allow")
     judged = (
-        ruled.withColumn("log_ratio", model.log_ratio(F.col("url")))
+        model.with_log_ratio(ruled)
         .withColumn("block_chance", model.block_chance(F.col("log_ratio")))
         .withColumns({"rule": F.col("fit.rule"), "verdict": F.coalesce("fit.verdict", by_model)})
     )
@@ -114,8 +141,11 @@ def _modelled(url: Column) -> Column:
     return utf8(F.regexp_replace(lower_ascii(url), "^[a-z][a-z0-9+.-]*://", ""))
 
 
-def _gram_shares(labelled: DataFrame, order: int, max_grams: int) -> pa.Table:
-    """The frequent grams with their shares in four models: of either class, with and without the held-out URLs."""
+def _gram_shares(labelled: DataFrame, order: int) -> DataFrame:
+    """Every gram and escape with its share in four models: of either class, with and without the held-out URLs.
+
+    ``all`` is how often the gram, or the escape's context, occurs.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (counts for batch in batches for counts in _count_grams(batch, order))
@@ -129,22 +159,94 @@ def _gram_shares(labelled: DataFrame, order: int, max_grams: int) -> pa.Table:
     }
     # A context has at most one row per symbol.
     context = Window.partitionBy(F.shiftright("gram", SYMBOL_BITS))
-    shares = {
-        name: F.zeroifnull(F.col(name) / (F.sum(name).over(context) + F.count(name).over(context))) for name in subsets
-    }
+    followers = {name: F.count(name).over(context) for name in subsets}
+    weights = {name: F.sum(name).over(context) + followers[name] for name in subsets}
+    share = F.struct("gram", "all", *(F.zeroifnull(F.col(name) / weights[name]).alias(name) for name in subsets))
+    escape = F.struct(
+        F.col("gram").bitwiseAND(~LAST_SYMBOL).alias("gram"),
+        F.sum("all").over(context).alias("all"),
+        *(F.coalesce(followers[name] / weights[name], F.lit(1.0)).alias(name) for name in subsets),
+    )
+    opens_context = F.col("gram") == F.min("gram").over(context)
     return (
         labelled.withColumn("url", _modelled(F.col("url")))
         .mapInArrow(count, "gram long, count long, rejected boolean, held_out boolean")
         .groupBy("gram")
         .agg(F.sum("count").alias("all"), *(F.sum(F.when(its, F.col("count"))).alias(n) for n, its in subsets.items()))
-        .withColumns(shares)
-        .orderBy(F.desc("all"), "gram")
-        .limit(max_grams)
-        .drop("all")
-        .toArrow()
+        .select(F.array(share, F.when(opens_context, escape)).alias("entries"))
+        .select(F.inline("entries"))
+        .where(F.col("gram").isNotNull())
     )
 
 
+def _joined_ratios(urls: DataFrame, accepted: MarkovModel, rejected: MarkovModel, shares: DataFrame) -> DataFrame:
+    """The ``log_ratio`` of each distinct modelled ``url``. A rare gram is worked out once for all URLs."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _URLS_AT_ONCE):
+                yield from _url_terms(batch.slice(start, _URLS_AT_ONCE), accepted, rejected)
+
+    numbered = stored(urls.withColumn("id", F.monotonically_increasing_id()), "distinct-urls")
+    terms = stored(numbered.mapInArrow(split, "id long, gram long, count long, ratio double"), "url-terms")
+    rare = terms.where(F.col("gram").isNotNull()).drop("ratio")
+    ratios = _gram_ratios(rare.select("gram").distinct(), accepted, rejected, shares)
+    scored = lookup(rare, ratios, ["gram"], salt_by="id").unionByName(terms.where(F.col("gram").isNull()))
+    # Decimals add up to the same in any order.
+    total = F.sum((F.col("count") * F.col("ratio")).cast("decimal(28, 15)")).cast("double")
+    totals = scored.groupBy("id").agg(total.alias("total"))
+    log_ratio = F.col("total") / (F.length("url") + 1)
+    return stored(numbered.join(totals, "id").select("url", log_ratio.alias("log_ratio")), "url-ratios")
+
+
+def _url_terms(urls: pa.RecordBatch, accepted: MarkovModel, rejected: MarkovModel) -> Iterator[pa.RecordBatch]:
+    """Per URL, a row with the summed ``ratio`` of the grams in memory, and the ``count`` of each other ``gram``."""
+    strings, ids = urls["url"].to_pylist(), urls["id"].to_numpy()
+    owners = np.repeat(np.arange(len(ids)), [len(string) + 1 for string in strings])
+    *_, grams = grams_by_length(strings, accepted.order)
+    (lengths, as_accepted), (_, as_rejected) = accepted.longest_listed(grams), rejected.longest_listed(grams)
+    rare = lengths <= accepted.order
+    sums = np.bincount(owners, np.where(rare, 0, np.log(as_rejected) - np.log(as_accepted)))
+    yield pa.record_batch({"id": ids, "gram": pa.nulls(len(ids), "int64"), "count": np.ones_like(ids), "ratio": sums})
+
+    places = np.flatnonzero(rare)[np.lexsort((grams[rare], owners[rare]))]
+    owners, grams = owners[places], grams[places]
+    starts = np.flatnonzero(run_starts(owners) | run_starts(grams))
+    counts = {"id": ids[owners[starts]], "gram": grams[starts], "count": np.diff(starts, append=len(grams))}
+    yield pa.record_batch({**counts, "ratio": pa.nulls(len(starts), "float64")})
+
+
+def _gram_ratios(grams: DataFrame, accepted: MarkovModel, rejected: MarkovModel, shares: DataFrame) -> DataFrame:
+    """The log ``ratio`` of each ``gram``, begun with the suffixes in memory and completed from the table."""
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            some = batch["gram"].to_numpy()
+            (lengths, as_accepted), (_, as_rejected) = accepted.longest_listed(some), rejected.longest_listed(some)
+            yield pa.record_batch({"gram": some, "listed": lengths, "accepted": as_accepted, "rejected": as_rejected})
+
+    begun = stored(grams.mapInArrow(begin, "gram long, listed int, accepted double, rejected double"), "rare-grams")
+    # Each suffix takes two steps: its escape scales the probability so far, and then its share is added.
+    masks = [bits for mask in suffix_masks(accepted.order) for bits in (mask & ~LAST_SYMBOL, mask)]
+    step = F.explode(F.sequence(2 * F.col("listed"), F.lit(len(masks) - 1))).alias("step")
+    key = F.col("gram").bitwiseAND(F.get(F.lit(masks), "step"))
+    wanted = begun.select("gram", step).withColumn("key", key)
+    found = lookup(wanted, shares.withColumnRenamed("gram", "key"), ["key"], "inner", salt_by="gram")
+
+    def probability(name: str) -> Column:
+        def at(number: int) -> Column:
+            return F.max(F.when(F.col("step") == number, F.col(name)))
+
+        so_far = at(-1)
+        for number in range(0, len(masks), 2):
+            so_far = F.coalesce(at(number), F.lit(1.0)) * so_far + F.zeroifnull(at(number + 1))
+        return so_far
+
+    steps = begun.select("gram", F.lit(-1).alias("step"), *_CLASSES).unionByName(found.drop("key"))
+    ratio = F.log(probability("rejected")) - F.log(probability("accepted"))
+    return stored(steps.groupBy("gram").agg(ratio.alias("ratio")), "gram-ratios")
+
+
 @runs_on_executors
 def _count_grams(batch: pa.RecordBatch, order: int) -> Iterator[pa.RecordBatch]:
     labels, folds = (batch[name].to_numpy(zero_copy_only=False) for name in ("rejected", "held_out"))

@@ -6,8 +6,9 @@ from collections import Counter
 import pytest
 
 from motefield.llm.queries import URL_RULES
+from motefield.llm.saved import load_model, save_model
 from motefield.llm.url_rules import Rule
-from motefield.llm.urls import filter_urls, fit_url_model
+from motefield.llm.urls import UrlModel, filter_urls, fit_url_model
 from tests.comparison import rows_of, values_of
 from tests.llm.corpora import assert_clashes_kept, prose, table, with_clashes
 
@@ -64,6 +65,24 @@ def test_the_models_are_witten_bell_estimates_over_all_examples(spark):
         assert found == pytest.approx([witten_bell(training, probe, 3) for probe in probes])
 
 
+@pytest.mark.parametrize("order, max_grams", [(4, 40), (6, 1)])
+def test_scores_do_not_depend_on_how_many_grams_are_in_memory(spark, tmp_path, crowded, order, max_grams):
+    # Made-up URLs, most of whose grams occur once.
+    accepted = [f"a.org/{prose(number, 1)}" for number in range(12)]
+    rejected = [f"{prose(number, 1)}.com/b" for number in range(12, 24)]
+    examples = table(spark, [(url, url in rejected) for url in accepted + rejected], "url string, rejected boolean")
+    probes = [accepted[0], *[rejected[0]] * 50, "a.org/new", "z" * 60, "", None]
+    whole, split = (fit_url_model(examples, order, most) for most in (1_000_000, max_grams))
+    assert len(split.accepted.grams) <= max_grams < len(whole.accepted.grams)
+    assert (split.slope, split.intercept) == pytest.approx((whole.slope, whole.intercept))
+
+    save_model(spark, split, f"{tmp_path}/model")
+    ratios = {url: witten_bell(rejected, url or "", order) - witten_bell(accepted, url or "", order) for url in probes}
+    for model in (whole, load_model(spark, UrlModel, f"{tmp_path}/model")):
+        found = rows_of(filter_urls(pages(spark, probes), [], model), "page_id", "log_ratio")
+        assert [ratio for _, ratio in found] == pytest.approx([ratios[url] for url in probes], abs=1e-12)
+
+
 @pytest.mark.parametrize("max_grams", [1_000_000, 300])
 def test_unruled_urls_are_judged_by_their_likeness(spark, max_grams):
     def made_up(number, domain):
