@@ -19,7 +19,6 @@ from motefield.llm.letters import GAP, letter_chunks
 from motefield.shipping import runs_on_executors
 
 _UNKNOWN = 0
-_MOST_ROWS = np.iinfo(np.uint16).max
 _WORDS_AT_ONCE = 4096
 _SHARE_OF_BEST_EVIDENCE = 0.15
 _LETTER_WEIGHT, _SPREAD = np.uint32(0x01000193), np.uint32(0x9E3779B1)
@@ -70,8 +69,8 @@ class NetShape:
 class ConvNet:
     """The weights, and how to apply and train them.
 
-    Only the buckets that are most common in training own an embedding row, which keeps the network small although
-    collisions are rare. All others, and the padding, share a row of zeros.
+    Every bucket that two or more training texts hold owns an embedding row, so the network grows with the vocabulary
+    and not with the number of buckets. All others, and the padding, share a row of zeros.
     """
 
     def __init__(self, shape: NetShape):
@@ -81,7 +80,7 @@ class ConvNet:
         # All filters are stored at the greatest width, and a narrower one has zeros for its later words.
         self._reach = (np.arange(widths.max())[:, None, None] < widths).astype(np.float32)
         size = (widths.max(), shape.dimensions, len(widths))
-        self.row_of_bucket = np.full(1 << shape.bucket_bits, _UNKNOWN, np.uint16)
+        self.row_of_bucket = np.full(1 << shape.bucket_bits, _UNKNOWN, np.uint32)
         self.embeddings = np.zeros((1, shape.dimensions), np.float32)
         self.filters = random.normal(0, 0.1, size).astype(np.float32) * self._reach
         self.filter_bias = np.zeros(len(widths), np.float32)
@@ -131,9 +130,8 @@ class ConvNet:
         for words in self.shape.encode(examples):
             holders[_distinct(words)] += 1
         shared = np.flatnonzero(holders > 1)
-        common = shared[np.argsort(-holders[shared], kind="stable")[:_MOST_ROWS]]
-        self.row_of_bucket[common] = np.arange(1, len(common) + 1)
-        self.embeddings = np.zeros((len(common) + 1, self.shape.dimensions), np.float32)
+        self.row_of_bucket[shared] = np.arange(1, len(shared) + 1)
+        self.embeddings = np.zeros((len(shared) + 1, self.shape.dimensions), np.float32)
         texts = [self.row_of_bucket.take(words) for words in self.shape.encode(examples)]
         self._start_from_counts(texts, labels)
         # Pooled responses are never negative, so the decision starts halfway between those of the two labels.

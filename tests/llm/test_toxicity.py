@@ -53,6 +53,18 @@ def test_gradients_match_finite_differences():
         assert (loss() - before) / 1e-7 == pytest.approx(np.sum(gradient**2), rel=1e-2)
 
 
+def test_a_rare_insult_is_learned_beside_a_large_vocabulary():
+    # Each made-up harmless word is in more texts than the insult.
+    harmless = [prose(number, 1000) for number in range(40)]
+    examples = [text.encode() for text in harmless * 6 + [f"{INSULTS[0]} {INSULTS[0]}"] * 5]
+    shape = NetShape(steps=50)
+    network = ConvNet(shape).fit(examples, np.repeat([0, 1], [240, 5]))
+    rude, civil = shape.encode([f"{word} {prose(99, 10)} {word}".encode() for word in (INSULTS[0], "tulips")])
+    assert network.probability(rude) > Training().threshold > network.probability(civil)
+    assert len(network.embeddings) > 2**16
+    assert all(network.row_of_bucket[words].all() for words in shape.encode(examples))
+
+
 def test_held_out_documents_are_judged_right(spark, model):
     docs = corpus(spark, range(2000, 2300))
     assert values_of(drop_toxic(docs, model), "doc_id") == [number for number in range(2000, 2300) if number % 5]
