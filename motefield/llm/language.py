@@ -8,7 +8,7 @@ it. A text's language is the one whose bit is set most often, once the expected
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 
 _MAX_TABLE_BYTES = 1 << 28
 _MAX_LANGUAGES = 1 << 16
+_LEAST_SLOT_BITS = 20
+_SLOTS_PER_GRAM = 16
 _GRAMS_PER_COUNT = 1 << 22
 _ROLL = np.uint32(0x9E3779B1)
 # Odd multipliers, one for each hash function of the filters.
@@ -36,17 +38,17 @@ _PROBES = np.array([0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 class FilterShape:
     """Filters of ``2 ** slot_bits`` slots over the n-grams of the given ``orders``, taken inside words and their gaps.
 
-    An n-gram is typical of a language if it makes up at least ``least_share`` of the language's n-grams, which bounds
-    a filter's fill at any corpus size, and is at most ``dominance`` times more frequent in any other language.
+    Every n-gram of a language, however rare, is typical of it unless it is over ``dominance`` times more frequent in
+    another. That keeps quoted foreign words from counting for the language that quotes them. Without ``slot_bits``,
+    fitting sizes the filters by the number of typical n-grams.
     """
 
     orders: tuple[int, ...] = (2, 4)
-    slot_bits: int = 20
-    least_share: float = 4e-6
+    slot_bits: int | None = None
     dominance: float = 4.0
 
     def __post_init__(self):
-        if not self.orders or min(self.orders) < 1 or not 3 <= self.slot_bits <= 28:
+        if not self.orders or min(self.orders) < 1 or not (self.slot_bits is None or 3 <= self.slot_bits <= 28):
             raise ValueError("need n-gram orders of at least 1, and from 3 to 28 slot bits")
 
     def grams(self, chunk: LetterChunk) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -97,39 +99,37 @@ def fit_language_filters(
 ) -> LanguageFilters:
     """Count the n-grams of all rows that have a language and letters, and fill a filter for each language.
 
-    The filters together may take 256 MiB, which at the default size is enough for 2,048 languages.
+    The filters together may take 256 MiB, which by default is enough for 2,048 languages. Filters that reach that size
+    still take all n-grams, and have more false positives.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (counts for batch in batches for counts in _count_grams(batch, shape))
 
-    def fill(typical: pa.Table) -> pa.Table:
-        bits = np.zeros(1 << shape.slot_bits, bool)
-        bits[np.concatenate(list(shape.slots(typical["gram"].to_numpy().view(np.uint32))))] = True
-        return pa.table({"lang": typical["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
-
     examples = docs.select(F.col(language).cast("string").alias("lang"), utf8(text).alias("data")).dropna(subset="lang")
     partial = examples.mapInArrow(count, "lang string, gram int, count long")
     counts = stored(partial.groupBy("lang", "gram").agg(F.sum("count").alias("count")), "language-grams")
     totals = stored(counts.groupBy("lang").agg(F.sum("count").alias("total")), "languages")
-    most = min(8 * (_MAX_TABLE_BYTES >> shape.slot_bits), _MAX_LANGUAGES)
+    least_bits = shape.slot_bits or _LEAST_SLOT_BITS
+    most = min(8 * (_MAX_TABLE_BYTES >> least_bits), _MAX_LANGUAGES)
     languages = tuple(row["lang"] for row in totals.orderBy(F.desc("total"), "lang").take(most + 1))
     if len(languages) > most:
-        raise ValueError(f"too many languages for filters of {shape.slot_bits} slot bits")
+        raise ValueError(f"too many languages for filters of {least_bits} slot bits")
 
     share = F.col("share")
-    filters = (
+    typical = stored(
         counts.join(F.broadcast(totals), "lang")
         .withColumn("share", F.col("count") / F.col("total"))
-        .where(share >= shape.least_share)
         .withColumn("highest", F.max(share).over(Window.partitionBy("gram")))
         .where(share * shape.dominance >= F.col("highest"))
-        .select("lang", "gram")
-        .groupBy("lang")
-        .applyInArrow(fill, "lang string, bits binary")
+        .select("lang", "gram"),
+        "typical-grams",
     )
-    masks, rates = np.zeros((-(-len(languages) // 8), 1 << shape.slot_bits), np.uint8), np.zeros(len(languages))
-    for name, packed_bits in filters.collect():
+    mask_rows = -(-len(languages) // 8)
+    if shape.slot_bits is None:
+        shape = replace(shape, slot_bits=_slot_bits(typical, mask_rows))
+    masks, rates = np.zeros((mask_rows, 1 << shape.slot_bits), np.uint8), np.zeros(len(languages))
+    for name, packed_bits in _filled(typical, shape).collect():
         index, bits = languages.index(name), np.unpackbits(np.frombuffer(packed_bits, np.uint8))
         masks[index // 8] |= bits << index % 8
         rates[index] = bits.mean() ** len(_PROBES)
@@ -154,6 +154,37 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, text: str = "t
     return with_fields(docs, F.when(F.col(text).rlike(r"\p{L}"), identify(utf8(text))).otherwise(undetermined))
 
 
+def _slot_bits(typical: DataFrame, mask_rows: int) -> int:
+    """Room for the language with the most n-grams, at no more than one false positive in 200."""
+    grams = typical.groupBy("lang").count().agg(F.max("count")).first()[0] or 1
+    wanted = max((grams * _SLOTS_PER_GRAM - 1).bit_length(), _LEAST_SLOT_BITS)
+    return min(wanted, (_MAX_TABLE_BYTES // max(mask_rows, 1)).bit_length() - 1)
+
+
+def _filled(typical: DataFrame, shape: FilterShape) -> DataFrame:
+    """Each language's packed ``bits``. Slots are merged into words first, so no task gathers a language's n-grams."""
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for slots in shape.slots(batch["gram"].to_numpy().view(np.uint32)):
+                word, place = np.divmod(slots.astype(np.int64), 64)
+                yield pa.record_batch({"lang": batch["lang"], "word": word, "bits": 1 << 63 - place})
+
+    def fill(used: pa.Table) -> pa.Table:
+        size = 1 << shape.slot_bits - 3
+        words = np.zeros(-(-size // 8), ">i8")
+        words[used["word"].to_numpy()] = used["bits"].to_numpy()
+        return pa.table({"lang": used["lang"][:1], "bits": [words.tobytes()[:size]]})
+
+    return (
+        typical.mapInArrow(locate, "lang string, word long, bits long")
+        .groupBy("lang", "word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy("lang")
+        .applyInArrow(fill, "lang string, bits binary")
+    )
+
+
 def _count_grams(batch: pa.RecordBatch, shape: FilterShape) -> Iterator[pa.RecordBatch]:
     for language in batch["lang"].unique():
         texts = each_value(batch["data"].filter(pc.equal(batch["lang"], language)))

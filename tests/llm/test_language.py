@@ -40,6 +40,16 @@ def test_texts_without_letters_are_undetermined_and_long_ones_count_whole(spark,
     assert_clashes_kept(result)
 
 
+def test_rare_grams_are_kept_and_the_filters_grow_with_them(spark):
+    # A made-up language with a large script, nearly all of whose n-grams occur once.
+    script = prose(1, 50_000, "".join(map(chr, range(0x4E00, 0x5E00))))
+    rows = [(script, "large"), (prose(2, 60_000, ALPHABETS["l0"]), "l0")]
+    fitted = fit_language_filters(table(spark, rows, SCHEMA))
+    found = rows_of(identify_languages(documents(spark, script.split()[:50]), fitted), "lang_pred", "score")
+    assert found == [("large", pytest.approx(1))] * 50
+    assert fitted.shape.slot_bits > 20 and fitted.false_positive_rates.max() < 0.005
+
+
 def test_false_positives_of_crowded_filters_are_taken_off(spark):
     crowded = fit_language_filters(examples(spark), FilterShape(orders=(4,), slot_bits=12))
     assert crowded.false_positive_rates.min() > 0.3
