@@ -15,7 +15,7 @@ from motefield.sources.batch_sink import FolderSink
 from motefield.sources.feed import read_polls, read_snapshots, stream_polls
 from motefield.sources.files import FileSystem
 from motefield.sources.store import RecordStore, read_records
-from motefield.streaming.ingest import IngestService, RawIngestService
+from motefield.streaming.ingest import IngestService, LandingIngestService
 from motefield.streaming.replay import stream_inbox
 
 _STORE = "folder of the record store"
@@ -96,7 +96,7 @@ def ingest_service(spark: SparkSession, options: Namespace) -> None:
     if options.parsed:
         service, feed = IngestService(job, options.state), stream_inbox(spark, options.feed, *IngestService.inputs)
     else:
-        service, feed = RawIngestService(job, options.state), stream_polls(spark, options.feed)
+        service, feed = LandingIngestService(job, options.state), stream_polls(spark, options.feed)
     common.run_stream(service, [feed], options)
 
 

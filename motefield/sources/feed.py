@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motefield.session import intake_bytes
 from motefield.sources import schemas
 
 HTTP_OK = 200
@@ -29,9 +28,11 @@ def read_polls(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def stream_polls(spark: SparkSession, folder: str) -> DataFrame:
-    """Like :func:`read_polls`, with the polls that land later. A backlog is taken in several batches."""
-    reader = spark.readStream.option("maxBytesPerTrigger", intake_bytes(spark))
-    return _parse_landed(reader.text(folder, recursiveFileLookup=True))
+    """Like :func:`read_polls`, with the polls that land later.
+
+    A batch holds all that has landed, because any file may have a page of any cycle.
+    """
+    return _parse_landed(spark.readStream.text(folder, recursiveFileLookup=True))
 
 
 def _parse_landed(lines: DataFrame) -> DataFrame:

@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from motefield.functions.aqi import STANDARD_SCALE, AqiScale
 from motefield.plans.store.delivery import DeliveryPolicy, Outbox, UndeliveredBatches
 from motefield.plans.store.ingest import Ingest
+from motefield.session import intake_bytes
 from motefield.shipping import runs_on_executors
 from motefield.sources import schemas
 from motefield.sources.batch_sink import BatchId, BatchSink
+from motefield.sources.files import save_parquet
 from motefield.sources.store import RecordStore
+from motefield.sources.tables import Table
 from motefield.streaming.job import StreamInput, StreamJob
 from motefield.streaming.replay import DELIVERIES, deliver
+from motefield.workspace import scratch_folder
 
 
 class IngestService(StreamJob):
@@ -58,6 +62,46 @@ class RawIngestService(IngestService):
         self.ingest.add_polls(batch, label)
 
 
+class LandingIngestService(RawIngestService):
+    """The service for a landing folder. It stores a backlog in several writes of whole cycles, the oldest first.
+
+    A write takes as many cycles as fit into the intake limit, and at least one. So the limit never changes a record.
+    """
+
+    def write_batch(self, batch: DataFrame, label: str) -> None:
+        """Ingest the batch part by part, going on after the last part that is complete."""
+        cuts = self._cuts(batch, label)
+        if not cuts:
+            super().write_batch(batch, label)
+            return
+        labels = [f"{label}-{number}" for number in range(len(cuts) + 1)]
+        complete = {write.label for write in self.ingest.outcomes.writes()}
+        done = max((number + 1 for number, name in enumerate(labels) if name in complete), default=0)
+        part = F.size(F.filter(F.lit(cuts), lambda cut: cut <= F.unix_micros("polled_at")))
+        parts = save_parquet(batch.withColumn("part", part), scratch_folder(self.spark, "backlog"), "part")
+        for number in range(done, len(labels)):
+            super().write_batch(parts.where(F.col("part") == number).drop("part"), labels[number])
+
+    def _cuts(self, batch: DataFrame, label: str) -> list[int]:
+        """The cycles, in microseconds, that begin a further part. A repeated batch keeps them under any limit."""
+        noted = Table(self.spark, f"{self.folder}/cuts", "cycle BIGINT")
+        if noted.has_write(label):
+            return sorted(row.cycle for row in noted.read_write(label).collect())
+        if self.ingest.set_aside.has_write(label):
+            return []
+        size = F.zeroifnull(F.sum(F.octet_length(F.coalesce("damaged", "body"))))
+        cycles = batch.groupBy(F.unix_micros("polled_at").alias("cycle")).agg(size).orderBy("cycle")
+        cuts, taken, limit = [], 0, intake_bytes(self.spark)
+        for cycle, its_bytes in cycles.toLocalIterator():
+            if taken and taken + its_bytes > limit:
+                cuts.append(cycle)
+                taken = 0
+            taken += its_bytes
+        if cuts:
+            noted.append(self.spark.createDataFrame(pa.table({"cycle": cuts})), label)
+        return cuts
+
+
 def recovery_drill(
     spark: SparkSession, data_dir: str, folder: str, scale: AqiScale = STANDARD_SCALE, deliveries: int = DELIVERIES
 ) -> RecordStore:

@@ -1,13 +1,15 @@
 """Ingest, and telling new readings from stored ones."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from motefield.plans.feed.polls import scan_polls
 from motefield.plans.store.changes import LastSeenTable, newer_than_stored, untimed
 from motefield.plans.store.ingest import Ingest, measure_count, run_cycle
+from motefield.session import INTAKE_BYTES, temporary_settings
 from motefield.sources.feed import land_polls, read_polls, stream_polls
 from motefield.sources.store import RecordStore, latest_times
-from motefield.streaming.ingest import RawIngestService
+from motefield.streaming.ingest import LandingIngestService, RawIngestService
 from tests.builders import at, poll, reading, record
 from tests.comparison import rows_of, values_of
 
@@ -77,6 +79,26 @@ def test_a_25_megabyte_response_and_damaged_lines_are_not_lost(spark, data, tmp_
     assert rows_of(service.ingest.set_aside.read(), "reason", "content") == [("damaged_line", line) for line in damaged]
 
 
+def test_a_backlog_is_divided_only_between_cycles_and_resumes_under_another_limit(spark, data, tmp_path):
+    def stop_in_second_part(label):
+        if label.endswith("-0-1"):
+            raise InterruptedError(label)
+
+    # Made-up responses, a file each. A later cycle lands between the pages of the first.
+    pages = [poll(1, [reading(1, 5, 101, DUST)]), poll(2, [reading(2, 5, 102, DUST)], cycle=300)]
+    for page in [*pages, poll(3, [reading(3, 5, 101, ("P1", "30"))]), poll(4, "busy", 503)]:
+        land_polls(data.write("feed_polls", [page]), f"{tmp_path}/in")
+    stopping = Ingest(spark, f"{tmp_path}/store", on_stored=stop_in_second_part)
+    with temporary_settings(spark, {INTAKE_BYTES: "1"}), pytest.raises(StreamingQueryException, match="Interrupted"):
+        LandingIngestService(stopping, f"{tmp_path}/state").drain(stream_polls(spark, f"{tmp_path}/in"))
+    service = LandingIngestService(Ingest(spark, f"{tmp_path}/store"), f"{tmp_path}/state")
+    service.drain(stream_polls(spark, f"{tmp_path}/in"))
+
+    assert rows_of(service.result(), "event_time", "p1", "p2", "aqi") == [(at(101), 30, 20, 3), (at(102), None, 20, 2)]
+    assert values_of(service.ingest.outcomes.read(), "outcome") == ["http_error", "stored", "stored"]
+    assert len(service.ingest.store.writes()) == 2
+
+
 def test_a_cycle_that_comes_in_parts_equals_a_whole_one(spark, data, store_dir):
     ingest = Ingest(spark, store_dir)
     for cycle, seconds in [(0, [110]), (300, [130]), (300, [105, 120, 130]), (600, [125, 140]), (200, [115])]:
