@@ -6,10 +6,35 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motefield.session import temporary_settings
+
+# Parquet rows take some twenty times their stored size in a sort, and every open file buffers a row group.
+_PIECE_BYTES = 32 * 1024 * 1024
+_PARTITIONED_WRITE_DEFAULTS = {
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    "spark.sql.files.maxPartitionBytes": str(_PIECE_BYTES),
+}
+
+
+def write_parquet(rows: DataFrame, path: str, partition: str | None = None) -> None:
+    """Write ``rows`` to a new folder, optionally with one sub-folder per value of the ``partition`` column.
+
+    Left to itself, Spark sorts all rows of a task by that column first. Here a task keeps a file open for each value
+    and streams its rows into them. Only if it meets too many values does it sort the rest, and it reads its input in
+    pieces that keep that sort small. Where the session has its own settings for this, they hold.
+    """
+    if partition is None:
+        rows.write.parquet(path)
+        return
+    spark = rows.sparkSession
+    unset = {name: value for name, value in _PARTITIONED_WRITE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    with temporary_settings(spark, unset):
+        rows.write.option("parquet.block.size", _PIECE_BYTES).parquet(path, partitionBy=partition)
+
 
 def save_parquet(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
     """Write ``rows`` to a new folder and return them as read back from it."""
-    rows.write.parquet(path, partitionBy=partition)
+    write_parquet(rows, path, partition)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written.select(*rows.columns) if partition else written
 

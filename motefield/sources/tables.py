@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from motefield.functions.times import DAY, EPOCH, utc_day
 from motefield.operators.skew import join_null_safe
-from motefield.sources.files import FileSystem
+from motefield.sources.files import FileSystem, write_parquet
 
 DAY_COLUMN = "event_date"
 
@@ -191,7 +191,7 @@ class Table:
         number = _count(self._known)
         name = f"{number:010d}_{label}_{kind}_{uuid.uuid4().hex[:8]}"
         folder = f"{self.path}/write={name}"
-        rows.write.parquet(folder, partitionBy=self.partition)
+        write_parquet(rows, folder, self.partition)
         for emptied in filterfalse(self.files.exists, (f"{folder}/{self.partition}={value}" for value in also)):
             self.files.create(f"{emptied}/_EMPTY")
         if check:

@@ -13,6 +13,7 @@ from motefield.plans.store.maintenance import CompactionMismatch, backfill_index
 from motefield.sources.store import RecordStore
 from tests.builders import archived, at, clock, reading, record
 from tests.comparison import assert_same_rows, rows_of, values_of
+from tests.usage import logged_tasks
 
 ARCHIVE = [
     archived(1, "5", 0, p1=1.0, p2=1.0),
@@ -118,6 +119,22 @@ def test_backfill_adds_the_index_and_can_be_repeated(data, tmp_path):
     ]
 
 
+def test_backfill_streams_records_into_their_days_without_holding_them(spark, data, tmp_path):
+    records = data.write("stored_records", [record(str(sensor), at(days=sensor % 7)) for sensor in range(700)])
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        indexed = backfill_index(records, f"{tmp_path}/indexed")
+    assert max(task.memory for task in tasks) == 0
+    assert_same_rows(indexed.select(*records.columns), records)
+
+
+def test_backfill_takes_more_days_than_a_task_keeps_open_and_leaves_the_session_as_it_was(spark, store, data, tmp_path):
+    rows = [record(str(sensor), at(days=day)) for sensor in range(3) for day in range(40)]
+    records, settings = data.write("stored_records", rows), spark.conf.getAll
+    assert_same_rows(backfill_index(records, f"{tmp_path}/store").select(*records.columns), records)
+    assert rows_of(describe_days(store), "records", "files") == [(3, 1)] * 40
+    assert spark.conf.getAll == settings
+
+
 def test_compaction_keeps_every_record_and_then_has_nothing_to_do(store, scattered):
     days = [date(2024, 3, 1), date(2024, 3, 2)]
     assert compact(store, target_bytes=1) == []
