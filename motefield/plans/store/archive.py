@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from motefield.functions.aqi import STANDARD_SCALE, AqiScale
 from motefield.functions.times import parse_precise_time, utc_day
+from motefield.operators.sieve import KeySieve
 from motefield.operators.skew import lookup
 from motefield.plans.feed.records import is_index, typed_measures
 from motefield.plans.store.maintenance import with_index
 from motefield.sources.files import save_parquet
 from motefield.sources.schemas import DIMENSIONS, FEED_NAMES, MEASURE_GROUP, MEASURES
 from motefield.sources.store import RECORD_KEY, RecordStore
+from motefield.sources.tables import days_of, on_days
 from motefield.workspace import materialize, materialize_counted
 
 INSERTED = "inserted"
@@ -49,7 +51,7 @@ def merge_first_writer_wins(archive: DataFrame, store: RecordStore, report_dir:
     claims = first_of_each_key(timed, F.asc("row_id")).select(
         *key, F.col("row_id").alias("first_row_id"), content.alias("claimed")
     )
-    stored = store.read_days_of(rows).join(claims, key, "left_semi").select(*key, content.alias("held"))
+    stored = KeySieve(timed, key).candidates(store.read_days_of(rows)).select(*key, content.alias("held"))
     holders = claims.join(stored, key, "left").select(
         *key,
         F.when(F.col("held").isNull(), F.col("first_row_id")).alias("holder_row_id"),
@@ -81,15 +83,21 @@ def apply_corrections(archive: DataFrame, store: RecordStore, scale: AqiScale =
 
     Only days with a real change are rewritten, in one commit. A changed record says in ``correction`` whether it
     was ``inserted`` or ``updated``, and its index and typed measures follow. Returns the number of changes.
+
+    Only the records that the archive may name are joined. The rest of a day is copied without a shuffle.
     """
-    changes, count = materialize_counted(_real_changes(archive, store, scale), "changes")
+    rows = _timed(archive).where(F.col("event_time").isNotNull())
+    corrections = materialize(first_of_each_key(rows, F.desc("row_id")), "corrections")
+    sieve = KeySieve(corrections, RECORD_KEY)
+    candidates = materialize(sieve.candidates(store.read_days_of(corrections)), "candidates")
+    changes, count = materialize_counted(_real_changes(corrections, candidates, scale), "changes")
     if not count:
         return 0
-    newest = F.col("newest")
+    days, newest = days_of(changes), F.col("newest")
     corrected = {name: newest[name] for name in _CORRECTED}
     corrected |= {"measures": _corrected_list(newest), "correction": F.lit(UPDATED)}
     updated = (
-        store.read_days_of(changes)
+        candidates.where(on_days(days))
         .join(changes.where("is_stored").select(*RECORD_KEY, newest), list(RECORD_KEY), "left")
         .withColumns({name: F.when(newest.isNull(), F.col(name)).otherwise(value) for name, value in corrected.items()})
         .drop("newest")
@@ -102,18 +110,18 @@ def apply_corrections(archive: DataFrame, store: RecordStore, scale: AqiScale =
         F.lit(INSERTED).alias("correction"),
         "event_date",
     )
-    store.replace(updated.unionByName(inserted, allowMissingColumns=True))
+    untouched = sieve.others(store.read_days(days))
+    store.replace(untouched.unionByName(updated).unionByName(inserted, allowMissingColumns=True))
     return count
 
 
-def _real_changes(archive: DataFrame, store: RecordStore, scale: AqiScale) -> DataFrame:
-    """The ``newest`` archive version of each record that the store lacks or holds with other values."""
-    rows = _timed(archive).where(F.col("event_time").isNotNull())
-    corrections = materialize(first_of_each_key(rows, F.desc("row_id")), "corrections")
-    stored = store.read_days_of(corrections).join(corrections, list(RECORD_KEY), "left_semi")
+def _real_changes(corrections: DataFrame, stored: DataFrame, scale: AqiScale) -> DataFrame:
+    """The ``newest`` archive version of each record that ``stored`` lacks or holds with other values."""
+    # These rows are so much smaller in Parquet than in memory that Spark would broadcast millions of them.
+    held = stored.select(*RECORD_KEY, _values().alias("held")).hint("merge")
     return (
         with_index(corrections, scale)
-        .join(stored.select(*RECORD_KEY, _values().alias("held")), list(RECORD_KEY), "left")
+        .join(held, list(RECORD_KEY), "left")
         .where(~_values().eqNullSafe(F.col("held")))
         .withColumns({"newest": F.struct(*_CORRECTED), "is_stored": F.col("held").isNotNull()})
         .select(*DIMENSIONS, "event_time", "event_date", "newest", "is_stored")

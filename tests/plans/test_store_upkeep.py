@@ -10,6 +10,7 @@ from motefield.plans.store import maintenance
 from motefield.plans.store.archive import apply_corrections, merge_first_writer_wins
 from motefield.plans.store.ingest import Ingest, measure_text
 from motefield.plans.store.maintenance import CompactionMismatch, backfill_index, compact, describe_days, with_index
+from motefield.session import temporary_settings
 from motefield.sources.store import RecordStore
 from tests.builders import archived, at, clock, reading, record
 from tests.comparison import assert_same_rows, rows_of, values_of
@@ -81,6 +82,21 @@ def test_the_newest_correction_wins(filled, data):
     assert len(filled.retired_folders()) == 1
 
 
+@pytest.mark.parametrize("corrects", [True, False])
+def test_an_import_does_not_shuffle_the_records_that_it_leaves_alone(spark, store, data, tmp_path, corrects):
+    store.append(data.write("stored_records", [record(str(sensor), 0, p1=1.0) for sensor in range(5000)]))
+    archive = data.write("archive_records", [archived(row, str(row), 0, p1=2.0) for row in range(4990, 5005)])
+    no_broadcast = temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcast, logged_tasks(spark, tmp_path / "log") as tasks:
+        if corrects:
+            apply_corrections(archive, store)
+        else:
+            merge_first_writer_wins(archive, store, f"{tmp_path}/report")
+    assert sum(task.shuffled_rows for task in tasks) < 500
+    changed = 15 if corrects else 5
+    assert rows_of(store.read().groupBy("p1").count()) == [(1.0, 5005 - changed), (2.0, changed)]
+
+
 def test_backfill_and_corrections_keep_index_and_typed_measures_in_step(spark, data, tmp_path):
     ingest, listed = Ingest(spark, f"{tmp_path}/store"), measure_text(F.col("measures"))
     sent = reading(1, 5, 0, ("P2", "1"), ("P2", "16.5"), ("x", "3"), cycle=0)
