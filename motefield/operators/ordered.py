@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from motefield.operators.skew import PIECES_PER_TASK, HotKeys, has_key_hash, join_null_safe, key_hash, planning_sample
-from motefield.session import shuffle_partitions
+from motefield.session import hot_group_rows, shuffle_partitions
 from motefield.workspace import cached, materialize
 
 _SLICES_PER_HOT_KEY = 4
 _CANDIDATES_PER_SLICE = 16
+# A task that is sized by its rows gets as many as this number of the largest uncut groups would have.
+_FULL_GROUPS_PER_TASK = 4
 
 
 class _Reach(Enum):
@@ -126,22 +128,26 @@ class OrderedGroups:
     The cuts are planned from a sample of ``like``. That can be the frame to annotate or a cheaper one upstream of it:
     any cuts give the same result. It needs the keys and the leading columns of the order. Rows that tie in all of
     those stay in one slice, so copies should be counted or dropped beforehand.
+
+    Spark sizes tasks by their compressed shuffle bytes, which says little about the memory that several sorts take.
+    Given ``fan_out``, about how many rows are annotated for each row of ``like``, tasks are sized by their rows.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str], fan_out: int | None = None):
         self.keys = list(keys)
         self.order = list(order)
         self._cut_by = list(takewhile(lambda name: name in like.columns, order))
         with cached(planning_sample(like.select(*keys, *self._cut_by))) as sample:
             self.hot = HotKeys.in_sample(sample, keys)
             self._cuts = self._plan_cuts(sample) if self.hot else []
+            self._tasks = self._plan_tasks(sample, fan_out) if fan_out else None
 
     def annotate(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold. The rows of hot keys are read a second time, for their summaries."""
         if not self._cuts:
-            return rows.withColumns({name: self._local(fold, self.keys) for name, fold in folds.items()})
+            return self._windows(rows, self.keys, folds)
         sliced, partition = self._with_slice(rows), [*self.keys, "_slice"]
-        local = sliced.withColumns({name: self._local(fold, partition) for name, fold in folds.items()})
+        local = self._windows(sliced, partition, folds)
         return (
             join_null_safe(local, F.broadcast(self._carries(sliced, folds)), partition, "left")
             .withColumns({name: fold.merge(F.col(name), F.col(f"_carry_{name}")) for name, fold in folds.items()})
@@ -152,6 +158,16 @@ class OrderedGroups:
         """:meth:`annotate` for rows that are cheaper to write down than to compute a second time."""
         return self.annotate(materialize(rows, "ordered") if self._cuts else rows, **folds)
 
+    def _plan_tasks(self, sample: DataFrame, fan_out: int) -> int | None:
+        """Enough tasks to keep the rows of each bounded; None if the rows are so few that Spark may choose."""
+        spark, rows = sample.sparkSession, fan_out * sample.count() / self.hot.share
+        needed, usual = math.ceil(rows / (_FULL_GROUPS_PER_TASK * hot_group_rows(spark))), shuffle_partitions(spark)
+        return max(needed, usual) if needed > min(usual, spark.sparkContext.defaultParallelism) else None
+
+    def _windows(self, rows: DataFrame, partition: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
+        dealt = rows.repartition(self._tasks, *partition) if self._tasks else rows
+        return dealt.withColumns({name: self._local(fold, partition) for name, fold in folds.items()})
+
     def _position(self, rows: DataFrame) -> tuple[Column, StructType]:
         """A row's key and place in the order as one value that survives being written as JSON, and its type."""
         types = dict(rows.dtypes)

@@ -93,14 +93,14 @@ def trailing_window(
     Time is cut into blocks of one width, so a window is the tail of one block plus the head of the next.
     Each value is echoed one block later; a forward pass over the originals then gives the heads and a
     backward pass over the echoes gives the tails. Nothing is subtracted, so one huge value cannot spoil
-    the windows that do not hold it.
+    the windows that do not hold it. More rows mean more tasks for these passes, not larger ones.
     """
     position = {
         "_block": floor_div(F.unix_micros(time), width_micros),
         "_offset": F.pmod(F.unix_micros(time), F.lit(width_micros)),
     }
     planned_from = (values if like is None else like).withColumns(position)
-    groups = OrderedGroups(planned_from, [*keys, "_block"], ["_offset", "_role"])
+    groups = OrderedGroups(planned_from, [*keys, "_block"], ["_offset", "_role"], fan_out=2)
 
     gives, asks, echo = 0, 1, 2
     if questions is None:

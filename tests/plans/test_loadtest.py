@@ -4,8 +4,10 @@ import json
 
 from motefield.plans.loadtest import capacity, latency, queries
 from motefield.plans.loadtest.latency import Objectives
+from motefield.session import HOT_GROUP_ROWS, temporary_settings
 from tests.builders import at, listing, point, request
 from tests.comparison import close_to, rows_of
+from tests.usage import logged_tasks
 
 
 def runs(*latencies: list[float | None]) -> list[dict]:
@@ -83,3 +85,13 @@ def test_endpoints_compare_exactly_and_errors_keep_their_latency(data):
             (2, "/", 1, 0, 0, 9.0, 9.0, 9.0, 9.0, 9.0),
         ]
     )
+
+
+def test_a_longer_history_around_new_instances_means_more_tasks_and_not_larger_ones(spark, data, tmp_path):
+    data.write("fleet_polls", [listing(1, 0, [("b", "pending")]), listing(2, 200, [("b", "running")])])
+    data.write("load_requests", [request(1, 379, 40)])
+    for points in (2000, 8000):
+        data.write("fleet_metrics", [point("a", 20 * number, float(number)) for number in range(points)])
+        with temporary_settings(spark, {HOT_GROUP_ROWS: "100"}), logged_tasks(spark, tmp_path / str(points)) as tasks:
+            assert rows_of(data.run(queries.scale_out_effect)) == [("b", 2, "web", at(200), 5.0, 14.0, None, 40.0)]
+        assert max(task.shuffled_rows for task in tasks) < 1000
